@@ -1,0 +1,277 @@
+"""A k-nearest-neighbour join between two tables of feature vectors, exact or approximate.
+
+Space is cut into cells along the principal axes of the points. A query first searches its own
+cell, which bounds how far its k-th neighbour can be, and then only the cells that reach within
+that radius. Each search is an equi-join on the cell, cut into tiles of bounded size.
+
+How much the exact join can skip depends on the data. Where vectors fill all dimensions evenly,
+little can be ruled out and its cost nears queries times points. The approximate join uses small
+cells and visits only the nearest few, so that its cost grows about as n log n.
+"""
+
+import math
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillwatch.columns import VECTOR
+from tillwatch.operators.lookup import look_up
+from tillwatch.operators.ordering import sample_exactly
+from tillwatch.operators.vectors import block_count, to_matrix, with_kernel
+from tillwatch.runtime import checkpoint, task_count
+
+AXES_SAMPLE = 4096
+
+# Relative room for rounding error wherever a bound is used to rule candidates out.
+_SLACK = 1e-12
+_DISTANCES_AT_ONCE = 1 << 18
+
+
+def closest_points(
+    queries: np.ndarray, points: np.ndarray, k: int, radii: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each query's ``k`` nearest points within its radius, ties going to the earlier point.
+
+    Returns flat arrays of query index, point index and distance, nearest first. A matrix product
+    only shortlists; distances are then taken from differences, so equal vectors are exactly 0 apart.
+    """
+    radii = np.full(len(queries), np.inf) if radii is None else radii
+    point_norms = np.square(points).sum(axis=1)
+    lifted_points = np.ascontiguousarray(np.column_stack([-2 * points, point_norms]).T)
+    lifted_queries = np.column_stack([queries, np.ones(len(queries))])
+    query_norms = np.square(queries).sum(axis=1)
+    slack = _SLACK * (query_norms + point_norms.max())
+    bounds = np.square(radii) - query_norms
+
+    found = []
+    step = max(_DISTANCES_AT_ONCE // len(points), 32)
+    for start in range(0, len(queries), step):
+        part = slice(start, start + step)
+        rough = lifted_queries[part] @ lifted_points
+        bound = bounds[part]
+        if len(points) > k and (unbounded := np.isinf(radii[part])).any():
+            bound[unbounded] = np.partition(rough[unbounded], k - 1, axis=1)[:, k - 1]
+        shortlist = np.flatnonzero(~(rough > (bound + slack[part])[:, None]))
+        query, point = np.divmod(shortlist, len(points))
+        query += start
+        distance = np.sqrt(np.square(queries[query] - points[point]).sum(axis=1))
+        order = np.lexsort((distance, query))
+        place = np.arange(len(query)) - np.searchsorted(query, query)
+        kept = order[place < k]
+        found.append((query[kept], point[kept], distance[kept]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+@dataclass(frozen=True)
+class Cells:
+    """``2 ** len(axes)`` boxes: one bit per principal axis says on which side of its median."""
+
+    axes: np.ndarray
+    medians: np.ndarray
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, n_cells: int) -> "Cells":
+        """About ``n_cells`` cells. The sample affects their balance, never an exact result."""
+        centred = sample - sample.mean(axis=0)
+        by_variance = np.linalg.eigh(centred.T @ centred).eigenvectors.T[::-1]
+        axes = by_variance[: max(round(math.log2(n_cells)), 1)]
+        return cls(axes, np.median(sample @ axes.T, axis=0))
+
+    def _offsets(self, vectors: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,kj->ik", vectors, self.axes) - self.medians
+
+    def home(self, vectors: np.ndarray) -> np.ndarray:
+        """The cell that each vector lies in."""
+        return (self._offsets(vectors) > 0) @ (1 << np.arange(len(self.axes)))
+
+    def nearby(self, vectors: np.ndarray, radii: np.ndarray, probes: int | None) -> pa.ListArray:
+        """Per vector, the other cells within its radius; at most the ``probes`` nearest if given.
+
+        The axes are orthogonal, so a cell's squared distance is the sum of the squared offsets
+        along the axes that must be crossed to reach it.
+        """
+        cells = self.home(vectors)[:, None]
+        gaps = np.zeros(cells.shape)
+        for bit, crossing in enumerate(np.square(self._offsets(vectors)).T):
+            cells = np.hstack([cells, cells ^ (1 << bit)])
+            gaps = np.hstack([gaps, gaps + crossing[:, None]])
+            if probes is not None and cells.shape[1] > probes + 1:
+                nearest = np.argsort(gaps, axis=1, kind="stable")[:, : probes + 1]
+                cells, gaps = (np.take_along_axis(a, nearest, axis=1) for a in (cells, gaps))
+        slack = _SLACK * (1 + np.linalg.norm(vectors, axis=1))
+        reached = ~(np.sqrt(gaps[:, 1:]) > (radii + slack)[:, None])
+        return pa.ListArray.from_arrays(np.r_[0, reached.sum(axis=1).cumsum()], cells[:, 1:][reached])
+
+
+@dataclass(frozen=True)
+class NeighbourSearch:
+    """How neighbours are looked for. No task holds more than about ``tile_rows`` of either side."""
+
+    approximate: bool = False
+    cell_rows: int = 1024
+    probes_per_axis: int = 2
+    tile_rows: int = 50_000
+    seed: int = 42
+
+    def index(self, points: DataFrame, n_points: int, k: int) -> "NeighbourIndex":
+        """Place ``n_points`` rows of ``txn_id`` and vector in cells, for searches of ``k``.
+
+        Of many equal vectors only the ``k + 1`` smallest ids can ever be someone's neighbour.
+        Spark drops the others before the shuffle, so a mass of copies burdens no single task.
+        """
+        sample = sample_exactly(points.select("txn_id", VECTOR), n_points, AXES_SAMPLE, self.seed)
+        n_cells = n_points / self.cell_rows if self.approximate else block_count(n_points)
+        cells = Cells.fit(to_matrix(sample.toArrow()[VECTOR]), n_cells)
+        eligible = (
+            points.select("txn_id", VECTOR)
+            .withColumn("copy_no", F.row_number().over(Window.partitionBy(VECTOR).orderBy("txn_id")))
+            .where(F.col("copy_no") <= k + 1)
+        )
+        placed = with_kernel(eligible, "cell", cells.home, "bigint").select(
+            "cell", F.col("txn_id").alias("neighbour_id"), F.col(VECTOR).alias("point")
+        )
+        return NeighbourIndex(self, cells, checkpoint(placed), n_points, k)
+
+
+@dataclass(frozen=True)
+class NeighbourIndex:
+    """Points placed in cells, ready to be joined with any number of query tables."""
+
+    search: NeighbourSearch
+    cells: Cells
+    points: DataFrame
+    n_points: int
+    k: int
+
+    def nearest(self, queries: DataFrame, exclude_self: bool = False) -> DataFrame:
+        """``txn_id``, ``place`` from 1, ``neighbour_id`` and ``distance`` for every query.
+
+        Equal distances go to the smaller ``neighbour_id``. With ``exclude_self``, a point is not a
+        neighbour of the query with its own id.
+        """
+        queries = checkpoint(
+            with_kernel(queries.select("txn_id", VECTOR), "cell", self.cells.home, "bigint")
+        )
+        unbounded = F.lit(float("inf"))
+        at_home = checkpoint(self._visit(queries.withColumn("radius", unbounded), exclude_self))
+        radii = (
+            at_home.select("txn_id", F.get("distances", self.k - 1).alias("radius"))
+            .groupBy("txn_id")
+            .agg(F.min("radius").alias("radius"))
+        )
+        itineraries = checkpoint(
+            queries.join(radii, "txn_id", "left")
+            .withColumn("radius", F.coalesce("radius", unbounded))
+            .withColumn("cell", self._nearby_cells()(VECTOR, "radius"))
+        )
+        away = self._visit(itineraries.withColumn("cell", F.explode("cell")), exclude_self)
+        found = self._keep_nearest(at_home.union(away))
+        if not self.search.approximate:
+            return found
+        return self._complete(queries, checkpoint(found), exclude_self)
+
+    def _nearby_cells(self):
+        cells = self.cells
+        probes = self.search.probes_per_axis * len(cells.axes) if self.search.approximate else None
+
+        @F.arrow_udf("array<bigint>")
+        def nearby_cells(vectors: pa.Array, radii: pa.Array) -> pa.Array:
+            step = max(_DISTANCES_AT_ONCE // (probes or 1 << len(cells.axes)), 1)
+            parts = [slice(start, start + step) for start in range(0, len(vectors), step)]
+            with np.errstate(over="ignore", invalid="ignore"):
+                return pa.concat_arrays(
+                    [cells.nearby(to_matrix(vectors[p]), radii[p].to_numpy(), probes) for p in parts]
+                )
+
+        return nearby_cells
+
+    def _visit(self, visits: DataFrame, exclude_self: bool) -> DataFrame:
+        """Search the ``cell`` of each visit: one row of candidates per query and tile."""
+        k = self.k
+
+        def search_tile(queries: pa.Table, points: pa.Table) -> pa.Table:
+            return _search_tile(queries, points, k, exclude_self)
+
+        tile = ["cell", "query_shard", "point_shard"]
+        tasks = 2 * task_count(visits.sparkSession)
+        query_tiles, point_tiles = (
+            side.repartition(tasks, *tile).groupBy(*tile) for side in self._tiled(visits)
+        )
+        return query_tiles.cogroup(point_tiles).applyInArrow(
+            search_tile, "txn_id bigint, neighbour_ids array<bigint>, distances array<double>"
+        )
+
+    def _tiled(self, visits: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Shard both sides of crowded cells, sending each shard to all shards of the other side."""
+
+        def shard_counts(side: DataFrame, name: str) -> DataFrame:
+            shards = F.ceil(F.count("*") / self.search.tile_rows)
+            return side.groupBy("cell").agg(shards.alias(f"{name}_shards"))
+
+        shards = checkpoint(
+            shard_counts(visits, "query").join(shard_counts(self.points, "point"), "cell")
+        )
+
+        def sharded(side: DataFrame, key: str, own: str, other: str) -> DataFrame:
+            return look_up(side, shards, ["cell"], spread_by=[key]).selectExpr(
+                *side.columns,
+                f"pmod(xxhash64({key}), {own}_shards) AS {own}_shard",
+                f"explode(sequence(0L, {other}_shards - 1)) AS {other}_shard",
+            )
+
+        return (
+            sharded(visits, "txn_id", "query", "point"),
+            sharded(self.points, "neighbour_id", "point", "query"),
+        )
+
+    def _keep_nearest(self, candidates: DataFrame) -> DataFrame:
+        by_distance = Window.partitionBy("txn_id").orderBy("distance", "neighbour_id")
+        pairs = F.inline(F.arrays_zip("neighbour_ids", "distances"))
+        return (
+            candidates.repartition(task_count(candidates.sparkSession), "txn_id")
+            .select("txn_id", pairs.alias("neighbour_id", "distance"))
+            .withColumn("place", F.row_number().over(by_distance))
+            .where(F.col("place") <= self.k)
+            .select("txn_id", "place", "neighbour_id", "distance")
+        )
+
+    def _complete(self, queries: DataFrame, found: DataFrame, exclude_self: bool) -> DataFrame:
+        """Search exactly for the queries whose probed cells held too few points."""
+        wanted = min(self.k, self.n_points - exclude_self)
+        short = queries.join(found.where(F.col("place") == wanted), "txn_id", "left_anti")
+        if short.isEmpty():
+            return found
+        points = self.points.selectExpr("neighbour_id AS txn_id", f"point AS {VECTOR}")
+        exact = replace(self.search, approximate=False).index(points, self.n_points, self.k)
+        return found.join(short, "txn_id", "left_anti").union(exact.nearest(short, exclude_self))
+
+
+def _search_tile(queries: pa.Table, points: pa.Table, k: int, exclude_self: bool) -> pa.Table:
+    query_ids = neighbour_ids = np.empty(0, np.int64)
+    distances, ends = np.empty(0), []
+    if queries.num_rows and points.num_rows:
+        points = points.sort_by("neighbour_id")
+        with np.errstate(over="ignore", invalid="ignore"):
+            query, point, distances = closest_points(
+                to_matrix(queries[VECTOR]),
+                to_matrix(points["point"]),
+                k + exclude_self,
+                queries["radius"].to_numpy(),
+            )
+        query_ids, neighbour_ids = queries["txn_id"].to_numpy(), points["neighbour_id"].to_numpy()[point]
+        if exclude_self:
+            others = query_ids[query] != neighbour_ids
+            query, neighbour_ids, distances = query[others], neighbour_ids[others], distances[others]
+        answered, sizes = np.unique(query, return_counts=True)
+        query_ids, ends = query_ids[answered], sizes.cumsum()
+    offsets = np.r_[0, ends].astype(np.int32)
+    return pa.table(
+        {
+            "txn_id": query_ids,
+            "neighbour_ids": pa.ListArray.from_arrays(offsets, neighbour_ids),
+            "distances": pa.ListArray.from_arrays(offsets, distances),
+        }
+    )
