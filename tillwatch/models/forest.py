@@ -1,0 +1,107 @@
+"""A class-balanced random forest, fitted by MLlib and kept as a node table."""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from tillwatch.models.base import SEED, Constants, Model, TrainingSet
+from tillwatch.models.trees import BROADCAST_NODES, NODE_SCHEMA, fetch_nodes, with_leaf_sum
+from tillwatch.runtime import checkpoint, new_work_folder, ship_package
+
+
+@dataclass(frozen=True)
+class ForestModel(Model):
+    """Trees whose leaves hold fraud shares; the score is their mean.
+
+    Fully grown trees get larger with the training data, so the nodes stay a DataFrame. A forest
+    of more than ``broadcast_nodes`` is applied a group of trees at a time.
+    """
+
+    family = "forest"
+
+    nodes: DataFrame
+    broadcast_nodes: int = BROADCAST_NODES
+
+    def score(self, rows: DataFrame, name: str) -> DataFrame:
+        sizes = dict(self.nodes.groupBy("tree_no").count().collect())
+        largest = max(sizes.values())
+        trees, per_group = sorted(sizes), max(self.broadcast_nodes // largest, 1)
+        rows = rows.withColumn(name, F.lit(0.0))
+        for start in range(0, len(trees), per_group):
+            group = trees[start : start + per_group]
+            nodes = self.nodes.where(F.col("tree_no").between(group[0], group[-1]))
+            rows = (
+                with_leaf_sum(checkpoint(rows) if start else rows, "_votes", fetch_nodes(nodes))
+                .withColumn(name, F.col(name) + F.col("_votes"))
+                .drop("_votes")
+            )
+        return rows.withColumn(name, F.col(name) / len(trees))
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        return self.nodes
+
+    @classmethod
+    def from_table(cls, table: DataFrame, constants: Constants) -> "ForestModel":
+        return cls(table.select(NODE_SCHEMA.names))
+
+
+@dataclass(frozen=True)
+class RandomForest:
+    """Gini trees on bootstrap draws, grown until their leaves are pure or ``max_depth`` deep."""
+
+    n_trees: int = 100
+    max_depth: int = 30
+    bins: int = 32
+    min_leaf_rows: int = 1
+    seed: int = SEED
+
+    def fit(self, training: TrainingSet) -> ForestModel:
+        """Fit all trees together, trying the square root of the number of features at each node."""
+        rows = training.for_mllib(precision="float")
+        n_features = len(rows.first().features)
+        fitted = RandomForestClassifier(
+            weightCol="weight",
+            numTrees=self.n_trees,
+            maxDepth=self.max_depth,
+            maxBins=self.bins,
+            minInstancesPerNode=self.min_leaf_rows,
+            featureSubsetStrategy=str(int(n_features**0.5)),
+            seed=self.seed,
+        ).fit(rows)
+        saved = new_work_folder(training.spark, "forest")
+        fitted.save(saved)
+        return ForestModel(checkpoint(_node_table(training.spark.read.parquet(f"{saved}/data"))))
+
+
+def _node_table(saved_nodes: DataFrame) -> DataFrame:
+    ship_package(saved_nodes.sparkSession)
+    return (
+        saved_nodes.select("treeID", "nodeData.*")
+        .selectExpr(
+            "treeID AS tree_no",
+            "id AS node_no",
+            "split.featureIndex AS feature_no",
+            "zeroifnull(get(split.leftCategoriesOrThreshold, 0)) AS threshold",
+            "leftChild AS left_no",
+            "rightChild AS right_no",
+            "if(leftChild < 0, impurityStats[1] / (impurityStats[0] + impurityStats[1]), 0) AS leaf_value",
+            "rawCount AS cover",
+        )
+        .groupBy("tree_no")
+        .applyInArrow(_with_depth, from_arrow_schema(NODE_SCHEMA))
+    )
+
+
+def _with_depth(tree: pa.Table) -> pa.Table:
+    tree = tree.sort_by("node_no")
+    children = np.column_stack([tree["left_no"], tree["right_no"]])
+    depth, level = np.zeros(len(children), np.int64), np.array([0])
+    while level.size:
+        below = children[level][children[level] >= 0]
+        depth[below], level = depth[level[0]] + 1, below
+    return tree.add_column(2, "node_depth", pa.array(depth)).cast(NODE_SCHEMA)

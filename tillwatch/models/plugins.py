@@ -1,0 +1,107 @@
+"""Models beyond the standard seven, which also show how to add one's own.
+
+Wrap a learner in a :class:`~tillwatch.models.base.ModelSpec` and pass it to any training job. It
+is then fitted, scored, normalised, evaluated, saved and loaded like the built-in ones.
+"""
+
+from dataclasses import dataclass
+from urllib.parse import unquote
+
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillwatch.columns import VECTOR, quoted
+from tillwatch.functions.numeric import double_sql
+from tillwatch.models.base import Constants, Model, TrainingSet
+from tillwatch.operators.scaling import MAX_FEATURES
+from tillwatch.runtime import collect_bounded, small_table
+
+
+@dataclass(frozen=True)
+class MLlibModel(Model):
+    """A fitted ``pyspark.ml`` classifier, saved in MLlib's own format beside a list of its stages."""
+
+    family = "mllib"
+
+    pipeline: PipelineModel
+
+    def score(self, rows: DataFrame, name: str) -> DataFrame:
+        packed = rows.select(
+            F.struct(*map(quoted, rows.columns)).alias("row"), array_to_vector(VECTOR).alias("features")
+        )
+        fraud_probability = vector_to_array(F.col("probability"))[1]
+        return self.pipeline.transform(packed).select("row.*", fraud_probability.alias(name))
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        stages = (type(stage).__name__ for stage in self.pipeline.stages)
+        return small_table(spark, enumerate(stages), "stage_no bigint, stage string")
+
+    @classmethod
+    def from_table(cls, table: DataFrame, constants: Constants) -> "MLlibModel":
+        folder = table.inputFiles()[0].rsplit("/", 1)[0]
+        return cls(PipelineModel.load(f"{unquote(folder)}/_stages"))
+
+    def save_extras(self, folder: str) -> None:
+        self.pipeline.save(f"{folder}/_stages")
+
+
+@dataclass(frozen=True, repr=False)
+class MLlibClassifier:
+    """Any ``pyspark.ml`` estimator that gives a ``probability``.
+
+    It is fitted on the columns ``features`` and ``label``; set its ``weightCol`` to ``weight`` to
+    balance the classes.
+    """
+
+    estimator: Estimator
+
+    def fit(self, training: TrainingSet) -> MLlibModel:
+        """Fit the estimator on the training split."""
+        return MLlibModel(PipelineModel([self.estimator.fit(training.for_mllib())]))
+
+    def __repr__(self) -> str:
+        settings = {param.name: value for param, value in self.estimator.extractParamMap().items()}
+        return f"MLlibClassifier({type(self.estimator).__name__}, {sorted(settings.items())})"
+
+
+@dataclass(frozen=True)
+class TypicalRangeModel(Model):
+    """The raw score is minus the total by which a row's features leave their typical ranges."""
+
+    family = "typical_ranges"
+
+    ranges: tuple[tuple[int, float, float], ...]
+
+    def score(self, rows: DataFrame, name: str) -> DataFrame:
+        excesses = (
+            f"greatest({double_sql(low)} - {VECTOR}[{no}], {VECTOR}[{no}] - {double_sql(high)}, 0)"
+            for no, low, high in self.ranges
+        )
+        return rows.withColumn(name, -F.expr(" + ".join(excesses)))
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        return small_table(spark, self.ranges, "feature_no bigint, low double, high double")
+
+    @classmethod
+    def from_table(cls, table: DataFrame, constants: Constants) -> "TypicalRangeModel":
+        ranges = collect_bounded(table.select("feature_no", "low", "high"), MAX_FEATURES, "The ranges")
+        return cls(tuple(sorted(tuple(row.values()) for row in ranges.to_pylist())))
+
+
+@dataclass(frozen=True)
+class TypicalRanges:
+    """A simple detector: a feature is typical within so many ``deviations`` of its legitimate mean."""
+
+    deviations: float = 1.0
+
+    def fit(self, training: TrainingSet) -> TypicalRangeModel:
+        """Aggregate one range per feature."""
+        mean, reach = F.avg("value"), self.deviations * F.stddev_pop("value")
+        ranges = (
+            training.legitimate.select(F.posexplode(VECTOR).alias("feature_no", "value"))
+            .groupBy("feature_no")
+            .agg((mean - reach).alias("low"), (mean + reach).alias("high"))
+        )
+        return TypicalRangeModel.from_table(ranges, {})
