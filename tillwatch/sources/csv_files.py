@@ -1,0 +1,228 @@
+"""Read transaction CSV files of which each has a header of its own.
+
+Spark's CSV reader binds all files to one header by position, does not number records and accepts
+numbers such as ``1.5d``. Uploads need none of that, so they are split with column expressions.
+
+Files are first brought into *pieces*: rows with a file's ``file_id``, ``file_name``, ``threshold``,
+``header_line`` and ``n_records``, and some consecutive ``records`` from ``first_row_no`` on. Every
+file has exactly one piece that starts at record 1, even if it is empty.
+"""
+
+from collections.abc import Sequence
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tillwatch.columns import DERIVED, external_name, quoted
+from tillwatch.functions.numeric import finite_or_null, string_array
+from tillwatch.operators.features import DERIVATIONS
+from tillwatch.operators.fences import evaluate_once
+from tillwatch.operators.lookup import look_up
+from tillwatch.operators.ordering import with_running_sums
+from tillwatch.runtime import checkpoint, small_table
+
+# All repetitions are possessive, so that matching needs neither backtracking nor a deep stack.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_RECORD = rf'(?:(?<![^,\n]){_QUOTED}|[^"\r\n]++|\r(?!\n)|")++'
+_FIELD_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*+),"
+_NUMBER = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
+_QUOTE_AT_FIELD_EDGE = r'(?<![^,"])"|"(?![^,"\r])'
+_BYTE_ORDER_MARK = r"\A﻿"
+
+RECORDS_PER_PIECE = 4096
+
+
+def pieces_from_table(files: DataFrame) -> DataFrame:
+    """One piece for each row of a table that holds whole files in ``csv_text``."""
+    text = F.regexp_replace(F.coalesce("csv_text", F.lit("")), _BYTE_ORDER_MARK, "")
+    return evaluate_once(files, "lines", _split_records(text)).selectExpr(
+        *(quoted(column) for column in files.columns if column != "csv_text"),
+        "get(lines, 0) AS header_line",
+        "greatest(size(lines) - 1L, 0L) AS n_records",
+        "1L AS first_row_no",
+        "slice(lines, 2, size(lines)) AS records",
+    )
+
+
+def pieces_from_folder(
+    spark: SparkSession,
+    folder: str,
+    threshold: float | None = None,
+    records_per_piece: int = RECORDS_PER_PIECE,
+) -> DataFrame:
+    """The pieces of the files in a folder, numbered from 1 by name. Files may be of any size."""
+    lines = spark.read.option("lineSep", "\n").text(folder)
+    names = sorted({uri.rsplit("/", 1)[1] for uri in lines.inputFiles()}, key=unquote)
+    files = small_table(
+        spark,
+        ((number, unquote(name), threshold, name) for number, name in enumerate(names, start=1)),
+        "file_id bigint, file_name string, threshold double, encoded_name string",
+    )
+    located = lines.select(
+        "value",
+        F.col("_metadata.file_name").alias("encoded_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+    )
+    located = look_up(located, files.select("encoded_name", "file_id"), ["encoded_name"], ["line"])
+    runs = checkpoint(_runs_of_whole_records(located.drop("encoded_name"), records_per_piece))
+
+    in_file_order = Window.partitionBy("file_id").orderBy("run")
+    starts = runs.select("file_id", "run", F.size("lines").alias("size")).select(
+        "file_id", "run", (F.sum("size").over(in_file_order) - F.col("size")).alias("start")
+    )
+    runs = runs.join(starts, ["file_id", "run"])
+    headers = runs.groupBy("file_id").agg(
+        F.expr("min_by(lines[0], run) AS header_line"), F.expr("sum(size(lines)) - 1 AS n_records")
+    )
+    files = files.drop("encoded_name").join(headers, "file_id", "left").fillna(0, "n_records")
+    bodies = runs.selectExpr(
+        "file_id",
+        "greatest(start, 1L) AS first_row_no",
+        "slice(lines, if(start = 0, 2, 1), size(lines)) AS records",
+    ).where("size(records) > 0")
+    no_body = files.where("n_records = 0").selectExpr("file_id", "1L", "array()")
+    return look_up(bodies.union(no_body), files, ["file_id"], spread_by=["first_row_no"])
+
+
+def _runs_of_whole_records(lines: DataFrame, records_per_run: int) -> DataFrame:
+    """Group each file's lines into runs that never end inside a quoted field.
+
+    Splits of one file are read by different tasks, so whether a line begins inside quotes is
+    found from a running count of the quotes before it.
+    """
+
+    def with_count(rows: DataFrame, name: str, value: Column) -> DataFrame:
+        counted = checkpoint(rows.withColumn(name, value))
+        return with_running_sums(counted, ["file_id"], "block", "line", {f"{name}_so_far": name})
+
+    lines = with_count(lines, "quotes", F.regexp_count("value", F.lit(_QUOTE_AT_FIELD_EDGE)))
+    lines = with_count(lines, "openers", F.expr("1 - (quotes_so_far - quotes) % 2"))
+    text = F.expr(r"concat(array_join(sort_array(lines).value, '\n'), '\n')")
+    runs = lines.groupBy("file_id", F.expr(f"openers_so_far div {records_per_run} AS run")).agg(
+        F.collect_list(F.struct("block", "line", "value")).alias("lines")
+    )
+    return evaluate_once(runs, "lines", _split_records(text)).where("size(lines) > 0")
+
+
+def _split_records(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+
+
+def _split_fields(record: Column) -> Column:
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.like('"%"'), inner).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    return F.when(record.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(record, ","))
+
+
+def _with_header(pieces: DataFrame) -> DataFrame:
+    return evaluate_once(pieces, "header", F.coalesce(_split_fields(F.col("header_line")), F.array()))
+
+
+def file_headers(pieces: DataFrame) -> DataFrame:
+    """One row per file, with the names of its columns in ``header``."""
+    return _with_header(pieces.where("first_row_no = 1").drop("first_row_no", "records"))
+
+
+def absent_from_header(columns: Sequence[str]) -> Column:
+    """The CSV names of the columns that a ``header`` neither has nor allows to be derived."""
+    header = F.col("header")
+    derivable = (
+        F.when(F.array_contains(header, external_name(source)), name)
+        for name, (source, _) in DERIVATIONS.items()
+    )
+    wanted = string_array(map(external_name, columns))
+    return F.array_except(wanted, F.concat(header, F.array(*derivable)))
+
+
+def check_files(pieces: DataFrame, required: Sequence[str]) -> DataFrame:
+    """Per file, whether it is ``accepted`` for having the required columns, and all it lacks."""
+    absent = F.col("absent")
+    return (
+        file_headers(pieces)
+        .withColumn("absent", absent_from_header(required))
+        .withColumns(
+            {
+                "accepted": F.size(absent) == 0,
+                "n_missing": F.size(absent),
+                "missing": F.array_join(absent, ","),
+                "has_label": F.array_contains("header", external_name("is_fraud")),
+            }
+        )
+        .drop("header", "absent")
+    )
+
+
+def having_columns(pieces: DataFrame, required: Sequence[str]) -> DataFrame:
+    """The pieces of the files that :func:`check_files` accepts."""
+    return _with_header(pieces).where(F.size(absent_from_header(required)) == 0).drop("header")
+
+
+def header_features(pieces: DataFrame) -> DataFrame:
+    """The ordered features that training on each file would use; any extra column is one.
+
+    A file without time, amount or label cannot be trained on and gives no rows.
+    """
+    never_features = string_array(map(external_name, ("time_sec", "amount", "is_fraud")))
+    features = F.array_except(F.concat("header", string_array(DERIVED)), never_features)
+    return (
+        file_headers(pieces)
+        .where(F.size(F.array_except(never_features, "header")) == 0)
+        .select("file_id", F.posexplode(features).alias("feature_no", "feature"))
+    )
+
+
+def typed_records(pieces: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per record, with each of ``columns`` as a double bound by its CSV name.
+
+    A value is null if its column is absent or its text is not a finite decimal number, and all
+    are null unless the record is ``well_formed``: as many fields as the header. ``record`` is the
+    original text, and ``supplied`` lists the derived features that the file has a column for.
+    """
+
+    def number_at(position: Column) -> Column:
+        text = F.get("fields", position)
+        is_number = F.col("well_formed") & text.rlike(_NUMBER)
+        return F.when(is_number, finite_or_null(text.try_cast("double")))
+
+    wanted = string_array(map(external_name, columns))
+    layout = F.struct(
+        F.size("header").alias("n_fields"),
+        F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1).alias("positions"),
+        F.array_intersect(string_array(DERIVED), "header").alias("supplied"),
+    )
+    records = evaluate_once(_with_header(pieces), "layout", layout).selectExpr(
+        "file_id", "file_name", "threshold", "first_row_no", "layout", "posexplode(records) AS (offset, record)"
+    )
+    records = evaluate_once(records, "fields", _split_fields(F.col("record"))).withColumn(
+        "well_formed", F.expr("size(fields) = layout.n_fields")
+    )
+    return evaluate_once(records, "numbers", F.transform("layout.positions", number_at)).selectExpr(
+        "file_id",
+        "first_row_no + offset AS row_no",
+        "well_formed",
+        *(f"numbers[{at}] AS {quoted(column)}" for at, column in enumerate(columns)),
+        "file_name",
+        "threshold",
+        "record",
+        "layout.supplied",
+    )
+
+
+def feature_records(pieces: DataFrame, features: Sequence[str]) -> DataFrame:
+    """:func:`typed_records` of the files that give all ``features``.
+
+    A file's own column of a derived feature is used as it is, gaps included; the feature is
+    derived only for files without one.
+    """
+    sources = [source for source, _ in DERIVATIONS.values()]
+    columns = list(dict.fromkeys([*features, *DERIVED, *sources]))
+    derived = {
+        name: F.when(F.array_contains("supplied", name), F.col(name)).otherwise(rule(F.col(source)))
+        for name, (source, rule) in DERIVATIONS.items()
+    }
+    return typed_records(having_columns(pieces, features), columns).withColumns(derived).drop(*sources)
