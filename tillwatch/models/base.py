@@ -4,7 +4,6 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import ClassVar, Protocol
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.columns import VECTOR
@@ -49,15 +48,6 @@ class TrainingSet:
         """The rows from which detectors learn what is normal."""
         return self.rows.where("is_fraud = 0")
 
-    def for_mllib(self, precision: str = "double") -> DataFrame:
-        """The columns ``features``, ``label`` and a class-balancing ``weight``."""
-        self.counts.require_both()
-        return self.rows.select(
-            array_to_vector(self.rows[VECTOR].cast(f"array<{precision}>")).alias("features"),
-            self.rows["is_fraud"].cast("double").alias("label"),
-            self.counts.balanced_weight().alias("weight"),
-        )
-
 
 class Model(ABC):
     """A fitted model. It is stored as one table and a few constants, never as a pickle.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillwatch.columns import VECTOR
 from tillwatch.functions.numeric import double_sql, sigmoid
 from tillwatch.models.base import Constants, Model, TrainingSet
+from tillwatch.models.mllib import mllib_rows
 from tillwatch.operators.scaling import MAX_FEATURES
 from tillwatch.runtime import collect_bounded, small_table
 
@@ -48,7 +49,7 @@ class BalancedLogistic:
 
     def fit(self, training: TrainingSet) -> LogisticModel:
         """Fit by distributed L-BFGS. MLlib averages the loss, so the penalty is divided to match."""
-        rows = training.for_mllib()
+        rows = mllib_rows(training)
         fitted = LogisticRegression(
             weightCol="weight",
             regParam=self.l2 / training.counts.n_rows,

@@ -125,7 +125,7 @@ def write_file_predictions(pieces: DataFrame, bundle: Bundle, out: str) -> DataF
     scored = score_records(records, bundle)
     set_aside = bad_records(bundle.scaler.unscorable(records))
     report = (
-        accepted.selectExpr("file_id", "file_name", "n_records AS n_loaded")
+        checked.selectExpr("file_id", "file_name", "accepted", "missing", "n_records AS n_loaded")
         .join(_count_verdicts(scored, set_aside, "file_id"), "file_id", "left")
         .fillna(0)
     )

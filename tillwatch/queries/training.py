@@ -8,8 +8,9 @@ from tillwatch.columns import CLASSIFIERS, SCORES
 from tillwatch.models.base import CLASSIFIER, DETECTOR, ModelSpec
 from tillwatch.models.boosting import LEAFWISE
 from tillwatch.models.logistic import BalancedLogistic
-from tillwatch.models.plugins import MLlibClassifier, TypicalRanges
+from tillwatch.models.mllib import MLlibClassifier
 from tillwatch.models.standard import standard_models
+from tillwatch.models.typical_ranges import TypicalRanges
 from tillwatch.operators.curves import METRICS, Steps
 from tillwatch.operators.score_logs import row_per_model
 from tillwatch.plans.backtest import backtest

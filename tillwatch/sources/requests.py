@@ -15,7 +15,8 @@ VALID = "valid"
 def _number(value: Column) -> Column:
     """0 for an absent or null value, the form's default, and NaN for anything but a number."""
     is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(value.isNull(), 0.0).when(is_number, value.cast("double")).otherwise(float("nan"))
+    is_unset = value.isNull() | F.is_variant_null(value)
+    return F.when(is_unset, 0.0).when(is_number, value.cast("double")).otherwise(float("nan"))
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:

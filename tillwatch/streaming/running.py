@@ -1,10 +1,13 @@
 """Start streaming jobs so that they can be stopped and resumed."""
 
+import threading
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_settings_lock = threading.Lock()
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, out: str, interval: str | None) -> StreamingQuery:
@@ -18,10 +21,11 @@ def start(spark: SparkSession, writer: DataStreamWriter, out: str, interval: str
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{out}/progress").trigger(**trigger)
-    if spark.conf.get(_STATE_STORE, None):
-        return writer.start()
-    spark.conf.set(_STATE_STORE, _STATE_ON_DISK)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(_STATE_STORE)
+    with _settings_lock:
+        if spark.conf.get(_STATE_STORE, None):
+            return writer.start()
+        spark.conf.set(_STATE_STORE, _STATE_ON_DISK)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.unset(_STATE_STORE)
