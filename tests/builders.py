@@ -204,7 +204,7 @@ def made_up_log(name: str, models: tuple[str, ...], history: pa.Table) -> pa.Tab
                     **txn,
                     "model": model,
                     value: random.choice([sign * signal, None, NAN, INF], p=[0.94, 0.02, 0.02, 0.02]),
-                    "scored_at": START + timedelta(minutes=txn["txn_id"]) if signal else None,
+                    "scored_at": START + timedelta(minutes=txn["txn_id"] % 1000 * 2) if signal else None,
                 }
             )
     del rows[::37]

@@ -51,11 +51,12 @@ def plan_of(rows: DataFrame) -> str:
 
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
-    """Change session settings that are otherwise left at their defaults."""
+    """Change session settings for a while."""
+    earlier = {key: spark.conf.get(key) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in values:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            spark.conf.set(key, value)

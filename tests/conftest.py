@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import made_up_history
+from tests import builders
+from tillwatch.columns import CLASSIFIERS, DETECTORS
 from tillwatch.plans.preparation import PreparedHistory
 from tillwatch.runtime import build_session
 from tillwatch.sources.bundles import read_bundle_tables
@@ -38,6 +39,20 @@ def medium_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory, small_dir):
+    history = builders.made_up_history(240)
+    tables = {
+        "card_txns": history,
+        "upload_txns": builders.made_up_uploads(),
+        "csv_files": builders.made_up_files(),
+        "score_requests": builders.made_up_requests(),
+        "classifier_log": builders.made_up_log("classifier_log", CLASSIFIERS, history),
+        "detector_log": builders.made_up_log("detector_log", DETECTORS, history),
+    }
+    return builders.write_folder(tmp_path_factory.mktemp("awkward"), tables, small_dir)
+
+
 @pytest.fixture(scope="session")
 def stored_bundle(spark, small_dir):
     return read_bundle_tables(spark, small_dir)
@@ -45,7 +60,7 @@ def stored_bundle(spark, small_dir):
 
 @pytest.fixture(scope="session")
 def history(spark):
-    return spark.createDataFrame(made_up_history(1200))
+    return spark.createDataFrame(builders.made_up_history(1200))
 
 
 @pytest.fixture(scope="session")
