@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, plan_of, settings
 from tillwatch.operators import ordering
-from tillwatch.operators.lookup import look_up
+from tillwatch.operators.lookup import Lookup
 from tillwatch.operators.splits import approximate_cut_times, split_by_time
 
 N_ROWS = 120_000
@@ -54,7 +54,7 @@ def test_first_rows_cut_through_tied_times(rows, in_order):
     [(1, {"test": 1}), (10, dict(train=7, validation=1, test=2)), (90, dict(train=62, validation=14, test=14))],
 )
 def test_split_sizes_come_from_multiplying_in_doubles(spark, n_rows, sizes):
-    splits = split_by_time(spark.range(n_rows).selectExpr("id AS txn_id", "0D AS time_sec"))
+    splits = split_by_time(spark.range(n_rows).selectExpr("id AS txn_id", "0D AS time_sec", "1D AS amount", "0 AS is_fraud"))
     assert dict(splits.rows().groupBy("split").count().collect()) == sizes
     assert {split: splits.rows(split).count() for split in sizes} == sizes
 
@@ -95,8 +95,8 @@ def test_a_lookup_too_large_to_broadcast_spreads_its_hot_key(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with settings(spark, shuffling):
-        assert "BroadcastHashJoin" in plan_of(look_up(rows, values, ["key"], ["id"]))
-        salted = look_up(rows, values, ["key"], ["id"], broadcast_rows=10, rows_per_salt=200)
+        assert "BroadcastHashJoin" in plan_of(Lookup(values, ["key"]).attach(rows, "id"))
+        salted = Lookup(values, ["key"], broadcast_rows=10).attach(rows, "id", rows_per_salt=200)
         assert_same_rows(salted, rows.join(values, "key"))
         per_task = salted.withColumn("task", F.spark_partition_id()).groupBy("task").count()
         assert max(row["count"] for row in per_task.collect()) < 6000

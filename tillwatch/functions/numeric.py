@@ -13,11 +13,6 @@ def double_sql(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
-def finite_sql(column: str) -> str:
-    """SQL for :func:`is_finite`. Wide expressions are much cheaper to build as text."""
-    return f"abs({quoted(column)}) < double('inf')"
-
-
 def is_finite(value: Column | str) -> Column:
     """False for NaN, which Spark sorts above infinity, and for infinities; null for null."""
     return F.abs(value) < float("inf")
@@ -25,7 +20,7 @@ def is_finite(value: Column | str) -> Column:
 
 def all_finite(columns: Iterable[str]) -> Column:
     """True where every one of the columns holds a finite number."""
-    return F.expr(" AND ".join(map(finite_sql, columns)))
+    return F.expr(" AND ".join(f"abs({quoted(column)}) < double('inf')" for column in columns))
 
 
 def finite_or_null(value: Column) -> Column:

@@ -28,9 +28,9 @@ class TrainingSet:
     counts: ClassCounts
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "TrainingSet":
+    def of(cls, rows: DataFrame, counts: ClassCounts | None = None) -> "TrainingSet":
         """Lay the rows out by id alone, so that a seed gives one model however they were stored."""
-        counts = ClassCounts.of(rows)
+        counts = counts or ClassCounts.of(rows)
         laid_out = (
             rows.select("txn_id", "time_sec", "is_fraud", VECTOR)
             .repartition(block_count(counts.n_rows), "txn_id")
@@ -43,6 +43,11 @@ class TrainingSet:
         """The session that the rows belong to."""
         return self.rows.sparkSession
 
+    @property
+    def n_features(self) -> int:
+        """The length of the feature vectors."""
+        return len(self.rows.first()[VECTOR])
+
     @property
     def legitimate(self) -> DataFrame:
         """The rows from which detectors learn what is normal."""

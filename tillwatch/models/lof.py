@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwatch.columns import VECTOR
 from tillwatch.errors import TrainingDataError
 from tillwatch.models.base import Constants, Model, TrainingSet
-from tillwatch.operators.lookup import look_up
+from tillwatch.operators.lookup import Lookup
 from tillwatch.operators.neighbours import NeighbourIndex, NeighbourSearch, closest_points
 from tillwatch.operators.vectors import to_matrix, with_kernel
 from tillwatch.runtime import checkpoint
@@ -74,7 +74,8 @@ class OutlierFactorModel(Model):
             for value in ("lrd", "reach")
         )
         scores = (
-            look_up(found, densities, ["neighbour_id"], spread_by=["txn_id"])
+            Lookup(densities, ["neighbour_id"])
+            .attach(found, spread_by="txn_id")
             .groupBy(F.col("txn_id").alias("_row"))
             .agg(F.expr(in_order).alias("near"))
             .select("_row", (-mean_density * (_MIN_REACH + mean_reach)).alias("_raw"))
@@ -117,7 +118,8 @@ class LocalOutlierFactor:
             "txn_id AS neighbour_id", "distance AS k_distance"
         )
         points = (
-            look_up(found, k_distances, ["neighbour_id"], spread_by=["txn_id"])
+            Lookup(k_distances, ["neighbour_id"])
+            .attach(found, spread_by="txn_id")
             .groupBy("txn_id")
             .agg(F.max("distance").alias("own_k_distance"), (1 / _mean_reach()).alias("lrd"))
             .join(normal, "txn_id")

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tillwatch.columns import VECTOR
 from tillwatch.models.base import SEED, Constants, Model, TrainingSet
+from tillwatch.models.newton import Expansion, minimise, soft_hinge
 from tillwatch.operators.ordering import first_rows, sample_exactly
 from tillwatch.operators.splits import TIME_ORDER
-from tillwatch.operators.vectors import block_count, sum_kernel, to_column, to_matrix, with_kernel
+from tillwatch.operators.vectors import block_count, to_column, to_matrix, with_kernel
 from tillwatch.runtime import checkpoint, collect_bounded
 
 EXACT_FIT_ROWS = 10_000
@@ -23,8 +24,11 @@ _DUAL_TOLERANCE = 1e-6
 
 
 def _gram(a: np.ndarray, b: np.ndarray, gamma: float) -> np.ndarray:
-    squared = np.square(a).sum(axis=1)[:, None] + np.square(b).sum(axis=1) - 2 * a @ b.T
-    return np.exp(-gamma * np.maximum(squared, 0))
+    """The kernel of all pairs, by a matrix product that is fast but not exact to the last bit."""
+    exponents = (2 * gamma * a) @ b.T
+    exponents -= gamma * np.square(a).sum(axis=1)[:, None]
+    exponents -= gamma * np.square(b).sum(axis=1)
+    return np.exp(exponents, out=exponents)
 
 
 @dataclass(frozen=True)
@@ -101,38 +105,25 @@ class ReducedOneClassSvm:
 
     def _refit(self, start: KernelModel, rows: DataFrame, outside: float) -> KernelModel:
         """Minimise w'Kw/2 - offset + sum(hinge(offset - score)) / outside over weights and offset."""
-        points, gamma, size = start.points, start.gamma, len(start.points) + 1
+        points, gamma = start.points, start.gamma
         gram = np.pad(_gram(points, points, gamma), (0, 1))
-        solution = np.append(start.weights / start.weights.sum(), 0.0)
-        solution[-1] = (gram @ solution).max()
-        width, upper = self.smoothing * solution[-1], np.triu_indices(size)
-
-        def measure(at: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-            def hinge_terms(vectors: np.ndarray) -> np.ndarray:
-                slopes = np.column_stack([-_gram(vectors, points, gamma), np.ones(len(vectors))])
-                shortfall = slopes @ at / width
-                active = 0.5 + 0.5 * np.tanh(shortfall / 2)
-                near = np.abs(shortfall) < 20
-                bend = slopes[near] * np.sqrt(active * (1 - active) / width)[near, None]
-                loss = width * np.logaddexp(0, shortfall).sum()
-                return np.r_[loss, active @ slopes, (bend.T @ bend)[upper]]
-
-            sums = sum_kernel(rows, hinge_terms) / outside
-            hessian = np.zeros((size, size))
-            hessian[upper] = hessian.T[upper] = sums[1 + size :]
-            gradient = gram @ at + sums[1 : 1 + size] - np.eye(size)[-1]
-            return at @ gram @ at / 2 - at[-1] + sums[0], gradient, gram + hessian
-
-        objective, step = np.inf, np.zeros(size)
-        for _ in range(self.max_passes):
-            reached, gradient, hessian = measure(solution + step)
-            if reached >= objective:
-                step /= 4
-                continue
-            objective, solution = reached, solution + step
-            step = -np.linalg.solve(hessian + 1e-9 * np.eye(size), gradient)
-            if -gradient @ step < 1e-5 * abs(objective):
-                break
+        weights = np.append(start.weights / start.weights.sum(), 0.0)
+        offset, offset_axis = (gram @ weights).max(), np.eye(len(gram))[-1]
+        width = self.smoothing * offset
+
+        def hinge_loss(vectors: np.ndarray, at: np.ndarray) -> Expansion:
+            slopes = np.full((len(vectors), len(at)), 1 / width)
+            np.multiply(_gram(vectors, points, gamma), -1 / width, out=slopes[:, :-1])
+            return soft_hinge(slopes, width / outside, at)
+
+        solution = minimise(
+            rows,
+            hinge_loss,
+            penalty=lambda at: (at @ gram @ at / 2 - at[-1], gram @ at - offset_axis, gram),
+            start=weights + offset * offset_axis,
+            max_passes=self.max_passes,
+            tolerance=1e-3,
+        )
         return KernelModel(points, solution[:-1], gamma)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillwatch.columns import VECTOR
 from tillwatch.functions.numeric import double_sql
 from tillwatch.models.base import Constants, Model, TrainingSet
+from tillwatch.operators.moments import feature_moments
 from tillwatch.operators.scaling import MAX_FEATURES
 from tillwatch.runtime import collect_bounded, small_table
 
@@ -49,10 +50,8 @@ class TypicalRanges:
 
     def fit(self, training: TrainingSet) -> TypicalRangeModel:
         """Aggregate one range per feature."""
-        mean, reach = F.avg("value"), self.deviations * F.stddev_pop("value")
-        ranges = (
-            training.legitimate.select(F.posexplode(VECTOR).alias("feature_no", "value"))
-            .groupBy("feature_no")
-            .agg((mean - reach).alias("low"), (mean + reach).alias("high"))
+        mean, reach = F.col("mean"), self.deviations * F.col("std")
+        ranges = feature_moments(training.legitimate, F.col(VECTOR)).withColumns(
+            {"low": mean - reach, "high": mean + reach}
         )
         return TypicalRangeModel.from_table(ranges, {})

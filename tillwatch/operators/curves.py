@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numeric import round_score
 from tillwatch.functions.outcomes import STANDARD_COSTS, Costs, precision, quality, recall
 from tillwatch.functions.verdicts import DEFAULT_THRESHOLD
-from tillwatch.operators.lookup import look_up
+from tillwatch.operators.lookup import Lookup
 from tillwatch.operators.ordering import with_running_sums
 from tillwatch.runtime import checkpoint, task_count
 
@@ -23,6 +23,7 @@ METRICS = ("auprc", "roc_auc", "f1", "precision", "recall")
 
 # More chunks than tasks, so that hashing the chunks to tasks evens out.
 _CHUNKS_PER_TASK = 4
+_BROADCAST_CUTS = 4_000_000
 
 
 def class_counts() -> list[Column]:
@@ -211,7 +212,7 @@ def tune_on_validation(scores: DataFrame) -> DataFrame:
         .selectExpr("model", "threshold", "f1 AS validation_f1")
     )
     return (
-        look_up(steps.where("split = 'test'").table, chosen, BY_MODEL, spread_by=["score"])
+        Lookup(chosen, BY_MODEL).attach(steps.where("split = 'test'").table, spread_by="score")
         .groupBy(*chosen.columns)
         .agg(*_confusion_at(F.col("threshold")), F.max(quality()["f1"]).alias("highest_f1"))
         .withColumns({**quality(), "test_tuned_f1": F.col("highest_f1")})
@@ -240,7 +241,8 @@ def estimate_areas(scores: DataFrame, resolution: int = 1024) -> DataFrame:
     )
     from_the_top = Window.partitionBy("model").orderBy(F.desc("counter"))
     return (
-        look_up(scores, cuts, BY_MODEL, ["txn_id"], broadcast_rows=4_000_000 // resolution)
+        Lookup(cuts, BY_MODEL, broadcast_rows=_BROADCAST_CUTS // resolution)
+        .attach(scores, spread_by="txn_id")
         .groupBy("model", F.expr(binary_search).alias("counter"))
         .agg(*class_counts())
         .withColumn("tp", F.sum("frauds").over(from_the_top))

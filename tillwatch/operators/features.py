@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.columns import DERIVED, quoted
+from tillwatch.columns import DERIVED
 from tillwatch.errors import MissingColumnsError
 from tillwatch.functions.features import log_amount, time_hour
 from tillwatch.operators.validation import measured_columns
@@ -35,8 +35,8 @@ def complete_features(rows: DataFrame) -> DataFrame:
     return rows.withColumns(_completed(rows.columns))
 
 
-def feature_values(rows: DataFrame, features: Sequence[str]) -> Column:
-    """The named features of rows to score as one array, leaving the rows' own columns untouched.
+def locate_features(rows: DataFrame, features: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Rows to score, completed without touching their own columns, and each feature's column.
 
     Stops with one error naming every feature that is neither present nor derivable.
     """
@@ -44,7 +44,8 @@ def feature_values(rows: DataFrame, features: Sequence[str]) -> Column:
     completed = _completed(columns)
     if missing := [name for name in features if name not in columns and name not in completed]:
         raise MissingColumnsError(missing)
-    return F.array(*(completed.get(name, quoted(name)) for name in features)).cast("array<double>")
+    located = rows.withColumns({f"_{name}": value for name, value in completed.items()})
+    return located, [f"_{name}" if name in completed else name for name in features]
 
 
 def training_features(history: DataFrame) -> list[str]:

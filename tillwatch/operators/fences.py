@@ -12,3 +12,12 @@ def evaluate_once(rows: DataFrame, name: str, expensive: Column) -> DataFrame:
     through a generator, so the value is wrapped in a one-element array and exploded.
     """
     return rows.withColumn(name, F.explode(F.array(expensive)))
+
+
+def where_not(rows: DataFrame, condition: Column) -> DataFrame:
+    """The rows that ``rows.where(condition)`` leaves out, also those for which it is null.
+
+    A negated conjunction is one predicate over many columns. Spark would restate it for every
+    combination of those columns' later aliases, so it is kept behind :func:`evaluate_once`.
+    """
+    return evaluate_once(rows, "_kept", condition).where("_kept IS NOT TRUE").drop("_kept")

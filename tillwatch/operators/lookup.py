@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.runtime import checkpoint
@@ -14,39 +14,35 @@ ROWS_PER_SALT = 1_000_000
 SALTED_KEYS = 10_000
 
 
-def look_up(
-    rows: DataFrame,
-    values: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    broadcast_rows: int = BROADCAST_ROWS,
-    rows_per_salt: int = ROWS_PER_SALT,
-) -> DataFrame:
-    """Inner-join ``values``, which has one row per key, to ``rows``.
+class Lookup:
+    """A table with one row per key, to be inner-joined to other rows.
 
-    ``values`` is counted and broadcast only if it is small. Otherwise both sides are shuffled, and
-    the rows of each large key are dealt over several tasks by a hash of ``spread_by``.
+    It is counted, and broadcast only if it is small. Otherwise both sides are shuffled, and the
+    rows of each large key are dealt over several tasks.
     """
-    keys = list(keys)
-    values = checkpoint(values)
-    if values.count() <= broadcast_rows:
-        return rows.join(F.broadcast(values), keys)
-
-    large_keys = checkpoint(
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"))
-        .limit(SALTED_KEYS)
-    )
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(side: DataFrame, salt) -> DataFrame:
-        marked = side.join(F.broadcast(large_keys), keys, "left")
-        return marked.withColumn("_salt", salt).drop("_salts")
-
-    return (
-        salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
-        .join(salted(values, F.explode(F.sequence(F.lit(0), salts - 1))), [*keys, "_salt"])
-        .drop("_salt")
-    )
+
+    def __init__(self, values: DataFrame, keys: Sequence[str], broadcast_rows: int = BROADCAST_ROWS):
+        self._values, self._keys = checkpoint(values), list(keys)
+        self._is_small = self._values.count() <= broadcast_rows
+
+    def attach(self, rows: DataFrame, spread_by: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+        """Join the values to ``rows``, in which ``spread_by`` tells the rows of a key apart."""
+        if self._is_small:
+            return rows.join(F.broadcast(self._values), self._keys)
+
+        large_keys = checkpoint(
+            rows.groupBy(self._keys)
+            .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+            .where("_salts > 1")
+            .orderBy(F.desc("_salts"))
+            .limit(SALTED_KEYS)
+        )
+        salts = F.coalesce("_salts", F.lit(1))
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            marked = side.join(F.broadcast(large_keys), self._keys, "left")
+            return marked.withColumn("_salt", salt).drop("_salts")
+
+        every_salt = salted(self._values, F.explode(F.sequence(F.lit(0), salts - 1)))
+        one_salt = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
+        return one_salt.join(every_salt, [*self._keys, "_salt"]).drop("_salt")

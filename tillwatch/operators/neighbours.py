@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.columns import VECTOR
-from tillwatch.operators.lookup import look_up
+from tillwatch.operators.lookup import Lookup
 from tillwatch.operators.ordering import sample_exactly
 from tillwatch.operators.vectors import block_count, to_matrix, with_kernel
 from tillwatch.runtime import checkpoint, task_count
@@ -125,9 +125,10 @@ class NeighbourSearch:
         sample = sample_exactly(points.select("txn_id", VECTOR), n_points, AXES_SAMPLE, self.seed)
         n_cells = n_points / self.cell_rows if self.approximate else block_count(n_points)
         cells = Cells.fit(to_matrix(sample.toArrow()[VECTOR]), n_cells)
+        equal_vectors = Window.partitionBy(*(F.xxhash64(F.lit(half), VECTOR) for half in (0, 1)))
         eligible = (
             points.select("txn_id", VECTOR)
-            .withColumn("copy_no", F.row_number().over(Window.partitionBy(VECTOR).orderBy("txn_id")))
+            .withColumn("copy_no", F.row_number().over(equal_vectors.orderBy("txn_id")))
             .where(F.col("copy_no") <= k + 1)
         )
         placed = with_kernel(eligible, "cell", cells.home, "bigint").select(
@@ -206,17 +207,15 @@ class NeighbourIndex:
 
     def _tiled(self, visits: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Shard both sides of crowded cells, sending each shard to all shards of the other side."""
-
-        def shard_counts(side: DataFrame, name: str) -> DataFrame:
-            shards = F.ceil(F.count("*") / self.search.tile_rows)
-            return side.groupBy("cell").agg(shards.alias(f"{name}_shards"))
-
-        shards = checkpoint(
-            shard_counts(visits, "query").join(shard_counts(self.points, "point"), "cell")
+        sides = visits.selectExpr("cell", "true AS is_query").union(self.points.selectExpr("cell", "false"))
+        shard_counts = sides.groupBy("cell").agg(
+            F.expr(f"ceil(count_if(is_query) / {self.search.tile_rows}) AS query_shards"),
+            F.expr(f"ceil(count_if(NOT is_query) / {self.search.tile_rows}) AS point_shards"),
         )
+        shards = Lookup(shard_counts.where("query_shards > 0 AND point_shards > 0"), ["cell"])
 
         def sharded(side: DataFrame, key: str, own: str, other: str) -> DataFrame:
-            return look_up(side, shards, ["cell"], spread_by=[key]).selectExpr(
+            return shards.attach(side, spread_by=key).selectExpr(
                 *side.columns,
                 f"pmod(xxhash64({key}), {own}_shards) AS {own}_shard",
                 f"explode(sequence(0L, {other}_shards - 1)) AS {other}_shard",

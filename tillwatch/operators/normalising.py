@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.columns import quoted
 from tillwatch.functions.numeric import finite_or_null
 from tillwatch.functions.verdicts import anomaly_score, fitted_anomaly_score
-from tillwatch.operators.lookup import look_up
+from tillwatch.operators.lookup import Lookup
 
 Range = tuple[float | None, float | None]
 
@@ -54,7 +54,8 @@ def normalise_within(
     ranges = rows.groupBy(*batch).agg(F.struct(*map(_finite_range, columns)).alias("_ranges"))
     ends = F.col("_ranges")
     return (
-        look_up(rows, ranges, batch, spread_by=[row_key])
+        Lookup(ranges, batch)
+        .attach(rows, spread_by=row_key)
         .withColumns({c: anomaly_score(F.col(c), ends[c].low, ends[c].high) for c in columns})
         .select(*map(quoted, rows.columns))
     )
@@ -68,7 +69,7 @@ def normalise_by_validation(logged: DataFrame) -> DataFrame:
         .groupBy("model")
         .agg(F.min(raw).alias("raw_min"), F.max(raw).alias("raw_max"))
     )
-    return look_up(logged.where("split = 'test'"), ranges, ["model"], spread_by=["txn_id"]).select(
+    return Lookup(ranges, ["model"]).attach(logged.where("split = 'test'"), spread_by="txn_id").select(
         "txn_id",
         "model",
         low,

@@ -7,13 +7,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.runtime import checkpoint
+from tillwatch.runtime import checkpoint, concurrently
 
 # monotonically_increasing_id() keeps the partition above this bit and the row within it below.
 _ROW_BITS = 33
 
-# Selection narrows its search with samples of this size until one sample holds all that is left.
+# Selection narrows its search with samples until no more than two samples' worth of keys is left.
 _SELECTION_SAMPLE = 4096
+_FEW_KEYS = 2 * _SELECTION_SAMPLE
 
 
 def with_position(
@@ -59,7 +60,7 @@ def keys_at_ranks(keys: DataFrame, n_rows: int, ranks: Sequence[int]) -> list[tu
     lies below each end, and the search continues inside whichever bracket holds the rank. An
     unlucky sample costs time but cannot change the answer.
     """
-    if n_rows <= _SELECTION_SAMPLE:
+    if n_rows <= _FEW_KEYS:
         remaining = _sorted_rows(keys)
         return [remaining[rank] for rank in ranks]
 
@@ -76,16 +77,13 @@ def keys_at_ranks(keys: DataFrame, n_rows: int, ranks: Sequence[int]) -> list[tu
     counts = [0, *keys.agg(*map(F.count_if, below)).first(), n_rows]
     below = [F.lit(False), *below, F.lit(True)]
 
-    found = []
-    for rank in ranks:
+    def search_bracket(rank: int) -> tuple:
         upper = bisect.bisect_right(counts, rank)
         bracket = keys.where(below[upper] & ~below[upper - 1])
-        skipped = counts[upper - 1]
-        size = counts[upper] - skipped
-        if size > _SELECTION_SAMPLE:
-            bracket = checkpoint(bracket)
-        found += keys_at_ranks(bracket, size, [rank - skipped])
-    return found
+        skipped, size = counts[upper - 1], counts[upper] - counts[upper - 1]
+        return keys_at_ranks(checkpoint(bracket) if size > _FEW_KEYS else bracket, size, [rank - skipped])[0]
+
+    return concurrently(keys.sparkSession, search_bracket, ranks)
 
 
 def _sorted_rows(rows: DataFrame) -> list[tuple]:

@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.columns import VECTOR, quoted
-from tillwatch.functions.numeric import double_array, double_sql, name_at
-from tillwatch.operators.features import feature_values
+from tillwatch.functions.numeric import all_finite, double_array, double_sql, name_at
+from tillwatch.operators.features import locate_features
+from tillwatch.operators.fences import where_not
+from tillwatch.operators.moments import feature_moments
 from tillwatch.operators.validation import problems, reason
 from tillwatch.runtime import collect_bounded, small_table
 
@@ -53,25 +55,21 @@ class Scaler:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the vector of standardised features to rows that have a column for each."""
-        vector = self._standardised(map(quoted, self.features))
-        return rows.where(F.lit(self.is_fitted)).withColumn(VECTOR, vector)
+        return self._with_vector(rows, self.features)
 
     def scorable(self, rows: DataFrame) -> DataFrame:
         """The new rows whose features, supplied or derived, are finite, with their vector."""
-        return (
-            self._with_values(rows)
-            .where(self._values_are_finite() & F.lit(self.is_fitted))
-            .withColumn(VECTOR, self._standardised(self._values_sql()))
-            .drop("_values")
-        )
+        located, columns = locate_features(rows, self.features)
+        vectors = self._with_vector(located.where(all_finite(columns)), columns)
+        return vectors.selectExpr(*map(quoted, rows.columns), VECTOR)
 
     def unscorable(self, rows: DataFrame) -> DataFrame:
         """The rows that :meth:`scorable` leaves out, with a ``reason``."""
+        located, columns = locate_features(rows, self.features)
         return (
-            self._with_values(rows)
-            .where(~self._values_are_finite().eqNullSafe(True))
-            .withColumn("reason", reason(problems(self.features, F.col("_values"))))
-            .drop("_values")
+            where_not(located, all_finite(columns))
+            .withColumn("reason", reason(problems(self.features, double_array(columns))))
+            .drop(*set(located.columns) - set(rows.columns))
         )
 
     def feature_columns(self) -> list[Column]:
@@ -81,40 +79,13 @@ class Scaler:
             for number, name in enumerate(self.features)
         ]
 
-    def _with_values(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_values", feature_values(rows, self.features))
-
-    def _values_sql(self) -> list[str]:
-        return [f"_values[{number}]" for number in range(len(self.features))]
-
-    def _values_are_finite(self) -> Column:
-        return F.expr(" AND ".join(f"abs({value}) < double('inf')" for value in self._values_sql()))
-
-    def _standardised(self, values_sql) -> Column:
+    def _with_vector(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         terms = (
-            f"({value} - {double_sql(mean)}) / {double_sql(scale)}"
-            for value, mean, scale in zip(values_sql, self.means, self.scales)
+            f"({quoted(column)} - {double_sql(mean)}) / {double_sql(scale)}"
+            for column, mean, scale in zip(columns, self.means, self.scales)
         )
-        return F.expr(f"array({', '.join(terms)})")
-
-
-def _moments(rows: DataFrame, values: Column, *keys: str) -> DataFrame:
-    """Count, mean, population deviation and extremes per position of an array.
-
-    Constant values get their exact mean and deviation rather than a rounding residue.
-    """
-    low, high = F.min("value"), F.max("value")
-    return (
-        rows.select(*keys, F.posexplode(values).alias("feature_no", "value"))
-        .groupBy(*keys, "feature_no")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.when(low == high, low).otherwise(F.avg("value")).alias("mean"),
-            F.when(low == high, 0.0).otherwise(F.stddev_pop("value")).alias("std"),
-            low.alias("min"),
-            high.alias("max"),
-        )
-    )
+        vector = F.expr(f"array({', '.join(terms)})")
+        return rows.where(F.lit(self.is_fitted)).withColumn(VECTOR, vector)
 
 
 def scaler_statistics(train: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -122,7 +93,7 @@ def scaler_statistics(train: DataFrame, features: Sequence[str]) -> DataFrame:
 
     MLlib's ``StandardScaler`` divides by the sample deviation, and so is not used.
     """
-    return _moments(train, double_array(features)).select(
+    return feature_moments(train, double_array(features)).select(
         name_at(features, "feature_no").alias("feature"),
         "feature_no",
         "n_rows",
@@ -133,7 +104,7 @@ def scaler_statistics(train: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def feature_shift(standardised: DataFrame, features: Sequence[str]) -> DataFrame:
     """Moments of each standardised feature per split; without drift, mean 0 and deviation 1."""
-    return _moments(standardised, F.col(VECTOR), "split").select(
+    return feature_moments(standardised, F.col(VECTOR), "split").select(
         "split",
         name_at(features, "feature_no").alias("feature"),
         "n_rows",

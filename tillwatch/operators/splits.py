@@ -1,6 +1,7 @@
 """Cut a history by time, so that models are always judged on later payments than they saw."""
 
 import operator
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -39,6 +40,15 @@ def with_position_and_split(usable: DataFrame) -> DataFrame:
     return numbered.withColumn("split", name_at(SPLITS, period))
 
 
+def timeline_of(usable: DataFrame) -> DataFrame:
+    """Id, time, amount and label of each row, stored apart.
+
+    Telling whether a row is usable takes all of its columns. Whatever needs only these four can
+    read this narrow table rather than scan the history again.
+    """
+    return checkpoint(usable.select("txn_id", "time_sec", "amount", "is_fraud"))
+
+
 @dataclass(frozen=True)
 class Periods:
     """Consecutive stretches of a history, each but the first known by its first row's key."""
@@ -46,9 +56,9 @@ class Periods:
     starts: tuple[tuple[float, int], ...]
 
     @classmethod
-    def cut(cls, usable: DataFrame, positions_for) -> "Periods":
+    def cut(cls, timeline: DataFrame, positions_for: Callable[[int], list[int]]) -> "Periods":
         """Cut where ``positions_for(row count)`` says, by selection: no row is shuffled."""
-        keys = checkpoint(usable.select(*TIME_ORDER))
+        keys = timeline.select(*TIME_ORDER)
         n_rows = keys.count()
         positions = positions_for(n_rows)
         starts = keys_at_ranks(keys, n_rows, [at for at in positions if at < n_rows])
@@ -76,6 +86,7 @@ class TimeSplits:
     """A history and the two keys that divide it into train, validation and test."""
 
     usable: DataFrame
+    timeline: DataFrame
     periods: Periods
 
     def rows(self, *splits: str) -> DataFrame:
@@ -83,7 +94,13 @@ class TimeSplits:
 
         The filter is on time, so that a table laid out by time skips the other splits' files.
         """
-        rows = self.usable
+        return self._select(self.usable, splits)
+
+    def narrow_rows(self, *splits: str) -> DataFrame:
+        """:meth:`rows` with only the columns of :func:`timeline_of`."""
+        return self._select(self.timeline, splits)
+
+    def _select(self, rows: DataFrame, splits: Sequence[str]) -> DataFrame:
         if splits:
             wanted = (self.periods.within(SPLITS.index(split)) for split in splits)
             rows = rows.where(reduce(operator.or_, wanted))
@@ -92,7 +109,8 @@ class TimeSplits:
 
 def split_by_time(usable: DataFrame) -> TimeSplits:
     """Divide usable rows by count: the earliest 70% train, 15% validation, the rest test."""
-    return TimeSplits(usable, Periods.cut(usable, split_ends))
+    timeline = timeline_of(usable)
+    return TimeSplits(usable, timeline, Periods.cut(timeline, split_ends))
 
 
 def summarise_splits(rows: DataFrame) -> DataFrame:
@@ -112,12 +130,13 @@ def approximate_cut_times(usable: DataFrame, accuracy: int = 10_000) -> DataFram
     """
     time = F.col("time_sec")
     cuts = {"train_end": TRAIN_END, "validation_end": VALIDATION_END}
-    n_rows, cut_times = usable.agg(
+    times = checkpoint(usable.select(time))
+    n_rows, cut_times = times.agg(
         F.count("*"), F.percentile_approx(time, list(cuts.values()), accuracy)
     ).first()
     found = []
     if n_rows:
-        counts = usable.agg(
+        counts = times.agg(
             *(F.array(F.count_if(time < at), F.count_if(time <= at)) for at in cut_times)
         ).first()
         found = [

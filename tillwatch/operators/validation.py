@@ -9,6 +9,7 @@ from pyspark.sql.types import NumericType
 from tillwatch.columns import DERIVED, MEASURES
 from tillwatch.errors import MissingColumnsError
 from tillwatch.functions.numeric import all_finite, double_array, is_finite, name_at
+from tillwatch.operators.fences import where_not
 
 # Columns that identify, order or label a row, and so never describe the payment itself.
 BOOKKEEPING = ("txn_id", "batch_id", "upload_id", "file_id", "row_no", "row_pos", "is_fraud")
@@ -77,7 +78,7 @@ def unusable_rows(history: DataFrame) -> DataFrame:
     """The rows that :func:`usable_rows` leaves out, with their ``problems`` and a ``reason``."""
     checked = [*measured_columns(history), "is_fraud"]
     return (
-        history.where(~_is_usable(history).eqNullSafe(True))
+        where_not(history, _is_usable(history))
         .withColumn("problems", problems(checked, double_array(checked), _in_training_range))
         .withColumn("reason", reason(F.col("problems")))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.columns import VECTOR
-from tillwatch.runtime import ship_package
+from tillwatch.runtime import ship_package, task_count
 
 MAX_BLOCK_ROWS = 1_000_000
 
@@ -74,6 +74,7 @@ def sum_kernel(rows: DataFrame, kernel: Callable[[np.ndarray], np.ndarray]) -> n
 
     totals = (
         rows.select(VECTOR)
+        .coalesce(task_count(rows.sparkSession))
         .mapInArrow(partial_sums, "position bigint, value double")
         .groupBy("position")
         .agg(F.sum("value").alias("value"))

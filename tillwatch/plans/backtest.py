@@ -11,7 +11,7 @@ from tillwatch.operators.curves import Steps
 from tillwatch.operators.features import derive_features, training_features
 from tillwatch.operators.imbalance import ClassCounts
 from tillwatch.operators.scaling import Scaler
-from tillwatch.operators.splits import Periods
+from tillwatch.operators.splits import Periods, timeline_of
 from tillwatch.operators.validation import usable_rows
 from tillwatch.runtime import concurrently, small_table
 
@@ -25,8 +25,9 @@ def backtest(history: DataFrame, classifier: Learner = BalancedLogistic(), block
     spark, folds = history.sparkSession, range(1, blocks)
     usable = derive_features(usable_rows(history))
     features = training_features(usable)
-    periods = Periods.cut(usable, lambda n_rows: [-(-fold * n_rows // blocks) for fold in folds])
-    sizes = {row[:2]: row[2] for row in usable.groupBy(periods.number(), "is_fraud").count().collect()}
+    timeline = timeline_of(usable)
+    periods = Periods.cut(timeline, lambda n_rows: [-(-fold * n_rows // blocks) for fold in folds])
+    sizes = {row[:2]: row[2] for row in timeline.groupBy(periods.number(), "is_fraud").count().collect()}
 
     def counts(*numbers: int) -> ClassCounts:
         return ClassCounts(*(sum(sizes.get((n, label), 0) for n in numbers) for label in (0, 1)))
@@ -34,7 +35,7 @@ def backtest(history: DataFrame, classifier: Learner = BalancedLogistic(), block
     def test_scores(fold: int) -> DataFrame:
         train, test = usable.where(periods.before(fold)), usable.where(periods.within(fold))
         scaler = Scaler.fit(train, features)
-        model = classifier.fit(TrainingSet.of(scaler.transform(train)))
+        model = classifier.fit(TrainingSet.of(scaler.transform(train), counts(*range(fold))))
         return model.score(scaler.transform(test), "score").select(F.lit(fold), "is_fraud", "score")
 
     sides = {fold: (counts(*range(fold)), counts(fold)) for fold in folds}

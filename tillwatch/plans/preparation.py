@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tillwatch.columns import VECTOR
 from tillwatch.models.base import TrainingSet
 from tillwatch.operators.features import derive_features, training_features
+from tillwatch.operators.imbalance import ClassCounts
 from tillwatch.operators.scaling import Scaler
 from tillwatch.operators.splits import TimeSplits, split_by_time
 from tillwatch.operators.validation import require_history, unusable_rows, usable_rows
@@ -39,7 +40,7 @@ class PreparedHistory:
 
     def training_set(self) -> TrainingSet:
         """The training split, laid out for learners."""
-        return TrainingSet.of(self.vectors("train"))
+        return TrainingSet.of(self.vectors("train"), ClassCounts.of(self.splits.narrow_rows("train")))
 
 
 def quarantine_history(history: DataFrame, out: str) -> DataFrame:

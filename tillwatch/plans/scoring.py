@@ -15,13 +15,14 @@ from tillwatch.functions.verdicts import (
 from tillwatch.models.bundle import Bundle, require_models
 from tillwatch.models.shapley import with_shapley_values
 from tillwatch.operators.attribution import reasons_for_suspicion
+from tillwatch.operators.copies import each_once
 from tillwatch.operators.curves import Steps
 from tillwatch.operators.ensembles import with_prediction, with_rounded_scores
 from tillwatch.operators.normalising import normalise_within
 from tillwatch.operators.score_logs import row_per_model
 from tillwatch.operators.validation import require_columns
 from tillwatch.plans.intake import bad_records, refused_files
-from tillwatch.runtime import checkpoint, side_by_side, task_count
+from tillwatch.runtime import checkpoint, side_by_side
 from tillwatch.sources.csv_files import check_files, feature_records
 from tillwatch.sources.exports import read_csv, write_annotated_files, write_csv
 from tillwatch.sources.requests import VALID, parse_requests
@@ -48,7 +49,7 @@ def _count_verdicts(scored: DataFrame, set_aside: DataFrame, batch: str) -> Data
 
 def upload_vectors(uploads: DataFrame, bundle: Bundle) -> DataFrame:
     """Each scorable uploaded transaction once, with its standardised feature vector."""
-    return bundle.scaler.scorable(uploads.dropDuplicates(["txn_id"]))
+    return bundle.scaler.scorable(each_once(uploads, "txn_id"))
 
 
 def score_uploads(uploads: DataFrame, bundle: Bundle, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -101,15 +102,8 @@ def explain_flagged(uploads: DataFrame, bundle: Bundle, threshold: float = DEFAU
 
 
 def score_records(records: DataFrame, bundle: Bundle) -> DataFrame:
-    """Rounded scores and the prediction for CSV feature records, at each file's own threshold.
-
-    A file is one batch. Its records are dealt over all tasks first, so that a long one holds up none.
-    """
-    vectors = (
-        bundle.scaler.scorable(records)
-        .drop(*bundle.scaler.features, "well_formed", "supplied")
-        .repartition(task_count(records.sparkSession), "file_id", "row_no")
-    )
+    """Rounded scores and the prediction for CSV records. A file is one batch with its own threshold."""
+    vectors = bundle.scaler.scorable(records).drop(*bundle.scaler.features, "well_formed", "supplied")
     scored = _score_within_batches(vectors, bundle, "file_id", "row_no", threshold_or_default("threshold"))
     return with_rounded_scores(scored, bundle.scores)
 
@@ -146,7 +140,7 @@ def write_scorecards(requests: DataFrame, bundle: Bundle, out: str) -> DataFrame
     """
     require_models(bundle.names, MAIN_MODELS)
     is_valid = F.col("status") == VALID
-    parsed = checkpoint(parse_requests(requests.dropDuplicates(["request_id"])))
+    parsed = checkpoint(parse_requests(each_once(requests, "request_id")))
     invalid = parsed.where(~is_valid).select(*requests.columns, F.col("status").alias("reason"))
     write_tables(out, {"set_aside": invalid})
 

@@ -24,8 +24,8 @@ def usable_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_rows(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    """The usable rows of the named splits, or of all, with a ``split`` column."""
-    return splits.split_by_time(usable_history(spark, data_dir)).rows(*names)
+    """Id, time, amount, label and ``split`` of the usable rows of the named splits, or of all."""
+    return splits.split_by_time(usable_history(spark, data_dir)).narrow_rows(*names)
 
 
 def prepared_history(spark: SparkSession, data_dir: str) -> PreparedHistory:
@@ -94,7 +94,8 @@ def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and population deviation of each feature over the training split."""
-    return scaler_statistics(derive_features(split_rows(spark, data_dir, "train")), FEATURES)
+    train = splits.split_by_time(usable_history(spark, data_dir)).rows("train")
+    return scaler_statistics(derive_features(train), FEATURES)
 
 
 def prepare_splits(spark: SparkSession, data_dir: str) -> DataFrame:

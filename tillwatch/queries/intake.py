@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.columns import DERIVED, MEASURES, external_name
 from tillwatch.functions.numeric import string_array
+from tillwatch.operators.copies import each_once
 from tillwatch.operators.features import complete_features
 from tillwatch.plans.intake import load_training_files
 from tillwatch.runtime import new_work_folder
@@ -16,7 +17,7 @@ from tillwatch.sources.tables import read_table
 
 def uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``csv_files`` table in the form that the CSV jobs take."""
-    return pieces_from_table(read_table(spark, data_dir, "csv_files", spread_by="file_id"))
+    return pieces_from_table(read_table(spark, data_dir, "csv_files"))
 
 
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +47,8 @@ def require_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each single-transaction request once, with its status and, if valid, its values."""
-    requests = read_table(spark, data_dir, "score_requests", spread_by="request_id")
-    return parse_requests(requests.dropDuplicates(["request_id"])).selectExpr(
+    requests = read_table(spark, data_dir, "score_requests")
+    return parse_requests(each_once(requests, "request_id")).selectExpr(
         "request_id", "session_id", "status", "threshold", *REQUEST_VALUES
     )
 

@@ -14,8 +14,8 @@ from tillwatch.sources.tables import read_table
 
 
 def uploaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``upload_txns`` table, spread over the cluster for scoring."""
-    return read_table(spark, data_dir, "upload_txns", spread_by="txn_id")
+    """The ``upload_txns`` table."""
+    return read_table(spark, data_dir, "upload_txns")
 
 
 def _stored_outputs(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFrame:
@@ -59,7 +59,7 @@ def score_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict and one score and risk line per model for each valid request."""
     return scoring.write_scorecards(
-        read_table(spark, data_dir, "score_requests", spread_by="request_id"),
+        read_table(spark, data_dir, "score_requests"),
         read_bundle_tables(spark, data_dir),
         new_work_folder(spark, "scorecards"),
     )

@@ -115,7 +115,7 @@ def train_save_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a bundle, then score the uploads from the saved files alone."""
     saved = train_and_save(read_table(spark, data_dir, "card_txns"), new_work_folder(spark, "training"))
     predictions = write_upload_predictions(
-        read_table(spark, data_dir, "upload_txns", spread_by="txn_id"),
+        read_table(spark, data_dir, "upload_txns"),
         read_bundle(spark, saved),
         new_work_folder(spark, "scoring"),
         rounded=False,

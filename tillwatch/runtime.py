@@ -14,7 +14,8 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import SparkFiles, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -108,10 +109,15 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def use_all_cores(scan: DataFrame, *keys: Column | str) -> DataFrame:
-    """Spread a file scan that has fewer splits than there are cores; leave larger ones alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan
+def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Spread rows that come from fewer files than there are cores, ahead of costly work.
+
+    Spark sizes tasks by bytes, and would leave most cores idle while a few score a small input.
+    """
+    spark = rows.sparkSession
+    is_small = len(rows.inputFiles()) < spark.sparkContext.defaultParallelism
+    # Spark would drop a second shuffle on the bare key, and then merge the first one's partitions.
+    return rows.repartition(task_count(spark), F.xxhash64(key)) if is_small else rows
 
 
 def concurrently(

@@ -18,30 +18,48 @@ from tillwatch.columns import DERIVED, external_name, quoted
 from tillwatch.functions.numeric import finite_or_null, string_array
 from tillwatch.operators.features import DERIVATIONS
 from tillwatch.operators.fences import evaluate_once
-from tillwatch.operators.lookup import look_up
+from tillwatch.operators.lookup import Lookup
 from tillwatch.operators.ordering import with_running_sums
-from tillwatch.runtime import checkpoint, small_table
+from tillwatch.runtime import checkpoint, small_table, task_count, use_all_cores
 
 # All repetitions are possessive, so that matching needs neither backtracking nor a deep stack.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _RECORD = rf'(?:(?<![^,\n]){_QUOTED}|[^"\r\n]++|\r(?!\n)|")++'
 _FIELD_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*+),"
 _NUMBER = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
+_PLAIN_RECORD = r"\A[0-9.,+-]*+\z"
 _QUOTE_AT_FIELD_EDGE = r'(?<![^,"])"|"(?![^,"\r])'
 _BYTE_ORDER_MARK = r"\A﻿"
 
-RECORDS_PER_PIECE = 4096
+RECORDS_PER_PIECE = 1024
+LONG_FILE_BYTES = 1 << 18
 
 
-def pieces_from_table(files: DataFrame) -> DataFrame:
-    """One piece for each row of a table that holds whole files in ``csv_text``."""
+def pieces_from_table(files: DataFrame, records_per_piece: int = RECORDS_PER_PIECE) -> DataFrame:
+    """The pieces of a table that holds whole files in ``csv_text``.
+
+    A short file is one piece and stays where it was read. Only long ones are cut up and shuffled,
+    so that none of them holds up a task.
+    """
     text = F.regexp_replace(F.coalesce("csv_text", F.lit("")), _BYTE_ORDER_MARK, "")
-    return evaluate_once(files, "lines", _split_records(text)).selectExpr(
-        *(quoted(column) for column in files.columns if column != "csv_text"),
-        "get(lines, 0) AS header_line",
-        "greatest(size(lines) - 1L, 0L) AS n_records",
-        "1L AS first_row_no",
-        "slice(lines, 2, size(lines)) AS records",
+    is_long = F.zeroifnull(F.octet_length("csv_text")) > LONG_FILE_BYTES
+
+    def whole(some_files: DataFrame) -> DataFrame:
+        return evaluate_once(some_files, "lines", _split_records(text)).selectExpr(
+            *(quoted(column) for column in files.columns if column != "csv_text"),
+            "get(lines, 0) AS header_line",
+            "greatest(size(lines) - 1L, 0L) AS n_records",
+            "1L AS first_row_no",
+            "slice(lines, 2, size(lines)) AS records",
+        )
+
+    cut_up = whole(files.where(is_long)).selectExpr(
+        "* EXCEPT (first_row_no, records)",
+        f"inline(transform(sequence(1L, greatest(n_records, 1L), {records_per_piece}), start ->"
+        f" (start AS first_row_no, slice(records, int(start), {records_per_piece}) AS records)))",
+    )
+    return whole(use_all_cores(files.where(~is_long), "file_id")).union(
+        cut_up.repartition(task_count(files.sparkSession), "file_id", "first_row_no")
     )
 
 
@@ -65,7 +83,8 @@ def pieces_from_folder(
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
     )
-    located = look_up(located, files.select("encoded_name", "file_id"), ["encoded_name"], ["line"])
+    file_ids = Lookup(files.select("encoded_name", "file_id"), ["encoded_name"])
+    located = file_ids.attach(located, spread_by="line")
     runs = checkpoint(_runs_of_whole_records(located.drop("encoded_name"), records_per_piece))
 
     in_file_order = Window.partitionBy("file_id").orderBy("run")
@@ -83,7 +102,7 @@ def pieces_from_folder(
         "slice(lines, if(start = 0, 2, 1), size(lines)) AS records",
     ).where("size(records) > 0")
     no_body = files.where("n_records = 0").selectExpr("file_id", "1L", "array()")
-    return look_up(bodies.union(no_body), files, ["file_id"], spread_by=["first_row_no"])
+    return Lookup(files, ["file_id"]).attach(bodies.union(no_body), spread_by="first_row_no")
 
 
 def _runs_of_whole_records(lines: DataFrame, records_per_run: int) -> DataFrame:
@@ -184,10 +203,11 @@ def typed_records(pieces: DataFrame, columns: Sequence[str]) -> DataFrame:
     original text, and ``supplied`` lists the derived features that the file has a column for.
     """
 
+    # The cast alone is exact for a record of nothing but number characters, which most are.
     def number_at(position: Column) -> Column:
         text = F.get("fields", position)
-        is_number = F.col("well_formed") & text.rlike(_NUMBER)
-        return F.when(is_number, finite_or_null(text.try_cast("double")))
+        is_number = F.col("well_formed") & (F.col("is_plain") | text.rlike(_NUMBER))
+        return F.when(is_number, text.try_cast("double"))
 
     wanted = string_array(map(external_name, columns))
     layout = F.struct(
@@ -198,10 +218,11 @@ def typed_records(pieces: DataFrame, columns: Sequence[str]) -> DataFrame:
     records = evaluate_once(_with_header(pieces), "layout", layout).selectExpr(
         "file_id", "file_name", "threshold", "first_row_no", "layout", "posexplode(records) AS (offset, record)"
     )
-    records = evaluate_once(records, "fields", _split_fields(F.col("record"))).withColumn(
-        "well_formed", F.expr("size(fields) = layout.n_fields")
-    )
-    return evaluate_once(records, "numbers", F.transform("layout.positions", number_at)).selectExpr(
+    records = evaluate_once(records, "fields", _split_fields(F.col("record")))
+    records = evaluate_once(records, "is_plain", F.col("record").rlike(_PLAIN_RECORD))
+    records = records.withColumn("well_formed", F.expr("size(fields) = layout.n_fields"))
+    numbers = F.transform(F.transform("layout.positions", number_at), finite_or_null)
+    return evaluate_once(records, "numbers", numbers).selectExpr(
         "file_id",
         "first_row_no + offset AS row_no",
         "well_formed",

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,24 +46,26 @@ def write_annotated_files(
     ``files`` has each file's ``header_line``; ``scored`` has each ``record`` as it was sent. A
     file of more than ``records_per_part`` is written by several tasks, each part with the header.
     """
-    appended = (F.col(name).cast("decimal(5, 4)") for name in scores)
-    records = scored.select(
-        "file_id",
-        F.expr(f"(row_no - 1) div {records_per_part} AS part"),
-        "row_no",
-        F.array_join(F.array("record", *(s.cast("string") for s in appended), "prediction"), ",", "").alias("line"),
-    )
-    parts = records.select("file_id", "part").union(files.selectExpr("file_id", "0L")).distinct()
+    tasks = task_count(scored.sparkSession)
+
+    def task_for(row_no: str) -> Column:
+        part = f"({row_no} - 1) div {records_per_part}"
+        return F.expr(f"int(pmod(hash(file_id) + {part}, {tasks})) AS task")
+
+    appended = (F.col(name).cast("decimal(5, 4)").cast("string") for name in scores)
+    line = F.array_join(F.array("record", *appended, "prediction"), ",", null_replacement="")
+    records = scored.select("file_id", task_for("row_no"), "row_no", line.alias("line"))
+    parts = records.select("file_id", "task").union(files.select("file_id", task_for("1L"))).distinct()
     headers = parts.join(files, "file_id").select(
-        "file_id", "part", F.lit(0), F.concat_ws(",", "header_line", F.lit([*scores, "Prediction"]))
+        "file_id", "task", F.lit(0), F.concat_ws(",", "header_line", F.lit([*scores, "Prediction"]))
     )
     (
         records.union(headers)
-        .repartition(task_count(scored.sparkSession), "file_id", "part")
-        .sortWithinPartitions("file_id", "part", "row_no")
-        .drop("row_no")
+        .repartitionById(tasks, "task")
+        .sortWithinPartitions("file_id", "row_no")
+        .select("file_id", "line")
         .write.option("partitionOverwriteMode", "static")
-        .partitionBy("file_id", "part")
+        .partitionBy("file_id")
         .mode("overwrite")
         .text(folder)
     )

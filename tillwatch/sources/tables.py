@@ -3,10 +3,11 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillwatch.columns import MEASURES
 from tillwatch.operators.validation import require_columns
-from tillwatch.runtime import concurrently, use_all_cores
+from tillwatch.runtime import concurrently
 
 _PAYMENT = {**dict.fromkeys(MEASURES, "double"), "is_fraud": "int"}
 _LOG_KEY = {"txn_id": "bigint", "batch_id": "bigint", "model": "string"}
@@ -49,18 +50,11 @@ def schema_of(name: str) -> str:
     return ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[name].items())
 
 
-def read_table(
-    spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None
-) -> DataFrame:
-    """A standard table with its declared columns. Stops if the files lack any of them.
-
-    Name a column in ``spread_by`` ahead of work that costs far more per row than reading does, so
-    that even a table of one small file keeps all cores busy.
-    """
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A standard table with its declared columns. Stops if the files lack any of them."""
     stored = spark.read.parquet(f"{data_dir}/{name}.parquet")
     require_columns(stored, SCHEMAS[name])
-    table = stored.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in SCHEMAS[name].items()))
-    return use_all_cores(table, spread_by) if spread_by else table
+    return stored.to(StructType.fromDDL(schema_of(name)))
 
 
 def stream_files(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.functions.numeric import is_finite
 from tillwatch.functions.outcomes import STANDARD_COSTS, Costs
 from tillwatch.functions.verdicts import DEFAULT_THRESHOLD, risk_band
+from tillwatch.operators.copies import first_arrivals
 from tillwatch.operators.score_logs import known_labels
 from tillwatch.streaming.keyed_table import KeyedTable
 from tillwatch.streaming.running import start
@@ -14,8 +15,9 @@ from tillwatch.streaming.running import start
 _OUTCOMES = ("tn", "fp", "fn", "tp", "n_unlabelled")
 
 
-def _first_arrivals(log: DataFrame) -> DataFrame:
-    return log.where(is_finite("score")).dropDuplicates(["txn_id", "model"])
+def _new_scores(log: DataFrame, *kept: str) -> DataFrame:
+    scores = log.where(is_finite("score")).select("txn_id", "model", "score", *kept)
+    return first_arrivals(scores, "txn_id", "model")
 
 
 def risk_table(out: str) -> KeyedTable:
@@ -36,7 +38,7 @@ def start_risk_counts(
     # date_trunc would pass through the session's time zone and shift hours at a clock change.
     hour_start = F.expr("timestampadd(HOUR, hour(scored_at), CAST(date(scored_at) AS timestamp_ntz))")
     counts = (
-        _first_arrivals(log.where("scored_at IS NOT NULL"))
+        _new_scores(log.where("scored_at IS NOT NULL"), "scored_at")
         .groupBy("model", hour_start.alias("hour_start"))
         .agg(
             F.count("*").alias("n_scored"),
@@ -88,5 +90,5 @@ def start_outcomes(
         finally:
             scores.unpersist()
 
-    scores = _first_arrivals(log).select("txn_id", "model", "score")
+    scores = _new_scores(log)
     return start(log.sparkSession, scores.writeStream.foreachBatch(add_batch), out, interval)

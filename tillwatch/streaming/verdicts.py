@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.columns import MAIN_MODELS
 from tillwatch.functions.verdicts import FRAUD, verdict
 from tillwatch.models.bundle import Bundle
+from tillwatch.operators.copies import first_arrivals
 from tillwatch.operators.ensembles import with_ensemble
 from tillwatch.sources.requests import REQUEST_VALUES, VALID, parse_requests
 from tillwatch.streaming.keyed_table import KeyedTable
@@ -32,7 +33,7 @@ def judge_requests(requests: DataFrame, bundle: Bundle) -> DataFrame:
     An invalid request is ``Rejected`` and has null scores. It passes through the models as zeros,
     which keeps valid and invalid requests in one plan with one record of the ids seen.
     """
-    parsed = parse_requests(requests.dropDuplicates(["request_id"])).fillna(0.0, REQUEST_VALUES)
+    parsed = parse_requests(first_arrivals(requests, "request_id")).fillna(0.0, REQUEST_VALUES)
     scored = bundle.only(MAIN_MODELS).independent_scores(bundle.scaler.scorable(parsed))
     valid_scores = {name: F.when(F.col("status") == VALID, F.col(name)) for name in MAIN_MODELS}
     return with_ensemble(scored.withColumns(valid_scores)).withColumn(
