@@ -95,7 +95,7 @@ def made_up_history(count: int, seed: int = 1) -> pa.Table:
 
 
 def made_up_uploads() -> pa.Table:
-    """Uploads with awkward memos, copies, supplied features, a lone row and a pair of equal rows."""
+    """Uploads with awkward memos, copies, supplied features, a lone row and two equal rows."""
     rows = payments(60, seed=2)
     for number, row in enumerate(rows):
         row.update(
@@ -135,7 +135,7 @@ def awkward_csv_texts() -> list[str | None]:
     memos = ['"a, b"', '"line\n\nbreak"', '"say ""hi"""', '""', "plain", '"crlf\r\n"']
     return [
         csv_text(rows[:14]),
-        "﻿" + csv_text(rows[14:20], line_end="\r\n").rstrip(),
+        "\ufeff" + csv_text(rows[14:20], line_end="\r\n").rstrip(),
         csv_text(rows[20:26], [f'"{name}"' for name in reversed(HEADER)]),
         csv_text([{**row, "Memo": memo} for row, memo in zip(rows[26:], memos)], ["Memo", *HEADER]),
         csv_text([{**row, "amount": text} for row, text in zip(rows[32:], numbers)]),
@@ -203,8 +203,12 @@ def made_up_log(name: str, models: tuple[str, ...], history: pa.Table) -> pa.Tab
                 {
                     **txn,
                     "model": model,
-                    value: random.choice([sign * signal, None, NAN, INF], p=[0.94, 0.02, 0.02, 0.02]),
-                    "scored_at": START + timedelta(minutes=txn["txn_id"] % 1000 * 2) if signal else None,
+                    value: random.choice(
+                        [sign * signal, None, NAN, INF], p=[0.94, 0.02, 0.02, 0.02]
+                    ),
+                    "scored_at": START + timedelta(
+                        minutes=txn["txn_id"] % 1000 * 2
+                    ) if signal else None,
                 }
             )
     del rows[::37]

@@ -35,7 +35,9 @@ def test_a_loaded_bundle_scores_to_the_last_bit_as_before(spark, stored_bundle,
 def test_artifacts_are_named_after_kind_and_title(saved):
     names = {path.name for path in Path(saved).iterdir()}
     assert len(names) == 10
-    assert {"unsup_One_Class_SVM", "sup_Boosted_Trees_Depth_Wise_L2", "scaler", "feature_cols"} < names
+    assert (
+        {"unsup_One_Class_SVM", "sup_Boosted_Trees_Depth_Wise_L2", "scaler", "feature_cols"} < names
+    )
 
 
 def test_a_title_cannot_lead_out_of_the_folder(stored_bundle):

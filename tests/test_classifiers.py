@@ -35,10 +35,14 @@ def test_logistic_regression_reaches_the_unique_minimum(training, train_arrays):
 
 def best_gain(rules, cuts, vectors, gradients, hessians) -> float:
     """The largest gain of any permitted split of some rows, trying each cut in turn."""
-    goes_left = np.vstack([vectors[:, no] <= feature_cuts[:, None] for no, feature_cuts in enumerate(cuts)])
+    goes_left = np.vstack(
+        [vectors[:, no] <= feature_cuts[:, None] for no, feature_cuts in enumerate(cuts)]
+    )
     permitted = np.ones(len(goes_left), bool)
     for side in (goes_left, ~goes_left):
-        permitted &= (side.sum(axis=1) >= rules.min_child_rows) & (side @ hessians >= rules.min_child_hessian)
+        permitted &= (side.sum(axis=1) >= rules.min_child_rows) & (
+            side @ hessians >= rules.min_child_hessian
+        )
     return gain(rules, goes_left[permitted], gradients, hessians).max(initial=0)
 
 
@@ -51,9 +55,11 @@ def gain(rules, goes_left, gradients, hessians):
 
 @pytest.mark.parametrize("tolerance", [0.0, 0.1])
 @pytest.mark.parametrize("standard", [LEAFWISE, DEPTHWISE], ids=["leafwise", "depthwise"])
-def test_boosted_trees_follow_from_all_rows_even_with_a_tiny_pilot(training, train_arrays, standard, tolerance):
+def test_boosted_trees_follow_from_all_rows_even_with_a_tiny_pilot(
+    training, train_arrays, standard, tolerance
+):
     rules = replace(standard.rules, gain_tolerance=tolerance, max_leaves=9)
-    learner = replace(standard, rules=rules, n_trees=7, max_bins=32, pilot_rows=200)
+    learner = replace(standard, rules=rules, n_trees=7, max_bins=32, max_pilot_rows=200)
     model = learner.fit(training)
     cuts = Binning.fit(training, learner.max_bins, learner.seed).cuts
     vectors, labels = train_arrays
@@ -71,7 +77,9 @@ def test_boosted_trees_follow_from_all_rows_even_with_a_tiny_pilot(training, tra
             assert node["cover"] == len(rows) >= rules.min_child_rows
             best = best_gain(rules, cuts, vectors[rows], *sums)
             if node["feature_no"] >= 0:
-                achieved = gain(rules, vectors[rows, node["feature_no"]] <= node["threshold"], *sums)
+                achieved = gain(
+                    rules, vectors[rows, node["feature_no"]] <= node["threshold"], *sums
+                )
                 assert achieved >= (1 - tolerance - 1e-9) * best
                 made.append((node["left_no"], node_no, achieved))
             else:
@@ -91,7 +99,11 @@ def test_boosted_trees_follow_from_all_rows_even_with_a_tiny_pilot(training, tra
 def test_boosting_gives_the_same_bits_from_many_blocks_as_from_few(training, monkeypatch):
     learner = replace(LEAFWISE, n_trees=6)
     few = learner.fit(training)
-    for name, value in {"_MIN_BLOCK_ROWS": 1, "_REDUCE_FAN_IN": 3, "_TREES_PER_CHECKPOINT": 5}.items():
+    for name, value in {
+        "MAX_BLOCK_ROWS": 50,
+        "_REDUCE_FAN_IN": 3,
+        "_TREES_PER_CHECKPOINT": 5,
+    }.items():
         monkeypatch.setattr(histograms, name, value)
     assert learner.fit(replace(training, rows=training.rows.repartition(11))).nodes == few.nodes
 
@@ -109,20 +121,29 @@ def forest(training):
 
 
 def test_forest_leaves_are_pure_and_its_score_is_their_mean(forest, prepared):
-    vectors, labels, scores = as_arrays(forest.score(prepared.vectors("test"), "s"), VECTOR, "is_fraud", "s")
+    vectors, labels, scores = as_arrays(
+        forest.score(prepared.vectors("test"), "s"), VECTOR, "is_fraud", "s"
+    )
     trees = brute_force.trees_of(forest.nodes.toArrow())
     assert len({(tree[0]["feature_no"], tree[0]["cover"]) for tree in trees}) > 6
     for tree in trees:
         for node in tree.values():
             assert node["leaf_value"] in (0, 1)
             if node["feature_no"] >= 0:
-                assert node["cover"] == tree[node["left_no"]]["cover"] + tree[node["right_no"]]["cover"]
-    np.testing.assert_allclose(scores, np.mean([brute_force.tree_output(t, vectors) for t in trees], axis=0))
+                assert (
+                    node["cover"]
+                    == tree[node["left_no"]]["cover"] + tree[node["right_no"]]["cover"]
+                )
+    np.testing.assert_allclose(
+        scores, np.mean([brute_force.tree_output(t, vectors) for t in trees], axis=0)
+    )
     assert brute_force.roc_area(labels, scores) > 0.85
 
 
 def test_a_forest_is_the_same_whether_passes_or_tasks_grow_it(forest, training):
-    by_passes = RandomForest(n_trees=12, task_rows=150).fit(replace(training, rows=training.rows.repartition(5)))
+    by_passes = RandomForest(n_trees=12, task_rows=150).fit(
+        replace(training, rows=training.rows.repartition(5))
+    )
     assert_same_rows(by_passes.nodes, forest.nodes, tolerance=0)
 
 
@@ -148,19 +169,26 @@ def test_a_forest_node_takes_the_split_with_the_least_gini_impurity():
         share = np.average(labels[side], weights=weights[side])
         return weights[side].sum() * share * (1 - share)
 
-    splitter = Splitter(Binning((np.arange(39.0),)), (0.5, 5.0), max_depth=1, min_leaf_rows=1, seed=0)
+    splitter = Splitter(
+        Binning((np.arange(39.0),)), (0.5, 5.0), max_depth=1, min_leaf_rows=1, seed=0
+    )
     (decision,) = splitter.grow((0, 0), np.column_stack([bins, labels, copies]).astype(np.uint8))
-    assert decision.last_left == np.argmin([impurity(bins <= b) + impurity(bins > b) for b in range(39)])
+    assert decision.last_left == np.argmin(
+        [impurity(bins <= b) + impurity(bins > b) for b in range(39)]
+    )
 
 
 def test_bootstrap_draws_are_poisson_and_independent_between_trees():
     first, second = (bootstrap_copies(np.arange(200_000), tree_no, 1.0) for tree_no in (0, 1))
-    assert (first.mean(), first.var(), np.mean(first == 0)) == pytest.approx((1, 1, np.exp(-1)), abs=0.01)
+    assert (first.mean(), first.var(), np.mean(first == 0)) == pytest.approx(
+        (1, 1, np.exp(-1)), abs=0.01
+    )
     assert abs(np.corrcoef(first, second)[0, 1]) < 0.01
 
 
 @pytest.mark.parametrize(
-    "learner", [BalancedLogistic(), RandomForest(), DEPTHWISE, LEAFWISE, OneClassSvm(), ReducedOneClassSvm()]
+    "learner",
+    [BalancedLogistic(), RandomForest(), DEPTHWISE, LEAFWISE, OneClassSvm(), ReducedOneClassSvm()],
 )
 def test_a_training_split_without_frauds_is_refused(spark, learner):
     with pytest.raises(TrainingDataError, match="5 legitimate and 0 fraudulent"):

@@ -11,15 +11,21 @@ from tillwatch.models.standard import standard_models
 
 
 def test_load_train_and_score_from_a_folder_of_csv_files(spark, tmp_path, out, capsys, monkeypatch):
-    few_trees = [replace(s, learner=replace(s.learner, n_trees=3)) for s in standard_models(*MAIN_MODELS)]
+    few_trees = [
+        replace(s, learner=replace(s.learner, n_trees=3)) for s in standard_models(*MAIN_MODELS)
+    ]
     monkeypatch.setattr(cli, "STANDARD_MODELS", few_trees)
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     (inbox / "week.csv").write_text(builders.csv_text(builders.payments(400)))
 
     assert cli.main(["load-csv", "--files", str(inbox), "--out", out]) == 0
-    assert cli.main(["train", "--history", f"{out}/training_rows", "--no-reports", "--out", out]) == 0
-    assert cli.main(["score-csv", "--files", str(inbox), "--bundle", f"{out}/bundle", "--out", out]) == 0
+    assert (
+        cli.main(["train", "--history", f"{out}/training_rows", "--no-reports", "--out", out]) == 0
+    )
+    assert cli.main(
+        ["score-csv", "--files", str(inbox), "--bundle", f"{out}/bundle", "--out", out]
+    ) == 0
     assert "week.csv" in capsys.readouterr().out
     report = spark.read.parquet(f"{out}/file_report").first()
     assert report.n_scored == 400 and 0 < report.n_flagged < 100
@@ -32,5 +38,7 @@ def test_scoring_without_a_bundle_fails_with_a_message(spark, out, capsys):
 
 def test_a_threshold_out_of_range_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
-        cli.main(["score-uploads", "--uploads", "u", "--bundle", "b", "--out", "o", "--threshold", "1"])
+        cli.main(
+            ["score-uploads", "--uploads", "u", "--bundle", "b", "--out", "o", "--threshold", "1"]
+        )
     assert "from 0.1 to 0.9" in capsys.readouterr().err

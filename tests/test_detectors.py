@@ -7,13 +7,15 @@ import pytest
 
 from tests import brute_force
 from tests.builders import as_arrays, vector_rows
+from tests.comparing import settings
 from tillwatch.columns import VECTOR
 from tillwatch.errors import TrainingDataError
 from tillwatch.models import svm
 from tillwatch.models.base import TrainingSet
 from tillwatch.models.isolation import IsolationForest, expected_path_length
 from tillwatch.models.lof import LocalOutlierFactor
-from tillwatch.operators.neighbours import Cells, NeighbourSearch
+from tillwatch.operators.neighbours import NeighbourSearch, row_per_neighbour
+from tillwatch.operators.neighbours.cells import Cells
 from tillwatch.queries import anomalies
 
 
@@ -29,7 +31,9 @@ def test_expected_path_lengths():
 
 def test_isolation_scores_follow_from_path_lengths(training, prepared):
     model = IsolationForest().fit(training)
-    vectors, labels, raw = as_arrays(model.score(prepared.vectors("test"), "raw"), VECTOR, "is_fraud", "raw")
+    vectors, labels, raw = as_arrays(
+        model.score(prepared.vectors("test"), "raw"), VECTOR, "is_fraud", "raw"
+    )
     trees = brute_force.trees_of(model.nodes)
     assert [tree[0]["cover"] for tree in trees] == [256] * 100
     assert max(model.nodes["node_depth"].to_pylist()) == 8
@@ -37,7 +41,9 @@ def test_isolation_scores_follow_from_path_lengths(training, prepared):
     def path_length(leaf):
         return leaf["node_depth"] + expected_path_length(np.array(leaf["cover"]))
 
-    lengths = np.mean([brute_force.tree_output(tree, vectors, path_length) for tree in trees], axis=0)
+    lengths = np.mean(
+        [brute_force.tree_output(tree, vectors, path_length) for tree in trees], axis=0
+    )
     np.testing.assert_allclose(raw, -(2 ** (-lengths / 10.244771)))
     assert brute_force.roc_area(labels, -raw) > 0.8
     again = IsolationForest().fit(replace(training, rows=training.rows.repartition(7)))
@@ -77,7 +83,8 @@ def test_the_reduced_svm_learns_from_the_rows_beyond_its_sample(training, normal
     exact = svm.OneClassSvm().fit(training)
     optimum = objective(replace(exact, weights=exact.weights / exact.weights.sum()))
     start, refitted = (
-        objective(svm.ReducedOneClassSvm(sample_rows=400, max_passes=passes).fit(training)) for passes in (1, 40)
+        objective(svm.ReducedOneClassSvm(sample_rows=400, max_passes=passes).fit(training))
+        for passes in (1, 40)
     )
     assert optimum <= refitted < start - 0.1 * (start - optimum)
 
@@ -93,9 +100,13 @@ def tied_points():
 
 @pytest.mark.parametrize("exclude_self", [False, True])
 def test_the_exact_join_matches_all_pairs_across_many_tiles(spark, tied_points, exclude_self):
-    queries = tied_points if exclude_self else np.vstack([tied_points[:50], tied_points[50:200] + 0.5])
+    queries = (
+        tied_points if exclude_self else np.vstack([tied_points[:50], tied_points[50:200] + 0.5])
+    )
     index = NeighbourSearch(tile_rows=120).index(vector_rows(spark, tied_points), 900, k=7)
-    found = index.nearest(vector_rows(spark, queries), exclude_self).orderBy("txn_id", "place").toArrow()
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "25"}):
+        pairs = row_per_neighbour(index.nearest(vector_rows(spark, queries), exclude_self))
+        found = pairs.toArrow().sort_by([("txn_id", "ascending"), ("place", "ascending")])
     neighbours, distances = brute_force.nearest(queries, tied_points, 7, exclude_self)
     assert found["neighbour_id"].to_pylist() == neighbours.ravel().tolist()
     assert found["distance"].to_pylist() == distances.ravel().tolist()
@@ -104,7 +115,7 @@ def test_the_exact_join_matches_all_pairs_across_many_tiles(spark, tied_points,
 def test_fewer_points_than_neighbours_are_all_returned(spark):
     index = NeighbourSearch().index(vector_rows(spark, [[0, 0], [3, 4]]), 2, k=20)
     found = index.nearest(vector_rows(spark, [[0, 0]], first_id=9))
-    assert sorted(found.collect()) == [(9, 1, 0, 0), (9, 2, 1, 5)]
+    assert found.collect() == [(9, [0, 1], [0, 5])]
 
 
 def test_cells_out_of_reach_are_skipped_and_none_within_reach_is():
@@ -121,7 +132,7 @@ def test_the_approximate_join_falls_back_where_cells_are_too_sparse(spark):
     points = vector_rows(spark, np.random.default_rng(0).normal(size=(256, 8)))
     search = NeighbourSearch(approximate=True, cell_rows=2, probes_per_axis=1)
     found = search.index(points, 256, k=18).nearest(points, exclude_self=True).collect()
-    assert len({(row.txn_id, row.neighbour_id) for row in found}) == len(found) == 256 * 18
+    assert [len(set(row.neighbour_ids) - {row.txn_id}) for row in found] == [18] * 256
 
 
 @pytest.mark.parametrize("broadcast_points", [0, 100], ids=["joined", "broadcast"])

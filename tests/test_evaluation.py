@@ -38,7 +38,9 @@ def summary(scores):
 
 def test_tied_scores_are_one_step(summary):
     tied = summary["tied"]
-    assert (tied.auprc, tied.trapezoid_area, tied.roc_auc) == pytest.approx((5 / 9, 11 / 18, 11 / 15))
+    assert (
+        (tied.auprc, tied.trapezoid_area, tied.roc_auc) == pytest.approx((5 / 9, 11 / 18, 11 / 15))
+    )
     assert summary["constant"].roc_auc == 0.5
 
 
@@ -63,7 +65,11 @@ def test_costs_across_the_grid(scores):
     costs = [point.cost for point in curve.orderBy("grid_no").collect()]
     assert (len(costs), costs[0], costs[-1]) == (100, 290, 1500)
     cheapest = thresholds.cheapest_thresholds(curve).first()
-    assert (cheapest.grid_no, cheapest.threshold, cheapest.cost) == (20, np.linspace(0.01, 0.99, 100)[20], 180)
+    assert (cheapest.grid_no, cheapest.threshold, cheapest.cost) == (
+        20,
+        np.linspace(0.01, 0.99, 100)[20],
+        180,
+    )
 
 
 def test_costs_can_be_changed(scores):
@@ -83,9 +89,14 @@ def test_estimated_areas_are_close_wherever_scores_crowd(spark):
     signal = 1 / (1 + np.exp(-random.normal(2 * labels)))
     shapes = {"near 0": signal * 1e-9, "near 1": 1 - (1 - signal) * 1e-9, "tied": signal.round(1)}
     columns = {"txn_id": np.arange(len(labels)), "is_fraud": labels}
-    tables = [pa.table({**columns, "model": [name] * len(labels), "score": s}) for name, s in shapes.items()]
+    tables = [
+        pa.table({**columns, "model": [name] * len(labels), "score": s})
+        for name, s in shapes.items()
+    ]
     scores = spark.createDataFrame(pa.concat_tables(tables))
-    scores = scores.union(scores.where("txn_id < 50 AND is_fraud = 0").withColumn("model", F.lit("clean")))
+    scores = scores.union(
+        scores.where("txn_id < 50 AND is_fraud = 0").withColumn("model", F.lit("clean"))
+    )
 
     exact = {row.model: row for row in Steps.of(scores).summary().collect()}
     estimates = estimate_areas(scores).collect()
@@ -101,20 +112,34 @@ def test_a_constant_column_has_no_correlation_and_a_widened_histogram(history):
     usable = usable_rows(history.withColumn("v1", F.lit(3.0)))
     last = profiling.label_correlations(usable).where("place = 32").first()
     assert (last.feature, last.correlation) == ("v1", None)
-    histogram = profiling.class_histograms(usable, ["v1"], 4).where("is_fraud = 1").orderBy("bin_no")
-    assert histogram.select("bin_low", "density").collect() == [(2.5, 0), (2.75, 0), (3, 4), (3.25, 0)]
+    histogram = (
+        profiling.class_histograms(usable, ["v1"], 4).where("is_fraud = 1").orderBy("bin_no")
+    )
+    assert (
+        histogram.select("bin_low", "density").collect() == [(2.5, 0), (2.75, 0), (3, 4), (3.25, 0)]
+    )
 
 
 def test_the_profile_report_holds_the_results_of_the_single_queries(spark, history, small_dir, out):
     reports.write_profile(history, out)
     reports.write_profile(read_table(spark, small_dir, "card_txns"), out)
-    tables = ("class_distribution", "amount_histogram", "amount_time_points", "feature_density", "correlation_matrix")
+    tables = (
+        "class_distribution",
+        "amount_histogram",
+        "amount_time_points",
+        "feature_density",
+        "correlation_matrix",
+    )
     for name in tables:
-        assert_same_rows(spark.read.parquet(f"{out}/{name}"), getattr(profile, name)(spark, small_dir))
+        assert_same_rows(
+            spark.read.parquet(f"{out}/{name}"), getattr(profile, name)(spark, small_dir)
+        )
 
 
 def test_the_evaluation_report_covers_the_right_models(spark, small_dir, out):
-    reports.evaluate_logs(*both_logs(spark, small_dir), read_table(spark, small_dir, "card_txns"), out)
+    reports.evaluate_logs(
+        *both_logs(spark, small_dir), read_table(spark, small_dir, "card_txns"), out
+    )
 
     def rows_per_model(table: str) -> dict[str, int]:
         return dict(spark.read.parquet(f"{out}/{table}").groupBy("model").count().collect())
@@ -122,5 +147,9 @@ def test_the_evaluation_report_covers_the_right_models(spark, small_dir, out):
     main = ["boost_leafwise", "isolation_forest", "ensemble"]
     assert rows_per_model("pr_curves").keys() == rows_per_model("roc_curves").keys() == set(SCORES)
     assert rows_per_model("confusion_matrices") == dict.fromkeys(main, 1)
-    for table, size in {"threshold_sweeps": 200, "cost_curves": 100, "cheapest_thresholds": 1}.items():
+    for table, size in {
+        "threshold_sweeps": 200,
+        "cost_curves": 100,
+        "cheapest_thresholds": 1,
+    }.items():
         assert rows_per_model(table) == dict.fromkeys([*main, "boost_depthwise"], size)

@@ -41,7 +41,9 @@ def test_values_on_and_beside_an_edge_fall_into_the_right_bin(apply):
     edges = np.linspace(0.01, 0.99, 200)
     values = np.concatenate([edges, np.nextafter(edges[1:], 0), np.nextafter(edges[:-1], 1)])
     expected = np.minimum(np.searchsorted(edges, values, side="right") - 1, 198)
-    assert apply(lambda x: numeric.even_bin(x, F.lit(0.01), F.lit(0.99), 199), values) == list(expected)
+    assert apply(lambda x: numeric.even_bin(x, F.lit(0.01), F.lit(0.99), 199), values) == list(
+        expected
+    )
 
 
 def test_names_may_hold_quotes_and_backslashes(apply):

@@ -51,10 +51,18 @@ def test_first_rows_cut_through_tied_times(rows, in_order):
 
 @pytest.mark.parametrize(
     ("n_rows", "sizes"),
-    [(1, {"test": 1}), (10, dict(train=7, validation=1, test=2)), (90, dict(train=62, validation=14, test=14))],
+    [
+        (1, {"test": 1}),
+        (10, dict(train=7, validation=1, test=2)),
+        (90, dict(train=62, validation=14, test=14)),
+    ],
 )
 def test_split_sizes_come_from_multiplying_in_doubles(spark, n_rows, sizes):
-    splits = split_by_time(spark.range(n_rows).selectExpr("id AS txn_id", "0D AS time_sec", "1D AS amount", "0 AS is_fraud"))
+    splits = split_by_time(
+        spark.range(n_rows).selectExpr(
+            "id AS txn_id", "0D AS time_sec", "1D AS amount", "0 AS is_fraud"
+        )
+    )
     assert dict(splits.rows().groupBy("split").count().collect()) == sizes
     assert {split: splits.rows(split).count() for split in sizes} == sizes
 
@@ -62,7 +70,10 @@ def test_split_sizes_come_from_multiplying_in_doubles(spark, n_rows, sizes):
 def test_approximate_cuts_report_exactly_where_they_fall(rows, keys):
     times = keys["time_sec"].to_numpy()
     cuts = approximate_cut_times(rows).collect()
-    assert [(cut.cut_name, cut.share) for cut in cuts] == [("train_end", 0.7), ("validation_end", 0.85)]
+    assert [(cut.cut_name, cut.share) for cut in cuts] == [
+        ("train_end", 0.7),
+        ("validation_end", 0.85),
+    ]
     for cut in cuts:
         assert cut.rows_before == (times < cut.cut_time).sum() <= (cut.share + 0.001) * N_ROWS
         assert cut.rows_through == (times <= cut.cut_time).sum() >= (cut.share - 0.001) * N_ROWS
@@ -71,7 +82,10 @@ def test_approximate_cuts_report_exactly_where_they_fall(rows, keys):
 
 def test_a_sample_is_exact_uniform_and_free_of_the_layout(rows):
     def drawn(table, seed):
-        return sorted(row.txn_id - 2**60 for row in ordering.sample_exactly(table, N_ROWS, 500, seed).collect())
+        return sorted(
+            row.txn_id - 2**60
+            for row in ordering.sample_exactly(table, N_ROWS, 500, seed).collect()
+        )
 
     sample = drawn(rows, 42)
     assert len(set(sample)) == 500
@@ -82,7 +96,11 @@ def test_a_sample_is_exact_uniform_and_free_of_the_layout(rows):
 def test_chunked_running_sums_equal_one_window(spark):
     rows = spark.range(500).selectExpr("id", "id % 3 AS g", "id div 70 AS chunk", "id % 7 AS x")
     whole = Window.partitionBy("g")
-    expected = rows.select("id", F.sum("x").over(whole.orderBy("id")).alias("s"), F.sum("x").over(whole).alias("total_x"))
+    expected = rows.select(
+        "id",
+        F.sum("x").over(whole.orderBy("id")).alias("s"),
+        F.sum("x").over(whole).alias("total_x"),
+    )
     summed = ordering.with_running_sums(rows, ["g"], "chunk", "id", {"s": "x"})
     assert_same_rows(summed.select(expected.columns), expected)
 

@@ -47,7 +47,9 @@ def test_later_rows_do_not_affect_the_scaler(history, prepared):
     first_later_time, _ = prepared.splits.periods.starts[0]
     changed = F.when(F.col("time_sec") > first_later_time, 1e6).otherwise(F.col("v1"))
     scaler = PreparedHistory.of(history.withColumn("v1", changed)).scaler
-    assert scaler.means + scaler.scales == pytest.approx(prepared.scaler.means + prepared.scaler.scales, 1e-12)
+    assert scaler.means + scaler.scales == pytest.approx(
+        prepared.scaler.means + prepared.scaler.scales, 1e-12
+    )
 
 
 def test_any_extra_numeric_column_becomes_a_feature(history):

@@ -46,7 +46,9 @@ def test_a_lone_row_and_a_batch_of_equal_rows_get_detector_scores_of_zero(upload
 
 
 def test_a_rows_outputs_do_not_depend_on_the_rows_around_it(spark, stored_bundle):
-    vectors = builders.vector_rows(spark, np.random.default_rng(0).normal(size=(70, 30))).coalesce(1)
+    vectors = builders.vector_rows(spark, np.random.default_rng(0).normal(size=(70, 30))).coalesce(
+        1
+    )
     together = stored_bundle.outputs(vectors).toArrow()
     for batch_size in ("1", "3"):
         with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size}):
@@ -54,7 +56,9 @@ def test_a_rows_outputs_do_not_depend_on_the_rows_around_it(spark, stored_bundle
 
 
 def test_absurdly_large_values_disturb_no_other_row(uploads, stored_bundle):
-    huge = uploads.withColumn("v28", F.when(F.col("txn_id") == 1040, 1.7e308).otherwise(F.col("v28")))
+    huge = uploads.withColumn(
+        "v28", F.when(F.col("txn_id") == 1040, 1.7e308).otherwise(F.col("v28"))
+    )
     scored, usual = (scoring.score_uploads(rows, stored_bundle) for rows in (huge, uploads))
     assert_same_rows(scored.where("txn_id != 1040"), usual.where("txn_id != 1040"), tolerance=0)
     assert scored.where("txn_id = 1040").first().prediction is not None
@@ -74,7 +78,9 @@ def test_labels_and_derived_columns_are_optional(uploads, stored_bundle):
 
 def test_bad_arguments_stop_the_job_with_a_clear_error(uploads, stored_bundle):
     with pytest.raises(MissingColumnsError, match="v3, v7, log_amount$"):
-        scoring.score_uploads(uploads.drop("v3", "v7", "amount", "log_amount", "time_hour"), stored_bundle)
+        scoring.score_uploads(
+            uploads.drop("v3", "v7", "amount", "log_amount", "time_hour"), stored_bundle
+        )
     with pytest.raises(ValueError, match="from 0.1 to 0.9"):
         scoring.score_uploads(uploads, stored_bundle, threshold=0.95)
     with pytest.raises(BundleError, match="no model isolation_forest"):
@@ -83,7 +89,9 @@ def test_bad_arguments_stop_the_job_with_a_clear_error(uploads, stored_bundle):
 
 def test_each_csv_file_comes_back_with_its_own_columns(spark, stored_bundle, out):
     files = builders.made_up_files()
-    scored = scoring.write_file_predictions(pieces_from_table(spark.createDataFrame(files)), stored_bundle, out)
+    scored = scoring.write_file_predictions(
+        pieces_from_table(spark.createDataFrame(files)), stored_bundle, out
+    )
 
     with_memos = files.to_pylist()[3]
     sent = parse_csv(with_memos["csv_text"])
@@ -94,20 +102,28 @@ def test_each_csv_file_comes_back_with_its_own_columns(spark, stored_bundle, out
     expected = scored.where(F.col("file_id") == with_memos["file_id"]).orderBy("row_no").collect()
     assert [(*map(float, r[-9:-1]), r[-1]) for r in records] == [row[2:] for row in expected]
 
-    refused = dict(spark.read.parquet(f"{out}/refused_files").select("file_id", "missing").collect())
+    refused = dict(
+        spark.read.parquet(f"{out}/refused_files").select("file_id", "missing").collect()
+    )
     assert refused[89] == "V3,V17,log_amount"
     accepted = spark.read.parquet(f"{out}/file_report").where("accepted").collect()
     assert len(accepted) + len(refused) == files.num_rows
     assert len(list(Path(out, "prediction_files").glob("file_id=*"))) == len(accepted)
     assert all(file.n_loaded == file.n_scored + file.n_set_aside for file in accepted)
     assert sum(file.n_flagged for file in accepted) == scored.where("prediction = 'FRAUD'").count()
-    assert sum(file.n_set_aside for file in accepted) == spark.read.parquet(f"{out}/bad_records").count()
+    assert sum(file.n_set_aside for file in accepted) == spark.read.parquet(
+        f"{out}/bad_records"
+    ).count()
 
 
 def test_a_long_file_is_written_in_parts_that_each_have_the_header(spark, out):
     files = small_table(spark, [(1, "a,b")], "file_id bigint, header_line string")
     scored = spark.range(1, 6).selectExpr(
-        "1L AS file_id", "id AS row_no", "concat(id, ',x') AS record", "1e-4 AS s", "'FRAUD' AS prediction"
+        "1L AS file_id",
+        "id AS row_no",
+        "concat(id, ',x') AS record",
+        "1e-4 AS s",
+        "'FRAUD' AS prediction",
     )
     write_annotated_files(files, scored, ["s"], out, records_per_part=3)
     assert [part.read_text().split() for part in sorted(Path(out).rglob("part-*"))] == [
@@ -117,7 +133,9 @@ def test_a_long_file_is_written_in_parts_that_each_have_the_header(spark, out):
 
 
 def test_invalid_requests_are_set_aside_with_a_reason(spark, stored_bundle, out):
-    cards = scoring.write_scorecards(spark.createDataFrame(builders.made_up_requests()), stored_bundle, out)
+    cards = scoring.write_scorecards(
+        spark.createDataFrame(builders.made_up_requests()), stored_bundle, out
+    )
     reasons = spark.read.parquet(f"{out}/set_aside").groupBy("reason").count()
     assert dict(reasons.collect()) == {"malformed": 6, "not_a_number": 2, "negative_amount": 1}
     assert cards.count() == 33 * 8

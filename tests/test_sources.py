@@ -25,8 +25,12 @@ COLUMNS = [*MEASURES, "is_fraud"]
 
 
 def pieces_of(spark, texts):
-    rows = [(number, f"{number:02} café+%41.csv", None, text) for number, text in enumerate(texts, 1)]
-    table = small_table(spark, rows, "file_id bigint, file_name string, threshold double, csv_text string")
+    rows = [
+        (number, f"{number:02} café+%41.csv", None, text) for number, text in enumerate(texts, 1)
+    ]
+    table = small_table(
+        spark, rows, "file_id bigint, file_name string, threshold double, csv_text string"
+    )
     return csv_files.pieces_from_table(table)
 
 
@@ -41,7 +45,9 @@ def test_only_finite_decimal_numbers_are_read(spark):
 @hypothesis.given(strategies.lists(strategies.text('",\r\n a\\'), min_size=40, max_size=60))
 def test_records_survive_whatever_a_csv_writer_quotes(spark, memos):
     text = io.StringIO()
-    csv.writer(text).writerows([("a", "Amount", "b"), *((m, no, m) for no, m in enumerate(memos, 1))])
+    csv.writer(text).writerows(
+        [("a", "Amount", "b"), *((m, no, m) for no, m in enumerate(memos, 1))]
+    )
     records = csv_files.typed_records(pieces_of(spark, [text.getvalue()]), ["amount"])
     numbers = range(1, len(memos) + 1)
     assert sorted(records.select("row_no", "amount").collect()) == list(zip(numbers, numbers))
@@ -59,7 +65,9 @@ def test_a_folder_read_in_small_splits_gives_the_same_as_the_table(spark, tmp_pa
     from_table = pieces_of(spark, texts)
     for file, text in zip(from_table.orderBy("file_id").collect(), texts):
         (tmp_path / file.file_name).write_bytes(text.encode())
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}):
+    with settings(
+        spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
+    ):
         from_folder = csv_files.pieces_from_folder(spark, str(tmp_path), records_per_piece=3)
     for read, columns in ((csv_files.typed_records, COLUMNS), (csv_files.check_files, FEATURES)):
         expected = read(from_table, columns).drop("supplied")
@@ -67,8 +75,10 @@ def test_a_folder_read_in_small_splits_gives_the_same_as_the_table(spark, tmp_pa
 
 
 def test_filters_do_not_multiply_the_parsing(spark, small_dir):
-    records = csv_files.typed_records(csv_files.pieces_from_table(read_table(spark, small_dir, "csv_files")), COLUMNS)
-    assert plan_of(usable_rows(records)).count("RLIKE") == 1
+    records = csv_files.typed_records(
+        csv_files.pieces_from_table(read_table(spark, small_dir, "csv_files")), COLUMNS
+    )
+    assert plan_of(usable_rows(records)).count("RLIKE") == plan_of(records).count("RLIKE") == 2
 
 
 def test_loading_training_files_accounts_for_every_record(spark, out):
@@ -105,22 +115,54 @@ def test_request_statuses_and_defaults(spark):
         '{"V28": [1]}': ("not_a_number", None),
         '{"V28": false}': ("not_a_number", None),
     }
-    malformed = [None, "", "null", '"{}"', "[{}]", '{"V1": 1', "{} {}", "{},{}", "{}]", "{'V1': 1}", '{"V1": NaN}']
+    malformed = [
+        None,
+        "",
+        "null",
+        '"{}"',
+        "[{}]",
+        '{"V1": 1',
+        "{} {}",
+        "{},{}",
+        "{}]",
+        "{'V1': 1}",
+        '{"V1": NaN}',
+    ]
     cases |= dict.fromkeys(malformed, ("malformed", None))
-    requests = small_table(spark, [(text, None) for text in cases], "payload string, threshold double")
+    requests = small_table(
+        spark, [(text, None) for text in cases], "payload string, threshold double"
+    )
     parsed = parse_requests(requests).collect()
     assert {row.payload: (row.status, row.amount) for row in parsed} == cases
     assert {row.threshold for row in parsed} == {0.5}
 
 
 def test_an_export_comes_back_unchanged_and_a_rerun_replaces_it(spark, out):
-    memos = [*builders.AWKWARD_MEMOS, " ", "\r", "\r\n", "\x00", "a\x00b", "﻿", "null", '",', "\\N"]
+    memos = [
+        *builders.AWKWARD_MEMOS,
+        " ",
+        "\r",
+        "\r\n",
+        "\x00",
+        "a\x00b",
+        "\ufeff",
+        "null",
+        '",',
+        "\\N",
+    ]
     doubles = [0.1 + 0.2, -0.0, 5e-324, 1.7976931348623157e308, builders.NAN, -builders.INF, None]
-    rows = [(no, memo, doubles[no % len(doubles)], builders.START, memo) for no, memo in enumerate(memos)]
-    table = small_table(spark, rows, "id bigint, memo string, x double, at timestamp_ntz, last string")
+    rows = [
+        (no, memo, doubles[no % len(doubles)], builders.START, memo)
+        for no, memo in enumerate(memos)
+    ]
+    table = small_table(
+        spark, rows, "id bigint, memo string, x double, at timestamp_ntz, last string"
+    )
     exports.write_csv(table.union(table), out)
     exports.write_csv(table, out)
-    assert_same_rows(exports.read_csv(spark, out, table.schema), table.replace("", None), tolerance=0)
+    assert_same_rows(
+        exports.read_csv(spark, out, table.schema), table.replace("", None), tolerance=0
+    )
 
 
 def test_a_standard_table_with_absent_columns_is_refused(spark, tmp_path):

@@ -1,4 +1,4 @@
-"""The streaming jobs give the batch result whatever the order, the micro-batches and the restarts."""
+"""The streaming jobs give the batch result whatever the order, micro-batches and restarts."""
 
 from pathlib import Path
 
@@ -43,18 +43,34 @@ def shuffled_parts(data_dir: str, name: str, count: int = 3):
 
 
 def test_every_request_gets_exactly_one_verdict(spark, deliver, awkward_dir, stored_bundle, out):
-    deliver(*shuffled_parts(awkward_dir, "score_requests"), lambda s: verdicts.start_verdicts(s, stored_bundle, out))
-    assert_same_rows(verdicts.read_verdicts(spark, out), run_sql(streams_sql.SCORE_STREAM, awkward_dir))
+    deliver(
+        *shuffled_parts(awkward_dir, "score_requests"),
+        lambda s: verdicts.start_verdicts(s, stored_bundle, out),
+    )
+    assert_same_rows(
+        verdicts.read_verdicts(spark, out), run_sql(streams_sql.SCORE_STREAM, awkward_dir)
+    )
 
 
 def test_a_late_request_never_replaces_a_newer_one(spark, deliver, awkward_dir, stored_bundle, out):
-    deliver(*shuffled_parts(awkward_dir, "score_requests"), lambda s: verdicts.start_session_verdicts(s, stored_bundle, out))
-    assert_same_rows(verdicts.session_table(out).read(spark), run_sql(streams_sql.STREAM_LATEST_VERDICT, awkward_dir))
-
-
-def test_hourly_counts_hold_across_a_clock_change_of_the_session_zone(spark, deliver, awkward_dir, out):
+    deliver(
+        *shuffled_parts(awkward_dir, "score_requests"),
+        lambda s: verdicts.start_session_verdicts(s, stored_bundle, out),
+    )
+    assert_same_rows(
+        verdicts.session_table(out).read(spark),
+        run_sql(streams_sql.STREAM_LATEST_VERDICT, awkward_dir),
+    )
+
+
+def test_hourly_counts_hold_across_a_clock_change_of_the_session_zone(
+    spark, deliver, awkward_dir, out
+):
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        deliver(*shuffled_parts(awkward_dir, "classifier_log"), lambda s: monitors.start_risk_counts(s, out))
+        deliver(
+            *shuffled_parts(awkward_dir, "classifier_log"),
+            lambda s: monitors.start_risk_counts(s, out),
+        )
     counts = monitors.risk_table(out).read(spark)
     assert not counts.where("hour_start = timestamp_ntz '2024-03-10 02:00:00'").isEmpty()
     assert_same_rows(counts, run_sql(streams_sql.STREAM_RISK_COUNTS, awkward_dir))
@@ -62,11 +78,19 @@ def test_hourly_counts_hold_across_a_clock_change_of_the_session_zone(spark, del
 
 def test_running_costs_count_each_score_once(spark, deliver, awkward_dir, out):
     history = read_table(spark, awkward_dir, "card_txns")
-    deliver(*shuffled_parts(awkward_dir, "classifier_log"), lambda s: monitors.start_outcomes(s, history, out))
-    assert_same_rows(monitors.outcome_table(out).read(spark), run_sql(streams_sql.STREAM_CONFUSION_COST, awkward_dir))
-
-
-def test_only_a_newer_accepted_file_replaces_the_rows_of_its_name(spark, deliver, stored_bundle, out):
+    deliver(
+        *shuffled_parts(awkward_dir, "classifier_log"),
+        lambda s: monitors.start_outcomes(s, history, out),
+    )
+    assert_same_rows(
+        monitors.outcome_table(out).read(spark),
+        run_sql(streams_sql.STREAM_CONFUSION_COST, awkward_dir),
+    )
+
+
+def test_only_a_newer_accepted_file_replaces_the_rows_of_its_name(
+    spark, deliver, stored_bundle, out
+):
     def arrival(*uploads):
         rows = [
             dict(file_id=file_id, file_name=name, uploaded_at=builders.START, csv_text=text)
@@ -98,9 +122,16 @@ def test_a_keyed_table_is_the_same_before_and_after_compaction(spark, out):
     assert table.read(spark).collect() == []
     for batch_id, (rows, cleared) in enumerate(batches):
         changed = {*cleared, *(key for key, _ in rows)}
-        before, expected = expected, sorted([row for row in expected if row[0] not in changed] + rows)
+        before, expected = (
+            expected,
+            sorted([row for row in expected if row[0] not in changed] + rows),
+        )
         for _ in range(2):
-            table.upsert(small_table(spark, rows, table.schema), batch_id, small_table(spark, zip(cleared), "key string"))
+            table.upsert(
+                small_table(spark, rows, table.schema),
+                batch_id,
+                small_table(spark, zip(cleared), "key string"),
+            )
         assert sorted(table.read(spark).collect()) == expected
         assert sorted(table.read(spark, before_batch=batch_id).collect()) == before
     assert sorted(spark.read.parquet(f"{out}/snapshots/3").collect()) == expected

@@ -54,7 +54,12 @@ def test_every_model_is_good_on_the_test_split_and_reported_as_it_is(spark, repo
 
 def test_the_job_writes_all_its_tables(spark, report):
     tables = {str(marker.parent.relative_to(report)) for marker in Path(report).rglob("_SUCCESS")}
-    assert {"set_aside", "split_summary", "profile/correlation_matrix", "evaluation/cost_curves"} < tables
+    assert {
+        "set_aside",
+        "split_summary",
+        "profile/correlation_matrix",
+        "evaluation/cost_curves",
+    } < tables
     assert spark.read.parquet(f"{report}/explanation/shapley_importance").count() == 15
     assert spark.read.parquet(f"{report}/explanation/shapley_waterfall").count() == 12
 
@@ -71,7 +76,9 @@ def test_the_saved_models_score_as_they_did_before_saving(spark, report, medium_
 
 def test_the_standard_trees_keep_to_their_limits(spark, report):
     bundle = read_bundle(spark, f"{report}/bundle", ["boost_leafwise", "boost_depthwise"])
-    leafwise, depthwise = (bundle.model(name).nodes for name in ("boost_leafwise", "boost_depthwise"))
+    leafwise, depthwise = (
+        bundle.model(name).nodes for name in ("boost_leafwise", "boost_depthwise")
+    )
     assert len(brute_force.trees_of(leafwise)) == 100
     assert max(map(len, brute_force.trees_of(leafwise))) == 61
     assert min(leafwise["cover"].to_pylist()) >= 20
@@ -85,7 +92,9 @@ def test_explanations_start_from_the_mean_training_log_odds(history, training, o
     np.testing.assert_allclose(explained.base_value, train_log_odds.mean())
     per_row = explained.groupby("txn_id")
     assert set(per_row.size()) == {30}
-    np.testing.assert_allclose(per_row.shapley.sum() + train_log_odds.mean(), per_row.log_odds.first())
+    np.testing.assert_allclose(
+        per_row.shapley.sum() + train_log_odds.mean(), per_row.log_odds.first()
+    )
 
 
 @dataclass(frozen=True)
@@ -106,15 +115,22 @@ class Watched:
 def test_a_restart_fits_only_the_unfinished_models(spark, history, prepared, out):
     steady = Watched(MLlibClassifier(NaiveBayes(modelType="gaussian")))
     shaky = Watched(TypicalRanges(), failures=[InterruptedError()])
-    specs = [ModelSpec("bayes", "Bayes", CLASSIFIER, steady), ModelSpec("ranges", "Ranges", DETECTOR, shaky)]
+    specs = [
+        ModelSpec("bayes", "Bayes", CLASSIFIER, steady),
+        ModelSpec("ranges", "Ranges", DETECTOR, shaky),
+    ]
     with pytest.raises(InterruptedError):
         train_and_save(history, out, specs)
     with pytest.raises(BundleError, match="No complete model bundle"):
         read_bundle(spark, f"{out}/bundle")
 
     first_later_time, _ = prepared.splits.periods.starts[0]
-    flipped = F.when(F.col("time_sec") > first_later_time, 1 - F.col("is_fraud")).otherwise(F.col("is_fraud"))
-    resumed = read_bundle(spark, train_and_save(history.withColumn("is_fraud", flipped), out, specs))
+    flipped = F.when(F.col("time_sec") > first_later_time, 1 - F.col("is_fraud")).otherwise(
+        F.col("is_fraud")
+    )
+    resumed = read_bundle(
+        spark, train_and_save(history.withColumn("is_fraud", flipped), out, specs)
+    )
     assert (len(steady.fits), len(shaky.fits)) == (1, 2)
     test = prepared.vectors("test")
     assert_same_rows(resumed.outputs(test), fit_bundle(prepared, specs).outputs(test))
@@ -122,7 +138,11 @@ def test_a_restart_fits_only_the_unfinished_models(spark, history, prepared, out
 
 def test_other_training_rows_or_settings_are_fitted_anew(history, out):
     first, second = Watched(TypicalRanges(1)), Watched(TypicalRanges(2))
-    for rows, learner in ((history, first), (history.where("txn_id > 1100"), first), (history, second)):
+    for rows, learner in (
+        (history, first),
+        (history.where("txn_id > 1100"), first),
+        (history, second),
+    ):
         train_and_save(rows, out, [ModelSpec("ranges", "Ranges", DETECTOR, learner)])
     assert (len(first.fits), len(second.fits)) == (2, 1)
 
@@ -135,8 +155,15 @@ def test_no_bundle_is_saved_if_the_training_split_lacks_a_class(spark, history,
 
 
 def test_each_backtest_fold_has_its_own_scaler_and_exact_model(history):
-    early_frauds_hidden = history.withColumn("is_fraud", F.expr("if(time_sec < 90000, 0, is_fraud)"))
-    rows = derive_features(usable_rows(early_frauds_hidden)).orderBy("time_sec", "txn_id").toArrow().to_pandas()
+    early_frauds_hidden = history.withColumn(
+        "is_fraud", F.expr("if(time_sec < 90000, 0, is_fraud)")
+    )
+    rows = (
+        derive_features(usable_rows(early_frauds_hidden))
+        .orderBy("time_sec", "txn_id")
+        .toArrow()
+        .to_pandas()
+    )
     vectors, labels = rows[list(FEATURES)].to_numpy(), rows.is_fraud.to_numpy()
     blocks = 5 * np.arange(len(rows)) // len(rows)
 
@@ -148,12 +175,16 @@ def test_each_backtest_fold_has_its_own_scaler_and_exact_model(history):
         scaled = (vectors - vectors[train].mean(axis=0)) / vectors[train].std(axis=0)
         scores = scaled[test] @ brute_force.logistic_minimum(scaled[train], labels[train])[:-1]
         assert fold.roc_auc == pytest.approx(brute_force.roc_area(labels[test], scores), 1e-3)
-        assert fold.auprc == pytest.approx(brute_force.average_precision(labels[test], scores), 1e-3)
+        assert (
+            fold.auprc == pytest.approx(brute_force.average_precision(labels[test], scores), 1e-3)
+        )
 
 
 def test_the_logistic_baseline_matches_the_exact_minimum(spark, medium_dir):
     prepared = prepared_history(spark, medium_dir)
-    train, test = (as_arrays(prepared.vectors(split), VECTOR, "is_fraud") for split in ("train", "test"))
+    train, test = (
+        as_arrays(prepared.vectors(split), VECTOR, "is_fraud") for split in ("train", "test")
+    )
     scores = test[0] @ brute_force.logistic_minimum(*train)[:-1]
     (baseline,) = training_queries.logistic_baseline_metrics(spark, medium_dir).collect()
     assert baseline[:3] == (len(train[1]), len(test[1]), test[1].sum())

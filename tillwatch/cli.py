@@ -36,7 +36,9 @@ def _history(spark: SparkSession, options: Namespace) -> DataFrame:
 def _pieces(spark: SparkSession, options: Namespace, threshold: float | None = None) -> DataFrame:
     if options.as_table:
         table = spark.read.parquet(options.files)
-        return pieces_from_table(table.withColumn("threshold", F.coalesce("threshold", F.lit(threshold))))
+        return pieces_from_table(
+            table.withColumn("threshold", F.coalesce("threshold", F.lit(threshold)))
+        )
     return pieces_from_folder(spark, options.files, threshold)
 
 
@@ -62,18 +64,24 @@ def train(spark: SparkSession, options: Namespace) -> DataFrame | None:
     if options.no_reports:
         training.train_and_save(_history(spark, options), options.out, specs)
         return None
-    return training.train_and_report(_history(spark, options), options.out, specs).orderBy("model_no")
+    return training.train_and_report(_history(spark, options), options.out, specs).orderBy(
+        "model_no"
+    )
 
 
 def run_backtest(spark: SparkSession, options: Namespace) -> DataFrame:
     """Check on successive stretches of a history whether model quality holds."""
-    return write_and_read(backtest(_history(spark, options)), f"{options.out}/folds").orderBy("fold")
+    return write_and_read(backtest(_history(spark, options)), f"{options.out}/folds").orderBy(
+        "fold"
+    )
 
 
 def evaluate_logs(spark: SparkSession, options: Namespace) -> DataFrame:
     """Write curve, confusion and cost tables for logged model outputs."""
     logs = map(spark.read.parquet, (options.classifier_log, options.detector_log))
-    return reports.evaluate_logs(*logs, _history(spark, options), options.out).orderBy("model_no", "metric")
+    return reports.evaluate_logs(*logs, _history(spark, options), options.out).orderBy(
+        "model_no", "metric"
+    )
 
 
 def score_csv(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -107,7 +115,9 @@ def stream_sessions(spark: SparkSession, options: Namespace) -> None:
     """Keep each session's latest verdict current."""
     bundle = read_bundle(spark, options.bundle, MAIN_MODELS)
     requests = stream_files(spark, options.requests, "score_requests")
-    verdicts.start_session_verdicts(requests, bundle, options.out, options.interval).awaitTermination()
+    verdicts.start_session_verdicts(
+        requests, bundle, options.out, options.interval
+    ).awaitTermination()
 
 
 def stream_csv(spark: SparkSession, options: Namespace) -> None:
@@ -120,13 +130,20 @@ def stream_csv(spark: SparkSession, options: Namespace) -> None:
 def stream_risk(spark: SparkSession, options: Namespace) -> None:
     """Keep each model's hourly flagged count and risk bands current."""
     log = stream_files(spark, options.classifier_log, "classifier_log")
-    monitors.start_risk_counts(log, options.out, options.interval, options.threshold).awaitTermination()
+    monitors.start_risk_counts(
+        log, options.out, options.interval, options.threshold
+    ).awaitTermination()
 
 
 def stream_outcomes(spark: SparkSession, options: Namespace) -> None:
     """Keep each model's confusion counts and cost current."""
-    log, history = stream_files(spark, options.classifier_log, "classifier_log"), _history(spark, options)
-    monitors.start_outcomes(log, history, options.out, options.interval, options.threshold).awaitTermination()
+    log, history = (
+        stream_files(spark, options.classifier_log, "classifier_log"),
+        _history(spark, options),
+    )
+    monitors.start_outcomes(
+        log, history, options.out, options.interval, options.threshold
+    ).awaitTermination()
 
 
 def _threshold(text: str) -> float:

@@ -22,7 +22,7 @@ Constants = dict[str, float]
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows of ``txn_id``, ``time_sec``, ``is_fraud`` and the feature vector, ready for many passes."""
+    """Rows of ``txn_id``, ``time_sec``, ``is_fraud`` and the vector, ready for many passes."""
 
     rows: DataFrame
     counts: ClassCounts
@@ -88,7 +88,7 @@ class Model(ABC):
         return {}
 
     def save_extras(self, folder: str) -> None:
-        """Add whatever does not fit into the table to its folder, under a name starting with ``_``."""
+        """Add what does not fit into the table to its folder, under a name starting with ``_``."""
 
 
 class Learner(Protocol):
@@ -100,7 +100,7 @@ class Learner(Protocol):
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """A place in a model set: the score's column name, a display title, the kind and the learner."""
+    """A place in a model set: the score's column name, a display title, kind and learner."""
 
     name: str
     title: str

@@ -16,6 +16,8 @@ from tillwatch.models.trees import fetch_nodes, node_table, with_leaf_sum
 
 logger = logging.getLogger(__name__)
 
+_MIN_PILOT_ROWS = 32_768
+
 
 @dataclass(frozen=True)
 class BoostedModel(Model):
@@ -48,7 +50,8 @@ class BoostedModel(Model):
 class Boosting:
     """Boosting from log-odds 0, with both classes given the same total weight.
 
-    With ``weigh_up_frauds`` a legitimate row weighs 1; otherwise the average row does.
+    With ``weigh_up_frauds`` a legitimate row weighs 1; otherwise the average row does. The sample
+    that proposes splits has at most about ``max_pilot_rows``; a smaller one costs more passes.
     """
 
     rules: TreeRules
@@ -56,7 +59,7 @@ class Boosting:
     max_bins: int
     weigh_up_frauds: bool = False
     n_trees: int = 100
-    pilot_rows: int = 32_768
+    max_pilot_rows: int = 500_000
     seed: int = SEED
 
     def fit(self, training: TrainingSet) -> BoostedModel:
@@ -66,9 +69,10 @@ class Boosting:
         weights = (1.0, counts.fraud_weight) if self.weigh_up_frauds else counts.balanced_weights
         loss = WeightedLogLoss.of(training, weights)
         binning = Binning.fit(training, self.max_bins, self.seed)
+        pilot_rows = min(max(counts.n_rows // 4, _MIN_PILOT_ROWS), self.max_pilot_rows)
 
         nodes = []
-        with BinnedRows(training, binning, loss, self.pilot_rows, self.seed) as rows:
+        with BinnedRows(training, binning, loss, pilot_rows, self.seed) as rows:
             for tree_no in range(self.n_trees):
                 splits = grow_tree(self.rules, loss.unit, rows.histograms, rows.pilot.histogram)
                 if not splits:

@@ -14,7 +14,7 @@ from tillwatch.operators.scaling import Scaler
 
 @dataclass(frozen=True)
 class Member:
-    """A fitted model in a bundle. ``raw_range`` is a detector's range of scores on held-out rows."""
+    """A fitted model in a bundle. ``raw_range`` is a detector's range on held-out rows."""
 
     name: str
     model_no: int

@@ -19,7 +19,13 @@ from tillwatch.models.forest.splitting import (
     Splitter,
     bootstrap_copies,
 )
-from tillwatch.models.trees import BROADCAST_NODES, NODE_SCHEMA, fetch_nodes, node_table, with_leaf_sum
+from tillwatch.models.trees import (
+    BROADCAST_NODES,
+    NODE_SCHEMA,
+    fetch_nodes,
+    node_table,
+    with_leaf_sum,
+)
 from tillwatch.operators.vectors import MAX_BLOCK_ROWS, to_matrix, with_kernel
 from tillwatch.runtime import checkpoint, collect_bounded, task_count
 
@@ -91,12 +97,16 @@ class RandomForest:
         )
         key = F.xxhash64(F.lit(self.seed), "txn_id").alias("key")
         draws_per_row = min(self.max_draws / training.counts.n_rows, 1.0) if self.max_draws else 1.0
-        growth = _Growth(splitter, checkpoint(binned.select("bins", "is_fraud", key)), draws_per_row)
+        growth = _Growth(
+            splitter, checkpoint(binned.select("bins", "is_fraud", key)), draws_per_row
+        )
 
         large, small = {(tree_no, 0) for tree_no in range(self.n_trees)}, set()
         while large:
             children = [child for decision in growth.decide(large) for child in decision.children()]
-            sizes = {node: sum(counts) for node, counts in children if splitter.may_split(node, counts)}
+            sizes = {
+                node: sum(counts) for node, counts in children if splitter.may_split(node, counts)
+            }
             large = {node for node, size in sizes.items() if size > self.task_rows}
             small |= sizes.keys() - large
         return ForestModel(checkpoint(growth.finish(small)))
@@ -113,12 +123,18 @@ class _Growth:
         """Split large nodes: every task counts its rows, and one task per node adds the counts."""
         splitter = self._splitter
 
-        def add_and_decide(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            histogram = sum(np.frombuffer(share.as_buffer()) for batch in batches for share in batch["share"])
+        def add_and_decide(
+            key: tuple, batches: Iterator[pa.RecordBatch]
+        ) -> Iterator[pa.RecordBatch]:
+            histogram = sum(
+                np.frombuffer(share.as_buffer()) for batch in batches for share in batch["share"]
+            )
             decision = splitter.decide(tuple(part.as_py() for part in key), histogram)
             yield pa.RecordBatch.from_pylist([decision._asdict()])
 
-        level = self._by_node(nodes, splitter.histogram).applyInArrow(add_and_decide, DECISION_SCHEMA)
+        level = self._by_node(nodes, splitter.histogram).applyInArrow(
+            add_and_decide, DECISION_SCHEMA
+        )
         rows = collect_bounded(level, BROADCAST_NODES - len(self._top), "This level of the forest")
         decided = {tuple(row["node"]): Decision(**row) for row in rows.to_pylist()}
         self._top |= decided
@@ -131,19 +147,26 @@ class _Growth:
         def grow_subtree(key: tuple, shares: pa.Table) -> pa.Table:
             rows = np.frombuffer(b"".join(shares["share"].to_pylist()), np.uint8)
             decisions = splitter.grow(
-                tuple(part.as_py() for part in key), rows.reshape(-1, len(splitter.binning.cuts) + 2)
+                tuple(part.as_py() for part in key),
+                rows.reshape(-1, len(splitter.binning.cuts) + 2),
+            )
+            return node_table(
+                [row for decision in decisions for row in splitter.node_rows(decision)]
             )
-            return node_table([row for decision in decisions for row in splitter.node_rows(decision)])
 
-        top = node_table([row for decision in self._top.values() for row in splitter.node_rows(decision)])
+        top = node_table(
+            [row for decision in self._top.values() for row in splitter.node_rows(decision)]
+        )
         return (
             self._by_node(nodes, lambda node, rows: rows)
             .applyInArrow(grow_subtree, from_arrow_schema(NODE_SCHEMA))
             .union(self._binned.sparkSession.createDataFrame(top))
         )
 
-    def _by_node(self, nodes: set[Node], summarise: Callable[[Node, np.ndarray], np.ndarray]) -> GroupedData:
-        """Lead each partition's draws down to ``nodes``, and group its summaries of them by node."""
+    def _by_node(
+        self, nodes: set[Node], summarise: Callable[[Node, np.ndarray], np.ndarray]
+    ) -> GroupedData:
+        """Lead each partition's draws down to ``nodes``, and group their summaries by node."""
         top, draws_per_row = self._top, self._draws_per_row
 
         def descend(node: Node, rows: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
@@ -158,7 +181,9 @@ class _Growth:
                 return
             block = pa.Table.from_batches(batches)
             keys, labels = block["key"].to_numpy(), block["is_fraud"].to_numpy().astype(np.uint8)
-            rows = np.column_stack([to_matrix(block["bins"]).view(np.uint8), labels, np.zeros_like(labels)])
+            rows = np.column_stack(
+                [to_matrix(block["bins"]).view(np.uint8), labels, np.zeros_like(labels)]
+            )
             for tree_no in sorted({tree_no for tree_no, _ in nodes}):
                 rows[:, COPIES] = copies = bootstrap_copies(keys, tree_no, draws_per_row)
                 if shares := list(descend((tree_no, 0), rows.compress(copies > 0, axis=0))):

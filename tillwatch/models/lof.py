@@ -3,14 +3,15 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.columns import VECTOR
 from tillwatch.errors import TrainingDataError
 from tillwatch.models.base import Constants, Model, TrainingSet
 from tillwatch.operators.lookup import Lookup
-from tillwatch.operators.neighbours import NeighbourIndex, NeighbourSearch, closest_points
+from tillwatch.operators.neighbours import NeighbourIndex, NeighbourSearch, row_per_neighbour
+from tillwatch.operators.neighbours.tiles import closest_points
 from tillwatch.operators.vectors import to_matrix, with_kernel
 from tillwatch.runtime import checkpoint
 
@@ -21,11 +22,6 @@ BROADCAST_POINTS = 5000
 _MIN_REACH = 1e-10
 
 
-def _mean_reach() -> Column:
-    """The inverse of a row's density, aggregated over its neighbours and their ``k_distance``."""
-    return _MIN_REACH + F.avg(F.greatest("distance", "k_distance"))
-
-
 @dataclass(frozen=True)
 class OutlierFactorModel(Model):
     """Normal rows as ``point_no``, ``coords``, ``k_distance`` and ``lrd``, their local density.
@@ -75,7 +71,7 @@ class OutlierFactorModel(Model):
         )
         scores = (
             Lookup(densities, ["neighbour_id"])
-            .attach(found, spread_by="txn_id")
+            .attach(row_per_neighbour(found), spread_by="txn_id")
             .groupBy(F.col("txn_id").alias("_row"))
             .agg(F.expr(in_order).alias("near"))
             .select("_row", (-mean_density * (_MIN_REACH + mean_reach)).alias("_raw"))
@@ -114,15 +110,18 @@ class LocalOutlierFactor:
         k = min(self.neighbours, n_points - 1)
         index = self.search.index(normal, n_points, k)
         found = checkpoint(index.nearest(normal, exclude_self=True))
-        k_distances = found.where(F.col("place") == k).selectExpr(
-            "txn_id AS neighbour_id", "distance AS k_distance"
+        k_distances = found.selectExpr(
+            "txn_id AS neighbour_id", "array_max(distances) AS k_distance"
         )
+        mean_reach = _MIN_REACH + F.avg(F.greatest("distance", "k_distance"))
         points = (
             Lookup(k_distances, ["neighbour_id"])
-            .attach(found, spread_by="txn_id")
+            .attach(row_per_neighbour(found), spread_by="txn_id")
             .groupBy("txn_id")
-            .agg(F.max("distance").alias("own_k_distance"), (1 / _mean_reach()).alias("lrd"))
+            .agg(F.max("distance").alias("own_k_distance"), (1 / mean_reach).alias("lrd"))
             .join(normal, "txn_id")
-            .selectExpr("txn_id AS point_no", f"{VECTOR} AS coords", "own_k_distance AS k_distance", "lrd")
+            .selectExpr(
+                "txn_id AS point_no", f"{VECTOR} AS coords", "own_k_distance AS k_distance", "lrd"
+            )
         )
         return OutlierFactorModel(checkpoint(points), self.neighbours, self.search, index=index)

@@ -25,7 +25,7 @@ def mllib_rows(training: TrainingSet) -> DataFrame:
 
 @dataclass(frozen=True)
 class MLlibModel(Model):
-    """A fitted ``pyspark.ml`` classifier, saved in MLlib's own format beside a list of its stages."""
+    """A fitted ``pyspark.ml`` classifier, saved in MLlib's format beside a list of its stages."""
 
     family = "mllib"
 
@@ -33,7 +33,8 @@ class MLlibModel(Model):
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         packed = rows.select(
-            F.struct(*map(quoted, rows.columns)).alias("row"), array_to_vector(VECTOR).alias("features")
+            F.struct(*map(quoted, rows.columns)).alias("row"),
+            array_to_vector(VECTOR).alias("features"),
         )
         fraud_probability = vector_to_array(F.col("probability"))[1]
         return self.pipeline.transform(packed).select("row.*", fraud_probability.alias(name))

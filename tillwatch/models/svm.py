@@ -104,7 +104,7 @@ class ReducedOneClassSvm:
         return start if n_sampled == n_rows else self._refit(start, rows, nu * n_rows)
 
     def _refit(self, start: KernelModel, rows: DataFrame, outside: float) -> KernelModel:
-        """Minimise w'Kw/2 - offset + sum(hinge(offset - score)) / outside over weights and offset."""
+        """Minimise w'Kw/2 - offset + sum(hinge(offset - score)) / outside, over w and offset."""
         points, gamma = start.points, start.gamma
         gram = np.pad(_gram(points, points, gamma), (0, 1))
         weights = np.append(start.weights / start.weights.sum(), 0.0)

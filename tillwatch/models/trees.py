@@ -59,7 +59,9 @@ class Trees:
         child_numbers = np.column_stack([column["left_no"], column["right_no"]])
         return cls(
             roots=np.flatnonzero(column["node_no"] == 0),
-            children=np.searchsorted(tree_start + column["node_no"], tree_start[:, None] + child_numbers),
+            children=np.searchsorted(
+                tree_start + column["node_no"], tree_start[:, None] + child_numbers
+            ),
             feature=column["feature_no"],
             threshold=column["threshold"],
             value=column["leaf_value"],
@@ -67,7 +69,7 @@ class Trees:
         )
 
     def leaf_sum(self, vectors: np.ndarray) -> np.ndarray:
-        """Per row, the sum of its leaf values. All rows descend all trees together, level by level."""
+        """Per row, the sum of its leaf values. All rows descend all trees together."""
         n_rows, n_features = vectors.shape
         values, children = vectors.ravel(), self.children.ravel()
         reached = np.tile(self.roots, n_rows)

@@ -38,13 +38,15 @@ class TypicalRangeModel(Model):
 
     @classmethod
     def from_table(cls, table: DataFrame, constants: Constants) -> "TypicalRangeModel":
-        ranges = collect_bounded(table.select("feature_no", "low", "high"), MAX_FEATURES, "The ranges")
+        ranges = collect_bounded(
+            table.select("feature_no", "low", "high"), MAX_FEATURES, "The ranges"
+        )
         return cls(tuple(sorted(tuple(row.values()) for row in ranges.to_pylist())))
 
 
 @dataclass(frozen=True)
 class TypicalRanges:
-    """A simple detector: a feature is typical within so many ``deviations`` of its legitimate mean."""
+    """A feature is typical within so many ``deviations`` of its legitimate mean."""
 
     deviations: float = 1.0
 

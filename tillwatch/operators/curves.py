@@ -114,7 +114,13 @@ class Steps:
         is the average precision; ``trapezoid_area`` interpolates between the steps instead.
         """
         candidate = F.struct(
-            quality()["f1"], -F.col("score"), F.col("score").alias("threshold"), "tn", "fp", "fn", "tp"
+            quality()["f1"],
+            -F.col("score"),
+            F.col("score").alias("threshold"),
+            "tn",
+            "fp",
+            "fn",
+            "tp",
         )
         at_best = ("threshold", "tn", "fp", "fn", "tp")
         return (

@@ -110,7 +110,7 @@ def count_flagged(blended: DataFrame, percents: Sequence[int] = range(10, 100, 1
 def most_suspicious(
     blended: DataFrame, per_batch: int = 10, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
-    """The flagged transactions with the highest ensemble in each batch, with ``place`` and ``risk``.
+    """Each batch's flagged transactions with the highest ensemble, with ``place`` and ``risk``.
 
     Spark applies the limit in every partition before the shuffle, so a bulk feed arrives thinned.
     """

@@ -21,11 +21,15 @@ class Lookup:
     rows of each large key are dealt over several tasks.
     """
 
-    def __init__(self, values: DataFrame, keys: Sequence[str], broadcast_rows: int = BROADCAST_ROWS):
+    def __init__(
+        self, values: DataFrame, keys: Sequence[str], broadcast_rows: int = BROADCAST_ROWS
+    ):
         self._values, self._keys = checkpoint(values), list(keys)
         self._is_small = self._values.count() <= broadcast_rows
 
-    def attach(self, rows: DataFrame, spread_by: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    def attach(
+        self, rows: DataFrame, spread_by: str, rows_per_salt: int = ROWS_PER_SALT
+    ) -> DataFrame:
         """Join the values to ``rows``, in which ``spread_by`` tells the rows of a key apart."""
         if self._is_small:
             return rows.join(F.broadcast(self._values), self._keys)

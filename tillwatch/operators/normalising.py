@@ -69,7 +69,8 @@ def normalise_by_validation(logged: DataFrame) -> DataFrame:
         .groupBy("model")
         .agg(F.min(raw).alias("raw_min"), F.max(raw).alias("raw_max"))
     )
-    return Lookup(ranges, ["model"]).attach(logged.where("split = 'test'"), spread_by="txn_id").select(
+    test = Lookup(ranges, ["model"]).attach(logged.where("split = 'test'"), spread_by="txn_id")
+    return test.select(
         "txn_id",
         "model",
         low,

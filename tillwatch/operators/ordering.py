@@ -81,7 +81,9 @@ def keys_at_ranks(keys: DataFrame, n_rows: int, ranks: Sequence[int]) -> list[tu
         upper = bisect.bisect_right(counts, rank)
         bracket = keys.where(below[upper] & ~below[upper - 1])
         skipped, size = counts[upper - 1], counts[upper] - counts[upper - 1]
-        return keys_at_ranks(checkpoint(bracket) if size > _FEW_KEYS else bracket, size, [rank - skipped])[0]
+        return keys_at_ranks(
+            checkpoint(bracket) if size > _FEW_KEYS else bracket, size, [rank - skipped]
+        )[0]
 
     return concurrently(keys.sparkSession, search_bracket, ranks)
 

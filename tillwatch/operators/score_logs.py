@@ -40,7 +40,9 @@ def row_per_model(scored: DataFrame, models: Sequence[str], *kept: str) -> DataF
     ``model_no`` counts the models from 1 in the given order.
     """
     entries = (
-        F.struct(F.lit(name).alias("model"), F.lit(no).alias("model_no"), F.col(name).alias("score"))
+        F.struct(
+            F.lit(name).alias("model"), F.lit(no).alias("model_no"), F.col(name).alias("score")
+        )
         for no, name in enumerate(models, start=1)
     )
     return scored.select(*kept, F.inline(F.array(*entries))).where(is_finite("score"))

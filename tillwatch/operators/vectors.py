@@ -57,7 +57,9 @@ def with_kernel(
     def apply_kernel(vectors: pa.Array) -> pa.Array:
         matrix = to_matrix(vectors)
         with np.errstate(over="ignore", invalid="ignore"):
-            parts = [kernel(matrix[at : at + chunk_rows]) for at in range(0, len(matrix), chunk_rows)]
+            parts = [
+                kernel(matrix[at : at + chunk_rows]) for at in range(0, len(matrix), chunk_rows)
+            ]
         return to_column(np.concatenate(parts))
 
     return rows.withColumn(name, apply_kernel(VECTOR))

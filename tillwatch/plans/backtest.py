@@ -16,7 +16,9 @@ from tillwatch.operators.validation import usable_rows
 from tillwatch.runtime import concurrently, small_table
 
 
-def backtest(history: DataFrame, classifier: Learner = BalancedLogistic(), blocks: int = 5) -> DataFrame:
+def backtest(
+    history: DataFrame, classifier: Learner = BalancedLogistic(), blocks: int = 5
+) -> DataFrame:
     """Cut the history into equal blocks by time; fold k trains on those below k and tests on k.
 
     Each fold fits its own scaler and model. Its ``auprc`` and ``roc_auc`` are null if its train
@@ -27,7 +29,9 @@ def backtest(history: DataFrame, classifier: Learner = BalancedLogistic(), block
     features = training_features(usable)
     timeline = timeline_of(usable)
     periods = Periods.cut(timeline, lambda n_rows: [-(-fold * n_rows // blocks) for fold in folds])
-    sizes = {row[:2]: row[2] for row in timeline.groupBy(periods.number(), "is_fraud").count().collect()}
+    sizes = {
+        row[:2]: row[2] for row in timeline.groupBy(periods.number(), "is_fraud").count().collect()
+    }
 
     def counts(*numbers: int) -> ClassCounts:
         return ClassCounts(*(sum(sizes.get((n, label), 0) for n in numbers) for label in (0, 1)))

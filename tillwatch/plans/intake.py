@@ -25,7 +25,9 @@ def bad_records(records_with_reason: DataFrame) -> DataFrame:
     return records_with_reason.select("file_id", "row_no", reason.alias("reason"), "record")
 
 
-def load_training_files(pieces: DataFrame, out: str, extra_features: Sequence[str] = ()) -> DataFrame:
+def load_training_files(
+    pieces: DataFrame, out: str, extra_features: Sequence[str] = ()
+) -> DataFrame:
     """Write ``training_rows``, ``refused_files`` and ``bad_records``, and return the first.
 
     ``pieces`` comes from a table or a folder of CSV files. ``row_pos`` numbers the kept records in
@@ -46,6 +48,11 @@ def load_training_files(pieces: DataFrame, out: str, extra_features: Sequence[st
     )
     ordered = with_position(usable_rows(records).drop("record"), ["time_sec", "file_id", "row_no"])
     training_rows = derive_features(ordered).selectExpr(
-        "file_id", "row_no", "row_pos", *map(quoted, measures), "int(is_fraud) AS is_fraud", *DERIVED
+        "file_id",
+        "row_no",
+        "row_pos",
+        *map(quoted, measures),
+        "int(is_fraud) AS is_fraud",
+        *DERIVED,
     )
     return write_and_read(training_rows, f"{out}/training_rows")

@@ -30,17 +30,21 @@ class PreparedHistory:
         return cls(splits, Scaler.fit(splits.rows("train"), training_features(usable)))
 
     def vectors(self, *splits: str) -> DataFrame:
-        """``txn_id``, ``time_sec``, ``split``, ``is_fraud`` and the vector of some or all splits."""
+        """``txn_id``, ``time_sec``, ``split``, ``is_fraud`` and vector of some or all splits."""
         standardised = self.scaler.transform(self.splits.rows(*splits))
         return standardised.select("txn_id", "time_sec", "split", "is_fraud", VECTOR)
 
     def table(self, *splits: str) -> DataFrame:
         """The same rows with one column per standardised feature."""
-        return self.vectors(*splits).select("txn_id", "split", "is_fraud", *self.scaler.feature_columns())
+        return self.vectors(*splits).select(
+            "txn_id", "split", "is_fraud", *self.scaler.feature_columns()
+        )
 
     def training_set(self) -> TrainingSet:
         """The training split, laid out for learners."""
-        return TrainingSet.of(self.vectors("train"), ClassCounts.of(self.splits.narrow_rows("train")))
+        return TrainingSet.of(
+            self.vectors("train"), ClassCounts.of(self.splits.narrow_rows("train"))
+        )
 
 
 def quarantine_history(history: DataFrame, out: str) -> DataFrame:

@@ -70,7 +70,9 @@ def row_per_metric(metrics: DataFrame) -> DataFrame:
     return long.select("model", "metric", "model_no", "metric_value", "n_rows")
 
 
-def fully_logged_scores(classifier_log: DataFrame, detector_log: DataFrame, history: DataFrame) -> DataFrame:
+def fully_logged_scores(
+    classifier_log: DataFrame, detector_log: DataFrame, history: DataFrame
+) -> DataFrame:
     """The label and all eight scores of each transaction for which every model logged a value.
 
     The detectors are normalised over these transactions together.
@@ -83,13 +85,17 @@ def fully_logged_scores(classifier_log: DataFrame, detector_log: DataFrame, hist
     return with_ensemble(normalise_together(labelled, DETECTORS))
 
 
-def evaluate_logs(classifier_log: DataFrame, detector_log: DataFrame, history: DataFrame, out: str) -> DataFrame:
-    """Evaluate logged outputs and their ensemble on the same transactions. Returns the comparison."""
+def evaluate_logs(
+    classifier_log: DataFrame, detector_log: DataFrame, history: DataFrame, out: str
+) -> DataFrame:
+    """Evaluate logged outputs and their ensemble on the same transactions, and compare them."""
     scored = fully_logged_scores(classifier_log, detector_log, history)
     return row_per_metric(write_evaluation(scored, SCORES, out))
 
 
-def write_explanations(vectors: DataFrame, model: BoostedModel, features: Sequence[str], out: str) -> DataFrame:
+def write_explanations(
+    vectors: DataFrame, model: BoostedModel, features: Sequence[str], out: str
+) -> DataFrame:
     """Explain labelled rows. Returns one row per transaction and feature.
 
     The waterfall is that of the earliest fraud, and is empty if there is none.
@@ -97,7 +103,9 @@ def write_explanations(vectors: DataFrame, model: BoostedModel, features: Sequen
     attributed = write_and_read(
         with_shapley_values(model.with_log_odds(vectors), model), f"{out}/attributions"
     )
-    ranking = write_and_read(attribution.importance(attributed, features), f"{out}/shapley_importance")
+    ranking = write_and_read(
+        attribution.importance(attributed, features), f"{out}/shapley_importance"
+    )
     earliest_fraud = attributed.where("is_fraud = 1").orderBy("time_sec", "txn_id").limit(1)
     write_tables(
         out,

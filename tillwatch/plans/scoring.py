@@ -52,11 +52,15 @@ def upload_vectors(uploads: DataFrame, bundle: Bundle) -> DataFrame:
     return bundle.scaler.scorable(each_once(uploads, "txn_id"))
 
 
-def score_uploads(uploads: DataFrame, bundle: Bundle, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def score_uploads(
+    uploads: DataFrame, bundle: Bundle, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
     """Every input column, the unrounded scores and the ``prediction``. An upload is one batch."""
     require_valid_threshold(threshold)
     require_columns(uploads, ["txn_id", "upload_id"])
-    return _score_within_batches(upload_vectors(uploads, bundle), bundle, "upload_id", "txn_id", threshold)
+    return _score_within_batches(
+        upload_vectors(uploads, bundle), bundle, "upload_id", "txn_id", threshold
+    )
 
 
 def write_upload_predictions(
@@ -88,10 +92,14 @@ def export_upload_predictions(
 def evaluate_on_uploads(uploads: DataFrame, bundle: Bundle) -> DataFrame:
     """Areas, counts and cost of every score on the uploaded rows that carry a label."""
     labelled = score_uploads(uploads, bundle).where("is_fraud IN (0, 1)")
-    return Steps.of(row_per_model(labelled, bundle.scores, "is_fraud"), ("model", "model_no")).outcomes()
+    return Steps.of(
+        row_per_model(labelled, bundle.scores, "is_fraud"), ("model", "model_no")
+    ).outcomes()
 
 
-def explain_flagged(uploads: DataFrame, bundle: Bundle, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def explain_flagged(
+    uploads: DataFrame, bundle: Bundle, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
     """The features that push each flagged upload most towards fraud. Only those are explained."""
     scored = score_uploads(uploads, bundle.only(MAIN_MODELS), threshold)
     flagged = bundle.scaler.scorable(scored.where(F.col("prediction") == FRAUD))
@@ -102,9 +110,13 @@ def explain_flagged(uploads: DataFrame, bundle: Bundle, threshold: float = DEFAU
 
 
 def score_records(records: DataFrame, bundle: Bundle) -> DataFrame:
-    """Rounded scores and the prediction for CSV records. A file is one batch with its own threshold."""
-    vectors = bundle.scaler.scorable(records).drop(*bundle.scaler.features, "well_formed", "supplied")
-    scored = _score_within_batches(vectors, bundle, "file_id", "row_no", threshold_or_default("threshold"))
+    """Rounded scores and predictions of CSV records. A file is a batch with its own threshold."""
+    vectors = bundle.scaler.scorable(records).drop(
+        *bundle.scaler.features, "well_formed", "supplied"
+    )
+    scored = _score_within_batches(
+        vectors, bundle, "file_id", "row_no", threshold_or_default("threshold")
+    )
     return with_rounded_scores(scored, bundle.scores)
 
 
@@ -123,7 +135,11 @@ def write_file_predictions(pieces: DataFrame, bundle: Bundle, out: str) -> DataF
         .join(_count_verdicts(scored, set_aside, "file_id"), "file_id", "left")
         .fillna(0)
     )
-    tables = {"refused_files": refused_files(checked), "bad_records": set_aside, "file_report": report}
+    tables = {
+        "refused_files": refused_files(checked),
+        "bad_records": set_aside,
+        "file_report": report,
+    }
     side_by_side(
         pieces.sparkSession,
         lambda: write_annotated_files(accepted, scored, bundle.scores, f"{out}/prediction_files"),
@@ -155,9 +171,13 @@ def write_scorecards(requests: DataFrame, bundle: Bundle, out: str) -> DataFrame
             round_score(name).alias("score"),
             risk_band(F.col(name)).alias("risk"),
             F.col("prediction").alias("verdict"),
-            F.expr(f"raw_{name}" if name in bundle.detectors else "double(NULL)").alias("raw_score"),
+            F.expr(f"raw_{name}" if name in bundle.detectors else "double(NULL)").alias(
+                "raw_score"
+            ),
         )
         for model_no, name in enumerate(bundle.scores, start=1)
     )
-    cards = with_prediction(alone, F.col("threshold")).select("request_id", F.inline(F.array(*lines)))
+    cards = with_prediction(alone, F.col("threshold")).select(
+        "request_id", F.inline(F.array(*lines))
+    )
     return write_and_read(cards, f"{out}/scorecards")

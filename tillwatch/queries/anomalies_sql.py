@@ -12,11 +12,13 @@ def _neighbours(queries: str, k: str) -> str:
         FROM prepared),
     normal AS (FROM vectors WHERE is_normal),
     closest AS (
-        SELECT q.txn_id, min({{'distance': list_distance(q.z, p.z), 'neighbour_id': p.txn_id}}, 20) AS near
+        SELECT q.txn_id,
+               min({{'distance': list_distance(q.z, p.z), 'neighbour_id': p.txn_id}}, 20) AS near
         FROM (FROM vectors WHERE {queries}) AS q JOIN normal AS p ON q.txn_id != p.txn_id
         GROUP BY ALL),
     neighbours AS (
-        FROM (SELECT txn_id, generate_subscripts(near, 1)::INT AS place, unnest(near, recursive := true)
+        FROM (SELECT txn_id, generate_subscripts(near, 1)::INT AS place,
+            unnest(near, recursive := true)
               FROM closest)
         WHERE place <= {k})"""
 
@@ -24,7 +26,8 @@ def _neighbours(queries: str, k: str) -> str:
 _DENSITIES = f"""{_neighbours("is_normal OR split = 'test'", "(SELECT count(*) - 1 FROM normal)")},
     radii AS (SELECT txn_id AS neighbour_id, max(distance) AS radius FROM neighbours GROUP BY ALL),
     densities AS (
-        SELECT txn_id, max(distance) AS k_distance, 1 / (1e-10 + avg(greatest(distance, radius))) AS lrd
+        SELECT txn_id, max(distance) AS k_distance,
+               1 / (1e-10 + avg(greatest(distance, radius))) AS lrd
         FROM neighbours JOIN radii USING (neighbour_id) GROUP BY ALL)"""
 
 NEAREST_NORMAL_ROWS = f"""

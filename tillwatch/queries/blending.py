@@ -14,7 +14,10 @@ from tillwatch.sources.tables import read_table
 
 def both_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The classifier log and the detector log."""
-    return read_table(spark, data_dir, "classifier_log"), read_table(spark, data_dir, "detector_log")
+    return (
+        read_table(spark, data_dir, "classifier_log"),
+        read_table(spark, data_dir, "detector_log"),
+    )
 
 
 def held_out_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +67,9 @@ def flagged_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scored_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged transaction with its verdict and eight rounded scores, the ensemble first."""
-    history = read_table(spark, data_dir, "card_txns").select("txn_id", "time_sec", "amount", "is_fraud")
+    history = read_table(spark, data_dir, "card_txns").select(
+        "txn_id", "time_sec", "amount", "is_fraud"
+    )
     return ensembles.scores_beside_transactions(history, *both_logs(spark, data_dir)).select(
         *history.columns, "prediction", "ensemble", *reversed(CLASSIFIERS), *DETECTORS
     )

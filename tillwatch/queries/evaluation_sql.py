@@ -27,21 +27,25 @@ _STEPS = f"{_LABELLED}, {steps('labelled', 'model')}"
 def _grid_counts(points: int) -> str:
     return f"""{_LABELLED},
     grid AS (
-        SELECT i::INT AS grid_no, if(i = {points - 1}, 0.99e0, i * (0.98e0 / {points - 1}) + 0.01e0) AS threshold
+        SELECT i::INT AS grid_no,
+               if(i = {points - 1}, 0.99e0, i * (0.98e0 / {points - 1}) + 0.01e0) AS threshold
         FROM range({points}) AS numbers(i)),
     grid_counts AS (
         SELECT * EXCLUDE (tn)
-        FROM (SELECT model, grid_no, threshold, {confusion("threshold")} FROM labelled, grid GROUP BY ALL))"""
+        FROM (SELECT model, grid_no, threshold, {confusion("threshold")}
+              FROM labelled, grid GROUP BY ALL))"""
 
 
 PR_CURVE = f"""
     WITH {_STEPS}
-    SELECT model, tp, fp, score AS threshold, precision, recall, n_frauds / n_rows AS baseline FROM steps
+    SELECT model, tp, fp, score AS threshold, precision, recall, n_frauds / n_rows AS baseline
+    FROM steps
     UNION ALL SELECT model, 0, 0, NULL, 1, 0, n_frauds / n_rows FROM summary"""
 
 ROC_CURVE = f"""
     WITH {_STEPS}
-    SELECT model, tp, fp, threshold, tp / nullif(n_frauds, 0) AS tpr, fp / nullif(n_legitimate, 0) AS fpr
+    SELECT model, tp, fp, threshold, tp / nullif(n_frauds, 0) AS tpr,
+           fp / nullif(n_legitimate, 0) AS fpr
     FROM (SELECT model, tp, fp, score AS threshold, n_frauds, n_legitimate FROM steps
           WINDOW down AS (PARTITION BY model ORDER BY score DESC)
           QUALIFY row_number() OVER down = 1 OR [p, q] IS DISTINCT FROM lead([p, q]) OVER down
@@ -63,18 +67,22 @@ MODEL_METRICS = f"""
     FROM summary"""
 
 METRICS_BY_BATCH = f"""
-    WITH {_LABELLED}, {steps("labelled", "batch_id, model")} {outcomes("labelled", "batch_id, model")}"""
+    WITH {_LABELLED}, {steps("labelled", "batch_id, model")}
+    {outcomes("labelled", "batch_id, model")}"""
 
 VALIDATION_TUNED_METRICS = f"""
     WITH {LOGS}, {SPLIT_ROWS},
-    matched AS (SELECT model, score, split, is_fraud FROM probabilities JOIN split_rows USING (txn_id)),
+    matched AS (
+        SELECT model, score, split, is_fraud FROM probabilities JOIN split_rows USING (txn_id)),
     {steps("matched", "model, split")},
-    chosen AS (SELECT model, threshold, f1 AS validation_f1 FROM summary WHERE split = 'validation'),
+    chosen AS (
+        SELECT model, threshold, f1 AS validation_f1 FROM summary WHERE split = 'validation'),
     tested AS (
         SELECT chosen.*, {confusion("threshold")}
         FROM matched JOIN chosen USING (model) WHERE split = 'test' GROUP BY ALL)
     SELECT tested.*, {QUALITY}, test_tuned_f1
-    FROM tested JOIN (SELECT model, f1 AS test_tuned_f1 FROM summary WHERE split = 'test') USING (model)"""
+    FROM tested
+    JOIN (SELECT model, f1 AS test_tuned_f1 FROM summary WHERE split = 'test') USING (model)"""
 
 THRESHOLD_SWEEP = f"WITH {_grid_counts(200)} SELECT *, {QUALITY} FROM grid_counts"
 
@@ -88,13 +96,15 @@ EVALUATION_REPORT = f"""
     WITH {LOGS},
     wide AS (
         SELECT txn_id, {COLUMN_PER_MODEL}
-        FROM (SELECT txn_id, model, score FROM probabilities UNION ALL SELECT txn_id, model, raw FROM raw_scores)
+        FROM (SELECT txn_id, model, score FROM probabilities UNION ALL SELECT txn_id, model, raw
+              FROM raw_scores)
         GROUP BY txn_id),
     complete AS (
         SELECT is_fraud, {", ".join(CLASSIFIERS)},
                {", ".join(f"{normalised(name, 'true')} AS {name}" for name in DETECTORS)}
         FROM wide JOIN card_txns USING (txn_id)
-        WHERE is_fraud IN (0, 1) AND {each("{name} IS NOT NULL", CLASSIFIERS + DETECTORS, " AND ")}),
+        WHERE is_fraud IN (0, 1)
+            AND {each("{name} IS NOT NULL", CLASSIFIERS + DETECTORS, " AND ")}),
     long AS (
         SELECT is_fraud, unnest({list(SCORES)}) AS model, unnest(range(1, 9))::INT AS model_no,
                unnest([{", ".join(CLASSIFIERS + DETECTORS)}, {ENSEMBLE}]) AS score

@@ -82,14 +82,16 @@ def sample_rows(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFra
 
 
 def imbalance_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The class sizes of the training split, and the fraud weight, contamination and nu they give."""
+    """The training split's class sizes, and the fraud weight, contamination and nu they give."""
     return ClassCounts.of(split_rows(spark, data_dir, "train")).to_table(spark)
 
 
 def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weight for each training row under which both classes count equally."""
     train = split_rows(spark, data_dir, "train")
-    return train.select("txn_id", "is_fraud", ClassCounts.of(train).balanced_weight().alias("weight"))
+    return train.select(
+        "txn_id", "is_fraud", ClassCounts.of(train).balanced_weight().alias("weight")
+    )
 
 
 def scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:

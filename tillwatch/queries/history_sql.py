@@ -8,7 +8,8 @@ _STANDARDISED = each("({name} - means[{no}]) / scales[{no}] AS {name}", FEATURES
 
 PREPARED = f"""{SPLIT_ROWS},
     feature_values AS (
-        SELECT split, unnest({list(FEATURES)}) AS feature, unnest(range({len(FEATURES)}))::INT AS feature_no,
+        SELECT split, unnest({list(FEATURES)}) AS feature,
+               unnest(range({len(FEATURES)}))::INT AS feature_no,
                unnest([{", ".join(FEATURES)}]) AS value
         FROM split_rows),
     statistics AS (
@@ -16,7 +17,8 @@ PREPARED = f"""{SPLIT_ROWS},
                if(min(value) = max(value), 1, stddev_pop(value)) AS feat_scale
         FROM feature_values WHERE split = 'train' GROUP BY ALL),
     scaler AS (
-        SELECT list(feat_mean ORDER BY feature_no) AS means, list(feat_scale ORDER BY feature_no) AS scales
+        SELECT list(feat_mean ORDER BY feature_no) AS means,
+               list(feat_scale ORDER BY feature_no) AS scales
         FROM statistics HAVING count(*) > 0),
     prepared AS (SELECT txn_id, split, is_fraud, {_STANDARDISED} FROM split_rows, scaler)"""
 
@@ -24,7 +26,8 @@ VALIDATE_TRANSACTIONS = f"""
     SELECT txn_id, column_name, batch_id,
            CASE WHEN value IS NULL THEN 'missing' WHEN NOT isfinite(value) THEN 'not_finite'
                 WHEN column_name = 'amount' AND value <= -1 THEN 'out_of_range'
-                WHEN column_name = 'is_fraud' AND value NOT IN (0, 1) THEN 'out_of_range' END AS problem
+                WHEN column_name = 'is_fraud' AND value NOT IN (0, 1) THEN 'out_of_range' END
+                    AS problem
     FROM (SELECT txn_id, batch_id, unnest({list(_CHECKED)}) AS column_name,
                  unnest([{", ".join(_CHECKED)}]) AS value
           FROM card_txns)
@@ -32,10 +35,13 @@ VALIDATE_TRANSACTIONS = f"""
 
 TIME_ORDER = """
     SELECT txn_id, time_sec,
-           row_number() OVER (ORDER BY if(isnan(time_sec), NULL, time_sec) NULLS LAST, txn_id) - 1 AS row_pos
+           row_number() OVER (ORDER BY if(isnan(time_sec), NULL, time_sec) NULLS LAST, txn_id) - 1
+               AS row_pos
     FROM card_txns"""
 
-TEMPORAL_SPLIT = f"WITH {SPLIT_ROWS} SELECT txn_id, time_sec, is_fraud, row_pos, split FROM split_rows"
+TEMPORAL_SPLIT = (
+    f"WITH {SPLIT_ROWS} SELECT txn_id, time_sec, is_fraud, row_pos, split FROM split_rows"
+)
 
 SPLIT_SUMMARY = f"""
     WITH {SPLIT_ROWS}
@@ -50,14 +56,16 @@ EARLIEST_NORMAL_ROWS = f"""
 
 IMBALANCE_STATS = f"""
     WITH {SPLIT_ROWS}
-    SELECT count(*) FILTER (is_fraud = 0) AS n_legitimate, count(*) FILTER (is_fraud = 1) AS n_frauds,
+    SELECT count(*) FILTER (is_fraud = 0) AS n_legitimate,
+           count(*) FILTER (is_fraud = 1) AS n_frauds,
            n_legitimate / nullif(n_frauds, 0) AS fraud_weight, avg(is_fraud) AS contamination,
            if(2 * contamination > 0.1e0, 0.1e0, 2 * contamination) AS nu
     FROM split_rows WHERE split = 'train'"""
 
 BALANCED_WEIGHTS = f"""
     WITH {SPLIT_ROWS}
-    SELECT txn_id, is_fraud, count(*) OVER () / (2 * count(*) OVER (PARTITION BY is_fraud)) AS weight
+    SELECT txn_id, is_fraud,
+           count(*) OVER () / (2 * count(*) OVER (PARTITION BY is_fraud)) AS weight
     FROM split_rows WHERE split = 'train'"""
 
 SCALER_STATS = f"WITH {PREPARED} FROM statistics"

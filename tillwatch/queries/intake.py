@@ -10,7 +10,12 @@ from tillwatch.operators.features import complete_features
 from tillwatch.plans.intake import load_training_files
 from tillwatch.runtime import new_work_folder
 from tillwatch.sources.bundles import read_scaler_table
-from tillwatch.sources.csv_files import check_files, header_features, pieces_from_table, typed_records
+from tillwatch.sources.csv_files import (
+    check_files,
+    header_features,
+    pieces_from_table,
+    typed_records,
+)
 from tillwatch.sources.requests import REQUEST_VALUES, parse_requests
 from tillwatch.sources.tables import read_table
 
@@ -33,15 +38,19 @@ def load_training_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ordered features that each training file's header gives, and their place in the bundle."""
+    """The ordered features of each training file's header, and their place in the bundle."""
     known = string_array(map(external_name, read_scaler_table(spark, data_dir).features))
     position = F.nullifzero(F.array_position(known, F.col("feature"))).cast("int")
-    return header_features(uploaded_files(spark, data_dir)).withColumn("bundle_feature_no", position - 1)
+    return header_features(uploaded_files(spark, data_dir)).withColumn(
+        "bundle_feature_no", position - 1
+    )
 
 
 def require_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file gives every feature of the stored bundle, and which it lacks."""
-    checked = check_files(uploaded_files(spark, data_dir), read_scaler_table(spark, data_dir).features)
+    checked = check_files(
+        uploaded_files(spark, data_dir), read_scaler_table(spark, data_dir).features
+    )
     return checked.select("file_id", "accepted", "n_missing", "missing", "has_label", "n_records")
 
 

@@ -12,7 +12,8 @@ CSV_RECORDS = rf"""
     lines AS (
         SELECT file_id, unnest(texts) AS line, generate_subscripts(texts, 1) - 1 AS row_no
         FROM (SELECT file_id, regexp_extract_all(
-                  replace(regexp_replace(csv_text, '^' || chr(65279), ''), chr(13) || chr(10), chr(10)),
+                  replace(regexp_replace(csv_text, '^' || chr(65279), ''), chr(13) || chr(10),
+                      chr(10)),
                   '("[^"]*"|[^"\n])+') AS texts
               FROM csv_files)),
     split_lines AS (
@@ -28,7 +29,8 @@ CSV_RECORDS = rf"""
             if(regexp_full_match(f, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
                AND isfinite(try_cast(f AS DOUBLE)), try_cast(f AS DOUBLE), NULL)) AS numbers
         FROM split_lines JOIN headers USING (file_id) WHERE row_no > 0),
-    records AS (SELECT file_id, row_no, well_formed, header, {_NUMBERS_BY_NAME} FROM numeric_lines)"""
+    records AS (
+        SELECT file_id, row_no, well_formed, header, {_NUMBERS_BY_NAME} FROM numeric_lines)"""
 
 CHECKED_FILES = f"""{CSV_RECORDS},
     checked AS (
@@ -44,19 +46,22 @@ _REQUEST_VALUES = ("time_sec", "amount", *COMPONENTS)
 REQUESTS = f"""
     objects AS (
         SELECT DISTINCT ON (request_id) *,
-               CASE WHEN json_valid(payload) THEN if(json_type(payload) = 'OBJECT', payload, NULL) END AS body
+               CASE WHEN json_valid(payload) THEN if(json_type(payload) = 'OBJECT', payload, NULL)
+                   END AS body
         FROM score_requests),
     request_numbers AS (
         SELECT *, list_transform(
             json_extract(body, [{each("'$.{name}'", map(external_name, _REQUEST_VALUES))}]),
             lambda v: CASE WHEN coalesce(json_type(v), 'NULL') = 'NULL' THEN 0
-                           WHEN json_type(v) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN try_cast(v AS DOUBLE)
+                           WHEN json_type(v) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                               THEN try_cast(v AS DOUBLE)
                            ELSE 'nan'::DOUBLE END) AS numbers
         FROM objects),
     requests AS (
         SELECT request_id, session_id, sent_at,
                CASE WHEN body IS NULL THEN 'malformed'
-                    WHEN NOT list_bool_and(list_transform(numbers, lambda n: isfinite(n))) THEN 'not_a_number'
+                    WHEN NOT list_bool_and(list_transform(numbers, lambda n: isfinite(n)))
+                        THEN 'not_a_number'
                     WHEN numbers[2] < 0 THEN 'negative_amount' ELSE 'valid' END AS status,
                coalesce(threshold, 0.5e0) AS threshold,
                {each("if(status = 'valid', numbers[{no}], NULL) AS {name}", _REQUEST_VALUES)}
@@ -64,7 +69,8 @@ REQUESTS = f"""
 
 READ_TRANSACTIONS = f"""
     WITH {CSV_RECORDS}
-    SELECT file_id, row_no, well_formed, {", ".join(MEASURES)}, is_fraud AS class_value FROM records"""
+    SELECT file_id, row_no, well_formed, {", ".join(MEASURES)}, is_fraud AS class_value
+    FROM records"""
 
 LOAD_TRAINING_CSV = f"""
     WITH {CSV_RECORDS}
@@ -79,7 +85,8 @@ SELECT_FEATURES = f"""
         SELECT file_id, unnest(header || ['log_amount', 'time_hour']) AS name,
                unnest(range(len(header) + 2)) AS place
         FROM headers WHERE list_has_all(header, ['Time', 'Amount', 'Class']))
-    SELECT file_id, (row_number() OVER (PARTITION BY file_id ORDER BY min(place)) - 1)::INT AS feature_no,
+    SELECT file_id,
+           (row_number() OVER (PARTITION BY file_id ORDER BY min(place)) - 1)::INT AS feature_no,
            name AS feature, any_value(bundle_features.feature_no)::INT AS bundle_feature_no
     FROM named LEFT JOIN bundle_features ON name = csv_name
     WHERE name NOT IN ('Time', 'Amount', 'Class') GROUP BY file_id, name"""
@@ -98,5 +105,6 @@ ENGINEER_FEATURES = f"""
     SELECT DISTINCT ON (txn_id) txn_id, upload_id,
            coalesce(u.log_amount, {LOG_AMOUNT}) AS log_amount,
            coalesce(u.time_hour, {TIME_HOUR}) AS time_hour,
-           u.log_amount IS NOT NULL AS log_amount_supplied, u.time_hour IS NOT NULL AS time_hour_supplied
+           u.log_amount IS NOT NULL AS log_amount_supplied,
+           u.time_hour IS NOT NULL AS time_hour_supplied
     FROM upload_txns AS u"""

@@ -58,4 +58,6 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all profile tables; return the 15 columns most correlated with fraud."""
-    return write_profile(read_table(spark, data_dir, "card_txns"), new_work_folder(spark, "profile"))
+    return write_profile(
+        read_table(spark, data_dir, "card_txns"), new_work_folder(spark, "profile")
+    )

@@ -8,7 +8,8 @@ _PROFILED = (*MEASURES, *DERIVED, "is_fraud")
 
 _LABEL_COUNTS = """
     count(*) AS n_rows, count(*) FILTER (is_fraud IN (0, 1)) AS n_labelled,
-    count(*) FILTER (is_fraud = 1) AS n_frauds, 100 * n_frauds / nullif(n_labelled, 0) AS fraud_pct"""
+    count(*) FILTER (is_fraud = 1) AS n_frauds,
+    100 * n_frauds / nullif(n_labelled, 0) AS fraud_pct"""
 
 _CORRELATIONS = f"""{USABLE},
     cells AS (
@@ -17,7 +18,8 @@ _CORRELATIONS = f"""{USABLE},
         FROM usable),
     correlations AS (
         SELECT feature, nullif(corr(value, is_fraud), 'nan'::DOUBLE) AS correlation,
-               (row_number() OVER (ORDER BY abs(correlation) DESC NULLS LAST, feature))::INT AS place,
+               (row_number() OVER (ORDER BY abs(correlation) DESC NULLS LAST, feature))::INT
+                   AS place,
                count(value) AS n_rows, sum(is_fraud)::BIGINT AS n_frauds
         FROM (SELECT unnest({list(_PROFILED)}) AS feature) LEFT JOIN cells USING (feature)
         WHERE feature != 'is_fraud' GROUP BY feature)"""
@@ -27,12 +29,14 @@ def _histograms(values: str, bins: int) -> str:
     return f"""
     WITH {USABLE}, points AS (SELECT is_fraud, {values} FROM usable),
     ranges AS (
-        SELECT feature, is_fraud, count(*) AS class_rows, if(min(value) = max(value), 0.5e0, 0) AS pad,
+        SELECT feature, is_fraud, count(*) AS class_rows,
+               if(min(value) = max(value), 0.5e0, 0) AS pad,
                min(value) - pad AS low, max(value) + pad AS high
         FROM points GROUP BY feature, is_fraud),
     bins AS (
         SELECT *, low + bin_no * ((high - low) / {bins}) AS bin_low,
-               if(bin_no = {bins - 1}, high, low + (bin_no + 1) * ((high - low) / {bins})) AS bin_high
+               if(bin_no = {bins - 1}, high, low + (bin_no + 1) * ((high - low) / {bins}))
+                   AS bin_high
         FROM ranges, range({bins}) AS numbers(bin_no))
     SELECT b.feature, b.is_fraud, bin_no::INT AS bin_no, bin_low, bin_high, count(value) AS n_rows,
            n_rows / nullif(class_rows * (bin_high - bin_low), 0) AS density
@@ -60,7 +64,9 @@ AMOUNT_HISTOGRAM = f"""
     FROM ({_histograms("'amount' AS feature, least(amount, 500) AS value", 60)})"""
 
 FEATURE_DENSITY = _histograms(
-    f"unnest({list(DENSITY_FEATURES)}) AS feature, unnest([{', '.join(DENSITY_FEATURES)}]) AS value", 50
+    f"unnest({list(DENSITY_FEATURES)}) AS feature,"
+    f" unnest([{', '.join(DENSITY_FEATURES)}]) AS value",
+    bins=50,
 )
 
 AMOUNT_TIME_POINTS = f"""
@@ -70,7 +76,8 @@ AMOUNT_TIME_POINTS = f"""
 
 FRAUD_BY_HOUR = f"""
     WITH {USABLE}
-    SELECT floor(time_hour)::INT AS hour_of_day, count(*) AS n_rows, sum(is_fraud)::BIGINT AS n_frauds,
+    SELECT floor(time_hour)::INT AS hour_of_day, count(*) AS n_rows,
+           sum(is_fraud)::BIGINT AS n_frauds,
            100 * n_frauds / n_rows AS fraud_pct,
            avg(least(amount, 500)) FILTER (is_fraud = 0) AS mean_legitimate_amount,
            avg(least(amount, 500)) FILTER (is_fraud = 1) AS mean_fraud_amount
@@ -86,7 +93,8 @@ CORRELATION_MATRIX = f"""
         SELECT a.feature AS feature_a, b.feature AS feature_b,
                nullif(corr(a.value, b.value), 'nan'::DOUBLE) AS correlation
         FROM chosen_cells AS a JOIN chosen_cells AS b USING (txn_id) GROUP BY ALL)
-    FROM (FROM chosen AS a(feature_a), chosen AS b(feature_b)) LEFT JOIN pairs USING (feature_a, feature_b)"""
+    FROM (FROM chosen AS a(feature_a), chosen AS b(feature_b))
+    LEFT JOIN pairs USING (feature_a, feature_b)"""
 
 PROFILE_REPORT = f"""
     WITH {_CORRELATIONS}

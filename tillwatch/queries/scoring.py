@@ -37,7 +37,9 @@ def stored_detector_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight rounded scores and a verdict for each uploaded transaction."""
     predictions = scoring.write_upload_predictions(
-        uploaded_rows(spark, data_dir), read_bundle_tables(spark, data_dir), new_work_folder(spark, "scoring")
+        uploaded_rows(spark, data_dir),
+        read_bundle_tables(spark, data_dir),
+        new_work_folder(spark, "scoring"),
     )
     return predictions.select("txn_id", "upload_id", "amount", "memo", *SCORES, "prediction")
 
@@ -45,14 +47,18 @@ def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the scored uploads as CSV and return them as read back from the files."""
     return scoring.export_upload_predictions(
-        uploaded_rows(spark, data_dir), read_bundle_tables(spark, data_dir), new_work_folder(spark, "export")
+        uploaded_rows(spark, data_dir),
+        read_bundle_tables(spark, data_dir),
+        new_work_folder(spark, "export"),
     )
 
 
 def score_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check and score the uploaded CSV files and write each one back with its predictions."""
     return scoring.write_file_predictions(
-        uploaded_files(spark, data_dir), read_bundle_tables(spark, data_dir), new_work_folder(spark, "files")
+        uploaded_files(spark, data_dir),
+        read_bundle_tables(spark, data_dir),
+        new_work_folder(spark, "files"),
     )
 
 

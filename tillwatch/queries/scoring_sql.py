@@ -19,7 +19,8 @@ from tillwatch.queries.intake_sql import CHECKED_FILES, REQUESTS
 
 
 def _path_length(rows: str) -> str:
-    return f"CASE WHEN {rows} <= 2 THEN {rows} - 1 ELSE 2 * (ln({rows} - 1) + 0.5772156649) - 2 * ({rows} - 1) / {rows} END"
+    general = f"2 * (ln({rows} - 1) + 0.5772156649) - 2 * ({rows} - 1) / {rows}"
+    return f"CASE WHEN {rows} <= 2 THEN {rows} - 1 ELSE {general} END"
 
 
 def _row_per_score(*kept: str) -> str:
@@ -32,28 +33,33 @@ _ROUNDED = ", ".join(f"{rounded(name)} AS {name}" for name in SCORES)
 # The stored models' outputs for a table "scorable" of id, batch and the features.
 OUTPUTS = f"""
     stored AS (
-        SELECT list(feat_mean ORDER BY feature_no) AS means, list(feat_scale ORDER BY feature_no) AS scales,
+        SELECT list(feat_mean ORDER BY feature_no) AS means,
+               list(feat_scale ORDER BY feature_no) AS scales,
                list(coef ORDER BY feature_no) AS coefs,
                (SELECT map(list(model), list(intercept)) FROM bundle_models) AS intercepts
         FROM bundle_features),
     vectors AS (
         SELECT id, batch, [{each("({name} - means[{no}]) / scales[{no}]", FEATURES)}] AS z
         FROM scorable, stored),
-    cells AS (SELECT id, generate_subscripts(z, 1) - 1 AS feature_no, unnest(z) AS value FROM vectors),
+    cells AS (
+        SELECT id, generate_subscripts(z, 1) - 1 AS feature_no, unnest(z) AS value FROM vectors),
     walk AS (
         SELECT id, model, tree_no, node_no FROM vectors, bundle_nodes WHERE node_no = 0
         UNION ALL
         SELECT id, model, tree_no, if(value <= threshold, left_no, right_no)
-        FROM walk JOIN bundle_nodes USING (model, tree_no, node_no) JOIN cells USING (id, feature_no)),
+        FROM walk JOIN bundle_nodes USING (model, tree_no, node_no)
+        JOIN cells USING (id, feature_no)),
     leaves AS (
         SELECT id, favg(leaf_value) FILTER (model = 'random_forest') AS random_forest,
                fsum(leaf_value) FILTER (model = 'boost_depthwise') AS depthwise_sum,
                fsum(leaf_value) FILTER (model = 'boost_leafwise') AS leafwise_sum,
                avg(node_depth + {_path_length("cover")} ORDER BY tree_no)
                    FILTER (model = 'isolation_forest') AS path_length
-        FROM walk JOIN bundle_nodes USING (model, tree_no, node_no) WHERE feature_no < 0 GROUP BY id),
+        FROM walk JOIN bundle_nodes USING (model, tree_no, node_no) WHERE feature_no < 0
+        GROUP BY id),
     distances AS (
-        SELECT id, bundle_points.* EXCLUDE (coords), list_distance(z, coords) AS d FROM vectors, bundle_points),
+        SELECT id, bundle_points.* EXCLUDE (coords), list_distance(z, coords) AS d
+        FROM vectors, bundle_points),
     kernel_sums AS (
         SELECT id, sum(alpha * exp(-gamma * d * d) ORDER BY point_no) AS one_class_svm
         FROM distances JOIN bundle_models USING (model) WHERE model = 'one_class_svm' GROUP BY id),
@@ -62,11 +68,13 @@ OUTPUTS = f"""
                    * (1e-10 + list_avg(min_by(greatest(d, k_distance), (d, point_no), 20))) AS lof
         FROM distances WHERE model = 'lof' GROUP BY id),
     outputs AS (
-        SELECT id, batch, 1 / (1 + exp(-intercepts['logistic'] - list_dot_product(z, coefs))) AS logistic,
+        SELECT id, batch,
+               1 / (1 + exp(-intercepts['logistic'] - list_dot_product(z, coefs))) AS logistic,
                random_forest,
                1 / (1 + exp(-intercepts['boost_depthwise'] - depthwise_sum)) AS boost_depthwise,
                1 / (1 + exp(-intercepts['boost_leafwise'] - leafwise_sum)) AS boost_leafwise,
-               -pow(2, -path_length / ({_path_length("256")})) AS isolation_forest, one_class_svm, lof
+               -pow(2, -path_length / ({_path_length("256")})) AS isolation_forest, one_class_svm,
+               lof
         FROM vectors JOIN leaves USING (id) JOIN kernel_sums USING (id)
         JOIN outlier_factors USING (id), stored)"""
 
@@ -80,10 +88,13 @@ _BATCH_SCORES = f"""{OUTPUTS},
 FILE_SCORES = f"""{CHECKED_FILES},
     scorable AS (
         SELECT * FROM (
-            SELECT file_id, row_no, row_number() OVER (ORDER BY file_id, row_no) AS id, file_id AS batch,
+            SELECT file_id, row_no, row_number() OVER (ORDER BY file_id, row_no) AS id,
+                   file_id AS batch,
                    threshold, {", ".join(COMPONENTS)},
-                   if(list_contains(checked.header, 'log_amount'), log_amount, {LOG_AMOUNT}) AS log_amount,
-                   if(list_contains(checked.header, 'time_hour'), time_hour, {TIME_HOUR}) AS time_hour
+                   if(list_contains(checked.header, 'log_amount'), log_amount, {LOG_AMOUNT})
+                       AS log_amount,
+                   if(list_contains(checked.header, 'time_hour'), time_hour, {TIME_HOUR})
+                       AS time_hour
             FROM records JOIN checked USING (file_id) WHERE len(absent) = 0)
         WHERE {FINITE_FEATURES}),
     {_BATCH_SCORES},
@@ -94,7 +105,8 @@ FILE_SCORES = f"""{CHECKED_FILES},
 
 REQUEST_OUTPUTS = f"""{REQUESTS},
     scorable AS (
-        SELECT *, request_id AS id, request_id AS batch, {LOG_AMOUNT} AS log_amount, {TIME_HOUR} AS time_hour
+        SELECT *, request_id AS id, request_id AS batch, {LOG_AMOUNT} AS log_amount,
+               {TIME_HOUR} AS time_hour
         FROM requests WHERE status = 'valid'),
     {OUTPUTS}"""
 
@@ -126,14 +138,16 @@ SCORECARD = f"""
                0.7e0 * boost_leafwise AS ensemble, {verdict("ensemble", "threshold")} AS verdict,
                MAP {{{each("'{name}': outputs.{name}", DETECTORS)}}} AS raw_scores
         FROM outputs JOIN scorable USING (id))
-    SELECT request_id, model, model_no, {rounded("lines.score")} AS score, {risk("lines.score")} AS risk,
+    SELECT request_id, model, model_no, {rounded("lines.score")} AS score,
+           {risk("lines.score")} AS risk,
            verdict, raw_scores[model] AS raw_score
     FROM ({_row_per_score("request_id", "verdict", "raw_scores")} FROM alone) AS lines"""
 
 EVALUATE_STORED_BUNDLE = f"""
     WITH RECURSIVE {SCORABLE_UPLOADS}, {_BATCH_SCORES},
     labelled AS (
-        {_row_per_score("is_fraud")} FROM uploads JOIN scores ON txn_id = id WHERE is_fraud IN (0, 1)),
+        {_row_per_score("is_fraud")}
+        FROM uploads JOIN scores ON txn_id = id WHERE is_fraud IN (0, 1)),
     {steps("labelled", "model, model_no")}
     {outcomes("labelled", "model, model_no")}"""
 
@@ -142,7 +156,8 @@ SAVE_BUNDLE = """
            (SELECT count(*) FROM bundle_nodes AS n WHERE n.model = m.model)
            + (SELECT count(*) FROM bundle_points AS p WHERE p.model = m.model)
            + (SELECT count(*) FROM bundle_features WHERE m.model = 'logistic') AS n_entries,
-           (SELECT count(DISTINCT tree_no) FROM bundle_nodes AS n WHERE n.model = m.model) AS n_trees
+           (SELECT count(DISTINCT tree_no) FROM bundle_nodes AS n WHERE n.model = m.model)
+               AS n_trees
     FROM bundle_models AS m
     UNION ALL
     SELECT unnest(['scaler', 'feature_cols']), NULL, count(*), 0 FROM bundle_features"""

@@ -11,7 +11,10 @@ from tillwatch.streaming import files, monitors, verdicts
 
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One verdict per request, with the detector normalised by its stored range."""
-    out, bundle = new_work_folder(spark, "verdicts"), read_bundle_tables(spark, data_dir, MAIN_MODELS)
+    out, bundle = (
+        new_work_folder(spark, "verdicts"),
+        read_bundle_tables(spark, data_dir, MAIN_MODELS),
+    )
     requests = stream_table(spark, data_dir, "score_requests")
     verdicts.start_verdicts(requests, bundle, out).awaitTermination()
     return verdicts.read_verdicts(spark, out)
@@ -19,7 +22,10 @@ def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's current verdict, and how many of its requests were valid and flagged."""
-    out, bundle = new_work_folder(spark, "sessions"), read_bundle_tables(spark, data_dir, MAIN_MODELS)
+    out, bundle = (
+        new_work_folder(spark, "sessions"),
+        read_bundle_tables(spark, data_dir, MAIN_MODELS),
+    )
     requests = stream_table(spark, data_dir, "score_requests")
     verdicts.start_session_verdicts(requests, bundle, out).awaitTermination()
     return verdicts.session_table(out).read(spark)
@@ -36,7 +42,9 @@ def stream_replace_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_risk_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's flagged count and risk bands per hour."""
     out = new_work_folder(spark, "risk")
-    monitors.start_risk_counts(stream_table(spark, data_dir, "classifier_log"), out).awaitTermination()
+    monitors.start_risk_counts(
+        stream_table(spark, data_dir, "classifier_log"), out
+    ).awaitTermination()
     return monitors.risk_table(out).read(spark)
 
 

@@ -7,10 +7,12 @@ from tillwatch.queries.scoring_sql import FILE_SCORES, REQUEST_OUTPUTS
 _VERDICTS = f"""{REQUEST_OUTPUTS},
     main_scores AS (
         SELECT id, boost_leafwise, if(raw_min = raw_max, 0,
-                   least(greatest(1 - (isolation_forest - raw_min) / (raw_max - raw_min), 0), 1)) AS isolation_forest
+                   least(greatest(1 - (isolation_forest - raw_min) / (raw_max - raw_min), 0), 1))
+                       AS isolation_forest
         FROM outputs, bundle_models WHERE model = 'isolation_forest'),
     verdicts AS (
-        SELECT request_id, session_id, sent_at, boost_leafwise, isolation_forest, {ENSEMBLE} AS ensemble,
+        SELECT request_id, session_id, sent_at, boost_leafwise, isolation_forest,
+               {ENSEMBLE} AS ensemble,
                coalesce({verdict("ensemble", "threshold")}, 'Rejected') AS verdict
         FROM requests LEFT JOIN main_scores ON id = request_id)"""
 
@@ -22,21 +24,25 @@ STREAM_LATEST_VERDICT = f"""
            count(*) FILTER (verdict = 'FRAUD') OVER whole AS n_flagged
     FROM verdicts WHERE verdict != 'Rejected'
     WINDOW whole AS (PARTITION BY session_id)
-    QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY sent_at DESC, request_id DESC) = 1"""
+    QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY sent_at DESC,
+        request_id DESC) = 1"""
 
 STREAM_REPLACE_PREDICTIONS = f"""
     WITH RECURSIVE {FILE_SCORES},
     current_files AS (
         SELECT file_name, file_id FROM checked WHERE len(absent) = 0
-        QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY uploaded_at DESC, file_id DESC) = 1)
-    SELECT file_name, row_no, file_id, ensemble, prediction FROM current_files JOIN file_scores USING (file_id)"""
+        QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY uploaded_at DESC,
+            file_id DESC) = 1)
+    SELECT file_name, row_no, file_id, ensemble, prediction
+    FROM current_files JOIN file_scores USING (file_id)"""
 
 STREAM_RISK_COUNTS = f"""
     WITH {LOGS}
     SELECT model, date_trunc('hour', scored_at) AS hour_start, count(*) AS n_scored,
            count(*) FILTER (score >= 0.5e0) AS n_flagged, count(*) FILTER (risk = 'low') AS n_low,
            count(*) FILTER (risk = 'medium') AS n_medium, count(*) FILTER (risk = 'high') AS n_high
-    FROM (SELECT *, {risk("score")} AS risk FROM probabilities WHERE scored_at IS NOT NULL) GROUP BY ALL"""
+    FROM (SELECT *, {risk("score")} AS risk FROM probabilities WHERE scored_at IS NOT NULL)
+    GROUP BY ALL"""
 
 STREAM_CONFUSION_COST = f"""
     WITH {LOGS}

@@ -23,7 +23,9 @@ from tillwatch.sources.tables import read_table
 
 
 def _later_scores(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    return fit_and_score(prepared_history(spark, data_dir), standard_models(*names), "validation", "test")
+    return fit_and_score(
+        prepared_history(spark, data_dir), standard_models(*names), "validation", "test"
+    )
 
 
 def _later_score(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -113,7 +115,9 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_save_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a bundle, then score the uploads from the saved files alone."""
-    saved = train_and_save(read_table(spark, data_dir, "card_txns"), new_work_folder(spark, "training"))
+    saved = train_and_save(
+        read_table(spark, data_dir, "card_txns"), new_work_folder(spark, "training")
+    )
     predictions = write_upload_predictions(
         read_table(spark, data_dir, "upload_txns"),
         read_bundle(spark, saved),

@@ -29,7 +29,7 @@ _FIELD_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*+),"
 _NUMBER = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 _PLAIN_RECORD = r"\A[0-9.,+-]*+\z"
 _QUOTE_AT_FIELD_EDGE = r'(?<![^,"])"|"(?![^,"\r])'
-_BYTE_ORDER_MARK = r"\A﻿"
+_BYTE_ORDER_MARK = r"\A\ufeff"
 
 RECORDS_PER_PIECE = 1024
 LONG_FILE_BYTES = 1 << 18
@@ -135,11 +135,15 @@ def _split_fields(record: Column) -> Column:
         return F.when(field.like('"%"'), inner).otherwise(field)
 
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.when(record.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(record, ","))
+    return F.when(record.contains('"'), F.transform(fields, unquoted)).otherwise(
+        F.split(record, ",")
+    )
 
 
 def _with_header(pieces: DataFrame) -> DataFrame:
-    return evaluate_once(pieces, "header", F.coalesce(_split_fields(F.col("header_line")), F.array()))
+    return evaluate_once(
+        pieces, "header", F.coalesce(_split_fields(F.col("header_line")), F.array())
+    )
 
 
 def file_headers(pieces: DataFrame) -> DataFrame:
@@ -212,11 +216,18 @@ def typed_records(pieces: DataFrame, columns: Sequence[str]) -> DataFrame:
     wanted = string_array(map(external_name, columns))
     layout = F.struct(
         F.size("header").alias("n_fields"),
-        F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1).alias("positions"),
+        F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1).alias(
+            "positions"
+        ),
         F.array_intersect(string_array(DERIVED), "header").alias("supplied"),
     )
     records = evaluate_once(_with_header(pieces), "layout", layout).selectExpr(
-        "file_id", "file_name", "threshold", "first_row_no", "layout", "posexplode(records) AS (offset, record)"
+        "file_id",
+        "file_name",
+        "threshold",
+        "first_row_no",
+        "layout",
+        "posexplode(records) AS (offset, record)",
     )
     records = evaluate_once(records, "fields", _split_fields(F.col("record")))
     records = evaluate_once(records, "is_plain", F.col("record").rlike(_PLAIN_RECORD))
@@ -246,4 +257,6 @@ def feature_records(pieces: DataFrame, features: Sequence[str]) -> DataFrame:
         name: F.when(F.array_contains("supplied", name), F.col(name)).otherwise(rule(F.col(source)))
         for name, (source, rule) in DERIVATIONS.items()
     }
-    return typed_records(having_columns(pieces, features), columns).withColumns(derived).drop(*sources)
+    return (
+        typed_records(having_columns(pieces, features), columns).withColumns(derived).drop(*sources)
+    )

@@ -55,7 +55,9 @@ def write_annotated_files(
     appended = (F.col(name).cast("decimal(5, 4)").cast("string") for name in scores)
     line = F.array_join(F.array("record", *appended, "prediction"), ",", null_replacement="")
     records = scored.select("file_id", task_for("row_no"), "row_no", line.alias("line"))
-    parts = records.select("file_id", "task").union(files.select("file_id", task_for("1L"))).distinct()
+    parts = (
+        records.select("file_id", "task").union(files.select("file_id", task_for("1L"))).distinct()
+    )
     headers = parts.join(files, "file_id").select(
         "file_id", "task", F.lit(0), F.concat_ws(",", "header_line", F.lit([*scores, "Prediction"]))
     )

@@ -57,9 +57,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stored.to(StructType.fromDDL(schema_of(name)))
 
 
-def stream_files(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
+def stream_files(
+    spark: SparkSession, path: str, name: str, max_files: int | None = None
+) -> DataFrame:
     """The Parquet files that arrive at ``path``, as a stream with a standard table's columns."""
-    limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": MAX_BYTES_PER_TRIGGER}
+    limit = (
+        {"maxFilesPerTrigger": max_files}
+        if max_files
+        else {"maxBytesPerTrigger": MAX_BYTES_PER_TRIGGER}
+    )
     return spark.readStream.schema(schema_of(name)).options(**limit).parquet(path)
 
 
@@ -71,7 +77,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def write_tables(folder: str, tables: Mapping[str, DataFrame]) -> None:
     """Write each table to ``folder/<name>`` as Parquet, replacing an earlier one of that name."""
     spark = next(iter(tables.values())).sparkSession
-    concurrently(spark, lambda name: tables[name].write.parquet(f"{folder}/{name}", "overwrite"), tables)
+    concurrently(
+        spark, lambda name: tables[name].write.parquet(f"{folder}/{name}", "overwrite"), tables
+    )
 
 
 def write_and_read(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

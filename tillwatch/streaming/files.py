@@ -26,7 +26,9 @@ def prediction_table(out: str) -> KeyedTable:
 def current_file_table(out: str) -> KeyedTable:
     """Per name, the accepted file that was uploaded last."""
     return KeyedTable(
-        f"{out}/current_files", "file_name string, uploaded_at timestamp_ntz, file_id bigint", ("file_name",)
+        f"{out}/current_files",
+        "file_name string, uploaded_at timestamp_ntz, file_id bigint",
+        ("file_name",),
     )
 
 
@@ -62,7 +64,9 @@ def start_file_predictions(
         spark = arrived.sparkSession
         checked = checkpoint(check_files(pieces_from_table(arrived), features))
         newer = checkpoint(_newer_files(checked.where("accepted"), current.read(spark, batch_id)))
-        texts = arrived.repartition(task_count(spark), "file_id").join(newer, "file_id", "left_semi")
+        texts = arrived.repartition(task_count(spark), "file_id").join(
+            newer, "file_id", "left_semi"
+        )
         scored = score_records(feature_records(pieces_from_table(texts), features), bundle)
         predictions = scored.select("file_name", "row_no", "file_id", "ensemble", "prediction")
         side_by_side(

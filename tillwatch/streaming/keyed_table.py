@@ -38,14 +38,21 @@ class KeyedTable:
         keys, reader = list(self.keys), spark.read.schema(f"{self.schema}, _cleared boolean")
         changes = reduce(
             DataFrame.union,
-            (reader.parquet(f"{self.folder}/changes/{n}").withColumn("_batch", F.lit(n)) for n in changed),
+            (
+                reader.parquet(f"{self.folder}/changes/{n}").withColumn("_batch", F.lit(n))
+                for n in changed
+            ),
         )
         latest = changes.groupBy(keys).agg(F.max("_batch").alias("_batch"))
         current = changes.where("_cleared IS NULL").join(latest, [*keys, "_batch"], "left_semi")
-        return rows.join(latest, keys, "left_anti").unionByName(current.select(rows.columns)).select(rows.columns)
+        return (
+            rows.join(latest, keys, "left_anti")
+            .unionByName(current.select(rows.columns))
+            .select(rows.columns)
+        )
 
     def upsert(self, rows: DataFrame, batch_id: int, cleared: DataFrame | None = None) -> None:
-        """Replace all rows of the keys in ``rows``, and remove those of the other keys in ``cleared``."""
+        """Let ``rows`` replace all earlier rows of their keys, and of the keys in ``cleared``."""
         spark, target = rows.sparkSession, f"{self.folder}/changes/{batch_id}"
         if cleared is not None:
             markers = cleared.select(*self.keys, F.lit(True).alias("_cleared"))
@@ -63,7 +70,9 @@ class KeyedTable:
 
         def committed(kind: str, after: int):
             for batch in sorted(map(int, entries(spark, f"{self.folder}/{kind}")), reverse=True):
-                if after < batch < before_batch and is_committed(spark, f"{self.folder}/{kind}/{batch}"):
+                if after < batch < before_batch and is_committed(
+                    spark, f"{self.folder}/{kind}/{batch}"
+                ):
                     yield batch
 
         snapshot = next(committed("snapshots", -1), -1)

@@ -36,7 +36,9 @@ def start_risk_counts(
     """Keep :func:`risk_table` current. A late score corrects the hour it belongs to."""
     score = F.col("score")
     # date_trunc would pass through the session's time zone and shift hours at a clock change.
-    hour_start = F.expr("timestampadd(HOUR, hour(scored_at), CAST(date(scored_at) AS timestamp_ntz))")
+    hour_start = F.expr(
+        "timestampadd(HOUR, hour(scored_at), CAST(date(scored_at) AS timestamp_ntz))"
+    )
     counts = (
         _new_scores(log.where("scored_at IS NOT NULL"), "scored_at")
         .groupBy("model", hour_start.alias("hour_start"))

@@ -10,7 +10,9 @@ _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateSto
 _settings_lock = threading.Lock()
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, out: str, interval: str | None) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, out: str, interval: str | None
+) -> StreamingQuery:
     """Start ``writer`` with its progress kept in ``out``; starting it there again resumes it.
 
     It looks for new input every ``interval``, such as ``"30 seconds"``. Without one it works off

@@ -41,8 +41,10 @@ def judge_requests(requests: DataFrame, bundle: Bundle) -> DataFrame:
     )
 
 
-def start_verdicts(requests: DataFrame, bundle: Bundle, out: str, interval: str | None = None) -> StreamingQuery:
-    """Append every request's verdict, exactly once, to the table that :func:`read_verdicts` reads."""
+def start_verdicts(
+    requests: DataFrame, bundle: Bundle, out: str, interval: str | None = None
+) -> StreamingQuery:
+    """Append every request's verdict, exactly once, to the table of :func:`read_verdicts`."""
     verdicts = judge_requests(requests, bundle).select(*_VERDICTS)
     writer = verdicts.writeStream.format("parquet").option("path", f"{out}/verdicts")
     return start(requests.sparkSession, writer, out, interval)
