@@ -47,8 +47,8 @@ def test_a_title_cannot_lead_out_of_the_folder(stored_bundle):
 
 def test_models_are_loaded_by_name(spark, saved):
     assert bundles.read_bundle(spark, saved, ["lof", "logistic"]).names == ["logistic", "lof"]
-    with pytest.raises(BundleError, match="no model oracle, tea_leaves"):
-        bundles.read_bundle(spark, saved, ["tea_leaves", "logistic", "oracle"])
+    with pytest.raises(BundleError, match="no model coin_toss, tea_leaves"):
+        bundles.read_bundle(spark, saved, ["tea_leaves", "logistic", "coin_toss"])
 
 
 def test_a_bundle_can_be_saved_over_the_folder_it_came_from(spark, stored_bundle, out):

@@ -21,7 +21,7 @@ from tillwatch.operators.features import derive_features
 from tillwatch.operators.validation import usable_rows
 from tillwatch.plans.backtest import backtest
 from tillwatch.plans.reports import fit_and_explain
-from tillwatch.plans.training import fit_bundle, train_and_report, train_and_save
+from tillwatch.plans.training import Trainer, train_and_report, train_and_save
 from tillwatch.queries import training as training_queries
 from tillwatch.queries.history import prepared_history
 from tillwatch.sources.bundles import is_ready, read_bundle
@@ -132,8 +132,8 @@ def test_a_restart_fits_only_the_unfinished_models(spark, history, prepared, out
         spark, train_and_save(history.withColumn("is_fraud", flipped), out, specs)
     )
     assert (len(steady.fits), len(shaky.fits)) == (1, 2)
-    test = prepared.vectors("test")
-    assert_same_rows(resumed.outputs(test), fit_bundle(prepared, specs).outputs(test))
+    _, unbroken = Trainer(prepared).fit_and_apply(specs, "test")
+    assert_same_rows(resumed.outputs(prepared.vectors("test")).select(unbroken.columns), unbroken)
 
 
 def test_other_training_rows_or_settings_are_fitted_anew(history, out):

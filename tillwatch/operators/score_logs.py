@@ -23,13 +23,13 @@ def labelled_scores(classifier_log: DataFrame, history: DataFrame, *kept: str) -
     return finite_once(classifier_log, "score", *kept).join(known_labels(history), "txn_id")
 
 
-def column_per_model(scores: DataFrame, models: Sequence[str]) -> DataFrame:
+def column_per_model(scores: DataFrame, models: Sequence[str], *kept: str) -> DataFrame:
     """One row per transaction, with each model's finite ``score`` or null in a column of its name.
 
     Repeated rows fall together in the same aggregation.
     """
     score = F.col("score")
-    return scores.groupBy("txn_id").agg(
+    return scores.groupBy("txn_id", *kept).agg(
         *(F.max(F.when((F.col("model") == m) & is_finite(score), score)).alias(m) for m in models)
     )
 

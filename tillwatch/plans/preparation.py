@@ -11,6 +11,7 @@ from tillwatch.operators.imbalance import ClassCounts
 from tillwatch.operators.scaling import Scaler
 from tillwatch.operators.splits import TimeSplits, split_by_time
 from tillwatch.operators.validation import require_history, unusable_rows, usable_rows
+from tillwatch.runtime import use_all_cores
 from tillwatch.sources.tables import write_and_read, write_tables
 
 
@@ -34,6 +35,10 @@ class PreparedHistory:
         standardised = self.scaler.transform(self.splits.rows(*splits))
         return standardised.select("txn_id", "time_sec", "split", "is_fraud", VECTOR)
 
+    def held_out(self, *splits: str) -> DataFrame:
+        """The same rows spread over the cluster, for models to score."""
+        return use_all_cores(self.vectors(*splits), "txn_id")
+
     def table(self, *splits: str) -> DataFrame:
         """The same rows with one column per standardised feature."""
         return self.vectors(*splits).select(

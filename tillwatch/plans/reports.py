@@ -121,4 +121,4 @@ def fit_and_explain(history: DataFrame, out: str, learner: Boosting = LEAFWISE)
     """Fit a boosted model on the training split and explain every test prediction."""
     prepared = PreparedHistory.of(history)
     model = learner.fit(prepared.training_set())
-    return write_explanations(prepared.vectors("test"), model, prepared.scaler.features, out)
+    return write_explanations(prepared.held_out("test"), model, prepared.scaler.features, out)
