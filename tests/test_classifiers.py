@@ -108,6 +108,19 @@ def test_boosting_gives_the_same_bits_from_many_blocks_as_from_few(training, mon
     assert learner.fit(replace(training, rows=training.rows.repartition(11))).nodes == few.nodes
 
 
+def test_boosting_rebuilds_cached_blocks_that_are_lost(training, monkeypatch):
+    learner, add_tree = replace(LEAFWISE, n_trees=12), histograms.BinnedRows.add_tree
+    undisturbed = learner.fit(training)
+
+    def add_tree_and_lose_the_cache(rows, tree):
+        add_tree(rows, tree)
+        rows._cached.unpersist(blocking=True)
+
+    monkeypatch.setattr(histograms, "_TREES_PER_CHECKPOINT", 10)
+    monkeypatch.setattr(histograms.BinnedRows, "add_tree", add_tree_and_lose_the_cache)
+    assert learner.fit(training).nodes == undisturbed.nodes
+
+
 def test_boosting_stops_when_no_split_is_left(spark):
     rows = vector_rows(spark, np.arange(30), is_fraud=np.arange(30) > 25)
     model = LEAFWISE.fit(TrainingSet.of(rows))
@@ -147,10 +160,11 @@ def test_a_forest_is_the_same_whether_passes_or_tasks_grow_it(forest, training):
     assert_same_rows(by_passes.nodes, forest.nodes, tolerance=0)
 
 
-def test_a_forest_too_large_to_broadcast_is_applied_in_groups_of_trees(forest, prepared):
-    test = prepared.vectors("test")
-    in_groups = replace(forest, broadcast_nodes=forest.nodes.count() // 2).score(test, "score")
-    assert_same_rows(in_groups.drop(VECTOR), forest.score(test, "score").drop(VECTOR))
+@pytest.mark.parametrize("broadcast_nodes", [40, 3], ids=["groups of trees", "joins"])
+def test_a_forest_too_large_to_broadcast_scores_the_same(training, prepared, broadcast_nodes):
+    shallow, test = RandomForest(n_trees=5, max_depth=3).fit(training), prepared.vectors("test")
+    piecewise = replace(shallow, broadcast_nodes=broadcast_nodes).score(test, "score")
+    assert_same_rows(piecewise.drop(VECTOR), shallow.score(test, "score").drop(VECTOR))
 
 
 def test_equal_rows_with_both_labels_share_a_weighted_leaf(spark):

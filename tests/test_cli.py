@@ -8,6 +8,7 @@ from tests import builders
 from tillwatch import cli
 from tillwatch.columns import MAIN_MODELS
 from tillwatch.models.standard import standard_models
+from tillwatch.sources.bundles import write_bundle
 
 
 def test_load_train_and_score_from_a_folder_of_csv_files(spark, tmp_path, out, capsys, monkeypatch):
@@ -31,6 +32,15 @@ def test_load_train_and_score_from_a_folder_of_csv_files(spark, tmp_path, out, c
     assert report.n_scored == 400 and 0 < report.n_flagged < 100
 
 
+def test_one_transaction_is_scored_or_refused_with_its_reason(spark, stored_bundle, out, capsys):
+    write_bundle(spark, stored_bundle.only(MAIN_MODELS), f"{out}/bundle")
+    command = ["score-one", "--bundle", f"{out}/bundle", "--out", out, "--payload"]
+    assert cli.main([*command, '{"Amount": 12.5}']) == 0
+    assert capsys.readouterr().out.count("Legitimate") == 3
+    assert cli.main([*command, '{"Amount": -1}']) == 1
+    assert "negative_amount" in capsys.readouterr().err
+
+
 def test_scoring_without_a_bundle_fails_with_a_message(spark, out, capsys):
     assert cli.main(["score-uploads", "--uploads", out, "--bundle", out, "--out", out]) == 1
     assert "No complete model bundle" in capsys.readouterr().err

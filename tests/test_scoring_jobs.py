@@ -14,7 +14,6 @@ from tillwatch.columns import DETECTORS, SCORES
 from tillwatch.errors import BundleError, MissingColumnsError
 from tillwatch.plans import scoring
 from tillwatch.runtime import small_table
-from tillwatch.sources.csv_files import pieces_from_table
 from tillwatch.sources.exports import write_annotated_files
 
 
@@ -90,7 +89,7 @@ def test_bad_arguments_stop_the_job_with_a_clear_error(uploads, stored_bundle):
 def test_each_csv_file_comes_back_with_its_own_columns(spark, stored_bundle, out):
     files = builders.made_up_files()
     scored = scoring.write_file_predictions(
-        pieces_from_table(spark.createDataFrame(files)), stored_bundle, out
+        spark, spark.createDataFrame(files), stored_bundle, out
     )
 
     with_memos = files.to_pylist()[3]

@@ -24,14 +24,17 @@ from tillwatch.sources.tables import read_table
 COLUMNS = [*MEASURES, "is_fraud"]
 
 
-def pieces_of(spark, texts):
+def files_of(spark, texts):
     rows = [
         (number, f"{number:02} café+%41.csv", None, text) for number, text in enumerate(texts, 1)
     ]
-    table = small_table(
+    return small_table(
         spark, rows, "file_id bigint, file_name string, threshold double, csv_text string"
     )
-    return csv_files.pieces_from_table(table)
+
+
+def pieces_of(spark, texts):
+    return csv_files.pieces_from_table(files_of(spark, texts))
 
 
 def test_only_finite_decimal_numbers_are_read(spark):
@@ -74,6 +77,16 @@ def test_a_folder_read_in_small_splits_gives_the_same_as_the_table(spark, tmp_pa
         assert_same_rows(read(from_folder, columns).select(expected.columns), expected)
 
 
+def test_long_files_cut_into_pieces_give_the_same_as_whole_ones(spark, monkeypatch):
+    files = files_of(spark, builders.awkward_csv_texts())
+    whole = csv_files.pieces_from_table(files)
+    monkeypatch.setattr(csv_files, "LONG_FILE_BYTES", 100)
+    cut_up = csv_files.pieces_from_table(files, records_per_piece=2)
+    assert cut_up.count() > 2 * whole.count()
+    for read, columns in ((csv_files.typed_records, COLUMNS), (csv_files.check_files, FEATURES)):
+        assert_same_rows(*(read(pieces, columns).drop("supplied") for pieces in (cut_up, whole)))
+
+
 def test_filters_do_not_multiply_the_parsing(spark, small_dir):
     records = csv_files.typed_records(
         csv_files.pieces_from_table(read_table(spark, small_dir, "csv_files")), COLUMNS
@@ -82,22 +95,23 @@ def test_filters_do_not_multiply_the_parsing(spark, small_dir):
 
 
 def test_loading_training_files_accounts_for_every_record(spark, out):
-    pieces = pieces_of(spark, builders.awkward_csv_texts())
-    load_training_files(pieces, out)
-    kept = load_training_files(pieces, out).count()
+    files = files_of(spark, builders.awkward_csv_texts())
+    load_training_files(spark, files, out)
+    kept = load_training_files(spark, files, out).count()
     refused = {row.file_id: row for row in spark.read.parquet(f"{out}/refused_files").collect()}
     bad = {row[:2]: row.reason for row in spark.read.parquet(f"{out}/bad_records").collect()}
     assert refused[12].missing == "V3,V17,Amount"
     assert bad[6, 3] == "wrong number of fields"
     assert (bad[5, 17], bad[10, 2]) == ("amount: out_of_range", "is_fraud: out_of_range")
     in_refused_files = sum(file.n_records for file in refused.values())
-    assert kept + len(bad) + in_refused_files == pieces.agg(F.sum("n_records")).first()[0]
+    (n_records,) = csv_files.pieces_from_table(files).agg(F.sum("n_records")).first()
+    assert kept + len(bad) + in_refused_files == n_records
 
 
 def test_an_extra_csv_column_can_be_kept_as_a_feature(spark, out):
     rows = [{**row, "Fee, net": 2.5} for row in builders.payments(3)]
-    pieces = pieces_of(spark, [builders.csv_text(rows, [*builders.HEADER, '"Fee, net"'])])
-    loaded = load_training_files(pieces, out, extra_features=["Fee, net"])
+    files = files_of(spark, [builders.csv_text(rows, [*builders.HEADER, '"Fee, net"'])])
+    loaded = load_training_files(spark, files, out, extra_features=["Fee, net"])
     assert [row["Fee, net"] for row in loaded.collect()] == [2.5] * 3
 
 

@@ -16,9 +16,8 @@ from tillwatch.plans import reports, scoring, training
 from tillwatch.plans.backtest import backtest
 from tillwatch.plans.intake import load_training_files
 from tillwatch.plans.preparation import write_splits
-from tillwatch.runtime import build_session
+from tillwatch.runtime import build_session, small_table
 from tillwatch.sources.bundles import read_bundle
-from tillwatch.sources.csv_files import pieces_from_folder, pieces_from_table
 from tillwatch.sources.tables import stream_files, write_and_read
 from tillwatch.streaming import files, monitors, verdicts
 
@@ -33,18 +32,14 @@ def _history(spark: SparkSession, options: Namespace) -> DataFrame:
     return history
 
 
-def _pieces(spark: SparkSession, options: Namespace, threshold: float | None = None) -> DataFrame:
-    if options.as_table:
-        table = spark.read.parquet(options.files)
-        return pieces_from_table(
-            table.withColumn("threshold", F.coalesce("threshold", F.lit(threshold)))
-        )
-    return pieces_from_folder(spark, options.files, threshold)
+def _csv_source(spark: SparkSession, options: Namespace) -> DataFrame | str:
+    return spark.read.parquet(options.files) if options.as_table else options.files
 
 
 def load_csv(spark: SparkSession, options: Namespace) -> DataFrame:
     """Turn labelled CSV files into the training table OUT/training_rows."""
-    loaded = load_training_files(_pieces(spark, options), options.out, options.extra_feature)
+    source = _csv_source(spark, options)
+    loaded = load_training_files(spark, source, options.out, options.extra_feature)
     return loaded.groupBy("is_fraud").count().orderBy("is_fraud")
 
 
@@ -86,8 +81,8 @@ def evaluate_logs(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def score_csv(spark: SparkSession, options: Namespace) -> DataFrame:
     """Score CSV files and write each back with its predictions to OUT/prediction_files."""
-    bundle = read_bundle(spark, options.bundle)
-    scoring.write_file_predictions(_pieces(spark, options, options.threshold), bundle, options.out)
+    bundle, source = read_bundle(spark, options.bundle), _csv_source(spark, options)
+    scoring.write_file_predictions(spark, source, bundle, options.out, options.threshold)
     return spark.read.parquet(f"{options.out}/file_report").orderBy("file_id")
 
 
@@ -104,6 +99,20 @@ def score_requests(spark: SparkSession, options: Namespace) -> DataFrame:
     return scoring.write_scorecards(requests, bundle, options.out).orderBy("request_id", "model_no")
 
 
+def score_one(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Show the verdict and a line per model for one transaction given as JSON."""
+    request = small_table(
+        spark,
+        [(1, options.threshold, options.payload)],
+        "request_id bigint, threshold double, payload string",
+    )
+    card = scoring.write_scorecards(request, read_bundle(spark, options.bundle), options.out)
+    if card.isEmpty():
+        rejected = spark.read.parquet(f"{options.out}/set_aside").first()
+        raise TillwatchError(f"The transaction cannot be scored: {rejected.reason}")
+    return card.orderBy("model_no")
+
+
 def stream_verdicts(spark: SparkSession, options: Namespace) -> None:
     """Give each arriving request a verdict."""
     bundle = read_bundle(spark, options.bundle, MAIN_MODELS)
@@ -158,6 +167,7 @@ _OPTIONS = {
     "--history": dict(required=True, help="Parquet table of labelled transactions"),
     "--uploads": dict(required=True, help="Parquet table of transactions to score"),
     "--requests": dict(required=True, help="Parquet table of JSON requests"),
+    "--payload": dict(required=True, help="JSON with Time, Amount and V1 to V28; absent means 0"),
     "--files": dict(required=True, help="folder of CSV files, or Parquet table of CSV texts"),
     "--classifier-log": dict(required=True, help="Parquet table of logged fraud probabilities"),
     "--detector-log": dict(required=True, help="Parquet table of logged raw detector scores"),
@@ -181,6 +191,7 @@ _COMMANDS = {
     "score-csv": (score_csv, "--files --as-table --bundle --threshold"),
     "score-uploads": (score_uploads, "--uploads --bundle --threshold"),
     "score-requests": (score_requests, "--requests --bundle"),
+    "score-one": (score_one, "--payload --bundle --threshold"),
     "stream-verdicts": (stream_verdicts, "--requests --bundle --interval"),
     "stream-sessions": (stream_sessions, "--requests --bundle --interval"),
     "stream-csv": (stream_csv, "--files --bundle --interval"),

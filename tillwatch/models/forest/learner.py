@@ -23,19 +23,21 @@ from tillwatch.models.trees import (
     BROADCAST_NODES,
     NODE_SCHEMA,
     fetch_nodes,
-    node_table,
     with_leaf_sum,
+    with_leaf_sum_by_joins,
 )
 from tillwatch.operators.vectors import MAX_BLOCK_ROWS, to_matrix, with_kernel
 from tillwatch.runtime import checkpoint, collect_bounded, task_count
 
+Batches = Iterator[pa.RecordBatch]
+
 
 @dataclass(frozen=True)
 class ForestModel(Model):
     """Trees whose leaves hold fraud shares; the score is their mean.
 
-    Fully grown trees get larger with the training data, so the nodes stay a DataFrame. A forest
-    of more than ``broadcast_nodes`` is applied a group of trees at a time.
+    Fully grown trees get larger with the training data, so the nodes stay a DataFrame. They are
+    broadcast in groups of trees of at most ``broadcast_nodes``, or joined if one tree has more.
     """
 
     family = "forest"
@@ -45,17 +47,24 @@ class ForestModel(Model):
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         sizes = dict(self.nodes.groupBy("tree_no").count().collect())
-        trees, per_group = sorted(sizes), max(self.broadcast_nodes // max(sizes.values()), 1)
+        trees, per_group = sorted(sizes), self.broadcast_nodes // max(sizes.values())
+        if per_group:
+            groups = [trees[start : start + per_group] for start in range(0, len(trees), per_group)]
+            summed = self._sum_by_groups(rows, name, groups)
+        else:
+            summed = with_leaf_sum_by_joins(rows, name, self.nodes)
+        return summed.withColumn(name, F.col(name) / len(trees))
+
+    def _sum_by_groups(self, rows: DataFrame, name: str, groups: list[list[int]]) -> DataFrame:
         rows = rows.withColumn(name, F.lit(0.0))
-        for start in range(0, len(trees), per_group):
-            group = trees[start : start + per_group]
-            nodes = self.nodes.where(F.col("tree_no").between(group[0], group[-1]))
+        for number, trees in enumerate(groups):
+            nodes = fetch_nodes(self.nodes.where(F.col("tree_no").between(trees[0], trees[-1])))
             rows = (
-                with_leaf_sum(checkpoint(rows) if start else rows, "_votes", fetch_nodes(nodes))
+                with_leaf_sum(checkpoint(rows) if number else rows, "_votes", nodes)
                 .withColumn(name, F.col(name) + F.col("_votes"))
                 .drop("_votes")
             )
-        return rows.withColumn(name, F.col(name) / len(trees))
+        return rows
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         return self.nodes
@@ -97,9 +106,8 @@ class RandomForest:
         )
         key = F.xxhash64(F.lit(self.seed), "txn_id").alias("key")
         draws_per_row = min(self.max_draws / training.counts.n_rows, 1.0) if self.max_draws else 1.0
-        growth = _Growth(
-            splitter, checkpoint(binned.select("bins", "is_fraud", key)), draws_per_row
-        )
+        binned = checkpoint(binned.select("bins", "is_fraud", key))
+        growth = _Growth(splitter, binned, draws_per_row)
 
         large, small = {(tree_no, 0) for tree_no in range(self.n_trees)}, set()
         while large:
@@ -112,6 +120,10 @@ class RandomForest:
         return ForestModel(checkpoint(growth.finish(small)))
 
 
+def _node(group_key: tuple) -> Node:
+    return tuple(part.as_py() for part in group_key)
+
+
 class _Growth:
     """A forest under construction: the binned rows, and the decisions made for large nodes."""
 
@@ -123,18 +135,13 @@ class _Growth:
         """Split large nodes: every task counts its rows, and one task per node adds the counts."""
         splitter = self._splitter
 
-        def add_and_decide(
-            key: tuple, batches: Iterator[pa.RecordBatch]
-        ) -> Iterator[pa.RecordBatch]:
-            histogram = sum(
-                np.frombuffer(share.as_buffer()) for batch in batches for share in batch["share"]
-            )
-            decision = splitter.decide(tuple(part.as_py() for part in key), histogram)
+        def add_and_decide(key: tuple, batches: Batches) -> Batches:
+            shares = (share.as_buffer() for batch in batches for share in batch["share"])
+            decision = splitter.decide(_node(key), sum(map(np.frombuffer, shares)))
             yield pa.RecordBatch.from_pylist([decision._asdict()])
 
-        level = self._by_node(nodes, splitter.histogram).applyInArrow(
-            add_and_decide, DECISION_SCHEMA
-        )
+        histograms = self._by_node(nodes, splitter.histogram)
+        level = histograms.applyInArrow(add_and_decide, DECISION_SCHEMA)
         rows = collect_bounded(level, BROADCAST_NODES - len(self._top), "This level of the forest")
         decided = {tuple(row["node"]): Decision(**row) for row in rows.to_pylist()}
         self._top |= decided
@@ -142,21 +149,13 @@ class _Growth:
 
     def finish(self, nodes: set[Node]) -> DataFrame:
         """The whole node table, growing the subtree of each small node where its rows are sent."""
-        splitter = self._splitter
+        splitter, row_bytes = self._splitter, len(self._splitter.binning.cuts) + 2
 
         def grow_subtree(key: tuple, shares: pa.Table) -> pa.Table:
             rows = np.frombuffer(b"".join(shares["share"].to_pylist()), np.uint8)
-            decisions = splitter.grow(
-                tuple(part.as_py() for part in key),
-                rows.reshape(-1, len(splitter.binning.cuts) + 2),
-            )
-            return node_table(
-                [row for decision in decisions for row in splitter.node_rows(decision)]
-            )
+            return splitter.nodes_of(splitter.grow(_node(key), rows.reshape(-1, row_bytes)))
 
-        top = node_table(
-            [row for decision in self._top.values() for row in splitter.node_rows(decision)]
-        )
+        top = splitter.nodes_of(self._top.values())
         return (
             self._by_node(nodes, lambda node, rows: rows)
             .applyInArrow(grow_subtree, from_arrow_schema(NODE_SCHEMA))
@@ -176,14 +175,13 @@ class _Growth:
                 for (child, _), child_rows in zip(top[node].children(), top[node].divide(rows)):
                     yield from descend(child, child_rows)
 
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def route(batches: Batches) -> Batches:
             if not (batches := list(batches)):
                 return
             block = pa.Table.from_batches(batches)
             keys, labels = block["key"].to_numpy(), block["is_fraud"].to_numpy().astype(np.uint8)
-            rows = np.column_stack(
-                [to_matrix(block["bins"]).view(np.uint8), labels, np.zeros_like(labels)]
-            )
+            bins = to_matrix(block["bins"]).view(np.uint8)
+            rows = np.column_stack([bins, labels, np.zeros_like(labels)])
             for tree_no in sorted({tree_no for tree_no, _ in nodes}):
                 rows[:, COPIES] = copies = bootstrap_copies(keys, tree_no, draws_per_row)
                 if shares := list(descend((tree_no, 0), rows.compress(copies > 0, axis=0))):

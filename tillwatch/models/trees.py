@@ -1,13 +1,17 @@
 """The node table that all tree models share, and routing rows through it."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillwatch.columns import VECTOR
+from tillwatch.operators.lookup import Lookup
 from tillwatch.operators.vectors import with_kernel
-from tillwatch.runtime import collect_bounded
+from tillwatch.runtime import checkpoint, collect_bounded
 
 # A row goes to left_no if its feature is at most the threshold. Node 0 is the root; leaves have
 # -1 as feature and children. cover counts the training rows that reached the node.
@@ -86,3 +90,21 @@ class Trees:
 def with_leaf_sum(rows: DataFrame, name: str, nodes: pa.Table) -> DataFrame:
     """Add the sum over all trees of the row's ``leaf_value``."""
     return with_kernel(rows, name, Trees.of(nodes).leaf_sum, chunk_rows=256)
+
+
+def with_leaf_sum_by_joins(rows: DataFrame, name: str, nodes: DataFrame) -> DataFrame:
+    """:func:`with_leaf_sum` for trees too large to broadcast, at the price of a join per level."""
+    numbered = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
+    last_tree, deepest = nodes.agg(F.max("tree_no"), F.max("node_depth")).first()
+    walking = numbered.selectExpr(
+        "_row", VECTOR, f"explode(sequence(0L, {last_tree}L)) AS tree_no", "0L AS node_no"
+    )
+    child = f"if({VECTOR}[int(feature_no)] <= threshold, left_no, right_no) AS node_no"
+    leaves = []
+    for depth in range(deepest + 1):
+        level = Lookup(nodes.where(F.col("node_depth") == depth), ["tree_no", "node_no"])
+        arrived = checkpoint(level.attach(walking, spread_by="_row"))
+        leaves.append(arrived.where("feature_no < 0").select("_row", "leaf_value"))
+        walking = arrived.where("feature_no >= 0").selectExpr("_row", VECTOR, "tree_no", child)
+    sums = reduce(DataFrame.union, leaves).groupBy("_row").agg(F.sum("leaf_value").alias("_sum"))
+    return numbered.join(sums, "_row").withColumn(name, F.col("_sum")).drop("_row", "_sum")

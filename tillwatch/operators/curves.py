@@ -20,6 +20,7 @@ from tillwatch.runtime import checkpoint, task_count
 
 BY_MODEL = ("model",)
 METRICS = ("auprc", "roc_auc", "f1", "precision", "recall")
+CAPACITIES_PER_MILLE = (1, 5, 10, 20, 50)
 
 # More chunks than tasks, so that hashing the chunks to tasks evens out.
 _CHUNKS_PER_TASK = 4
@@ -147,6 +148,22 @@ class Steps:
             .drop("n_legitimate", "tn")
         )
 
+    def within_capacity(self, per_mille: Sequence[int] = CAPACITIES_PER_MILLE) -> DataFrame:
+        """Per group and share of rows that staff can check, the lowest threshold that fits it.
+
+        The threshold is null if even the highest score flags too many rows.
+        """
+        flagged, rows = F.expr("tp + fp"), F.expr("total_frauds + total_legitimate")
+        return (
+            self._with_origin(self.table)
+            .withColumn("capacity_per_mille", F.explode(F.lit(list(per_mille))))
+            .where(1000 * flagged <= F.col("capacity_per_mille") * rows)
+            .groupBy(*self.keys, "capacity_per_mille")
+            .agg(F.max_by(F.struct("threshold", "tp", "fp", "fn"), flagged).alias("fullest"))
+            .select(*self.keys, "capacity_per_mille", "fullest.*")
+            .withColumns(quality())
+        )
+
     def precision_recall_curve(self) -> DataFrame:
         """Every step, and an end point without a threshold at recall 0 and precision 1."""
         return self._with_origin(self.table).select(

@@ -123,6 +123,17 @@ def most_suspicious(
     )
 
 
+def verdict_changes(labelled: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Rows and frauds by the main classifier's own verdict and the ensemble's.
+
+    Where the two differ, the detector decided.
+    """
+    return labelled.groupBy(
+        verdict(F.col(MAIN_CLASSIFIER), threshold).alias("classifier_verdict"),
+        verdict(F.col("ensemble"), threshold).alias("ensemble_verdict"),
+    ).agg(F.count("*").alias("n_rows"), F.count_if(F.col("is_fraud") == 1).alias("n_frauds"))
+
+
 def search_blend_weight(
     blended: DataFrame, percents: Sequence[int] = range(0, 101, 10)
 ) -> DataFrame:

@@ -102,10 +102,10 @@ def scaler_statistics(train: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def feature_shift(standardised: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Moments of each standardised feature per split; without drift, mean 0 and deviation 1."""
-    return feature_moments(standardised, F.col(VECTOR), "split").select(
-        "split",
+def feature_shift(standardised: DataFrame, features: Sequence[str], *keys: str) -> DataFrame:
+    """Moments of each standardised feature per ``keys``; without drift, mean 0 and deviation 1."""
+    return feature_moments(standardised, F.col(VECTOR), *keys).select(
+        *keys,
         name_at(features, "feature_no").alias("feature"),
         "n_rows",
         *(F.col(moment).alias(f"{moment}_z") for moment in ("mean", "std", "min", "max")),

@@ -1,10 +1,11 @@
-"""What each model would flag, catch and cost across an even grid of decision thresholds."""
+"""What each model would flag, catch and cost at fixed thresholds."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numeric import even_bin, even_edge
 from tillwatch.functions.outcomes import STANDARD_COSTS, Costs, quality
+from tillwatch.functions.verdicts import risk_band
 from tillwatch.operators.curves import class_counts
 
 # The ends of every grid, and the number of thresholds in a quality sweep and in a cost curve.
@@ -69,3 +70,17 @@ def cheapest_thresholds(cost_curves: DataFrame) -> DataFrame:
         .select("model", "best.grid_no", "best.threshold", "best.cost")
         .withColumn("cost_thousands", F.col("cost") / 1000)
     )
+
+
+def frauds_by_risk_band(scores: DataFrame) -> DataFrame:
+    """Per model and risk band, the mean score beside the share of rows that really were frauds.
+
+    Models fitted on balanced classes overstate the chance of fraud; this shows by how much.
+    """
+    n_frauds = F.count_if(F.col("is_fraud") == 1)
+    return scores.groupBy("model", risk_band(F.col("score")).alias("risk")).agg(
+        F.count("*").alias("n_rows"),
+        n_frauds.alias("n_frauds"),
+        F.avg("score").alias("mean_score"),
+        (n_frauds / F.count("*")).alias("fraud_share"),
+    )

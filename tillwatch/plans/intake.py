@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.columns import DERIVED, MEASURES, quoted
@@ -10,7 +10,7 @@ from tillwatch.operators.features import derive_features
 from tillwatch.operators.ordering import with_position
 from tillwatch.operators.validation import unusable_rows, usable_rows
 from tillwatch.runtime import checkpoint
-from tillwatch.sources.csv_files import check_files, having_columns, typed_records
+from tillwatch.sources.csv_files import check_files, having_columns, read_pieces, typed_records
 from tillwatch.sources.tables import write_and_read, write_tables
 
 
@@ -26,14 +26,15 @@ def bad_records(records_with_reason: DataFrame) -> DataFrame:
 
 
 def load_training_files(
-    pieces: DataFrame, out: str, extra_features: Sequence[str] = ()
+    spark: SparkSession, source: DataFrame | str, out: str, extra_features: Sequence[str] = ()
 ) -> DataFrame:
     """Write ``training_rows``, ``refused_files`` and ``bad_records``, and return the first.
 
-    ``pieces`` comes from a table or a folder of CSV files. ``row_pos`` numbers the kept records in
-    time order. Columns named in ``extra_features`` are required and kept; others are dropped. A
-    rerun replaces all three tables.
+    ``source`` is a table of CSV texts or a folder of CSV files. ``row_pos`` numbers the kept
+    records in time order. Columns named in ``extra_features`` are required and kept; others are
+    dropped. A rerun replaces all three tables.
     """
+    pieces = read_pieces(spark, source)
     measures = [*MEASURES, *extra_features]
     required = [*measures, "is_fraud"]
     records = checkpoint(

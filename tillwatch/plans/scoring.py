@@ -1,6 +1,6 @@
 """Score new transactions with a bundle: uploaded rows, uploaded CSV files and single requests."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.columns import MAIN_CLASSIFIER, MAIN_MODELS
@@ -23,7 +23,7 @@ from tillwatch.operators.score_logs import row_per_model
 from tillwatch.operators.validation import require_columns
 from tillwatch.plans.intake import bad_records, refused_files
 from tillwatch.runtime import checkpoint, side_by_side
-from tillwatch.sources.csv_files import check_files, feature_records
+from tillwatch.sources.csv_files import check_files, feature_records, read_pieces
 from tillwatch.sources.exports import read_csv, write_annotated_files, write_csv
 from tillwatch.sources.requests import VALID, parse_requests
 from tillwatch.sources.tables import write_and_read, write_tables
@@ -120,11 +120,20 @@ def score_records(records: DataFrame, bundle: Bundle) -> DataFrame:
     return with_rounded_scores(scored, bundle.scores)
 
 
-def write_file_predictions(pieces: DataFrame, bundle: Bundle, out: str) -> DataFrame:
-    """Score CSV files from a table or a folder. Returns the scores of every record.
+def write_file_predictions(
+    spark: SparkSession,
+    source: DataFrame | str,
+    bundle: Bundle,
+    out: str,
+    threshold: float = DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """Score a table of CSV texts or a folder of CSV files. Returns the scores of every record.
 
     Writes ``prediction_files``, ``refused_files``, ``bad_records`` and a ``file_report``.
+    ``threshold`` applies to the files that bring none of their own.
     """
+    require_valid_threshold(threshold)
+    pieces = read_pieces(spark, source, threshold)
     checked = checkpoint(check_files(pieces, bundle.scaler.features))
     accepted = checked.where("accepted")
     records = checkpoint(feature_records(pieces, bundle.scaler.features))
@@ -141,7 +150,7 @@ def write_file_predictions(pieces: DataFrame, bundle: Bundle, out: str) -> DataF
         "file_report": report,
     }
     side_by_side(
-        pieces.sparkSession,
+        spark,
         lambda: write_annotated_files(accepted, scored, bundle.scores, f"{out}/prediction_files"),
         lambda: write_tables(out, tables),
     )

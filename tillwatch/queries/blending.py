@@ -7,7 +7,7 @@ from tillwatch.columns import CLASSIFIERS, DETECTORS
 from tillwatch.functions.verdicts import risk_band, verdict
 from tillwatch.operators import ensembles
 from tillwatch.operators.normalising import normalise_by_validation
-from tillwatch.operators.score_logs import finite_once
+from tillwatch.operators.score_logs import finite_once, known_labels
 from tillwatch.queries.history import split_rows
 from tillwatch.sources.tables import read_table
 
@@ -52,6 +52,12 @@ def blend_weight_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return ensembles.search_blend_weight(blend_pair(spark, data_dir).join(labels, "txn_id"))
 
 
+def ensemble_verdict_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which verdicts of the main classifier the detector overturns, and how many were frauds."""
+    labels = known_labels(read_table(spark, data_dir, "card_txns"))
+    return ensembles.verdict_changes(blend_pair(spark, data_dir).join(labels, "txn_id"))
+
+
 def flag_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict and a risk band for every logged classifier score."""
     logged = read_table(spark, data_dir, "classifier_log").select("txn_id", "model", "score")

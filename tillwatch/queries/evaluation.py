@@ -88,6 +88,16 @@ def min_cost_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return thresholds.cheapest_thresholds(cost_curve(spark, data_dir))
 
 
+def capacity_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each model catches if staff can check only 0.1% to 5% of the transactions."""
+    return _steps(spark, data_dir).within_capacity()
+
+
+def risk_band_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each model's low, medium and high risks really were frauds."""
+    return thresholds.frauds_by_risk_band(_scores(spark, data_dir))
+
+
 def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write curve, confusion and cost tables for eight scores; compare them on five metrics."""
     history = read_table(spark, data_dir, "card_txns")

@@ -12,6 +12,7 @@ from tillwatch.queries.common_sql import (
     each,
     normalised,
     outcomes,
+    risk,
     rounded,
     steps,
 )
@@ -92,6 +93,21 @@ MIN_COST_THRESHOLD = f"""
     SELECT model, grid_no, threshold, cost, cost / 1000 AS cost_thousands FROM ({COST_CURVE})
     QUALIFY row_number() OVER (PARTITION BY model ORDER BY cost, grid_no) = 1"""
 
+CAPACITY_THRESHOLDS = f"""
+    WITH {_STEPS}
+    SELECT model, capacity_per_mille, threshold, tp, fp, fn, {QUALITY}
+    FROM (SELECT model, score AS threshold, tp, fp, fn, n_rows FROM steps
+          UNION ALL SELECT model, NULL, 0, 0, n_frauds, n_rows FROM summary),
+         (SELECT unnest([1, 5, 10, 20, 50]) AS capacity_per_mille)
+    WHERE 1000 * (tp + fp) <= capacity_per_mille * n_rows
+    QUALIFY row_number() OVER (PARTITION BY model, capacity_per_mille ORDER BY threshold) = 1"""
+
+RISK_BAND_OUTCOMES = f"""
+    WITH {_LABELLED}
+    SELECT model, {risk("score")} AS risk, count(*) AS n_rows, sum(is_fraud)::BIGINT AS n_frauds,
+           avg(score) AS mean_score, avg(is_fraud) AS fraud_share
+    FROM labelled GROUP BY ALL"""
+
 EVALUATION_REPORT = f"""
     WITH {LOGS},
     wide AS (

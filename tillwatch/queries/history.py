@@ -121,4 +121,4 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_feature_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each standardised feature drifts from the training split in the later ones."""
     prepared = prepared_history(spark, data_dir)
-    return feature_shift(prepared.vectors("validation", "test"), prepared.scaler.features)
+    return feature_shift(prepared.vectors("validation", "test"), prepared.scaler.features, "split")

@@ -20,28 +20,28 @@ from tillwatch.sources.requests import REQUEST_VALUES, parse_requests
 from tillwatch.sources.tables import read_table
 
 
-def uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``csv_files`` table in the form that the CSV jobs take."""
+def _pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces_from_table(read_table(spark, data_dir, "csv_files"))
 
 
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the uploaded CSV files as typed values, bound by header name."""
-    return typed_records(uploaded_files(spark, data_dir), [*MEASURES, "is_fraud"]).selectExpr(
+    return typed_records(_pieces(spark, data_dir), [*MEASURES, "is_fraud"]).selectExpr(
         "file_id", "row_no", "well_formed", *MEASURES, "is_fraud AS class_value"
     )
 
 
 def load_training_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable labelled records of all CSV files as one time-ordered training table."""
-    return load_training_files(uploaded_files(spark, data_dir), new_work_folder(spark, "intake"))
+    files = read_table(spark, data_dir, "csv_files")
+    return load_training_files(spark, files, new_work_folder(spark, "intake"))
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered features of each training file's header, and their place in the bundle."""
     known = string_array(map(external_name, read_scaler_table(spark, data_dir).features))
     position = F.nullifzero(F.array_position(known, F.col("feature"))).cast("int")
-    return header_features(uploaded_files(spark, data_dir)).withColumn(
+    return header_features(_pieces(spark, data_dir)).withColumn(
         "bundle_feature_no", position - 1
     )
 
@@ -49,7 +49,7 @@ def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def require_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file gives every feature of the stored bundle, and which it lacks."""
     checked = check_files(
-        uploaded_files(spark, data_dir), read_scaler_table(spark, data_dir).features
+        _pieces(spark, data_dir), read_scaler_table(spark, data_dir).features
     )
     return checked.select("file_id", "accepted", "n_missing", "missing", "has_label", "n_records")
 

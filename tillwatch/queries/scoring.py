@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.columns import CLASSIFIERS, DETECTORS, SCORES
+from tillwatch.operators.scaling import feature_shift
 from tillwatch.plans import scoring
-from tillwatch.queries.intake import uploaded_files
 from tillwatch.runtime import new_work_folder
-from tillwatch.sources.bundles import list_artifacts, read_bundle, read_bundle_tables, write_bundle
+from tillwatch.sources.bundles import (
+    list_artifacts,
+    read_bundle,
+    read_bundle_tables,
+    read_scaler_table,
+    write_bundle,
+)
 from tillwatch.sources.tables import read_table
 
 
@@ -56,7 +62,8 @@ def write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check and score the uploaded CSV files and write each one back with its predictions."""
     return scoring.write_file_predictions(
-        uploaded_files(spark, data_dir),
+        spark,
+        read_table(spark, data_dir, "csv_files"),
         read_bundle_tables(spark, data_dir),
         new_work_folder(spark, "files"),
     )
@@ -77,6 +84,14 @@ def evaluate_stored_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.evaluate_on_uploads(uploads, read_bundle_tables(spark, data_dir))
 
 
+def upload_feature_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of each day's uploads lies from what the stored bundle was fitted on."""
+    scaler = read_scaler_table(spark, data_dir)
+    vectors = scaler.scorable(uploaded_rows(spark, data_dir).dropDuplicates(["txn_id"]))
+    by_day = vectors.withColumn("received_on", F.col("received_at").cast("date"))
+    return feature_shift(by_day, scaler.features, "received_on")
+
+
 def _saved_copy(spark: SparkSession, data_dir: str) -> str:
     folder = new_work_folder(spark, "bundle")
     write_bundle(spark, read_bundle_tables(spark, data_dir), folder)

@@ -151,6 +151,12 @@ EVALUATE_STORED_BUNDLE = f"""
     {steps("labelled", "model, model_no")}
     {outcomes("labelled", "model, model_no")}"""
 
+UPLOAD_FEATURE_SHIFT = f"""
+    WITH RECURSIVE {SCORABLE_UPLOADS}, {OUTPUTS}
+    SELECT received_at::DATE AS received_on, feature, count(*) AS n_rows, avg(value) AS mean_z,
+           stddev_pop(value) AS std_z, min(value) AS min_z, max(value) AS max_z
+    FROM cells JOIN uploads ON txn_id = id JOIN bundle_features USING (feature_no) GROUP BY ALL"""
+
 SAVE_BUNDLE = """
     SELECT model_kind || '_' || translate(title, ' -+()', '___') AS artifact, model,
            (SELECT count(*) FROM bundle_nodes AS n WHERE n.model = m.model)

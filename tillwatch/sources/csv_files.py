@@ -35,6 +35,20 @@ RECORDS_PER_PIECE = 1024
 LONG_FILE_BYTES = 1 << 18
 
 
+def read_pieces(
+    spark: SparkSession, source: DataFrame | str, threshold: float | None = None
+) -> DataFrame:
+    """The pieces of a table of CSV texts or of a folder of CSV files.
+
+    ``threshold`` applies to the files that bring none of their own.
+    """
+    if isinstance(source, str):
+        return pieces_from_folder(spark, source, threshold)
+    return pieces_from_table(
+        source.withColumn("threshold", F.coalesce("threshold", F.lit(threshold)))
+    )
+
+
 def pieces_from_table(files: DataFrame, records_per_piece: int = RECORDS_PER_PIECE) -> DataFrame:
     """The pieces of a table that holds whole files in ``csv_text``.
 
