@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from tests import builders
 from tests.comparing import assert_same_rows, plan_of, settings
 from tillwatch.columns import FEATURES, MEASURES
-from tillwatch.errors import MissingColumnsError
+from tillwatch.errors import MissingColumnsError, TillwatchError
 from tillwatch.operators.validation import usable_rows
 from tillwatch.plans.intake import load_training_files
 from tillwatch.runtime import small_table
-from tillwatch.sources import csv_files, exports
+from tillwatch.sources import exports
+from tillwatch.sources.csv_files.headers import check_files
+from tillwatch.sources.csv_files.pieces import pieces_from_folder, pieces_from_table
+from tillwatch.sources.csv_files.records import typed_records
 from tillwatch.sources.requests import parse_requests
 from tillwatch.sources.tables import read_table
 
@@ -34,12 +37,12 @@ def files_of(spark, texts):
 
 
 def pieces_of(spark, texts):
-    return csv_files.pieces_from_table(files_of(spark, texts))
+    return pieces_from_table(files_of(spark, texts))
 
 
 def test_only_finite_decimal_numbers_are_read(spark):
     pieces = pieces_of(spark, [builders.awkward_csv_texts()[4]])
-    amounts = csv_files.typed_records(pieces, ["amount"]).orderBy("row_no").collect()
+    amounts = typed_records(pieces, ["amount"]).orderBy("row_no").collect()
     assert [row.amount for row in amounts] == [1.5, 2, 0.5, 5, -100, *[None] * 11, -1, None]
     assert all(row.well_formed for row in amounts)
 
@@ -51,14 +54,14 @@ def test_records_survive_whatever_a_csv_writer_quotes(spark, memos):
     csv.writer(text).writerows(
         [("a", "Amount", "b"), *((m, no, m) for no, m in enumerate(memos, 1))]
     )
-    records = csv_files.typed_records(pieces_of(spark, [text.getvalue()]), ["amount"])
+    records = typed_records(pieces_of(spark, [text.getvalue()]), ["amount"])
     numbers = range(1, len(memos) + 1)
     assert sorted(records.select("row_no", "amount").collect()) == list(zip(numbers, numbers))
 
 
 def test_a_very_long_quoted_field_and_a_stray_quote_are_read_whole(spark):
     text = 'Memo,Amount\n"' + 'a""\n,' * 200_000 + '",1\n5" pipe,2\nx,3\n'
-    records = csv_files.typed_records(pieces_of(spark, [text]), ["amount"])
+    records = typed_records(pieces_of(spark, [text]), ["amount"])
     assert sorted(records.select("row_no", "amount").collect()) == [(1, 1), (2, 2), (3, 3)]
 
 
@@ -71,25 +74,43 @@ def test_a_folder_read_in_small_splits_gives_the_same_as_the_table(spark, tmp_pa
     with settings(
         spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
     ):
-        from_folder = csv_files.pieces_from_folder(spark, str(tmp_path), records_per_piece=3)
-    for read, columns in ((csv_files.typed_records, COLUMNS), (csv_files.check_files, FEATURES)):
+        from_folder = pieces_from_folder(spark, str(tmp_path), records_per_piece=3)
+    for read, columns in ((typed_records, COLUMNS), (check_files, FEATURES)):
         expected = read(from_table, columns).drop("supplied")
         assert_same_rows(read(from_folder, columns).select(expected.columns), expected)
 
 
+def test_files_of_one_name_in_different_folders_stay_apart(spark, tmp_path):
+    for day in (1, 2):
+        (tmp_path / f"day {day}").mkdir()
+        (tmp_path / f"day {day}" / "payments.csv").write_text(f"Amount\n{day}\n")
+    records = typed_records(pieces_from_folder(spark, f"{tmp_path}/day*"), ["amount"])
+    assert sorted(records.select("file_id", "row_no", "amount").collect()) == [(1, 1, 1), (2, 1, 2)]
+
+
+def test_a_quote_that_swallows_a_whole_block_is_reported(spark, tmp_path):
+    # The damaged file is made up for the test.
+    (tmp_path / "broken.csv").write_text('Amount\n"' + "1\n" * 40_000)
+    with (
+        settings(spark, {"spark.sql.files.maxPartitionBytes": "30000"}),
+        pytest.raises(TillwatchError, match="broken.csv has a quote"),
+    ):
+        pieces_from_folder(spark, str(tmp_path))
+
+
 def test_long_files_cut_into_pieces_give_the_same_as_whole_ones(spark, monkeypatch):
     files = files_of(spark, builders.awkward_csv_texts())
-    whole = csv_files.pieces_from_table(files)
-    monkeypatch.setattr(csv_files, "LONG_FILE_BYTES", 100)
-    cut_up = csv_files.pieces_from_table(files, records_per_piece=2)
+    whole = pieces_from_table(files)
+    monkeypatch.setattr("tillwatch.sources.csv_files.pieces.LONG_FILE_BYTES", 100)
+    cut_up = pieces_from_table(files, records_per_piece=2)
     assert cut_up.count() > 2 * whole.count()
-    for read, columns in ((csv_files.typed_records, COLUMNS), (csv_files.check_files, FEATURES)):
+    for read, columns in ((typed_records, COLUMNS), (check_files, FEATURES)):
         assert_same_rows(*(read(pieces, columns).drop("supplied") for pieces in (cut_up, whole)))
 
 
 def test_filters_do_not_multiply_the_parsing(spark, small_dir):
-    records = csv_files.typed_records(
-        csv_files.pieces_from_table(read_table(spark, small_dir, "csv_files")), COLUMNS
+    records = typed_records(
+        pieces_from_table(read_table(spark, small_dir, "csv_files")), COLUMNS
     )
     assert plan_of(usable_rows(records)).count("RLIKE") == plan_of(records).count("RLIKE") == 2
 
@@ -104,7 +125,7 @@ def test_loading_training_files_accounts_for_every_record(spark, out):
     assert bad[6, 3] == "wrong number of fields"
     assert (bad[5, 17], bad[10, 2]) == ("amount: out_of_range", "is_fraud: out_of_range")
     in_refused_files = sum(file.n_records for file in refused.values())
-    (n_records,) = csv_files.pieces_from_table(files).agg(F.sum("n_records")).first()
+    (n_records,) = pieces_from_table(files).agg(F.sum("n_records")).first()
     assert kept + len(bad) + in_refused_files == n_records
 
 

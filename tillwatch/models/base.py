@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.columns import VECTOR
 from tillwatch.operators.imbalance import ClassCounts
 from tillwatch.operators.vectors import block_count
-from tillwatch.runtime import checkpoint
+from tillwatch.runtime import checkpoint, use_all_cores
 
 SEED = 42
 
@@ -29,14 +29,10 @@ class TrainingSet:
 
     @classmethod
     def of(cls, rows: DataFrame, counts: ClassCounts | None = None) -> "TrainingSet":
-        """Lay the rows out by id alone, so that a seed gives one model however they were stored."""
+        """Store the rows once. No learner depends on their order or their partitions."""
         counts = counts or ClassCounts.of(rows)
-        laid_out = (
-            rows.select("txn_id", "time_sec", "is_fraud", VECTOR)
-            .repartition(block_count(counts.n_rows), "txn_id")
-            .sortWithinPartitions("txn_id")
-        )
-        return cls(checkpoint(laid_out), counts)
+        rows = rows.select("txn_id", "time_sec", "is_fraud", VECTOR)
+        return cls(checkpoint(use_all_cores(rows, "txn_id", block_count(counts.n_rows))), counts)
 
     @property
     def spark(self) -> SparkSession:

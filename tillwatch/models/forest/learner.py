@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from tillwatch.models.trees import (
     with_leaf_sum,
     with_leaf_sum_by_joins,
 )
-from tillwatch.operators.vectors import MAX_BLOCK_ROWS, to_matrix, with_kernel
+from tillwatch.operators.vectors import MAX_BLOCK_ROWS, in_blocks, to_matrix, with_kernel
 from tillwatch.runtime import checkpoint, collect_bounded, task_count
 
 Batches = Iterator[pa.RecordBatch]
@@ -175,10 +176,7 @@ class _Growth:
                 for (child, _), child_rows in zip(top[node].children(), top[node].divide(rows)):
                     yield from descend(child, child_rows)
 
-        def route(batches: Batches) -> Batches:
-            if not (batches := list(batches)):
-                return
-            block = pa.Table.from_batches(batches)
+        def route(block: pa.Table) -> Batches:
             keys, labels = block["key"].to_numpy(), block["is_fraud"].to_numpy().astype(np.uint8)
             bins = to_matrix(block["bins"]).view(np.uint8)
             rows = np.column_stack([bins, labels, np.zeros_like(labels)])
@@ -187,6 +185,9 @@ class _Growth:
                 if shares := list(descend((tree_no, 0), rows.compress(copies > 0, axis=0))):
                     yield pa.record_batch(list(zip(*shares)), ["tree_no", "node_no", "share"])
 
-        shares = self._binned.mapInArrow(route, "tree_no bigint, node_no bigint, share binary")
+        shares = self._binned.mapInArrow(
+            lambda batches: chain.from_iterable(map(route, in_blocks(batches))),
+            "tree_no bigint, node_no bigint, share binary",
+        )
         tasks = task_count(self._binned.sparkSession)
         return shares.repartition(tasks, "tree_no", "node_no").groupBy("tree_no", "node_no")

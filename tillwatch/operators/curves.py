@@ -7,6 +7,7 @@ are judged together, usually just ``model``. Everything derives from one table,
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ CAPACITIES_PER_MILLE = (1, 5, 10, 20, 50)
 
 # More chunks than tasks, so that hashing the chunks to tasks evens out.
 _CHUNKS_PER_TASK = 4
+_MAX_CHUNKS = 50_000
+_SAMPLE_PER_CHUNK = 20
 _BROADCAST_CUTS = 4_000_000
 
 
@@ -37,11 +40,11 @@ def class_counts() -> list[Column]:
 
 def _with_chunk(tallies: DataFrame) -> DataFrame:
     """Cut the score axis, from the top down, into chunks with about equally many tallies."""
-    chunks = _CHUNKS_PER_TASK * task_count(tallies.sparkSession)
-    shares = F.expr(f"array({', '.join(f'{at / chunks!r}D' for at in range(1, chunks))})")
+    chunks = min(_CHUNKS_PER_TASK * task_count(tallies.sparkSession), _MAX_CHUNKS)
     descending = tallies.withColumn("_descending", 0.0 - F.col("score"))
-    (cuts,) = descending.agg(F.percentile_approx("_descending", shares, 4 * chunks)).first()
-    splits = [float("-inf"), *sorted(set(cuts or [0.0])), float("inf")]
+    share = min(_SAMPLE_PER_CHUNK * chunks / max(tallies.count(), 1), 1.0)
+    sample = np.sort(descending.sample(share, seed=0).select("_descending").toArrow()[0])
+    splits = np.union1d(sample[::_SAMPLE_PER_CHUNK], [-np.inf, 0.0, np.inf]).tolist()
     bucketizer = Bucketizer(splits=splits, inputCol="_descending", outputCol="chunk")
     chunked = bucketizer.transform(descending).drop("_descending")
     return chunked.withColumn("chunk", F.col("chunk").cast("int"))

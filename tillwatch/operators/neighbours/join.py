@@ -102,14 +102,10 @@ class NeighbourIndex:
         @F.arrow_udf("array<bigint>")
         def nearby_cells(vectors: pa.Array, radii: pa.Array) -> pa.Array:
             step = max(_CELLS_AT_ONCE // (probes or 1 << len(cells.axes)), 1)
-            parts = [slice(start, start + step) for start in range(0, len(vectors), step)]
+            cuts = range(step, len(vectors), step)
+            parts = zip(np.split(to_matrix(vectors), cuts), np.split(radii.to_numpy(), cuts))
             with np.errstate(over="ignore", invalid="ignore"):
-                return pa.concat_arrays(
-                    [
-                        cells.nearby(to_matrix(vectors[p]), radii[p].to_numpy(), probes)
-                        for p in parts
-                    ]
-                )
+                return pa.concat_arrays([cells.nearby(*part, probes) for part in parts])
 
         return nearby_cells(VECTOR, "radius")
 
@@ -162,5 +158,5 @@ class NeighbourIndex:
         if short.isEmpty():
             return found
         points = self.points.selectExpr("neighbour_id AS txn_id", f"point AS {VECTOR}")
-        exact = replace(self.search, approximate=False).index(points, self.n_points, self.k)
+        exact = replace(self.search, approximate=False).index(points, points.count(), self.k)
         return found.join(short, "txn_id", "left_anti").union(exact.nearest(short, exclude_self))

@@ -123,19 +123,17 @@ def summarise_splits(rows: DataFrame) -> DataFrame:
     )
 
 
-def approximate_cut_times(usable: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approximate_cut_times(usable: DataFrame, error: float = 0.00025) -> DataFrame:
     """The two cut times from a quantile sketch, with exact counts of where they really fall.
 
-    A cut is off by at most ``1 / accuracy`` of the rows.
+    A cut is off by at most the share ``error`` of the rows.
     """
     time = F.col("time_sec")
     cuts = {"train_end": TRAIN_END, "validation_end": VALIDATION_END}
     times = checkpoint(usable.select(time))
-    n_rows, cut_times = times.agg(
-        F.count("*"), F.percentile_approx(time, list(cuts.values()), accuracy)
-    ).first()
-    found = []
+    n_rows, found = times.count(), []
     if n_rows:
+        cut_times = times.approxQuantile("time_sec", list(cuts.values()), error)
         counts = times.agg(
             *(F.array(F.count_if(time < at), F.count_if(time <= at)) for at in cut_times)
         ).first()

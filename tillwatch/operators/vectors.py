@@ -1,7 +1,7 @@
 """Hand feature vectors to NumPy an Arrow batch at a time, for arithmetic that SQL lacks."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,15 +12,31 @@ from tillwatch.columns import VECTOR
 from tillwatch.runtime import ship_package, task_count
 
 MAX_BLOCK_ROWS = 1_000_000
+_ROWS_WORTH_A_TASK = 1200
 
 
 def block_count(n_rows: int) -> int:
     """Into how many blocks to cut rows that are passed over many times.
 
-    Both the number of blocks and their size grow with the square root of the rows until blocks
-    reach their size limit. The cluster plays no part, so a fit is the same on any cluster.
+    Both the number of blocks and their size grow with the square root of the rows, which weighs
+    the cost of starting a task against idle cores, until blocks reach their size limit.
     """
-    return max(math.ceil(math.sqrt(n_rows) / 34), math.ceil(n_rows / MAX_BLOCK_ROWS), 2)
+    return max(
+        math.ceil(math.sqrt(n_rows / _ROWS_WORTH_A_TASK)), math.ceil(n_rows / MAX_BLOCK_ROWS), 2
+    )
+
+
+def in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Join a partition's batches into non-empty tables of up to about ``MAX_BLOCK_ROWS`` rows."""
+    held, n_held = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_held += batch.num_rows
+        if n_held >= MAX_BLOCK_ROWS:
+            yield pa.Table.from_batches(held)
+            held, n_held = [], 0
+    if n_held:
+        yield pa.Table.from_batches(held)
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -10,7 +10,9 @@ from tillwatch.operators.features import derive_features
 from tillwatch.operators.ordering import with_position
 from tillwatch.operators.validation import unusable_rows, usable_rows
 from tillwatch.runtime import checkpoint
-from tillwatch.sources.csv_files import check_files, having_columns, read_pieces, typed_records
+from tillwatch.sources.csv_files.headers import check_files, having_columns
+from tillwatch.sources.csv_files.pieces import read_pieces
+from tillwatch.sources.csv_files.records import typed_records
 from tillwatch.sources.tables import write_and_read, write_tables
 
 

@@ -23,7 +23,9 @@ from tillwatch.operators.score_logs import row_per_model
 from tillwatch.operators.validation import require_columns
 from tillwatch.plans.intake import bad_records, refused_files
 from tillwatch.runtime import checkpoint, side_by_side
-from tillwatch.sources.csv_files import check_files, feature_records, read_pieces
+from tillwatch.sources.csv_files.headers import check_files
+from tillwatch.sources.csv_files.pieces import read_pieces
+from tillwatch.sources.csv_files.records import feature_records
 from tillwatch.sources.exports import read_csv, write_annotated_files, write_csv
 from tillwatch.sources.requests import VALID, parse_requests
 from tillwatch.sources.tables import write_and_read, write_tables

@@ -109,15 +109,17 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
+def use_all_cores(rows: DataFrame, key: str, tasks: int | None = None) -> DataFrame:
     """Spread rows that come from fewer files than there are cores, ahead of costly work.
 
     Spark sizes tasks by bytes, and would leave most cores idle while a few score a small input.
+    Larger inputs are spread already and are not shuffled.
     """
     spark = rows.sparkSession
-    is_small = len(rows.inputFiles()) < spark.sparkContext.defaultParallelism
+    if len(rows.inputFiles()) >= spark.sparkContext.defaultParallelism:
+        return rows
     # Spark would drop a second shuffle on the bare key, and then merge the first one's partitions.
-    return rows.repartition(task_count(spark), F.xxhash64(key)) if is_small else rows
+    return rows.repartition(tasks or task_count(spark), F.xxhash64(key))
 
 
 def concurrently(

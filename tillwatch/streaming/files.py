@@ -9,7 +9,9 @@ from tillwatch.models.bundle import Bundle
 from tillwatch.plans.intake import refused_files
 from tillwatch.plans.scoring import score_records
 from tillwatch.runtime import checkpoint, side_by_side, task_count
-from tillwatch.sources.csv_files import check_files, feature_records, pieces_from_table
+from tillwatch.sources.csv_files.headers import check_files
+from tillwatch.sources.csv_files.pieces import pieces_from_table
+from tillwatch.sources.csv_files.records import feature_records
 from tillwatch.streaming.keyed_table import KeyedTable
 from tillwatch.streaming.running import start
 
