@@ -16,6 +16,7 @@ from tillwatch.models.isolation import IsolationForest, expected_path_length
 from tillwatch.models.lof import LocalOutlierFactor
 from tillwatch.operators.neighbours import NeighbourSearch, row_per_neighbour
 from tillwatch.operators.neighbours.cells import Cells
+from tillwatch.operators.neighbours.tiles import closest_points
 from tillwatch.queries import anomalies
 
 
@@ -112,6 +113,18 @@ def test_the_exact_join_matches_all_pairs_across_many_tiles(spark, tied_points,
     assert found["distance"].to_pylist() == distances.ravel().tolist()
 
 
+@pytest.mark.parametrize("spread", [1.0, 1e-3, 1e-7, 1e-12])
+@pytest.mark.parametrize("radius", [np.inf, 50.0])
+def test_rounding_never_loses_a_neighbour_in_a_tight_cluster(spread, radius):
+    random = np.random.default_rng(0)
+    points = 7 + spread * random.normal(size=(1300, 30))
+    points[::5] = random.normal(size=(260, 30)) * 10.0 ** random.integers(-3, 7, (260, 1))
+    queries = 7 + spread * random.normal(size=(300, 30))
+    _, neighbours, distances = closest_points(queries, points, 20, np.full(300, radius))
+    for found, expected in zip((neighbours, distances), brute_force.nearest(queries, points, 20)):
+        np.testing.assert_array_equal(found, expected.ravel())
+
+
 def test_fewer_points_than_neighbours_are_all_returned(spark):
     index = NeighbourSearch().index(vector_rows(spark, [[0, 0], [3, 4]]), 2, k=20)
     found = index.nearest(vector_rows(spark, [[0, 0]], first_id=9))

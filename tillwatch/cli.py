@@ -59,24 +59,21 @@ def train(spark: SparkSession, options: Namespace) -> DataFrame | None:
     if options.no_reports:
         training.train_and_save(_history(spark, options), options.out, specs)
         return None
-    return training.train_and_report(_history(spark, options), options.out, specs).orderBy(
-        "model_no"
-    )
+    metrics = training.train_and_report(_history(spark, options), options.out, specs)
+    return metrics.orderBy("model_no")
 
 
 def run_backtest(spark: SparkSession, options: Namespace) -> DataFrame:
     """Check on successive stretches of a history whether model quality holds."""
-    return write_and_read(backtest(_history(spark, options)), f"{options.out}/folds").orderBy(
-        "fold"
-    )
+    folds = backtest(_history(spark, options))
+    return write_and_read(folds, f"{options.out}/folds").orderBy("fold")
 
 
 def evaluate_logs(spark: SparkSession, options: Namespace) -> DataFrame:
     """Write curve, confusion and cost tables for logged model outputs."""
     logs = map(spark.read.parquet, (options.classifier_log, options.detector_log))
-    return reports.evaluate_logs(*logs, _history(spark, options), options.out).orderBy(
-        "model_no", "metric"
-    )
+    comparison = reports.evaluate_logs(*logs, _history(spark, options), options.out)
+    return comparison.orderBy("model_no", "metric")
 
 
 def score_csv(spark: SparkSession, options: Namespace) -> DataFrame:

@@ -63,7 +63,7 @@ class OutlierFactorModel(Model):
         numbered = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
         found = index.nearest(numbered.selectExpr("_row AS txn_id", VECTOR))
         densities = self.points.selectExpr("point_no AS neighbour_id", "k_distance", "lrd")
-        # Summing in the order of the neighbours gives equal rows equal scores to the last bit.
+        # Summing a row's k neighbours in their order gives equal rows equal scores to the last bit.
         in_order = "sort_array(collect_list((place, lrd, greatest(distance, k_distance) AS reach)))"
         mean_density, mean_reach = (
             F.expr(f"aggregate(near.{value}, 0D, (total, one) -> total + one) / size(near)")

@@ -11,12 +11,13 @@ from tillwatch.operators.vectors import to_matrix
 # One row per query, nearest first.
 NEIGHBOURS_SCHEMA = "txn_id bigint, neighbour_ids array<bigint>, distances array<double>"
 
-# Relative room for rounding error when a rough distance rules a point out.
-_SLACK = 1e-12
-
 # Distances are computed in blocks that fit the CPU cache.
 _QUERIES_AT_ONCE = 256
-_POINTS_AT_ONCE = 256
+_POINTS_AT_ONCE = 512
+_PAIRS_AT_ONCE = 2048
+
+# A shortlist of more than this many times k per query is redone in double precision.
+_LONG_SHORTLIST = 8
 
 
 def closest_points(
@@ -28,46 +29,79 @@ def closest_points(
     only shortlists; distances then come from differences, so equal vectors are exactly 0 apart.
     """
     radii = np.full(len(queries), np.inf) if radii is None else radii
-    point_norms, query_norms = np.square(points).sum(axis=1), np.square(queries).sum(axis=1)
-    lifted_points = np.column_stack([-2 * points, point_norms, np.ones(len(points))])
-    lifted_queries = np.column_stack([queries, np.ones(len(queries)), query_norms])
-    slack = _SLACK * (query_norms + point_norms.max())
-
+    coarse, fine = _Sieve(points, np.float32), _Sieve(points, np.float64)
     found = []
     for start in range(0, len(queries), _QUERIES_AT_ONCE):
         part = slice(start, start + _QUERIES_AT_ONCE)
-        query, point = _shortlist(lifted_queries[part], lifted_points, k, radii[part], slack[part])
-        distance = np.sqrt(np.square(queries[part][query] - points[point]).sum(axis=1))
-        order = np.lexsort((distance, query.astype(np.uint16)))
-        place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-        kept = order[place < k]
+        reach = np.square(radii[part])
+        if np.isinf(reach).any():
+            reach = np.fmin(reach, coarse.reach_of_nearest(queries[part], k))
+        query, point = coarse.pairs_within(queries[part], reach)
+        if len(query) > _LONG_SHORTLIST * k * len(reach):
+            reach = np.fmin(reach, fine.reach_of_nearest(queries[part], k))
+            query, point = fine.pairs_within(queries[part], reach)
+        distance = _distances(queries[part], points, query, point)
+        kept = _k_nearest(query, point, distance, k)
         found.append((start + query[kept], point[kept], distance[kept]))
     return tuple(map(np.concatenate, zip(*found)))
 
 
-def _shortlist(
-    queries: np.ndarray, points: np.ndarray, k: int, radii: np.ndarray, slack: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs whose product, a rough squared distance, could be among a query's k smallest."""
+def _distances(
+    queries: np.ndarray, points: np.ndarray, query: np.ndarray, point: np.ndarray
+) -> np.ndarray:
+    distances = np.empty(len(query))
+    for start in range(0, len(query), _PAIRS_AT_ONCE):
+        part = slice(start, start + _PAIRS_AT_ONCE)
+        offsets = queries.take(query[part], axis=0) - points.take(point[part], axis=0)
+        distances[part] = np.sqrt(np.square(offsets, out=offsets).sum(axis=1))
+    return distances
+
+
+def _k_nearest(query: np.ndarray, point: np.ndarray, distance: np.ndarray, k: int) -> np.ndarray:
+    """Which pairs are among their query's first ``k`` by distance and then point, in that order."""
+    order = np.lexsort((point, distance, query))
+    in_order = query[order]
+    return order[np.arange(len(order)) - np.searchsorted(in_order, in_order) < k]
+
+
+class _Sieve:
+    """Lower bounds on the squared distances to some points, from matrix products.
+
+    A product is off by at most ``error`` times the two squared norms, which is taken off up front.
+    """
 
-    def rough_blocks() -> Iterator[tuple[int, np.ndarray]]:
-        for start in range(0, len(points), _POINTS_AT_ONCE):
-            yield start, points[start : start + _POINTS_AT_ONCE] @ queries.T
+    def __init__(self, points: np.ndarray, precision: type):
+        self._error = (points.shape[1] + 8) * float(np.finfo(precision).eps)
+        lifted = [-2 * points, self._shrunk_norms(points), np.ones(len(points))]
+        self._points = np.column_stack(lifted).astype(precision, copy=False)
 
-    bounds = np.square(radii)
-    if np.isinf(radii).any():
+    def reach_of_nearest(self, queries: np.ndarray, k: int) -> np.ndarray:
+        """Per query, a squared distance within which its ``k`` nearest points are sure to lie."""
         # The k-th smallest among the minima of disjoint groups bounds the k-th smallest of all.
-        minima = np.full((_POINTS_AT_ONCE, len(queries)), np.inf)
-        for _, rough in rough_blocks():
-            np.minimum(minima[: len(rough)], rough, out=minima[: len(rough)])
-        if k <= len(minima):
-            bounds = np.minimum(bounds, np.partition(minima.T.copy(), k - 1)[:, k - 1])
-    pairs = [
-        start * len(queries) + np.flatnonzero(~(rough > bounds + slack))
-        for start, rough in rough_blocks()
-    ]
-    point, query = np.divmod(np.concatenate(pairs), len(queries))
-    return query, point
+        minima = np.full((max(_POINTS_AT_ONCE, k), len(queries)), np.inf, self._points.dtype)
+        for _, bounds in self._blocks(queries):
+            np.minimum(minima[: len(bounds)], bounds, out=minima[: len(bounds)])
+        kth = np.partition(minima.T.copy(), k - 1)[:, k - 1]
+        return kth + 8 * self._error * (np.abs(kth) + self._shrunk_norms(queries))
+
+    def pairs_within(self, queries: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The query and point indexes of all pairs that may be within the query's ``reach``."""
+        limits = np.nextafter(reach.astype(self._points.dtype), np.inf)
+        pairs = [
+            start * len(queries) + np.flatnonzero(~(bounds > limits))
+            for start, bounds in self._blocks(queries)
+        ]
+        point, query = np.divmod(np.concatenate(pairs), len(queries))
+        return query, point
+
+    def _shrunk_norms(self, vectors: np.ndarray) -> np.ndarray:
+        return (1 - self._error) * np.square(vectors).sum(axis=1)
+
+    def _blocks(self, queries: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        lifted = np.vstack([queries.T, np.ones(len(queries)), self._shrunk_norms(queries)])
+        lifted = lifted.astype(self._points.dtype, order="C")
+        for start in range(0, len(self._points), _POINTS_AT_ONCE):
+            yield start, self._points[start : start + _POINTS_AT_ONCE] @ lifted
 
 
 def search_tile(queries: pa.Table, points: pa.Table, k: int, exclude_self: bool) -> pa.Table:
@@ -100,8 +134,7 @@ def merge_candidates(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.R
         owners = batch["txn_id"].take(batch["distances"].value_parent_indices())
         arrived = (owners, batch["neighbour_ids"].flatten(), batch["distances"].flatten())
         pairs = query, neighbour, distance = [np.concatenate(two) for two in zip(carried, arrived)]
-        place = np.arange(len(query)) - np.searchsorted(query, query)
-        kept = np.lexsort((neighbour, distance, query))[place < k]
+        kept = _k_nearest(query, neighbour, distance, k)
         is_last = query[kept] == query[-1]
         carried = [column[kept[is_last]] for column in pairs]
         yield _row_per_query(*(column[kept[~is_last]] for column in pairs))

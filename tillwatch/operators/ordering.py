@@ -27,10 +27,8 @@ def with_position(
     both steps see the same partitions.
     """
     slot = F.col("_slot")
-    numbered = (
-        checkpoint(rows.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id()))
-        .withColumn("_part", F.shiftright(slot, _ROW_BITS))
-    )
+    in_order = checkpoint(rows.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id()))
+    numbered = in_order.withColumn("_part", F.shiftright(slot, _ROW_BITS))
     through_part = F.sum("count").over(Window.orderBy("_part"))
     one_row_per_partition = (
         numbered.groupBy("_part")

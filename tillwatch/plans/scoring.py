@@ -171,24 +171,23 @@ def write_scorecards(requests: DataFrame, bundle: Bundle, out: str) -> DataFrame
     invalid = parsed.where(~is_valid).select(*requests.columns, F.col("status").alias("reason"))
     write_tables(out, {"set_aside": invalid})
 
-    alone = bundle.outputs(bundle.scaler.scorable(parsed.where(is_valid))).withColumns(
-        {f"raw_{name}": F.col(name) for name in bundle.detectors}
-        | dict.fromkeys(bundle.detectors, F.lit(0.0))
-    )
-    lines = (
-        F.struct(
+    outputs = bundle.outputs(bundle.scaler.scorable(parsed.where(is_valid)))
+    return write_and_read(_scorecard_lines(outputs, bundle), f"{out}/scorecards")
+
+
+def _scorecard_lines(outputs: DataFrame, bundle: Bundle) -> DataFrame:
+    def line(model_no: int, name: str) -> Column:
+        raw_score = F.col("raw")[name] if name in bundle.detectors else F.lit(None).cast("double")
+        return F.struct(
             F.lit(name).alias("model"),
             F.lit(model_no).alias("model_no"),
             round_score(name).alias("score"),
             risk_band(F.col(name)).alias("risk"),
             F.col("prediction").alias("verdict"),
-            F.expr(f"raw_{name}" if name in bundle.detectors else "double(NULL)").alias(
-                "raw_score"
-            ),
+            raw_score.alias("raw_score"),
         )
-        for model_no, name in enumerate(bundle.scores, start=1)
-    )
-    cards = with_prediction(alone, F.col("threshold")).select(
-        "request_id", F.inline(F.array(*lines))
-    )
-    return write_and_read(cards, f"{out}/scorecards")
+
+    zeros = dict.fromkeys(bundle.detectors, F.lit(0.0))
+    alone = outputs.withColumns({"raw": F.struct(*bundle.detectors), **zeros})
+    lines = F.array(*(line(*numbered) for numbered in enumerate(bundle.scores, start=1)))
+    return with_prediction(alone, F.col("threshold")).select("request_id", F.inline(lines))

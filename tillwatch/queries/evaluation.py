@@ -32,7 +32,8 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pr_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's average precision and the trapezoid area under the same curve."""
-    return _steps(spark, data_dir).summary().selectExpr(
+    summary = _steps(spark, data_dir).summary()
+    return summary.selectExpr(
         "model", "n_rows", "n_frauds", "auprc AS average_precision", "trapezoid_area"
     )
 

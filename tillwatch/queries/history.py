@@ -66,8 +66,9 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def earliest_normal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 10,000 legitimate training rows, on which the exact one-class SVM is fitted."""
     normal = split_rows(spark, data_dir, "train").where("is_fraud = 0")
-    place = F.row_number().over(Window.orderBy(*splits.TIME_ORDER))
     earliest = first_rows(normal, splits.TIME_ORDER, EXACT_FIT_ROWS)
+    # One task numbers them, but only after the selection has cut them down to 10,000.
+    place = F.row_number().over(Window.orderBy(*splits.TIME_ORDER))
     return earliest.select("txn_id", place.alias("place"), "time_sec", "amount")
 
 
@@ -75,10 +76,9 @@ def sample_rows(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFra
     """500 test rows drawn uniformly without replacement, numbered in time order."""
     test = split_rows(spark, data_dir, "test").select("txn_id", "time_sec", "is_fraud")
     numbered = splits.with_time_position(test, "test_pos")
+    drawn = sample_exactly(numbered, numbered.count(), SAMPLE_SIZE, seed)
     sample_no = F.row_number().over(Window.orderBy("test_pos"))
-    return sample_exactly(numbered, numbered.count(), SAMPLE_SIZE, seed).select(
-        sample_no.alias("sample_no"), "txn_id", "test_pos", "time_sec", "is_fraud"
-    )
+    return drawn.select(sample_no.alias("sample_no"), "txn_id", "test_pos", "time_sec", "is_fraud")
 
 
 def imbalance_stats(spark: SparkSession, data_dir: str) -> DataFrame:

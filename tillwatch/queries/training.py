@@ -71,7 +71,8 @@ def logistic_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     training = prepared.training_set()
     scores = BalancedLogistic().fit(training).score(prepared.vectors("test"), "score")
     scores = scores.withColumn("train_rows", F.lit(training.counts.n_rows).cast("bigint"))
-    return Steps.of(scores, ["train_rows"]).headline_metrics().selectExpr(
+    metrics = Steps.of(scores, ["train_rows"]).headline_metrics()
+    return metrics.selectExpr(
         "train_rows", "n_rows AS test_rows", "n_frauds AS test_frauds", *METRICS, "threshold"
     )
 

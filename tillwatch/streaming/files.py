@@ -8,7 +8,7 @@ from tillwatch.columns import MAIN_MODELS
 from tillwatch.models.bundle import Bundle
 from tillwatch.plans.intake import refused_files
 from tillwatch.plans.scoring import score_records
-from tillwatch.runtime import checkpoint, side_by_side, task_count
+from tillwatch.runtime import checkpoint, side_by_side
 from tillwatch.sources.csv_files.headers import check_files
 from tillwatch.sources.csv_files.pieces import pieces_from_table
 from tillwatch.sources.csv_files.records import feature_records
@@ -66,9 +66,7 @@ def start_file_predictions(
         spark = arrived.sparkSession
         checked = checkpoint(check_files(pieces_from_table(arrived), features))
         newer = checkpoint(_newer_files(checked.where("accepted"), current.read(spark, batch_id)))
-        texts = arrived.repartition(task_count(spark), "file_id").join(
-            newer, "file_id", "left_semi"
-        )
+        texts = arrived.join(newer, "file_id", "left_semi")
         scored = score_records(feature_records(pieces_from_table(texts), features), bundle)
         predictions = scored.select("file_name", "row_no", "file_id", "ensemble", "prediction")
         side_by_side(

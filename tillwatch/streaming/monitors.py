@@ -80,7 +80,8 @@ def start_outcomes(
         try:
             first_id, last_id = scores.agg(F.min("txn_id"), F.max("txn_id")).first()
             labels = known_labels(history).where(F.col("txn_id").between(first_id, last_id))
-            added = scores.join(labels, "txn_id", "left").groupBy("model").agg(
+            labelled = scores.join(labels, "txn_id", "left")
+            added = labelled.groupBy("model").agg(
                 *(F.count_if(case).alias(name) for name, case in zip(_OUTCOMES, cases))
             )
             totals = (
