@@ -9,7 +9,7 @@ from tests import builders
 from tillwatch.columns import CLASSIFIERS, DETECTORS
 from tillwatch.plans.preparation import PreparedHistory
 from tillwatch.runtime import build_session
-from tillwatch.sources.bundles import read_bundle_tables
+from tillwatch.sources.bundle_tables import read_bundle_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 

@@ -11,6 +11,7 @@ from tillwatch.errors import BundleError
 from tillwatch.models.logistic import LogisticModel
 from tillwatch.plans.scoring import upload_vectors
 from tillwatch.sources import bundles
+from tillwatch.sources.bundle_tables import read_bundle_tables
 
 
 @pytest.fixture(scope="module")
@@ -72,7 +73,7 @@ def test_a_stopped_save_leaves_nothing_that_looks_ready(spark, stored_bundle, ou
 
 
 def test_an_absent_or_damaged_bundle_is_refused(spark, stored_bundle, out):
-    for read in (bundles.read_bundle, bundles.read_bundle_tables):
+    for read in (bundles.read_bundle, read_bundle_tables):
         with pytest.raises(BundleError, match="No complete model bundle"):
             read(spark, out)
     bundles.write_bundle(spark, stored_bundle.only(["logistic"]), out)
@@ -87,4 +88,4 @@ def test_shared_tables_without_a_models_rows_are_refused(spark, small_dir, out):
         table = table.where("model != 'boost_leafwise'") if name == "bundle_nodes" else table
         table.write.parquet(f"{out}/{name}.parquet")
     with pytest.raises(BundleError, match="no model boost_leafwise"):
-        bundles.read_bundle_tables(spark, out, ["boost_depthwise", "boost_leafwise"])
+        read_bundle_tables(spark, out, ["boost_depthwise", "boost_leafwise"])

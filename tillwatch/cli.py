@@ -15,9 +15,10 @@ from tillwatch.models.standard import LARGE_HISTORY_MODELS, STANDARD_MODELS
 from tillwatch.plans import reports, scoring, training
 from tillwatch.plans.backtest import backtest
 from tillwatch.plans.intake import load_training_files
-from tillwatch.plans.preparation import write_splits
+from tillwatch.plans.preparation import quarantine_history, write_splits
 from tillwatch.runtime import build_session, small_table
-from tillwatch.sources.bundles import read_bundle
+from tillwatch.sources.bundle_tables import read_bundle_tables
+from tillwatch.sources.bundles import list_artifacts, read_bundle, write_bundle
 from tillwatch.sources.tables import stream_files, write_and_read
 from tillwatch.streaming import files, monitors, verdicts
 
@@ -43,6 +44,14 @@ def load_csv(spark: SparkSession, options: Namespace) -> DataFrame:
     return loaded.groupBy("is_fraud").count().orderBy("is_fraud")
 
 
+def validate(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Write the usable and the quarantined rows of a labelled history apart."""
+    findings = quarantine_history(_history(spark, options), options.out).select(
+        F.inline("problems")
+    )
+    return findings.groupBy("column_name", "problem").count().orderBy(F.desc("count"))
+
+
 def profile(spark: SparkSession, options: Namespace) -> DataFrame:
     """Write the exploration tables of a labelled history."""
     return reports.write_profile(_history(spark, options), options.out).orderBy("place")
@@ -63,6 +72,18 @@ def train(spark: SparkSession, options: Namespace) -> DataFrame | None:
     return metrics.orderBy("model_no")
 
 
+def explain(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Fit the main classifier alone and attribute its test predictions to the features."""
+    reports.fit_and_explain(_history(spark, options), options.out)
+    return spark.read.parquet(f"{options.out}/shapley_importance").orderBy("place")
+
+
+def import_bundle(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Save the models of the four bundle tables in a folder as the bundle OUT."""
+    write_bundle(spark, read_bundle_tables(spark, options.tables), options.out)
+    return list_artifacts(spark, options.out)
+
+
 def run_backtest(spark: SparkSession, options: Namespace) -> DataFrame:
     """Check on successive stretches of a history whether model quality holds."""
     folds = backtest(_history(spark, options))
@@ -90,6 +111,13 @@ def score_uploads(spark: SparkSession, options: Namespace) -> DataFrame:
     return spark.read.parquet(f"{options.out}/upload_report").orderBy("upload_id")
 
 
+def export_uploads(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Score a table of uploaded transactions into CSV files in OUT/predictions_csv."""
+    bundle, uploads = read_bundle(spark, options.bundle), spark.read.parquet(options.uploads)
+    exported = scoring.export_upload_predictions(uploads, bundle, options.out, options.threshold)
+    return exported.groupBy("prediction").count()
+
+
 def score_requests(spark: SparkSession, options: Namespace) -> DataFrame:
     """Write a verdict and a line per model for each single-transaction request."""
     bundle, requests = read_bundle(spark, options.bundle), spark.read.parquet(options.requests)
@@ -169,6 +197,7 @@ _OPTIONS = {
     "--classifier-log": dict(required=True, help="Parquet table of logged fraud probabilities"),
     "--detector-log": dict(required=True, help="Parquet table of logged raw detector scores"),
     "--bundle": dict(required=True, help="folder of a saved model bundle"),
+    "--tables": dict(required=True, help="folder of bundle_models and the tables beside it"),
     "--out": dict(required=True, help="folder for the job's tables; a rerun replaces them"),
     "--as-table": dict(action="store_true", help="FILES is a Parquet table, not a folder of CSV"),
     "--extra-feature": dict(action="append", default=[], help="a further CSV column to learn from"),
@@ -180,13 +209,17 @@ _OPTIONS = {
 
 _COMMANDS = {
     "load-csv": (load_csv, "--files --as-table --extra-feature"),
+    "validate": (validate, "--history"),
     "profile": (profile, "--history"),
     "split": (split, "--history"),
     "train": (train, "--history --large --no-reports"),
+    "explain": (explain, "--history"),
+    "import-bundle": (import_bundle, "--tables"),
     "backtest": (run_backtest, "--history"),
     "evaluate-logs": (evaluate_logs, "--classifier-log --detector-log --history"),
     "score-csv": (score_csv, "--files --as-table --bundle --threshold"),
     "score-uploads": (score_uploads, "--uploads --bundle --threshold"),
+    "export-uploads": (export_uploads, "--uploads --bundle --threshold"),
     "score-requests": (score_requests, "--requests --bundle"),
     "score-one": (score_one, "--payload --bundle --threshold"),
     "stream-verdicts": (stream_verdicts, "--requests --bundle --interval"),

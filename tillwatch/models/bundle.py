@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from tillwatch.columns import VECTOR
 from tillwatch.errors import BundleError
@@ -23,6 +23,12 @@ class Member:
     model: Model
     raw_range: Range = (0.0, 1.0)
 
+    @classmethod
+    def listed_as(cls, entry: Row, model: Model) -> "Member":
+        """A loaded model with what a bundle's list of models says about it."""
+        raw_range = (entry.raw_min, entry.raw_max)
+        return cls(entry.model, entry.model_no, entry.title, entry.model_kind, model, raw_range)
+
 
 @dataclass(frozen=True)
 class Bundle:
@@ -31,6 +37,11 @@ class Bundle:
     scaler: Scaler
     members: tuple[Member, ...]
 
+    @classmethod
+    def of(cls, scaler: Scaler, members: Iterable[Member]) -> "Bundle":
+        """A bundle of members that come in any order."""
+        return cls(scaler, tuple(sorted(members, key=lambda member: member.model_no)))
+
     @property
     def names(self) -> list[str]:
         """The names of all models."""

@@ -30,7 +30,10 @@ class Lookup:
     def attach(
         self, rows: DataFrame, spread_by: str, rows_per_salt: int = ROWS_PER_SALT
     ) -> DataFrame:
-        """Join the values to ``rows``, in which ``spread_by`` tells the rows of a key apart."""
+        """Join the values to ``rows``, in which ``spread_by`` tells the rows of a key apart.
+
+        Finding the large keys reads ``rows`` a second time, so checkpoint them if they are costly.
+        """
         if self._is_small:
             return rows.join(F.broadcast(self._values), self._keys)
 

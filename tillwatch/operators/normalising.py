@@ -1,6 +1,6 @@
 """Turn raw detector outputs, each on its own scale, into anomaly scores from 0 to 1."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +25,9 @@ def finite_ranges(rows: DataFrame, columns: Sequence[str]) -> dict[str, Range]:
     return dict(zip(columns, map(tuple, rows.agg(*map(_finite_range, columns)).first())))
 
 
-def _rescale(rows: DataFrame, ranges: Mapping[str, Range], rule) -> DataFrame:
+def _rescale(
+    rows: DataFrame, ranges: Mapping[str, Range], rule: Callable[..., Column]
+) -> DataFrame:
     return rows.withColumns(
         {
             column: rule(F.col(column), *(F.lit(end).cast("double") for end in ends))

@@ -1,6 +1,6 @@
 """Decide which rows of a labelled history are fit for training, and say why the others are not."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +47,9 @@ def usable_rows(history: DataFrame) -> DataFrame:
     return history.where(_is_usable(history))
 
 
-def problems(names: Sequence[str], values: Column, in_range=None) -> Column:
+def problems(
+    names: Sequence[str], values: Column, in_range: Callable[[Column, Column], Column] | None = None
+) -> Column:
     """An array of ``(column_name, problem)`` for the faulty ones among the named ``values``.
 
     A problem is ``missing``, ``not_finite`` or, where ``in_range(name, value)`` is false,

@@ -9,7 +9,7 @@ from tillwatch.operators.copies import each_once
 from tillwatch.operators.features import complete_features
 from tillwatch.plans.intake import load_training_files
 from tillwatch.runtime import new_work_folder
-from tillwatch.sources.bundles import read_scaler_table
+from tillwatch.sources.bundle_tables import read_scaler_table
 from tillwatch.sources.csv_files.headers import check_files, header_features
 from tillwatch.sources.csv_files.pieces import pieces_from_table
 from tillwatch.sources.csv_files.records import typed_records

@@ -9,13 +9,8 @@ from tillwatch.columns import CLASSIFIERS, DETECTORS, SCORES
 from tillwatch.operators.scaling import feature_shift
 from tillwatch.plans import scoring
 from tillwatch.runtime import new_work_folder
-from tillwatch.sources.bundles import (
-    list_artifacts,
-    read_bundle,
-    read_bundle_tables,
-    read_scaler_table,
-    write_bundle,
-)
+from tillwatch.sources.bundle_tables import read_bundle_tables, read_scaler_table
+from tillwatch.sources.bundles import list_artifacts, read_bundle, write_bundle
 from tillwatch.sources.tables import read_table
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.columns import MAIN_MODELS
 from tillwatch.runtime import new_work_folder
-from tillwatch.sources.bundles import read_bundle_tables
+from tillwatch.sources.bundle_tables import read_bundle_tables
 from tillwatch.sources.tables import read_table, stream_table
 from tillwatch.streaming import files, monitors, verdicts
 

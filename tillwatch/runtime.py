@@ -23,6 +23,7 @@ from tillwatch.errors import TillwatchError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -48,7 +49,14 @@ def build_session(
     builder = SparkSession.builder.appName("tillwatch")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    if _is_local(spark) and not spark.conf.get(_SHUFFLE_PARTITIONS, None):
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 @cache
@@ -66,7 +74,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _setup_lock:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
         if not folder:
-            if not context.master.startswith("local"):
+            if not _is_local(spark):
                 raise TillwatchError(
                     f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach."
                 )
@@ -105,7 +113,7 @@ def ship_package(spark: SparkSession) -> None:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage should have: the shuffle setting, and at least one per core."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shuffle_partitions = int(spark.conf.get(_SHUFFLE_PARTITIONS))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 

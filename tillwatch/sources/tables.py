@@ -57,16 +57,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stored.to(StructType.fromDDL(schema_of(name)))
 
 
-def stream_files(
-    spark: SparkSession, path: str, name: str, max_files: int | None = None
-) -> DataFrame:
+def stream_files(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The Parquet files that arrive at ``path``, as a stream with a standard table's columns."""
-    limit = (
-        {"maxFilesPerTrigger": max_files}
-        if max_files
-        else {"maxBytesPerTrigger": MAX_BYTES_PER_TRIGGER}
-    )
-    return spark.readStream.schema(schema_of(name)).options(**limit).parquet(path)
+    reader = spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER)
+    return reader.schema(schema_of(name)).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
