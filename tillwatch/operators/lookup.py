@@ -36,7 +36,9 @@ class Lookup:
         """
         if self._is_small:
             return rows.join(F.broadcast(self._values), self._keys)
+        return self._attach_salted(rows, spread_by, rows_per_salt)
 
+    def _attach_salted(self, rows: DataFrame, spread_by: str, rows_per_salt: int) -> DataFrame:
         large_keys = checkpoint(
             rows.groupBy(self._keys)
             .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
