@@ -48,7 +48,7 @@ class BalancedLogistic:
     tolerance: float = 1e-6
 
     def fit(self, training: TrainingSet) -> LogisticModel:
-        """Fit by Newton's method, which needs a tenth of the passes of MLlib's L-BFGS here."""
+        """Fit by Newton's method, which needs far fewer passes than MLlib's L-BFGS here."""
         training.counts.require_both()
         class_weights = np.array(training.counts.balanced_weights)
 

@@ -1,7 +1,7 @@
 """Newton's method for convex objectives that are sums over all rows.
 
 With few parameters a pass can afford to sum the whole Hessian, and about ten passes then do the
-work of the hundred that a gradient method needs.
+work of the many dozens that a gradient method needs.
 """
 
 import logging

@@ -59,8 +59,15 @@ def _distances(
 
 def _k_nearest(query: np.ndarray, point: np.ndarray, distance: np.ndarray, k: int) -> np.ndarray:
     """Which pairs are among their query's first ``k`` by distance and then point, in that order."""
-    order = np.lexsort((point, distance, query))
-    in_order = query[order]
+    # Sorting one packed integer is fast, and leaves few pairs for the slow sort by three keys.
+    owner = np.unique(query, return_inverse=True)[1]
+    packed = owner << 32 | distance.astype(np.float32).view(np.uint32)
+    sizes = np.bincount(owner)
+    last_kept = sizes.cumsum() - sizes + np.minimum(sizes, k) - 1
+    close = np.flatnonzero(packed <= np.sort(packed)[last_kept][owner])
+
+    order = close[np.lexsort((point[close], distance[close], owner[close]))]
+    in_order = owner[order]
     return order[np.arange(len(order)) - np.searchsorted(in_order, in_order) < k]
 
 

@@ -11,7 +11,7 @@ from tillwatch.operators.imbalance import ClassCounts
 from tillwatch.operators.scaling import Scaler
 from tillwatch.operators.splits import TimeSplits, split_by_time
 from tillwatch.operators.validation import require_history, unusable_rows, usable_rows
-from tillwatch.runtime import use_all_cores
+from tillwatch.runtime import side_by_side, use_all_cores
 from tillwatch.sources.tables import write_and_read, write_tables
 
 
@@ -55,8 +55,8 @@ class PreparedHistory:
 def quarantine_history(history: DataFrame, out: str) -> DataFrame:
     """Write ``usable`` and ``quarantined``, which together are the input, and return the latter."""
     require_history(history)
-    write_tables(out, {"usable": usable_rows(history)})
-    return write_and_read(unusable_rows(history), f"{out}/quarantined")
+    write_tables(out, {"usable": usable_rows(history), "quarantined": unusable_rows(history)})
+    return history.sparkSession.read.parquet(f"{out}/quarantined")
 
 
 def write_splits(history: DataFrame, out: str) -> DataFrame:
@@ -66,5 +66,9 @@ def write_splits(history: DataFrame, out: str) -> DataFrame:
     """
     prepared = PreparedHistory.of(history)
     scaler = prepared.scaler.to_table(history.sparkSession).coalesce(1)
-    write_tables(out, {"set_aside": unusable_rows(history), "scaler": scaler})
-    return write_and_read(prepared.table(), f"{out}/splits", partition_by="split")
+    splits, _ = side_by_side(
+        history.sparkSession,
+        lambda: write_and_read(prepared.table(), f"{out}/splits", partition_by="split"),
+        lambda: write_tables(out, {"set_aside": unusable_rows(history), "scaler": scaler}),
+    )
+    return splits

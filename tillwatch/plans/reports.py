@@ -15,7 +15,7 @@ from tillwatch.operators.normalising import normalise_together
 from tillwatch.operators.score_logs import column_per_model, known_labels, row_per_model
 from tillwatch.operators.validation import usable_rows
 from tillwatch.plans.preparation import PreparedHistory
-from tillwatch.runtime import checkpoint
+from tillwatch.runtime import checkpoint, side_by_side
 from tillwatch.sources.tables import write_and_read, write_tables
 
 # The scores that get a confusion matrix, and those whose thresholds are studied.
@@ -26,15 +26,20 @@ THRESHOLD_MODELS = (*CONFUSION_MODELS, "boost_depthwise")
 def write_profile(history: DataFrame, out: str) -> DataFrame:
     """Explore a labelled history. Returns the columns most correlated with fraud."""
     usable = usable_rows(history)
-    correlations = checkpoint(profiling.label_correlations(usable))
+    correlations, amount_histogram, feature_density = side_by_side(
+        history.sparkSession,
+        lambda: checkpoint(profiling.label_correlations(usable)),
+        lambda: profiling.amount_histograms(usable),
+        lambda: profiling.class_histograms(usable),
+    )
     strongest = profiling.strongest_correlations(correlations)
     write_tables(
         out,
         {
             "class_distribution": profiling.class_shares(usable),
-            "amount_histogram": profiling.amount_histograms(usable),
+            "amount_histogram": amount_histogram,
             "amount_time_points": profiling.amount_against_time(usable),
-            "feature_density": profiling.class_histograms(usable),
+            "feature_density": feature_density,
             "correlation_matrix": profiling.pairwise_correlations(usable, correlations),
             "top_correlated": strongest,
         },

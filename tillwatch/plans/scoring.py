@@ -75,9 +75,12 @@ def write_upload_predictions(
     """Write ``predictions``, ``set_aside`` and an ``upload_report``, and return the first."""
     scored = score_uploads(uploads, bundle, threshold)
     shown = with_rounded_scores(scored, bundle.scores) if rounded else scored
-    predictions = write_and_read(shown, f"{out}/predictions")
     unscorable = bundle.scaler.unscorable(uploads).dropDuplicates(["txn_id"])
-    set_aside = write_and_read(unscorable, f"{out}/set_aside")
+    predictions, set_aside = side_by_side(
+        uploads.sparkSession,
+        lambda: write_and_read(shown, f"{out}/predictions"),
+        lambda: write_and_read(unscorable, f"{out}/set_aside"),
+    )
     write_tables(out, {"upload_report": _count_verdicts(predictions, set_aside, "upload_id")})
     return predictions
 
