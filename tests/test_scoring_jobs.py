@@ -125,7 +125,7 @@ def test_a_long_file_is_written_in_parts_that_each_have_the_header(spark, out):
         "'FRAUD' AS prediction",
     )
     write_annotated_files(files, scored, ["s"], out, records_per_part=3)
-    assert [part.read_text().split() for part in sorted(Path(out).rglob("part-*"))] == [
+    assert sorted(part.read_text().split() for part in Path(out).rglob("part-*")) == [
         ["a,b,s,Prediction", *(f"{row_no},x,0.0001,FRAUD" for row_no in numbers)]
         for numbers in ((1, 2, 3), (4, 5))
     ]

@@ -8,6 +8,7 @@ import pytest
 
 from tests import builders
 from tests.comparing import assert_same_rows, run_sql, settings
+from tillwatch.errors import TillwatchError
 from tillwatch.queries import streams_sql
 from tillwatch.runtime import small_table
 from tillwatch.sources.tables import read_table, stream_files
@@ -143,3 +144,19 @@ def test_a_half_written_change_is_invisible(spark, out):
         table.upsert(small_table(spark, [("a", batch_id)], table.schema), batch_id)
     Path(out, "changes", "1", "_SUCCESS").unlink()
     assert table.read(spark).collect() == [("a", 0)]
+
+
+def test_a_stream_that_lost_its_progress_cannot_write_into_its_old_table(spark, out):
+    table = KeyedTable(out, "key string, value int", ("key",))
+    rows = small_table(spark, [("a", 1)], table.schema)
+    table.upsert(rows, 7)
+    with pytest.raises(TillwatchError, match="ahead of micro-batch 0"):
+        table.upsert(rows, 0)
+
+
+def test_a_keyed_table_works_where_success_markers_are_switched_off(spark, out):
+    session = spark.newSession()
+    session.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    table = KeyedTable(out, "id bigint", ("id",))
+    table.upsert(session.range(1), 0)
+    assert table.read(session).collect() == [(0,)]

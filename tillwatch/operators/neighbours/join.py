@@ -1,5 +1,6 @@
 """The Spark side of the neighbour join: place, route, tile and merge."""
 
+import logging
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -15,7 +16,10 @@ from tillwatch.operators.ordering import sample_exactly
 from tillwatch.operators.vectors import block_count, to_matrix, with_kernel
 from tillwatch.runtime import checkpoint, task_count
 
+logger = logging.getLogger(__name__)
+
 AXES_SAMPLE = 4096
+_MANY_POINTS = 5_000_000
 _CELLS_AT_ONCE = 1 << 16
 
 
@@ -42,6 +46,8 @@ class NeighbourSearch:
         Of many equal vectors only the ``k + 1`` smallest ids can ever be someone's neighbour.
         Spark drops the others before the shuffle, so a mass of copies burdens no single task.
         """
+        if n_points > _MANY_POINTS and not self.approximate:
+            logger.warning("An exact search of %d points is slow; consider approximate", n_points)
         sample = sample_exactly(points.select("txn_id", VECTOR), n_points, AXES_SAMPLE, self.seed)
         n_cells = n_points / self.cell_rows if self.approximate else block_count(n_points)
         cells = Cells.fit(to_matrix(sample.toArrow()[VECTOR]), n_cells)

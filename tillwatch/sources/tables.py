@@ -68,16 +68,23 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_files(spark, f"{data_dir}/{{{name}.parquet}}", name)
 
 
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Replace the whole Parquet table at ``path`` and mark it as complete.
+
+    Both hold whatever the cluster's defaults are, since readiness checks rely on them.
+    """
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.parquet(path, "overwrite", partition_by)
+
+
 def write_tables(folder: str, tables: Mapping[str, DataFrame]) -> None:
-    """Write each table to ``folder/<name>`` as Parquet, replacing an earlier one of that name."""
+    """Write each table to ``folder/<name>``, side by side."""
     spark = next(iter(tables.values())).sparkSession
-    concurrently(
-        spark, lambda name: tables[name].write.parquet(f"{folder}/{name}", "overwrite"), tables
-    )
+    concurrently(spark, lambda name: write_table(tables[name], f"{folder}/{name}"), tables)
 
 
 def write_and_read(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the table at ``path`` and go on from the written files instead of recomputing."""
-    writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, "overwrite", partition_by)
+    write_table(rows, path, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())

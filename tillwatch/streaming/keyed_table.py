@@ -1,13 +1,17 @@
 """A Parquet table whose rows micro-batches replace by key."""
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.errors import TillwatchError
 from tillwatch.runtime import small_table
 from tillwatch.sources.folders import entries, is_committed
+from tillwatch.sources.tables import write_table
 
 
 @dataclass(frozen=True)
@@ -26,7 +30,7 @@ class KeyedTable:
     keys: tuple[str, ...]
     compact_every: int = 20
 
-    def read(self, spark: SparkSession, before_batch: float = float("inf")) -> DataFrame:
+    def read(self, spark: SparkSession, before_batch: float = math.inf) -> DataFrame:
         """The current rows, or the rows as they were when some micro-batch began."""
         snapshot, changed = self._live_batches(spark, before_batch)
         rows = small_table(spark, [], self.schema)
@@ -36,13 +40,12 @@ class KeyedTable:
             return rows
 
         keys, reader = list(self.keys), spark.read.schema(f"{self.schema}, _cleared boolean")
-        changes = reduce(
-            DataFrame.union,
-            (
-                reader.parquet(f"{self.folder}/changes/{n}").withColumn("_batch", F.lit(n))
-                for n in changed
-            ),
-        )
+
+        def change(batch: int) -> DataFrame:
+            stored = reader.parquet(f"{self.folder}/changes/{batch}")
+            return stored.withColumn("_batch", F.lit(batch))
+
+        changes = reduce(DataFrame.union, map(change, changed))
         latest = changes.groupBy(keys).agg(F.max("_batch").alias("_batch"))
         current = changes.where("_cleared IS NULL").join(latest, [*keys, "_batch"], "left_semi")
         return (
@@ -54,26 +57,33 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int, cleared: DataFrame | None = None) -> None:
         """Let ``rows`` replace all earlier rows of their keys, and of the keys in ``cleared``."""
         spark, target = rows.sparkSession, f"{self.folder}/changes/{batch_id}"
+        snapshot, changed = self._live_batches(spark)
+        if batch_id < max([snapshot, *changed]):
+            raise TillwatchError(
+                f"{self.folder} is ahead of micro-batch {batch_id}: the stream's progress was lost"
+                " or belongs to another table. Start the job with a new output folder."
+            )
         if cleared is not None:
             markers = cleared.select(*self.keys, F.lit(True).alias("_cleared"))
             rows = rows.unionByName(markers, allowMissingColumns=True)
-        if is_committed(spark, target):
+        if batch_id in (snapshot, *changed):
             # A repeated batch is already stored, but must still run for its state to be committed.
             rows.write.format("noop").mode("append").save()
-        else:
-            rows.write.parquet(target, "overwrite")
-        if len(self._live_batches(spark, batch_id + 1)[1]) >= self.compact_every:
-            self.read(spark).write.parquet(f"{self.folder}/snapshots/{batch_id}", "overwrite")
+            return
+        write_table(rows, target)
+        if len(changed) + 1 >= self.compact_every:
+            write_table(self.read(spark), f"{self.folder}/snapshots/{batch_id}")
 
-    def _live_batches(self, spark: SparkSession, before_batch: float) -> tuple[int, list[int]]:
+    def _live_batches(
+        self, spark: SparkSession, before_batch: float = math.inf
+    ) -> tuple[int, list[int]]:
         """The batch of the latest snapshot, -1 if there is none, and those of the changes since."""
 
-        def committed(kind: str, after: int):
-            for batch in sorted(map(int, entries(spark, f"{self.folder}/{kind}")), reverse=True):
-                if after < batch < before_batch and is_committed(
-                    spark, f"{self.folder}/{kind}/{batch}"
-                ):
+        def committed(folder: str, after: int) -> Iterator[int]:
+            numbers = map(int, filter(str.isdigit, entries(spark, folder)))
+            for batch in sorted(numbers, reverse=True):
+                if after < batch < before_batch and is_committed(spark, f"{folder}/{batch}"):
                     yield batch
 
-        snapshot = next(committed("snapshots", -1), -1)
-        return snapshot, list(committed("changes", snapshot))
+        snapshot = next(committed(f"{self.folder}/snapshots", -1), -1)
+        return snapshot, list(committed(f"{self.folder}/changes", snapshot))
