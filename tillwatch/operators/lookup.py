@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.runtime import checkpoint
+from tillwatch.runtime import checkpoint, task_count
 
 BROADCAST_ROWS = 500_000
 ROWS_PER_SALT = 1_000_000
 
 # A key outside the largest 10,000 holds less than a ten-thousandth of the rows.
 SALTED_KEYS = 10_000
+_SALTS_PER_TASK = 4
 
 
 class Lookup:
@@ -36,22 +37,37 @@ class Lookup:
         """
         if self._is_small:
             return rows.join(F.broadcast(self._values), self._keys)
-        return self._attach_salted(rows, spread_by, rows_per_salt)
-
-    def _attach_salted(self, rows: DataFrame, spread_by: str, rows_per_salt: int) -> DataFrame:
-        large_keys = checkpoint(
-            rows.groupBy(self._keys)
-            .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-            .where("_salts > 1")
-            .orderBy(F.desc("_salts"))
-            .limit(SALTED_KEYS)
-        )
-        salts = F.coalesce("_salts", F.lit(1))
-
-        def salted(side: DataFrame, salt: Column) -> DataFrame:
-            marked = side.join(F.broadcast(large_keys), self._keys, "left")
-            return marked.withColumn("_salt", salt).drop("_salts")
-
-        every_salt = salted(self._values, F.explode(F.sequence(F.lit(0), salts - 1)))
-        one_salt = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
-        return one_salt.join(every_salt, [*self._keys, "_salt"]).drop("_salt")
+        return salted_join(rows, self._values, self._keys, spread_by, rows_per_salt=rows_per_salt)
+
+
+def salted_join(
+    rows: DataFrame,
+    values: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column | str,
+    how: str = "inner",
+    rows_per_salt: int = ROWS_PER_SALT,
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left join in which the ``rows`` of each large key are dealt over several tasks.
+
+    ``values`` has few rows per key. ``counts`` spares a pass over ``rows`` if the caller already
+    has the keys with their ``count`` of rows; keys that it leaves out are taken to be small.
+    """
+    counts = rows.groupBy(*keys).count() if counts is None else counts
+    most_salts = F.lit(_SALTS_PER_TASK * task_count(rows.sparkSession))
+    large_keys = checkpoint(
+        counts.where(F.col("count") > rows_per_salt)
+        .orderBy(F.desc("count"))
+        .limit(SALTED_KEYS)
+        .select(*keys, F.least(F.ceil(F.col("count") / rows_per_salt), most_salts).alias("_salts"))
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(large_keys), list(keys), "left")
+        return marked.withColumn("_salt", salt).drop("_salts")
+
+    every_salt = salted(values, F.explode(F.sequence(F.lit(0), salts - 1)))
+    one_salt = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
+    return one_salt.join(every_salt, [*keys, "_salt"], how).drop("_salt")
