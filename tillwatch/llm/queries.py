@@ -1,12 +1,25 @@
 """Each corpus operator, with its production settings, over a whole table of a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.language import fit_language_model, identify_language
+from tillwatch.llm.licenses import scan_licenses
+from tillwatch.llm.line_chunks import remove_repeated_chunks
+from tillwatch.llm.mixing import cycling_weights, plan_mix
+from tillwatch.llm.near_duplicates import Similarity, find_near_duplicates
 from tillwatch.llm.packing import cut_pieces, place_pieces
+from tillwatch.llm.personal_data import (
+    KINDS,
+    RULE_KINDS,
+    find_personal_data,
+    fit_span_model,
+    made_up_examples,
+)
 from tillwatch.llm.quality import clean_lines
+from tillwatch.llm.substrings import remove_repeated_passages
 from tillwatch.llm.tables import read_documents
+from tillwatch.llm.top_k import quantize, top_inner_products
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +31,11 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_lines(_texts(spark, data_dir)).drop("text", "clean_text")
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document gives notice of, with the words that do so."""
+    return scan_licenses(_texts(spark, data_dir))
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A fifth is ``held_out`` of training, to measure by."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
@@ -32,3 +50,56 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return place_pieces(
         pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses of 13-word passages that earlier ones have, and a digest of the rest."""
+    return remove_repeated_passages(_texts(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that are at least 85% alike, and whether it is the one kept."""
+    return find_near_duplicates(_texts(spark, data_dir), Similarity(percent=85))
+
+
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words to take of each document when the sources weigh 1, 2 and 3 in turn."""
+    docs = read_documents(spark, data_dir)
+    return plan_mix(docs, cycling_weights(docs))
+
+
+def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 50, the five others that score highest."""
+    stored = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    vectors = stored.select("vec_id", quantize("embedding").alias("vector"))
+    return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the runs of lines that came earlier in the corpus."""
+    return remove_repeated_chunks(_texts(spark, data_dir)).drop("text")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those found by rule."""
+
+    def listed(spans: Column) -> Column:
+        def entry(span: Column) -> Column:
+            label = F.concat_ws(":", span.kind, span.start, span.end).alias("label")
+            return F.struct(F.array_position(F.lit(list(KINDS)), span.kind), span.start, label)
+
+        return F.array_join(F.sort_array(F.transform(spans, entry)).label, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_rule, lambda span: span.kind == kind)).cast("long")
+
+    by_rule = F.filter("spans", lambda span: span.by_rule)
+    model = fit_span_model(made_up_examples(spark))
+    return find_personal_data(_texts(spark, data_dir), model).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in RULE_KINDS),
+        F.sha2(listed(by_rule), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
