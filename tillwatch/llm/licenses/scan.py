@@ -124,11 +124,19 @@ def _with_buckets(stretches: DataFrame, width: int, n_bands: int) -> DataFrame:
     These rows exist only inside one generated loop, up to the join that drops nearly all of them.
     """
     multipliers = [2 * half + 1 for half in Random(0).sample(range(2**29, 2**30), n_bands)]
-    band, last = F.col("band"), F.size("hashes") - 1
-    hashes = [F.col("hashes")[F.least(F.col("at") + shift, last)] for shift in range(width)]
-    least = F.least(F.lit(0xFFFFFFFF), *((one * band).bitwiseAND(0xFFFFFFFF) for one in hashes))
-    banded = stretches.withColumn("band", F.explode(F.lit(multipliers).cast("array<long>")))
-    return banded.withColumn("bucket", F.shiftleft(band, 32).bitwiseOR(least))
+    # Values that cannot be null spare the join a null check that would compute every bucket twice.
+    band, last = F.zeroifnull("band"), F.size("hashes") - 1
+    hashes = {
+        f"hash_{shift}": F.zeroifnull(F.col("hashes")[F.least(F.col("at") + shift, last)])
+        for shift in range(width)
+    }
+    read_once = F.inline(F.array(F.struct(*(one.alias(name) for name, one in hashes.items()))))
+    least = F.least(F.lit(0xFFFFFFFF), *((F.col(h) * band).bitwiseAND(0xFFFFFFFF) for h in hashes))
+    return (
+        stretches.select("*", read_once)
+        .withColumn("band", F.explode(F.lit(multipliers).cast("array<long>")))
+        .withColumn("bucket", F.shiftleft(band, 32).bitwiseOR(least))
+    )
 
 
 def _verified(candidates: DataFrame, min_containment: float, retrieval: Retrieval) -> DataFrame:
