@@ -33,6 +33,21 @@ def test_logistic_regression_reaches_the_unique_minimum(training, train_arrays):
     np.testing.assert_allclose(scores, expected)
 
 
+def test_bins_are_even_over_all_rows_and_the_same_for_any_partitions(spark):
+    values = np.random.default_rng(0).normal(size=(250_000, 4))
+    values[:, 1] = 3 + 1e-9 * values[:, 1]
+    values[::3, 2] = 0.25
+    values[:, 3] = np.arange(250_000) == 7
+    training = TrainingSet.of(vector_rows(spark, values))
+    binning = Binning.fit(training, 64)
+    for column in (0, 1):
+        ranks = np.searchsorted(np.sort(values[:, column]), binning.cuts[column]) / 250_000
+        np.testing.assert_allclose(ranks, (np.arange(63) + 0.5) / 63, atol=1 / 63)
+    assert 40 <= len(binning.cuts[2]) <= 45 and len(binning.cuts[3]) == 1
+    again = Binning.fit(replace(training, rows=training.rows.repartition(3)), 64)
+    np.testing.assert_equal(again.cuts, binning.cuts)
+
+
 def best_gain(rules, cuts, vectors, gradients, hessians) -> float:
     """The largest gain of any permitted split of some rows, trying each cut in turn."""
     goes_left = np.vstack(
@@ -53,15 +68,13 @@ def gain(rules, goes_left, gradients, hessians):
     return worth(goes_left) + worth(~goes_left) - worth(np.ones(len(gradients)))
 
 
-@pytest.mark.parametrize("tolerance", [0.0, 0.1])
 @pytest.mark.parametrize("standard", [LEAFWISE, DEPTHWISE], ids=["leafwise", "depthwise"])
-def test_boosted_trees_follow_from_all_rows_even_with_a_tiny_pilot(
-    training, train_arrays, standard, tolerance
-):
-    rules = replace(standard.rules, gain_tolerance=tolerance, max_leaves=9)
+def test_boosted_trees_are_the_greedy_ones_whatever_the_pilot(training, train_arrays, standard):
+    rules = replace(standard.rules, max_leaves=9)
     learner = replace(standard, rules=rules, n_trees=7, max_bins=32, max_pilot_rows=200)
     model = learner.fit(training)
-    cuts = Binning.fit(training, learner.max_bins, learner.seed).cuts
+    assert model.nodes == replace(learner, max_pilot_rows=100_000).fit(training).nodes
+    cuts = Binning.fit(training, learner.max_bins).cuts
     vectors, labels = train_arrays
     weights = brute_force.balanced_weights(labels)
     weights /= weights.min() if learner.weigh_up_frauds else 1
@@ -80,7 +93,7 @@ def test_boosted_trees_follow_from_all_rows_even_with_a_tiny_pilot(
                 achieved = gain(
                     rules, vectors[rows, node["feature_no"]] <= node["threshold"], *sums
                 )
-                assert achieved >= (1 - tolerance - 1e-9) * best
+                assert achieved >= (1 - 1e-9) * best
                 made.append((node["left_no"], node_no, achieved))
             else:
                 step = -sums[0].sum() / (sums[1].sum() + rules.l2)
@@ -89,7 +102,8 @@ def test_boosted_trees_follow_from_all_rows_even_with_a_tiny_pilot(
         assert len(forgone) == 9 or max(best for _, best in forgone) < 1e-6
         for first_child, _, achieved in made:
             waiting = [best for node_no, best in forgone if node_no < first_child]
-            assert achieved >= (1 - tolerance - 1e-9) * max(waiting, default=0)
+            waiting += [later for child, node_no, later in made if node_no < first_child < child]
+            assert achieved >= (1 - 1e-9) * max(waiting, default=0)
         log_odds += brute_force.tree_output(tree, vectors)
 
     (scores,) = as_arrays(model.score(training.rows, "score"), "score")
@@ -160,6 +174,16 @@ def test_a_forest_is_the_same_whether_passes_or_tasks_grow_it(forest, training):
     assert_same_rows(by_passes.nodes, forest.nodes, tolerance=0)
 
 
+@pytest.mark.parametrize("task_rows", [1000, 50], ids=["tasks", "passes"])
+def test_twins_that_differ_in_one_feature_end_in_pure_leaves(spark, task_rows):
+    vectors, is_fraud = np.zeros((400, 30)), np.arange(400) % 2
+    vectors[:200], vectors[:, 29] = 1, is_fraud
+    twins = TrainingSet.of(vector_rows(spark, vectors, is_fraud))
+    nodes = RandomForest(n_trees=10, task_rows=task_rows, wave_draws=2000).fit(twins).nodes
+    assert {leaf.leaf_value for leaf in nodes.where("feature_no < 0").collect()} == {0, 1}
+    assert_same_rows(nodes, RandomForest(n_trees=10).fit(twins).nodes, tolerance=0)
+
+
 @pytest.mark.parametrize("broadcast_nodes", [40, 3], ids=["groups of trees", "joins"])
 def test_a_forest_too_large_to_broadcast_scores_the_same(training, prepared, broadcast_nodes):
     shallow, test = RandomForest(n_trees=5, max_depth=3).fit(training), prepared.vectors("test")

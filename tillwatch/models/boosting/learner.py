@@ -4,6 +4,7 @@ import logging
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +33,10 @@ class BoostedModel(Model):
         """Add each row's log-odds of fraud."""
         return with_leaf_sum(rows, name, self.nodes).withColumn(name, self.intercept + F.col(name))
 
+    def first_trees(self, count: int) -> "BoostedModel":
+        """The model as it was after ``count`` trees."""
+        return BoostedModel(self.nodes.filter(pc.field("tree_no") < count), self.intercept)
+
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         return self.with_log_odds(rows, name).withColumn(name, sigmoid(F.col(name)))
 
@@ -51,7 +56,8 @@ class Boosting:
     """Boosting from log-odds 0, with both classes given the same total weight.
 
     With ``weigh_up_frauds`` a legitimate row weighs 1; otherwise the average row does. The sample
-    that proposes splits has at most about ``max_pilot_rows``; a smaller one costs more passes.
+    that says which nodes to measure has at most about ``max_pilot_rows``; a smaller one costs more
+    passes, and gives the same trees.
     """
 
     rules: TreeRules
@@ -68,7 +74,7 @@ class Boosting:
         counts.require_both()
         weights = (1.0, counts.fraud_weight) if self.weigh_up_frauds else counts.balanced_weights
         loss = WeightedLogLoss.of(training, weights)
-        binning = Binning.fit(training, self.max_bins, self.seed)
+        binning = Binning.fit(training, self.max_bins)
         pilot_rows = min(max(counts.n_rows // 4, _MIN_PILOT_ROWS), self.max_pilot_rows)
 
         nodes = []

@@ -1,9 +1,9 @@
 """A class-balanced random forest, grown in the two phases of PLANET (Panda et al. 2009).
 
 While a node is large, its split comes from histograms that all tasks add to; one pass serves a
-whole level of every tree. Once a node is small enough for a task, its rows are shuffled there and
-the task finishes the subtree. MLlib's forest makes passes for all 30 levels instead, which is
-about ten times slower for fully grown trees.
+whole level of a wave of trees. Once a node is small enough for a task, its rows are shuffled there
+and the task finishes the subtree. MLlib's forest makes passes for all 30 levels instead, which
+is about ten times slower for fully grown trees.
 """
 
 from tillwatch.models.forest.learner import ForestModel, RandomForest

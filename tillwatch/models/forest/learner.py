@@ -1,36 +1,26 @@
-"""The Spark jobs that grow a forest, and the fitted model."""
+"""The forest's settings, and the fitted model."""
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from functools import reduce
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillwatch.models.base import SEED, Constants, Model, TrainingSet
 from tillwatch.models.binning import MAX_BINS, Binning
-from tillwatch.models.forest.splitting import (
-    COPIES,
-    DECISION_SCHEMA,
-    Decision,
-    Node,
-    Splitter,
-    bootstrap_copies,
-)
+from tillwatch.models.forest.growth import Growth
+from tillwatch.models.forest.splitting import Splitter
 from tillwatch.models.trees import (
     BROADCAST_NODES,
     NODE_SCHEMA,
     fetch_nodes,
     with_leaf_sum,
     with_leaf_sum_by_joins,
+    with_leaf_sum_by_tiles,
 )
-from tillwatch.operators.vectors import MAX_BLOCK_ROWS, in_blocks, to_matrix, with_kernel
-from tillwatch.runtime import checkpoint, collect_bounded, task_count
-
-Batches = Iterator[pa.RecordBatch]
+from tillwatch.operators.vectors import MAX_BLOCK_ROWS, with_kernel
+from tillwatch.runtime import checkpoint
 
 
 @dataclass(frozen=True)
@@ -38,7 +28,8 @@ class ForestModel(Model):
     """Trees whose leaves hold fraud shares; the score is their mean.
 
     Fully grown trees get larger with the training data, so the nodes stay a DataFrame. They are
-    broadcast in groups of trees of at most ``broadcast_nodes``, or joined if one tree has more.
+    broadcast only if they number at most ``broadcast_nodes``. Otherwise groups of trees of that
+    size meet blocks of rows on the executors, and a tree that is larger still is walked by joins.
     """
 
     family = "forest"
@@ -47,25 +38,14 @@ class ForestModel(Model):
     broadcast_nodes: int = BROADCAST_NODES
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
-        sizes = dict(self.nodes.groupBy("tree_no").count().collect())
-        trees, per_group = sorted(sizes), self.broadcast_nodes // max(sizes.values())
-        if per_group:
-            groups = [trees[start : start + per_group] for start in range(0, len(trees), per_group)]
-            summed = self._sum_by_groups(rows, name, groups)
+        sizes = [row["count"] for row in self.nodes.groupBy("tree_no").count().collect()]
+        if sum(sizes) <= self.broadcast_nodes:
+            summed = with_leaf_sum(rows, name, fetch_nodes(self.nodes))
+        elif trees_per_tile := self.broadcast_nodes // max(sizes):
+            summed = with_leaf_sum_by_tiles(rows, name, self.nodes, trees_per_tile)
         else:
             summed = with_leaf_sum_by_joins(rows, name, self.nodes)
-        return summed.withColumn(name, F.col(name) / len(trees))
-
-    def _sum_by_groups(self, rows: DataFrame, name: str, groups: list[list[int]]) -> DataFrame:
-        rows = rows.withColumn(name, F.lit(0.0))
-        for number, trees in enumerate(groups):
-            nodes = fetch_nodes(self.nodes.where(F.col("tree_no").between(trees[0], trees[-1])))
-            rows = (
-                with_leaf_sum(checkpoint(rows) if number else rows, "_votes", nodes)
-                .withColumn(name, F.col(name) + F.col("_votes"))
-                .drop("_votes")
-            )
-        return rows
+        return summed.withColumn(name, F.col(name) / len(sizes))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         return self.nodes
@@ -79,9 +59,10 @@ class ForestModel(Model):
 class RandomForest:
     """Gini trees on bootstrap draws, grown until their leaves are pure or ``max_depth`` deep.
 
-    Each node tries the square root of the number of features. A tree draws as many rows as there
-    are, or ``max_draws``; set that or ``min_leaf_rows`` to keep the trees of a huge history to a
-    usable size. ``task_rows`` only says when a task takes over a node and leaves the trees as is.
+    Each node tries the square root of the number of features, drawn from those that vary in it. A
+    tree draws as many rows as there are, or ``max_draws``; set that or ``min_leaf_rows`` to keep
+    the trees of a huge history to a usable size. ``task_rows`` says when a task takes over a node
+    and ``wave_draws`` how many draws are shuffled at once; neither changes the trees.
     """
 
     n_trees: int = 100
@@ -89,6 +70,7 @@ class RandomForest:
     min_leaf_rows: int = 1
     max_draws: int | None = None
     task_rows: int = MAX_BLOCK_ROWS
+    wave_draws: int = 1_000_000_000
     seed: int = SEED
 
     def __post_init__(self):
@@ -96,98 +78,25 @@ class RandomForest:
             raise ValueError(f"A tree can be from 1 to 30 levels deep: {self.max_depth}")
 
     def fit(self, training: TrainingSet) -> ForestModel:
-        """Split the large nodes level by level, then finish all subtrees in one shuffle."""
-        training.counts.require_both()
-        binning = Binning.fit(training, MAX_BINS, self.seed)
+        """Bin the rows once, then grow the trees in waves of at least one."""
+        counts = training.counts
+        counts.require_both()
+        binning = Binning.fit(training, MAX_BINS)
         splitter = Splitter(
-            binning, training.counts.balanced_weights, self.max_depth, self.min_leaf_rows, self.seed
+            binning, counts.balanced_weights, self.max_depth, self.min_leaf_rows, self.seed
         )
         binned = with_kernel(
             training.rows, "bins", lambda z: binning.apply(z).view(np.int8), "array<tinyint>", 8192
         )
         key = F.xxhash64(F.lit(self.seed), "txn_id").alias("key")
-        draws_per_row = min(self.max_draws / training.counts.n_rows, 1.0) if self.max_draws else 1.0
         binned = checkpoint(binned.select("bins", "is_fraud", key))
-        growth = _Growth(splitter, binned, draws_per_row)
-
-        large, small = {(tree_no, 0) for tree_no in range(self.n_trees)}, set()
-        while large:
-            children = [child for decision in growth.decide(large) for child in decision.children()]
-            sizes = {
-                node: sum(counts) for node, counts in children if splitter.may_split(node, counts)
-            }
-            large = {node for node, size in sizes.items() if size > self.task_rows}
-            small |= sizes.keys() - large
-        return ForestModel(checkpoint(growth.finish(small)))
-
-
-def _node(group_key: tuple) -> Node:
-    return tuple(part.as_py() for part in group_key)
-
-
-class _Growth:
-    """A forest under construction: the binned rows, and the decisions made for large nodes."""
-
-    def __init__(self, splitter: Splitter, binned: DataFrame, draws_per_row: float):
-        self._splitter, self._binned, self._draws_per_row = splitter, binned, draws_per_row
-        self._top: dict[Node, Decision] = {}
-
-    def decide(self, nodes: set[Node]) -> list[Decision]:
-        """Split large nodes: every task counts its rows, and one task per node adds the counts."""
-        splitter = self._splitter
-
-        def add_and_decide(key: tuple, batches: Batches) -> Batches:
-            shares = (share.as_buffer() for batch in batches for share in batch["share"])
-            decision = splitter.decide(_node(key), sum(map(np.frombuffer, shares)))
-            yield pa.RecordBatch.from_pylist([decision._asdict()])
-
-        histograms = self._by_node(nodes, splitter.histogram)
-        level = histograms.applyInArrow(add_and_decide, DECISION_SCHEMA)
-        rows = collect_bounded(level, BROADCAST_NODES - len(self._top), "This level of the forest")
-        decided = {tuple(row["node"]): Decision(**row) for row in rows.to_pylist()}
-        self._top |= decided
-        return list(decided.values())
-
-    def finish(self, nodes: set[Node]) -> DataFrame:
-        """The whole node table, growing the subtree of each small node where its rows are sent."""
-        splitter, row_bytes = self._splitter, len(self._splitter.binning.cuts) + 2
-
-        def grow_subtree(key: tuple, shares: pa.Table) -> pa.Table:
-            rows = np.frombuffer(b"".join(shares["share"].to_pylist()), np.uint8)
-            return splitter.nodes_of(splitter.grow(_node(key), rows.reshape(-1, row_bytes)))
-
-        top = splitter.nodes_of(self._top.values())
-        return (
-            self._by_node(nodes, lambda node, rows: rows)
-            .applyInArrow(grow_subtree, from_arrow_schema(NODE_SCHEMA))
-            .union(self._binned.sparkSession.createDataFrame(top))
-        )
 
-    def _by_node(
-        self, nodes: set[Node], summarise: Callable[[Node, np.ndarray], np.ndarray]
-    ) -> GroupedData:
-        """Lead each partition's draws down to ``nodes``, and group their summaries by node."""
-        top, draws_per_row = self._top, self._draws_per_row
-
-        def descend(node: Node, rows: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
-            if len(rows) and node in nodes:
-                yield *node, summarise(node, rows).tobytes()
-            elif len(rows) and node in top:
-                for (child, _), child_rows in zip(top[node].children(), top[node].divide(rows)):
-                    yield from descend(child, child_rows)
-
-        def route(block: pa.Table) -> Batches:
-            keys, labels = block["key"].to_numpy(), block["is_fraud"].to_numpy().astype(np.uint8)
-            bins = to_matrix(block["bins"]).view(np.uint8)
-            rows = np.column_stack([bins, labels, np.zeros_like(labels)])
-            for tree_no in sorted({tree_no for tree_no, _ in nodes}):
-                rows[:, COPIES] = copies = bootstrap_copies(keys, tree_no, draws_per_row)
-                if shares := list(descend((tree_no, 0), rows.compress(copies > 0, axis=0))):
-                    yield pa.record_batch(list(zip(*shares)), ["tree_no", "node_no", "share"])
-
-        shares = self._binned.mapInArrow(
-            lambda batches: chain.from_iterable(map(route, in_blocks(batches))),
-            "tree_no bigint, node_no bigint, share binary",
+        n_draws = min(self.max_draws or counts.n_rows, counts.n_rows)
+        growth = Growth(splitter, counts.n_rows, n_draws / counts.n_rows, self.task_rows)
+        trees, per_wave = range(self.n_trees), max(self.wave_draws // n_draws, 1)
+        tables = (
+            table
+            for first in trees[::per_wave]
+            for table in growth.node_tables(binned, trees[first : first + per_wave])
         )
-        tasks = task_count(self._binned.sparkSession)
-        return shares.repartition(tasks, "tree_no", "node_no").groupBy("tree_no", "node_no")
+        return ForestModel(reduce(DataFrame.union, tables))

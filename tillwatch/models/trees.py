@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.columns import VECTOR
 from tillwatch.operators.lookup import Lookup
-from tillwatch.operators.vectors import with_kernel
+from tillwatch.operators.vectors import block_count, to_matrix, with_kernel
 from tillwatch.runtime import checkpoint, collect_bounded
 
 # A row goes to left_no if its feature is at most the threshold. Node 0 is the root; leaves have
@@ -92,6 +92,43 @@ def with_leaf_sum(rows: DataFrame, name: str, nodes: pa.Table) -> DataFrame:
     return with_kernel(rows, name, Trees.of(nodes).leaf_sum, chunk_rows=256)
 
 
+def with_leaf_sum_by_tiles(
+    rows: DataFrame, name: str, nodes: DataFrame, trees_per_tile: int
+) -> DataFrame:
+    """:func:`with_leaf_sum` for many large trees: each block of rows meets each group of trees."""
+
+    def sum_tile(block: pa.Table, some_nodes: pa.Table) -> pa.Table:
+        sums = np.zeros(block.num_rows)
+        if block.num_rows and some_nodes.num_rows:
+            chunks = np.array_split(to_matrix(block[VECTOR]), block.num_rows // 256 + 1)
+            sums = np.concatenate(list(map(Trees.of(some_nodes).leaf_sum, chunks)))
+        return block.select(["_row", "trees"]).append_column("sum", [sums])
+
+    numbered = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
+    n_blocks, (last_tree,) = block_count(numbered.count()), nodes.agg(F.max("tree_no")).first()
+    blocks = numbered.selectExpr(
+        "_row",
+        VECTOR,
+        f"pmod(xxhash64(_row), {n_blocks}) AS block",
+        f"explode(sequence(0L, {last_tree // trees_per_tile}L)) AS trees",
+    )
+    groups = nodes.selectExpr(
+        "*",
+        f"explode(sequence(0L, {n_blocks - 1}L)) AS block",
+        f"tree_no div {trees_per_tile} AS trees",
+    )
+    # Adding the groups in their order gives equal rows equal scores to the last bit.
+    in_order = "aggregate(sort_array(collect_list((trees, sum))).sum, 0D, (a, b) -> a + b)"
+    sums = (
+        blocks.groupBy("block", "trees")
+        .cogroup(groups.groupBy("block", "trees"))
+        .applyInArrow(sum_tile, "_row long, trees long, sum double")
+        .groupBy("_row")
+        .agg(F.expr(in_order).alias("_sum"))
+    )
+    return numbered.join(sums, "_row").withColumn(name, F.col("_sum")).drop("_row", "_sum")
+
+
 def with_leaf_sum_by_joins(rows: DataFrame, name: str, nodes: DataFrame) -> DataFrame:
     """:func:`with_leaf_sum` for trees too large to broadcast, at the price of a join per level."""
     numbered = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
