@@ -9,11 +9,12 @@ from tests import brute_force
 from tests.builders import as_arrays, vector_rows
 from tests.comparing import settings
 from tillwatch.columns import VECTOR
-from tillwatch.errors import TrainingDataError
+from tillwatch.errors import ConvergenceError, TrainingDataError
 from tillwatch.models import svm
 from tillwatch.models.base import TrainingSet
 from tillwatch.models.isolation import IsolationForest, expected_path_length
 from tillwatch.models.lof import LocalOutlierFactor
+from tillwatch.models.trees import node_table
 from tillwatch.operators.neighbours import NeighbourSearch, row_per_neighbour
 from tillwatch.operators.neighbours.cells import Cells
 from tillwatch.operators.neighbours.tiles import closest_points
@@ -51,6 +52,17 @@ def test_isolation_scores_follow_from_path_lengths(training, prepared):
     assert brute_force.trees_of(again.nodes) == trees
 
 
+def test_isolation_trees_draw_independently_from_all_rows(spark):
+    def list_rows(forest, offered):
+        tree_no, drawn = offered["tree_no"][0].as_py(), offered.sort_by("draw")[: forest.tree_rows]
+        return node_table([(tree_no, no, 0, -1, 0, -1, -1, 0, 1) for no in drawn["txn_id"].to_pylist()])
+
+    listing = type("Listing", (IsolationForest,), {"_grow": list_rows})
+    model = listing(n_trees=20, tree_rows=50).fit(TrainingSet.of(vector_rows(spark, range(20_000))))
+    assert model.nodes.num_rows == 1000
+    assert len(model.nodes["node_no"].unique()) == pytest.approx(20_000 * (1 - 0.9975**20), abs=20)
+
+
 def test_an_isolation_forest_needs_two_rows_and_accepts_equal_ones(spark):
     with pytest.raises(TrainingDataError, match="two legitimate"):
         IsolationForest().fit(TrainingSet.of(vector_rows(spark, [1, 2], is_fraud=[0, 1])))
@@ -73,7 +85,7 @@ def test_the_svm_is_optimal_on_the_earliest_rows(training, normal, monkeypatch):
     np.testing.assert_allclose(raw, scores)
 
 
-def test_the_reduced_svm_learns_from_the_rows_beyond_its_sample(training, normal):
+def test_the_reduced_svm_learns_from_the_rows_beyond_its_sample(training, normal, monkeypatch):
     def objective(model):
         """The primal objective over all rows, at the best offset."""
         scores = brute_force.radial_kernel(normal, model.points, model.gamma) @ model.weights
@@ -83,10 +95,12 @@ def test_the_reduced_svm_learns_from_the_rows_beyond_its_sample(training, normal
 
     exact = svm.OneClassSvm().fit(training)
     optimum = objective(replace(exact, weights=exact.weights / exact.weights.sum()))
-    start, refitted = (
-        objective(svm.ReducedOneClassSvm(sample_rows=400, max_passes=passes).fit(training))
-        for passes in (1, 40)
-    )
+    refitted = objective(svm.ReducedOneClassSvm(sample_rows=400).fit(training))
+    with pytest.raises(ConvergenceError):
+        svm.ReducedOneClassSvm(sample_rows=400, max_passes=1).fit(training)
+    assert objective(svm.ReducedOneClassSvm().fit(training)) == pytest.approx(optimum, rel=0.05)
+    monkeypatch.setattr(svm, "minimise", lambda *_, start, **__: start)
+    start = objective(svm.ReducedOneClassSvm(sample_rows=400).fit(training))
     assert optimum <= refitted < start - 0.1 * (start - optimum)
 
 
@@ -135,15 +149,15 @@ def test_cells_out_of_reach_are_skipped_and_none_within_reach_is():
     points = np.random.default_rng(0).normal(size=(600, 6))
     cells = Cells.fit(points, 64)
     homes = cells.home(points)
-    reached = cells.nearby(points, np.full(600, 1.0), probes=None).to_pylist()
+    reached = cells.nearby(points, np.full(600, 1.0)).to_pylist()
     assert np.mean(list(map(len, reached))) < 20
     for point, home, others in zip(points, homes, reached):
         assert set(homes[np.linalg.norm(points - point, axis=1) <= 1]) <= {home, *others}
 
 
-def test_the_approximate_join_falls_back_where_cells_are_too_sparse(spark):
+def test_the_approximate_join_goes_further_where_cells_are_too_sparse(spark):
     points = vector_rows(spark, np.random.default_rng(0).normal(size=(256, 8)))
-    search = NeighbourSearch(approximate=True, cell_rows=2, probes_per_axis=1)
+    search = NeighbourSearch(approximate=True, cell_rows=2, recall=0.1)
     found = search.index(points, 256, k=18).nearest(points, exclude_self=True).collect()
     assert [len(set(row.neighbour_ids) - {row.txn_id}) for row in found] == [18] * 256
 
@@ -173,3 +187,27 @@ def test_approximate_outlier_factors_are_mostly_within_five_percent(spark, mediu
     (exact,) = as_arrays(anomalies.lof(spark, medium_dir), "outlier_factor")
     (approximate,) = as_arrays(anomalies.approx_lof(spark, medium_dir), "outlier_factor")
     assert np.mean(np.abs(approximate / exact - 1) <= 0.05) >= 0.9
+
+
+@pytest.mark.parametrize("n_points", [1000, 16_000])
+def test_the_approximate_join_keeps_its_recall_as_cells_multiply(spark, n_points):
+    points = np.random.default_rng(0).normal(size=(n_points + 100, 30))
+    queries, points = points[:100], points[100:]
+    search = NeighbourSearch(approximate=True, cell_rows=64)
+    index = search.index(vector_rows(spark, points), n_points, k=20)
+    (found,) = as_arrays(index.nearest(vector_rows(spark, queries)), "neighbour_ids")
+    _, true, distances = (a.reshape(100, 20) for a in closest_points(queries, points, 20))
+    assert np.mean([np.isin(*both) for both in zip(true, found)]) >= search.recall
+    visits = index.cells.nearby(queries, index.reach * distances[:, -1]).value_lengths()
+    assert np.mean(visits) < 0.7 * 2 ** len(index.cells.axes)
+
+
+def test_approximate_factors_hold_their_bound_with_many_small_cells(spark):
+    points = np.random.default_rng(0).standard_t(5, size=(4300, 30))
+    training, queries = TrainingSet.of(vector_rows(spark, points[300:])), vector_rows(spark, points[:300])
+    exact, approximate = (
+        as_arrays(LocalOutlierFactor(search=search).fit(training).score(queries, "raw"), "raw")[0]
+        for search in (NeighbourSearch(), NeighbourSearch(approximate=True, cell_rows=48))
+    )
+    assert (approximate != exact).any()
+    assert np.mean(np.abs(approximate / exact - 1) <= 0.05) >= 0.9

@@ -9,7 +9,7 @@ import pytest
 from tests import builders
 from tests.comparing import assert_same_rows, plan_of, settings
 from tillwatch.operators.copies import each_once, first_arrivals
-from tillwatch.operators.lookup import Lookup
+from tillwatch.operators.lookup import Lookup, salted_join
 from tillwatch.queries import anomalies, blending, evaluation, explanation, scoring
 from tillwatch.sources.tables import stream_files
 
@@ -31,7 +31,7 @@ def test_results_are_the_same_when_no_lookup_can_be_broadcast(
     usual = query(spark, awkward_dir).toArrow()
 
     def attach_by_shuffle(lookup, rows, spread_by):
-        return lookup._attach_salted(rows, spread_by, rows_per_salt=5)
+        return salted_join(rows, lookup._values, lookup._keys, spread_by, rows_per_salt=5)
 
     monkeypatch.setattr(Lookup, "attach", attach_by_shuffle)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

@@ -19,5 +19,9 @@ class TrainingDataError(TillwatchError, ValueError):
     """The training split cannot support the requested model."""
 
 
+class ConvergenceError(TillwatchError):
+    """An iterative fit did not settle within the passes that it was allowed."""
+
+
 class BundleError(TillwatchError):
     """A model bundle is absent, incomplete or lacks a requested model."""

@@ -13,7 +13,7 @@ from tillwatch.columns import VECTOR
 from tillwatch.errors import TrainingDataError
 from tillwatch.models.base import SEED, Constants, Model, TrainingSet
 from tillwatch.models.trees import NODE_SCHEMA, fetch_nodes, node_table, with_leaf_sum
-from tillwatch.operators.ordering import draw_ceiling, sample_exactly, uniform_draw
+from tillwatch.operators.ordering import draw_ceiling, uniform_draw
 from tillwatch.operators.vectors import to_matrix
 from tillwatch.runtime import ship_package, task_count
 
@@ -59,19 +59,18 @@ class IsolationForest:
     seed: int = SEED
 
     def fit(self, training: TrainingSet) -> IsolationModel:
-        """Draw a uniform pool in one scan, then each tree's rows from the pool."""
+        """Let every tree draw from all rows in one scan; little more than the draws is shuffled."""
         available = training.counts.n_legitimate
         if available < 2:
             raise TrainingDataError(
                 f"An isolation forest needs two legitimate training rows, but has {available}."
             )
         ship_package(training.spark)
-        pool_size = min(self.n_trees * self.tree_rows, available)
+        every_tree = f"explode(sequence(0, {self.n_trees - 1})) AS tree_no"
         nodes = (
-            sample_exactly(training.legitimate, available, pool_size, self.seed)
-            .selectExpr("txn_id", VECTOR, f"explode(sequence(0, {self.n_trees - 1})) AS tree_no")
+            training.legitimate.selectExpr("txn_id", VECTOR, every_tree)
             .withColumn("draw", uniform_draw(self.seed, "tree_no", "txn_id"))
-            .where(F.col("draw") <= draw_ceiling(self.tree_rows, pool_size))
+            .where(F.col("draw") <= draw_ceiling(self.tree_rows, available))
             .repartition(min(task_count(training.spark), self.n_trees), "tree_no")
             .groupBy("tree_no")
             .applyInArrow(lambda offered: self._grow(offered), from_arrow_schema(NODE_SCHEMA))

@@ -1,6 +1,6 @@
 """Local outlier factor (Breunig et al. 2000) of new rows against the legitimate training rows."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwatch.columns import VECTOR
 from tillwatch.errors import TrainingDataError
 from tillwatch.models.base import Constants, Model, TrainingSet
-from tillwatch.operators.lookup import Lookup
+from tillwatch.operators.lookup import Lookup, salted_join
 from tillwatch.operators.neighbours import NeighbourIndex, NeighbourSearch, row_per_neighbour
 from tillwatch.operators.neighbours.tiles import closest_points
 from tillwatch.operators.vectors import to_matrix, with_kernel
@@ -28,7 +28,8 @@ class OutlierFactorModel(Model):
 
     The raw score is minus the outlier factor: the neighbours' mean density over the row's own.
     The points are as many as the training rows, so they are broadcast only if a count shows them
-    to be few, and joined otherwise.
+    to be few and the search is exact, and joined otherwise. The ``index`` is saved with the model,
+    as each point's ``cell`` and some constants, so scoring never places the points again.
     """
 
     family = "outlier_factor"
@@ -42,7 +43,7 @@ class OutlierFactorModel(Model):
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         n_points = self.index.n_points if self.index else self.points.count()
         k = min(self.neighbours, n_points - 1)
-        if n_points <= self.broadcast_points:
+        if n_points <= self.broadcast_points and not self.search.approximate:
             return self._score_by_broadcast(rows, name, k)
         points = self.points.selectExpr("point_no AS txn_id", f"coords AS {VECTOR}")
         return self._score_by_join(rows, name, self.index or self.search.index(points, n_points, k))
@@ -70,8 +71,7 @@ class OutlierFactorModel(Model):
             for value in ("lrd", "reach")
         )
         scores = (
-            Lookup(densities, ["neighbour_id"])
-            .attach(row_per_neighbour(found), spread_by="txn_id")
+            salted_join(row_per_neighbour(found), densities, ["neighbour_id"], spread_by="txn_id")
             .groupBy(F.col("txn_id").alias("_row"))
             .agg(F.expr(in_order).alias("near"))
             .select("_row", (-mean_density * (_MIN_REACH + mean_reach)).alias("_raw"))
@@ -82,14 +82,21 @@ class OutlierFactorModel(Model):
         return self.points
 
     def constants(self) -> Constants:
-        return {"neighbours": self.neighbours, "approximate": self.search.approximate}
+        of_index = self.index.numbers() if self.index else {}
+        return {"neighbours": self.neighbours, **asdict(self.search), **of_index}
 
     @classmethod
     def from_table(cls, table: DataFrame, constants: Constants) -> "OutlierFactorModel":
+        columns, index = ["point_no", "coords", "k_distance", "lrd"], None
+        if "planes" in constants:
+            columns.append("cell")
+            placed = table.selectExpr("cell", "point_no AS neighbour_id", "coords AS point")
+            index = NeighbourIndex.from_numbers(constants, placed.where("cell IS NOT NULL"))
         return cls(
-            table.select("point_no", "coords", "k_distance", "lrd"),
+            table.select(columns),
             int(constants.get("neighbours", NEIGHBOURS)),
-            NeighbourSearch(approximate=bool(constants.get("approximate"))),
+            NeighbourSearch.from_numbers(constants),
+            index=index,
         )
 
 
@@ -123,5 +130,6 @@ class LocalOutlierFactor:
             .selectExpr(
                 "txn_id AS point_no", f"{VECTOR} AS coords", "own_k_distance AS k_distance", "lrd"
             )
+            .join(index.points.selectExpr("neighbour_id AS point_no", "cell"), "point_no", "left")
         )
         return OutlierFactorModel(checkpoint(points), self.neighbours, self.search, index=index)

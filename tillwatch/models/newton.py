@@ -4,16 +4,14 @@ With few parameters a pass can afford to sum the whole Hessian, and about ten pa
 work of the many dozens that a gradient method needs.
 """
 
-import logging
 from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from tillwatch.errors import ConvergenceError
 from tillwatch.operators.vectors import sum_kernel
 
-logger = logging.getLogger(__name__)
-
 # An objective's value, gradient and Hessian at some point.
 Expansion = tuple[float, np.ndarray, np.ndarray]
 
@@ -38,7 +36,7 @@ def minimise(
     """Minimise ``penalty(at)`` plus ``loss(vectors, at)`` summed over all batches of ``rows``.
 
     Ends once a step promises less than ``tolerance`` of the objective. A step that does not lower
-    the objective is shortened.
+    the objective is shortened. Stops with an error if ``max_passes`` do not suffice.
     """
     size = len(start)
 
@@ -59,5 +57,4 @@ def minimise(
         step = -np.linalg.solve(hessian + 1e-9 * np.eye(size), gradient)
         if -gradient @ step < tolerance * abs(lowest):
             return solution + step
-    logger.warning("Newton's method had not converged after %d passes", max_passes)
-    return solution
+    raise ConvergenceError(f"Newton's method had not converged after {max_passes} passes.")

@@ -86,12 +86,13 @@ class ReducedOneClassSvm:
 
     The support vectors of a uniform sample serve as the points, since they lie in the outer shell
     where the boundary runs. Their weights are then fitted to all rows by Newton's method in the
-    primal (Chapelle 2007), with the hinge loss rounded off over ``smoothing`` of the offset.
+    primal (Chapelle 2007), with the hinge loss rounded off over ``smoothing`` of the offset. A small
+    history takes the same steps, so scores have one scale at every size.
     """
 
     sample_rows: int = EXACT_FIT_ROWS
     smoothing: float = 0.02
-    max_passes: int = 40
+    max_passes: int = 200
     seed: int = SEED
 
     def fit(self, training: TrainingSet) -> KernelModel:
@@ -101,7 +102,7 @@ class ReducedOneClassSvm:
         n_sampled = min(self.sample_rows, n_rows)
         sample = _laid_out(sample_exactly(rows, n_rows, n_sampled, self.seed), n_sampled)
         start = _solve_dual(sample, nu * n_sampled, _gamma(rows))
-        return start if n_sampled == n_rows else self._refit(start, rows, nu * n_rows)
+        return self._refit(start, rows, nu * n_rows)
 
     def _refit(self, start: KernelModel, rows: DataFrame, outside: float) -> KernelModel:
         """Minimise w'Kw/2 - offset + sum(hinge(offset - score)) / outside, over w and offset."""

@@ -6,7 +6,8 @@ that radius. Each search is an equi-join on the cell, cut into tiles of bounded
 
 How much the exact join can skip depends on the data. Where vectors fill all dimensions evenly,
 little can be ruled out and its cost nears queries times points. The approximate join uses small
-cells and visits only the nearest few, so that its cost grows about as n log n.
+cells and visits only those within a share of the radius. That share is measured when the index is
+built, as what it takes to find the wanted part of the true neighbours at this size of the data.
 """
 
 from tillwatch.operators.neighbours.join import NeighbourIndex, NeighbourSearch, row_per_neighbour

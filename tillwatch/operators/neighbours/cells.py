@@ -1,6 +1,7 @@
 """Cut the space of feature vectors into cells whose distance from any vector is easy to bound."""
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +23,7 @@ class Cells:
         """About ``n_cells`` cells. The sample affects their balance, never an exact result."""
         centred = sample - sample.mean(axis=0)
         by_variance = np.linalg.eigh(centred.T @ centred).eigenvectors.T[::-1]
-        axes = by_variance[: max(round(math.log2(n_cells)), 1)]
+        axes = by_variance[: max(round(math.log2(n_cells)), 1)].copy()
         return cls(axes, np.median(sample @ axes.T, axis=0))
 
     def _offsets(self, vectors: np.ndarray) -> np.ndarray:
@@ -32,22 +33,37 @@ class Cells:
         """The cell that each vector lies in."""
         return (self._offsets(vectors) > 0) @ (1 << np.arange(len(self.axes)))
 
-    def nearby(self, vectors: np.ndarray, radii: np.ndarray, probes: int | None) -> pa.ListArray:
-        """Per vector, the other cells within its radius; at most the ``probes`` nearest if given.
+    def gaps(self, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """The distance from each vector to one cell.
 
-        The axes are orthogonal, so a cell's squared distance is the sum of the squared offsets
-        along the axes that must be crossed to reach it.
+        The axes are orthogonal, so its square is the sum of the squared offsets along the axes that
+        must be crossed to reach the cell.
         """
-        cells = self.home(vectors)[:, None]
-        gaps = np.zeros(cells.shape)
+        crossed = (self.home(vectors) ^ cells)[:, None] >> np.arange(len(self.axes)) & 1
+        return np.linalg.norm(self._offsets(vectors) * crossed, axis=1)
+
+    def nearby(self, vectors: np.ndarray, radii: np.ndarray) -> pa.ListArray:
+        """Per vector, the other cells within its radius. No further ones are ever listed."""
+        limits = np.square(radii + _SLACK * (1 + np.linalg.norm(vectors, axis=1)))
+        owner, cells, gaps = np.arange(len(vectors)), self.home(vectors), np.zeros(len(vectors))
         for bit, crossing in enumerate(np.square(self._offsets(vectors)).T):
-            cells = np.hstack([cells, cells ^ (1 << bit)])
-            gaps = np.hstack([gaps, gaps + crossing[:, None]])
-            if probes is not None and cells.shape[1] > probes + 1:
-                nearest = np.argsort(gaps, axis=1, kind="stable")[:, : probes + 1]
-                cells, gaps = (np.take_along_axis(a, nearest, axis=1) for a in (cells, gaps))
-        slack = _SLACK * (1 + np.linalg.norm(vectors, axis=1))
-        reached = ~(np.sqrt(gaps[:, 1:]) > (radii + slack)[:, None])
-        return pa.ListArray.from_arrays(
-            np.r_[0, reached.sum(axis=1).cumsum()], cells[:, 1:][reached]
-        )
+            further = gaps + crossing[owner]
+            reached = ~(further > limits[owner])
+            cells = np.append(cells, cells[reached] ^ (1 << bit))
+            owner, gaps = np.append(owner, owner[reached]), np.append(gaps, further[reached])
+        owner, cells = owner[len(vectors) :], cells[len(vectors) :]
+        ends = np.bincount(owner, minlength=len(vectors)).cumsum()
+        return pa.ListArray.from_arrays(np.r_[0, ends], cells[np.argsort(owner, kind="stable")])
+
+    def numbers(self) -> dict[str, float]:
+        """The cells as named numbers, to be stored."""
+        planes = np.column_stack([self.medians, self.axes])
+        named = {f"plane.{a}.{b}": float(value) for (a, b), value in np.ndenumerate(planes)}
+        return {"planes": planes.shape[0], "plane_size": planes.shape[1], **named}
+
+    @classmethod
+    def from_numbers(cls, numbers: Mapping[str, float]) -> "Cells":
+        """The inverse of :meth:`numbers`."""
+        shape = int(numbers["planes"]), int(numbers["plane_size"])
+        planes = np.reshape([numbers[f"plane.{a}.{b}"] for a, b in np.ndindex(shape)], shape)
+        return cls(planes[:, 1:].copy(), planes[:, 0].copy())

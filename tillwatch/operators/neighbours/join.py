@@ -1,7 +1,8 @@
 """The Spark side of the neighbour join: place, route, tile and merge."""
 
 import logging
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, fields, replace
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +14,15 @@ from tillwatch.operators.lookup import Lookup
 from tillwatch.operators.neighbours.cells import Cells
 from tillwatch.operators.neighbours.tiles import NEIGHBOURS_SCHEMA, merge_candidates, search_tile
 from tillwatch.operators.ordering import sample_exactly
-from tillwatch.operators.vectors import block_count, to_matrix, with_kernel
+from tillwatch.operators.vectors import block_count, in_blocks, to_matrix, with_kernel
 from tillwatch.runtime import checkpoint, task_count
 
 logger = logging.getLogger(__name__)
 
 AXES_SAMPLE = 4096
+RECALL_SAMPLE = 512
 _MANY_POINTS = 5_000_000
-_CELLS_AT_ONCE = 1 << 16
+_CELLS_AT_ONCE = 1 << 20
 
 
 def row_per_neighbour(found: DataFrame) -> DataFrame:
@@ -32,14 +34,23 @@ def row_per_neighbour(found: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class NeighbourSearch:
-    """How neighbours are looked for. No task holds more than about ``tile_rows`` of either side."""
+    """How neighbours are looked for. No task holds more than about ``tile_rows`` of either side.
+
+    An approximate search has cells of about ``cell_rows`` points, and goes as far as it must to
+    find the share ``recall`` of the true neighbours.
+    """
 
     approximate: bool = False
     cell_rows: int = 1024
-    probes_per_axis: int = 2
+    recall: float = 0.8
     tile_rows: int = 50_000
     seed: int = 42
 
+    @classmethod
+    def from_numbers(cls, numbers: Mapping[str, float]) -> "NeighbourSearch":
+        """The settings that were stored under their names; absent ones keep their defaults."""
+        return cls(**{f.name: f.type(numbers[f.name]) for f in fields(cls) if f.name in numbers})
+
     def index(self, points: DataFrame, n_points: int, k: int) -> "NeighbourIndex":
         """Place ``n_points`` rows of ``txn_id`` and vector in cells, for searches of ``k``.
 
@@ -50,7 +61,8 @@ class NeighbourSearch:
             logger.warning("An exact search of %d points is slow; consider approximate", n_points)
         sample = sample_exactly(points.select("txn_id", VECTOR), n_points, AXES_SAMPLE, self.seed)
         n_cells = n_points / self.cell_rows if self.approximate else block_count(n_points)
-        cells = Cells.fit(to_matrix(sample.toArrow()[VECTOR]), n_cells)
+        sampled = to_matrix(sample.toArrow()[VECTOR])
+        cells = Cells.fit(sampled, n_cells)
         # A 128-bit hash stands in for the vector, which is slow to sort by.
         equal_vectors = Window.partitionBy(*(F.xxhash64(F.lit(half), VECTOR) for half in (0, 1)))
         eligible = (
@@ -61,18 +73,63 @@ class NeighbourSearch:
         placed = with_kernel(eligible, "cell", cells.home, "bigint").select(
             "cell", F.col("txn_id").alias("neighbour_id"), F.col(VECTOR).alias("point")
         )
-        return NeighbourIndex(self, cells, checkpoint(placed), n_points, k)
+        index = NeighbourIndex(self, cells, checkpoint(placed), n_points, k)
+        return index.calibrated(sampled[:RECALL_SAMPLE]) if self.approximate else index
 
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """Points placed in cells, ready to be joined with any number of query tables."""
+    """Points placed in cells, ready to be joined with any number of query tables.
+
+    A query visits the cells within ``reach`` times its radius; at 1 the search is exact.
+    """
 
     search: NeighbourSearch
     cells: Cells
     points: DataFrame
     n_points: int
     k: int
+    reach: float = 1.0
+
+    def numbers(self) -> dict[str, float]:
+        """All that must be stored beside the search's settings and each point's cell."""
+        return {"n_points": self.n_points, "k": self.k, "reach": self.reach, **self.cells.numbers()}
+
+    @classmethod
+    def from_numbers(cls, numbers: Mapping[str, float], points: DataFrame) -> "NeighbourIndex":
+        """The inverse of :meth:`numbers`, for points that are placed already."""
+        search, cells = NeighbourSearch.from_numbers(numbers), Cells.from_numbers(numbers)
+        return cls(
+            search, cells, points, int(numbers["n_points"]), int(numbers["k"]), numbers["reach"]
+        )
+
+    def calibrated(self, sample: np.ndarray) -> "NeighbourIndex":
+        """The index with the least ``reach`` that has the wanted recall for a sample of its points.
+
+        One scan finds the cells of the sample's true neighbours, and so how far off those lie.
+        """
+        with_self = self.k + 1
+        queries = pa.table(
+            {
+                "txn_id": np.arange(len(sample)),
+                VECTOR: list(sample),
+                "radius": np.full(len(sample), np.inf),
+            }
+        )
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in in_blocks(batches):
+                yield from search_tile(queries, block, with_self, False).to_batches()
+
+        named_by_cell = self.points.selectExpr("cell AS neighbour_id", "point")
+        found = _keep_nearest(named_by_cell.mapInArrow(search, NEIGHBOURS_SCHEMA), with_self)
+        shares = [
+            self.cells.gaps(sample[[query] * (len(cells) - 1)], np.array(cells[1:])) / distances[-1]
+            for query, cells, distances in found.collect()
+            if distances[-1] > 0
+        ]
+        needed = np.quantile(np.concatenate([[0.0], *shares]), self.search.recall)
+        return replace(self, reach=float(needed))
 
     def nearest(self, queries: DataFrame, exclude_self: bool = False) -> DataFrame:
         """Each query's ``txn_id``, ``neighbour_ids`` and ``distances``, nearest first.
@@ -96,24 +153,21 @@ class NeighbourIndex:
             .withColumn("cell", self._nearby_cells())
         )
         away = self._visit(itineraries.withColumn("cell", F.explode("cell")), exclude_self)
-        found = self._keep_nearest(at_home.union(away))
-        if not self.search.approximate:
-            return found
-        return self._complete(queries, checkpoint(found), exclude_self)
+        return _keep_nearest(at_home.union(away), self.k)
 
     def _nearby_cells(self) -> Column:
-        cells = self.cells
-        probes = self.search.probes_per_axis * len(cells.axes) if self.search.approximate else None
+        """A query whose own cell has fewer than ``k`` points has no radius, and goes everywhere."""
+        cells, radius = self.cells, F.col("radius")
 
         @F.arrow_udf("array<bigint>")
         def nearby_cells(vectors: pa.Array, radii: pa.Array) -> pa.Array:
-            step = max(_CELLS_AT_ONCE // (probes or 1 << len(cells.axes)), 1)
+            step = max(_CELLS_AT_ONCE >> len(cells.axes), 1)
             cuts = range(step, len(vectors), step)
             parts = zip(np.split(to_matrix(vectors), cuts), np.split(radii.to_numpy(), cuts))
             with np.errstate(over="ignore", invalid="ignore"):
-                return pa.concat_arrays([cells.nearby(*part, probes) for part in parts])
+                return pa.concat_arrays([cells.nearby(*part) for part in parts])
 
-        return nearby_cells(VECTOR, "radius")
+        return nearby_cells(VECTOR, F.nanvl(radius * self.reach, radius))
 
     def _visit(self, visits: DataFrame, exclude_self: bool) -> DataFrame:
         """Search the ``cell`` of each visit: one row of candidates per query and tile."""
@@ -149,20 +203,10 @@ class NeighbourIndex:
             sharded(self.points, "neighbour_id", "point", "query"),
         )
 
-    def _keep_nearest(self, candidates: DataFrame) -> DataFrame:
-        k = self.k
-        return (
-            candidates.repartition(task_count(candidates.sparkSession), "txn_id")
-            .sortWithinPartitions("txn_id")
-            .mapInArrow(lambda batches: merge_candidates(batches, k), NEIGHBOURS_SCHEMA)
-        )
 
-    def _complete(self, queries: DataFrame, found: DataFrame, exclude_self: bool) -> DataFrame:
-        """Search exactly for the queries whose probed cells held too few points."""
-        wanted = min(self.k, self.n_points - exclude_self)
-        short = queries.join(found.where(F.size("distances") >= wanted), "txn_id", "left_anti")
-        if short.isEmpty():
-            return found
-        points = self.points.selectExpr("neighbour_id AS txn_id", f"point AS {VECTOR}")
-        exact = replace(self.search, approximate=False).index(points, points.count(), self.k)
-        return found.join(short, "txn_id", "left_anti").union(exact.nearest(short, exclude_self))
+def _keep_nearest(candidates: DataFrame, k: int) -> DataFrame:
+    return (
+        candidates.repartition(task_count(candidates.sparkSession), "txn_id")
+        .sortWithinPartitions("txn_id")
+        .mapInArrow(lambda batches: merge_candidates(batches, k), NEIGHBOURS_SCHEMA)
+    )
