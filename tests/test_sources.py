@@ -13,13 +13,18 @@ from pyspark.sql import functions as F
 from tests import builders
 from tests.comparing import assert_same_rows, plan_of, settings
 from tillwatch.columns import FEATURES, MEASURES
-from tillwatch.errors import MissingColumnsError, TillwatchError
+from tillwatch.errors import MissingColumnsError
 from tillwatch.operators.validation import usable_rows
 from tillwatch.plans.intake import load_training_files
 from tillwatch.runtime import small_table
 from tillwatch.sources import exports
 from tillwatch.sources.csv_files.headers import check_files
-from tillwatch.sources.csv_files.pieces import pieces_from_folder, pieces_from_table
+from tillwatch.sources.csv_files.pieces import (
+    HIDDEN_NAME,
+    UNCLOSED_QUOTE,
+    pieces_from_folder,
+    pieces_from_table,
+)
 from tillwatch.sources.csv_files.records import typed_records
 from tillwatch.sources.requests import parse_requests
 from tillwatch.sources.tables import read_table
@@ -88,14 +93,22 @@ def test_files_of_one_name_in_different_folders_stay_apart(spark, tmp_path):
     assert sorted(records.select("file_id", "row_no", "amount").collect()) == [(1, 1, 1), (2, 1, 2)]
 
 
-def test_a_quote_that_swallows_a_whole_block_is_reported(spark, tmp_path):
+def test_every_file_of_a_folder_is_read_or_reported(spark, tmp_path, out):
+    text = builders.csv_text(builders.payments(3))
+    names = ("a.csv", "_b.csv", "day2/c.csv", "day2/.d.csv", "_staging/e.csv")
     # The damaged file is made up for the test.
-    (tmp_path / "broken.csv").write_text('Amount\n"' + "1\n" * 40_000)
-    with (
-        settings(spark, {"spark.sql.files.maxPartitionBytes": "30000"}),
-        pytest.raises(TillwatchError, match="broken.csv has a quote"),
-    ):
-        pieces_from_folder(spark, str(tmp_path))
+    files = {**dict.fromkeys(names, text), "broken.csv": text + '"' + "1\n" * 40_000, "_SUCCESS": ""}
+    for name, content in files.items():
+        (tmp_path / "inbox" / name).parent.mkdir(exist_ok=True)
+        (tmp_path / "inbox" / name).write_text(content)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "30000"}):
+        assert load_training_files(spark, str(tmp_path / "inbox"), out).count() == 6
+    assert dict(spark.read.parquet(f"{out}/refused_files").select("file_name", "reason").collect()) == {
+        "_b.csv": HIDDEN_NAME,
+        ".d.csv": HIDDEN_NAME,
+        "_staging": HIDDEN_NAME,
+        "broken.csv": UNCLOSED_QUOTE,
+    }
 
 
 def test_long_files_cut_into_pieces_give_the_same_as_whole_ones(spark, monkeypatch):

@@ -17,8 +17,11 @@ from tillwatch.sources.tables import write_and_read, write_tables
 
 
 def refused_files(checked: DataFrame) -> DataFrame:
-    """The checked files that lack a required column, with all that each lacks."""
-    return checked.where("NOT accepted").select("file_id", "file_name", "missing", "n_records")
+    """The checked files that are not accepted, with the reason and all columns that each lacks."""
+    reason = F.coalesce("problem", F.lit("missing columns")).alias("reason")
+    return checked.where("NOT accepted").select(
+        "file_id", "file_name", "missing", "n_records", reason
+    )
 
 
 def bad_records(records_with_reason: DataFrame) -> DataFrame:

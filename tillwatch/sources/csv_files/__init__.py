@@ -5,7 +5,8 @@ numbers such as ``1.5d``. So the files are split with column expressions instead
 
 Files are first brought into *pieces*: rows with a file's ``file_id``, ``file_name``, ``threshold``,
 ``header_line`` and ``n_records``, and some consecutive ``records`` from ``first_row_no`` on. Every
-file has exactly one piece that starts at record 1, even if it is empty.
+file has exactly one piece that starts at record 1, even if it is empty. A file that cannot be read
+has no header and no records, and its ``problem`` says why.
 
 ``pieces`` makes them from a table or a folder, ``headers`` checks their columns and ``records``
 types their values.

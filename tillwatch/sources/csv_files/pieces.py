@@ -7,17 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.columns import quoted
-from tillwatch.errors import TillwatchError
 from tillwatch.operators.fences import evaluate_once
 from tillwatch.operators.lookup import Lookup
 from tillwatch.operators.ordering import with_running_sums
 from tillwatch.runtime import checkpoint, small_table, task_count, use_all_cores
 from tillwatch.sources.csv_files.text import count_quotes, split_records, without_byte_order_mark
+from tillwatch.sources.folders import hidden_entries
 
 RECORDS_PER_PIECE = 1024
 LONG_FILE_BYTES = 1 << 18
 MAX_LINES_IN_QUOTES = 10_000
 
+HIDDEN_NAME = "the name marks it as hidden or unfinished"
+UNCLOSED_QUOTE = f"a quote is not closed within {MAX_LINES_IN_QUOTES:,} lines"
+
 _BROADCAST_HEADERS = 50_000
 _SCHEME_AND_HOST = r"^[^/:]+:(//[^/]*)?"
 
@@ -47,6 +50,7 @@ def pieces_from_table(files: DataFrame, records_per_piece: int = RECORDS_PER_PIE
     def whole(some_files: DataFrame) -> DataFrame:
         return evaluate_once(some_files, "lines", lines).selectExpr(
             *(quoted(column) for column in files.columns if column != "csv_text"),
+            "string(NULL) AS problem",
             "get(lines, 0) AS header_line",
             "greatest(size(lines) - 1L, 0L) AS n_records",
             "1L AS first_row_no",
@@ -69,9 +73,15 @@ def pieces_from_folder(
     threshold: float | None = None,
     records_per_piece: int = RECORDS_PER_PIECE,
 ) -> DataFrame:
-    """The pieces of the files in a folder, numbered from 1 by name. Files may be of any size."""
+    """The pieces of the files in a folder and below it, numbered from 1 by path.
+
+    Files may be of any size. Each is either read or has a ``problem``; none stops the others.
+    """
     files, lines = _files_and_lines(spark, folder)
-    runs = checkpoint(_runs_of_whole_records(lines, records_per_piece))
+    lines = _with_openers(lines)
+    quoting = checkpoint(_unclosed_quotes(lines))
+    readable = Lookup(quoting.where("unclosed IS NULL"), ["file_id"]).attach(lines, "line")
+    runs = checkpoint(_runs_of_whole_records(readable, records_per_piece))
 
     sizes = runs.selectExpr("file_id", "run", "run div 100000 AS chunk", "size(lines) AS size")
     ends = with_running_sums(sizes, ["file_id"], "chunk", "run", {"through": "size"})
@@ -91,6 +101,9 @@ def pieces_from_folder(
     files = (
         files.withColumn("threshold", F.lit(threshold).cast("double"))
         .join(headers, "file_id", "left")
+        .join(quoting, "file_id", "left")
+        .withColumn("problem", F.coalesce("problem", "unclosed"))
+        .drop("unclosed")
         .fillna(0, "n_records")
     )
     no_body = files.where("n_records = 0").selectExpr("file_id", "1L", "array()")
@@ -100,12 +113,19 @@ def pieces_from_folder(
 
 def _files_and_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The files, and their lines in the order given by ``block`` and then ``line``."""
-    text = spark.read.option("lineSep", "\n").text(folder)
-    paths = sorted((re.sub(_SCHEME_AND_HOST, "", uri) for uri in text.inputFiles()), key=unquote)
+    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    problems = {
+        re.sub(_SCHEME_AND_HOST, "", uri): problem
+        for uris, problem in ((hidden_entries(spark, folder), HIDDEN_NAME), (text.inputFiles(), None))
+        for uri in uris
+    }
     files = small_table(
         spark,
-        ((no, unquote(path.rpartition("/")[2]), path) for no, path in enumerate(paths, start=1)),
-        "file_id bigint, file_name string, path string",
+        (
+            (number, unquote(path.rpartition("/")[2]), path, problems[path])
+            for number, path in enumerate(sorted(problems, key=unquote), start=1)
+        ),
+        "file_id bigint, file_name string, path string, problem string",
     )
     lines = text.select(
         "value",
@@ -113,26 +133,29 @@ def _files_and_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataF
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
     )
-    return files.drop("path"), Lookup(files, ["path"]).attach(lines, spread_by="line").drop("path")
+    numbered = Lookup(files.select("path", "file_id"), ["path"]).attach(lines, spread_by="line")
+    return files.drop("path"), numbered.drop("path")
 
 
-def _runs_of_whole_records(lines: DataFrame, records_per_run: int) -> DataFrame:
-    """Group each file's lines into runs that never end inside a quoted field.
+def _with_count_so_far(lines: DataFrame, name: str) -> DataFrame:
+    return with_running_sums(lines, ["file_id"], "block", "line", {f"{name}_so_far": name})
 
-    The blocks of one file are read by different tasks, so whether a line opens a record is found
-    from a running count of the quotes before it.
-    """
 
-    def with_count_so_far(rows: DataFrame, name: str) -> DataFrame:
-        return with_running_sums(rows, ["file_id"], "block", "line", {f"{name}_so_far": name})
+def _with_openers(lines: DataFrame) -> DataFrame:
+    """Add ``openers``: 1 if the line opens a record, and 0 if it goes on with a quoted field.
 
+    The blocks of one file are read by different tasks, so this is found from a running count of the
+    quotes before the line.
+    """
     lines = checkpoint(lines.withColumn("quotes", count_quotes(F.col("value"))))
     opens_a_record = F.expr("1 - (quotes_so_far - quotes) % 2")
-    lines = checkpoint(with_count_so_far(lines, "quotes").withColumn("openers", opens_a_record))
-    _require_closed_quotes(lines)
+    return checkpoint(_with_count_so_far(lines, "quotes").withColumn("openers", opens_a_record))
+
 
+def _runs_of_whole_records(lines: DataFrame, records_per_run: int) -> DataFrame:
+    """Group each file's lines into runs that never end inside a quoted field."""
     runs = (
-        with_count_so_far(lines, "openers")
+        _with_count_so_far(lines, "openers")
         .groupBy("file_id", F.expr(f"openers_so_far div {records_per_run} AS run"))
         .agg(F.collect_list(F.struct("block", "line", "value")).alias("lines"))
     )
@@ -140,16 +163,12 @@ def _runs_of_whole_records(lines: DataFrame, records_per_run: int) -> DataFrame:
     return evaluate_once(runs, "lines", split_records(text)).where("size(lines) > 0")
 
 
-def _require_closed_quotes(lines: DataFrame) -> None:
-    """Stop before a quote that is never closed turns the rest of a large file into one record."""
-    swallowed_block = (
-        lines.groupBy("file_id", "file_name", "block")
-        .agg(F.sum("openers").alias("openers"), F.count("*").alias("n_lines"))
-        .where(f"openers = 0 AND n_lines > {MAX_LINES_IN_QUOTES}")
-        .first()
+def _unclosed_quotes(lines: DataFrame) -> DataFrame:
+    """Per file, whether a quote that is never closed would turn whole blocks into one record."""
+    swallowed = (F.sum("openers") == 0) & (F.count("*") > MAX_LINES_IN_QUOTES)
+    return (
+        lines.groupBy("file_id", "block")
+        .agg(swallowed.alias("swallowed"))
+        .groupBy("file_id")
+        .agg(F.when(F.bool_or("swallowed"), UNCLOSED_QUOTE).alias("unclosed"))
     )
-    if swallowed_block:
-        raise TillwatchError(
-            f"{swallowed_block.file_name} has a quote before byte {swallowed_block.block}"
-            f" that is not closed within {MAX_LINES_IN_QUOTES:,} lines."
-        )

@@ -14,6 +14,23 @@ def is_committed(spark: SparkSession, table: str) -> bool:
     return file_system.exists(marker)
 
 
+def hidden_entries(spark: SparkSession, pattern: str) -> list[str]:
+    """The URIs of the files and folders, at any depth, that Spark's readers skip for their name.
+
+    Empty files, such as the marker of a finished write, are left out.
+    """
+
+    def matching(glob: str) -> list:
+        file_system, location = _locate(spark, glob)
+        return file_system.globStatus(location) or []
+
+    hidden = []
+    while len(matching(f"{pattern}/*")):
+        hidden += [*matching(f"{pattern}/[_.]*"), *matching(f"{pattern}/[!_.]*._COPYING_")]
+        pattern += "/[!_.]*"
+    return [s.getPath().toUri().toString() for s in hidden if s.isDirectory() or s.getLen()]
+
+
 def entries(spark: SparkSession, folder: str) -> list[str]:
     """The names directly within a folder; none if it does not exist."""
     file_system, location = _locate(spark, folder)

@@ -73,7 +73,7 @@ def start_file_predictions(
             spark,
             lambda: prediction_table(out).upsert(predictions, batch_id, cleared=newer),
             lambda: current.upsert(newer, batch_id),
-            lambda: refused_file_table(out).upsert(refused_files(checked), batch_id),
+            lambda: refused_file_table(out).upsert(refused_files(checked).drop("reason"), batch_id),
         )
 
     return start(files.sparkSession, files.writeStream.foreachBatch(replace_files), out, interval)
