@@ -8,7 +8,10 @@ import pytest
 from tests.builders import made_up_uploads
 from tests.comparing import assert_same_rows
 from tillwatch.errors import BundleError
+from tillwatch.models.bundle import Bundle, Member
+from tillwatch.models.lof import LocalOutlierFactor
 from tillwatch.models.logistic import LogisticModel
+from tillwatch.operators.neighbours import NeighbourSearch
 from tillwatch.plans.scoring import upload_vectors
 from tillwatch.sources import bundles
 from tillwatch.sources.bundle_tables import read_bundle_tables
@@ -33,6 +36,17 @@ def test_a_loaded_bundle_scores_to_the_last_bit_as_before(spark, stored_bundle,
     assert_same_rows(outputs(spark, loaded), outputs(spark, stored_bundle), tolerance=0)
 
 
+def test_a_neighbour_index_is_saved_with_its_settings(spark, prepared, training, out, monkeypatch):
+    search = NeighbourSearch(approximate=True, cell_rows=64, recall=0.5, tile_rows=500, seed=7)
+    model = LocalOutlierFactor(neighbours=9, search=search).fit(training)
+    fitted = Bundle(prepared.scaler, (Member("lof", 1, "Outliers", "unsup", model),))
+    bundles.write_bundle(spark, fitted, out)
+    monkeypatch.delattr(NeighbourSearch, "index")
+    loaded = bundles.read_bundle(spark, out)
+    assert loaded.model("lof").search == search
+    assert_same_rows(outputs(spark, loaded), outputs(spark, fitted), tolerance=0)
+
+
 def test_artifacts_are_named_after_kind_and_title(saved):
     names = {path.name for path in Path(saved).iterdir()}
     assert len(names) == 10
@@ -52,11 +66,12 @@ def test_models_are_loaded_by_name(spark, saved):
         bundles.read_bundle(spark, saved, ["tea_leaves", "logistic", "coin_toss"])
 
 
-def test_a_bundle_can_be_saved_over_the_folder_it_came_from(spark, stored_bundle, out):
+def test_a_bundle_can_be_saved_over_the_folder_it_came_from(spark, stored_bundle, out, caplog):
     lazy_models = stored_bundle.only(["random_forest", "lof"])
     bundles.write_bundle(spark, stored_bundle.only([*lazy_models.names, "logistic"]), out)
     bundles.write_bundle(spark, bundles.read_bundle(spark, out, lazy_models.names), out)
     assert_same_rows(outputs(spark, bundles.read_bundle(spark, out)), outputs(spark, lazy_models))
+    assert "safe to expire: sup_Logistic_Regression" in caplog.text
 
 
 def test_a_stopped_save_leaves_nothing_that_looks_ready(spark, stored_bundle, out, monkeypatch):

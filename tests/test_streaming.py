@@ -160,3 +160,10 @@ def test_a_keyed_table_works_where_success_markers_are_switched_off(spark, out):
     table = KeyedTable(out, "id bigint", ("id",))
     table.upsert(session.range(1), 0)
     assert table.read(session).collect() == [(0,)]
+
+
+def test_a_stray_id_does_not_widen_the_labels_that_a_batch_reads(spark):
+    ids = spark.range(500_000, 501_000).union(spark.range(3, 4)).toDF("txn_id")
+    assert monitors.id_ranges(ids) == [(3, 3), (500_000, 500_999)]
+    assert monitors.id_ranges(ids.limit(0)) == []
+    assert len(monitors.id_ranges(spark.range(0, 10_000, 7).toDF("txn_id"))) == 32

@@ -16,6 +16,8 @@ from tillwatch.plans import reports, scoring, training
 from tillwatch.plans.backtest import backtest
 from tillwatch.plans.intake import load_training_files
 from tillwatch.plans.preparation import quarantine_history, write_splits
+from tillwatch.plans.promotion import retrain_and_compare
+from tillwatch.plans.tuning import tune_classifier
 from tillwatch.runtime import build_session, small_table
 from tillwatch.sources.bundle_tables import read_bundle_tables
 from tillwatch.sources.bundles import list_artifacts, read_bundle, write_bundle
@@ -72,6 +74,20 @@ def train(spark: SparkSession, options: Namespace) -> DataFrame | None:
     return metrics.orderBy("model_no")
 
 
+def tune(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Choose the size of the main classifier on the validation split, and save the winner."""
+    tune_classifier(_history(spark, options), options.out)
+    return spark.read.parquet(f"{options.out}/candidates").orderBy("max_leaves", "rounds")
+
+
+def retrain(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Train anew, and make OUT the cheaper of that bundle and BUNDLE on the labelled uploads."""
+    stored, uploads = read_bundle(spark, options.bundle), spark.read.parquet(options.uploads)
+    specs = LARGE_HISTORY_MODELS if options.large else STANDARD_MODELS
+    comparison = retrain_and_compare(_history(spark, options), uploads, stored, options.out, specs)
+    return comparison.orderBy("model_no", "bundle")
+
+
 def explain(spark: SparkSession, options: Namespace) -> DataFrame:
     """Fit the main classifier alone and attribute its test predictions to the features."""
     reports.fit_and_explain(_history(spark, options), options.out)
@@ -97,6 +113,13 @@ def evaluate_logs(spark: SparkSession, options: Namespace) -> DataFrame:
     return comparison.orderBy("model_no", "metric")
 
 
+def calibrate(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Learn the mapping from each classifier's logged scores to observed fraud rates."""
+    log = spark.read.parquet(options.classifier_log)
+    calibrated = reports.calibrate_log(log, _history(spark, options), options.out)
+    return calibrated.groupBy("model").avg("score", "calibrated", "is_fraud").orderBy("model")
+
+
 def score_csv(spark: SparkSession, options: Namespace) -> DataFrame:
     """Score CSV files and write each back with its predictions to OUT/prediction_files."""
     bundle, source = read_bundle(spark, options.bundle), _csv_source(spark, options)
@@ -213,10 +236,13 @@ _COMMANDS = {
     "profile": (profile, "--history"),
     "split": (split, "--history"),
     "train": (train, "--history --large --no-reports"),
+    "tune": (tune, "--history"),
+    "retrain": (retrain, "--history --uploads --bundle --large"),
     "explain": (explain, "--history"),
     "import-bundle": (import_bundle, "--tables"),
     "backtest": (run_backtest, "--history"),
     "evaluate-logs": (evaluate_logs, "--classifier-log --detector-log --history"),
+    "calibrate": (calibrate, "--classifier-log --history"),
     "score-csv": (score_csv, "--files --as-table --bundle --threshold"),
     "score-uploads": (score_uploads, "--uploads --bundle --threshold"),
     "export-uploads": (export_uploads, "--uploads --bundle --threshold"),

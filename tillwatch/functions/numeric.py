@@ -68,12 +68,12 @@ def sigmoid(log_odds: Column) -> Column:
     return 1.0 / (1.0 + F.exp(-log_odds))
 
 
-def even_edge(index: Column, low: Column, high: Column, bins: int) -> Column:
+def even_edge(index: Column, low: Column, high: Column, bins: Column | int) -> Column:
     """Edge ``index`` of ``bins`` equal bins from ``low`` to ``high``; the last is ``high``."""
     return F.when(index == bins, high).otherwise(low + index * ((high - low) / bins))
 
 
-def even_bin(value: Column, low: Column, high: Column, bins: int) -> Column:
+def even_bin(value: Column, low: Column, high: Column, bins: Column | int) -> Column:
     """The bin of a value within ``[low, high]``. Only the last bin includes its upper edge.
 
     Dividing by the width can land one bin off for a value on an edge, so the quotient is checked

@@ -38,16 +38,30 @@ def class_counts() -> list[Column]:
     ]
 
 
-def _with_chunk(tallies: DataFrame) -> DataFrame:
-    """Cut the score axis, from the top down, into chunks with about equally many tallies."""
-    chunks = min(_CHUNKS_PER_TASK * task_count(tallies.sparkSession), _MAX_CHUNKS)
-    descending = tallies.withColumn("_descending", 0.0 - F.col("score"))
-    share = min(_SAMPLE_PER_CHUNK * chunks / max(tallies.count(), 1), 1.0)
-    sample = np.sort(descending.sample(share, seed=0).select("_descending").toArrow()[0])
-    splits = np.union1d(sample[::_SAMPLE_PER_CHUNK], [-np.inf, 0.0, np.inf]).tolist()
-    bucketizer = Bucketizer(splits=splits, inputCol="_descending", outputCol="chunk")
-    chunked = bucketizer.transform(descending).drop("_descending")
-    return chunked.withColumn("chunk", F.col("chunk").cast("int"))
+@dataclass(frozen=True)
+class ScoreChunks:
+    """Stretches of the score axis, numbered from the top down. ``splits`` are negated scores."""
+
+    splits: list[float]
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "ScoreChunks":
+        """Chunks that hold about equally many of the rows' scores."""
+        chunks = min(_CHUNKS_PER_TASK * task_count(rows.sparkSession), _MAX_CHUNKS)
+        share = min(_SAMPLE_PER_CHUNK * chunks / max(rows.count(), 1), 1.0)
+        sample = np.sort(rows.sample(share, seed=0).select(0.0 - F.col("score")).toArrow()[0])
+        return cls(np.union1d(sample[::_SAMPLE_PER_CHUNK], [-np.inf, 0.0, np.inf]).tolist())
+
+    @property
+    def count(self) -> int:
+        """The number of chunks."""
+        return len(self.splits) - 1
+
+    def assign(self, rows: DataFrame, score: str, name: str) -> DataFrame:
+        """Add the chunk that a column of scores falls in."""
+        bucketizer = Bucketizer(splits=self.splits, inputCol="_descending", outputCol=name)
+        chunked = bucketizer.transform(rows.withColumn("_descending", 0.0 - F.col(score)))
+        return chunked.withColumn(name, F.col(name).cast("int")).drop("_descending")
 
 
 def _average_precision() -> Column:
@@ -97,8 +111,9 @@ class Steps:
         Ties collapse before the shuffle, and no window sees more than one chunk of a group.
         """
         tallies = checkpoint(scores.groupBy(*keys, "score").agg(*class_counts()))
+        chunked = ScoreChunks.of(tallies).assign(tallies, "score", "chunk")
         cumulative = with_running_sums(
-            _with_chunk(tallies), keys, "chunk", F.desc("score"), dict(tp="frauds", fp="legitimate")
+            chunked, keys, "chunk", F.desc("score"), dict(tp="frauds", fp="legitimate")
         )
         table = cumulative.selectExpr("*", "total_frauds - tp AS fn", "total_legitimate - fp AS tn")
         return cls(table, tuple(keys))

@@ -13,9 +13,9 @@ def finite_once(log: DataFrame, value: str, *kept: str) -> DataFrame:
     return log.where(is_finite(value)).select("txn_id", "model", value, *kept).distinct()
 
 
-def known_labels(history: DataFrame) -> DataFrame:
-    """``txn_id`` and ``is_fraud`` of the transactions labelled 0 or 1."""
-    return history.where("is_fraud IN (0, 1)").select("txn_id", "is_fraud")
+def known_labels(history: DataFrame, *kept: str) -> DataFrame:
+    """``txn_id``, ``is_fraud`` and the ``kept`` columns of the transactions labelled 0 or 1."""
+    return history.where("is_fraud IN (0, 1)").select("txn_id", "is_fraud", *kept)
 
 
 def labelled_scores(classifier_log: DataFrame, history: DataFrame, *kept: str) -> DataFrame:

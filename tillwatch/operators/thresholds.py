@@ -1,9 +1,11 @@
 """What each model would flag, catch and cost at fixed thresholds."""
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numeric import even_bin, even_edge
+from tillwatch.functions.numeric import even_bin, even_edge, is_finite
 from tillwatch.functions.outcomes import STANDARD_COSTS, Costs, quality
 from tillwatch.functions.verdicts import risk_band
 from tillwatch.operators.curves import class_counts
@@ -15,11 +17,12 @@ SWEEP_POINTS = 200
 COST_POINTS = 100
 
 
-def grid_counts(scores: DataFrame, points: int) -> DataFrame:
+def grid_counts(scores: DataFrame, points: int, **missed: Column) -> DataFrame:
     """``tp``, ``fp`` and ``fn`` per model at each of ``points`` thresholds, in one aggregation.
 
     Each row is counted once, under the highest threshold that flags it (-1 for none). That leaves
-    ``points + 1`` rows per model, which are filled up and accumulated from the top.
+    ``points + 1`` rows per model, which are filled up and accumulated from the top. Each column in
+    ``missed`` is summed, under its name, over the frauds that are not flagged.
     """
     score, grid_no = F.col("score"), F.col("grid_no")
     grid = (F.lit(GRID_START), F.lit(GRID_END), points - 1)
@@ -32,11 +35,13 @@ def grid_counts(scores: DataFrame, points: int) -> DataFrame:
     further_down = from_the_top.rowsBetween(1, Window.unboundedFollowing)
     tally = F.try_element_at("tallies", grid_no)
     frauds, legitimate = F.zeroifnull(tally.frauds), F.zeroifnull(tally.legitimate)
+    of_frauds = (F.sum(F.when(F.col("is_fraud") == 1, v)).alias(name) for name, v in missed.items())
+    entry = F.struct("grid_no", F.struct("frauds", "legitimate", *missed))
     return (
         scores.groupBy("model", highest_flagging.alias("grid_no"))
-        .agg(*class_counts())
+        .agg(*class_counts(), *of_frauds)
         .groupBy("model")
-        .agg(F.expr("map_from_entries(collect_list((grid_no, (frauds, legitimate)))) AS tallies"))
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("tallies"))
         .withColumn("grid_no", F.expr(f"explode(sequence(-1, {points - 1}))"))
         .select(
             "model",
@@ -45,6 +50,7 @@ def grid_counts(scores: DataFrame, points: int) -> DataFrame:
             F.sum(frauds).over(from_the_top).alias("tp"),
             F.sum(legitimate).over(from_the_top).alias("fp"),
             F.sum(frauds).over(further_down).alias("fn"),
+            *(F.sum(F.zeroifnull(tally[name])).over(further_down).alias(name) for name in missed),
         )
         .where(grid_no >= 0)
     )
@@ -62,6 +68,19 @@ def cost_by_threshold(
     return grid_counts(scores, points).withColumn("cost", costs.total())
 
 
+def amount_cost_by_threshold(
+    scores: DataFrame, costs: Costs = STANDARD_COSTS, points: int = COST_POINTS
+) -> DataFrame:
+    """:func:`cost_by_threshold` where a missed fraud costs its own ``amount``, and never below 0.
+
+    A fraud whose amount is unknown costs the flat rate.
+    """
+    amount = F.col("amount")
+    loss = F.when(is_finite(amount), F.greatest(amount, F.lit(0.0))).otherwise(costs.missed_fraud)
+    cost = F.col("missed_loss") + replace(costs, missed_fraud=0).total()
+    return grid_counts(scores, points, missed_loss=loss).withColumn("cost", cost)
+
+
 def cheapest_thresholds(cost_curves: DataFrame) -> DataFrame:
     """Each model's cheapest row of :func:`cost_by_threshold`, the lowest threshold on ties."""
     return (

@@ -9,10 +9,17 @@ from tillwatch.columns import CLASSIFIERS, DETECTORS, MAIN_MODELS, SCORES
 from tillwatch.models.boosting import LEAFWISE, BoostedModel, Boosting
 from tillwatch.models.shapley import with_shapley_values
 from tillwatch.operators import attribution, profiling, thresholds
+from tillwatch.operators.calibration import calibrate, fit_mapping
 from tillwatch.operators.curves import METRICS, Steps
 from tillwatch.operators.ensembles import with_ensemble
 from tillwatch.operators.normalising import normalise_together
-from tillwatch.operators.score_logs import column_per_model, known_labels, row_per_model
+from tillwatch.operators.score_logs import (
+    column_per_model,
+    finite_once,
+    known_labels,
+    row_per_model,
+)
+from tillwatch.operators.splits import split_by_time
 from tillwatch.operators.validation import usable_rows
 from tillwatch.plans.preparation import PreparedHistory
 from tillwatch.runtime import checkpoint, side_by_side
@@ -24,25 +31,34 @@ THRESHOLD_MODELS = (*CONFUSION_MODELS, "boost_depthwise")
 
 
 def write_profile(history: DataFrame, out: str) -> DataFrame:
-    """Explore a labelled history. Returns the columns most correlated with fraud."""
+    """Explore a labelled history in four scans. Returns the columns most correlated with fraud.
+
+    The first scan takes the moments. The histograms, the correlation matrix and the scatter points
+    then need one each, and run side by side.
+    """
     usable = usable_rows(history)
-    correlations, amount_histogram, feature_density = side_by_side(
-        history.sparkSession,
-        lambda: checkpoint(profiling.label_correlations(usable)),
-        lambda: profiling.amount_histograms(usable),
-        lambda: profiling.class_histograms(usable),
-    )
+    moments = profiling.ClassMoments.of(usable)
+    correlations = moments.label_correlations()
     strongest = profiling.strongest_correlations(correlations)
-    write_tables(
-        out,
-        {
-            "class_distribution": profiling.class_shares(usable),
-            "amount_histogram": amount_histogram,
-            "amount_time_points": profiling.amount_against_time(usable),
-            "feature_density": feature_density,
-            "correlation_matrix": profiling.pairwise_correlations(usable, correlations),
-            "top_correlated": strongest,
-        },
+
+    def write_histograms() -> None:
+        bins = dict.fromkeys(profiling.DENSITY_FEATURES, profiling.DENSITY_BINS)
+        both = checkpoint(moments.histograms({**bins, "capped_amount": profiling.AMOUNT_BINS}))
+        is_amount = F.col("feature") == "capped_amount"
+        amounts = both.where(is_amount).drop("feature", "density")
+        write_tables(out, {"amount_histogram": amounts, "feature_density": both.where(~is_amount)})
+
+    def write_matrix() -> None:
+        matrix = profiling.pairwise_correlations(usable, correlations)
+        write_tables(out, {"correlation_matrix": matrix})
+
+    others = {
+        "class_distribution": moments.shares(),
+        "amount_time_points": profiling.amount_against_time(usable),
+        "top_correlated": strongest,
+    }
+    side_by_side(
+        history.sparkSession, write_histograms, write_matrix, lambda: write_tables(out, others)
     )
     return strongest
 
@@ -98,6 +114,19 @@ def evaluate_logs(
     return row_per_metric(write_evaluation(scored, SCORES, out))
 
 
+def calibrate_log(classifier_log: DataFrame, history: DataFrame, out: str) -> DataFrame:
+    """Learn each model's ``mapping`` on the validation split. Returns the ``calibrated`` test rows.
+
+    Both are written. The mapping can be applied to later scores, which need no labels.
+    """
+    labels = split_by_time(usable_rows(history)).narrow_rows("validation", "test")
+    matched = finite_once(classifier_log, "score").join(labels, "txn_id")
+    matched = checkpoint(matched.select("txn_id", "model", "is_fraud", "score", "split"))
+    mapping = write_and_read(fit_mapping(matched.where("split = 'validation'")), f"{out}/mapping")
+    test = matched.where("split = 'test'").drop("split")
+    return write_and_read(calibrate(test, mapping), f"{out}/calibrated")
+
+
 def write_explanations(
     vectors: DataFrame, model: BoostedModel, features: Sequence[str], out: str
 ) -> DataFrame:

@@ -22,7 +22,7 @@ from tillwatch.operators.normalising import normalise_within
 from tillwatch.operators.score_logs import row_per_model
 from tillwatch.operators.validation import require_columns
 from tillwatch.plans.intake import bad_records, refused_files
-from tillwatch.runtime import checkpoint, side_by_side
+from tillwatch.runtime import checkpoint, new_work_folder, side_by_side
 from tillwatch.sources.csv_files.headers import check_files
 from tillwatch.sources.csv_files.pieces import read_pieces
 from tillwatch.sources.csv_files.records import feature_records
@@ -36,7 +36,9 @@ def _score_within_batches(
 ) -> DataFrame:
     """All scores and the prediction, with detectors normalised over the rows of each ``batch``."""
     require_models(bundle.names, MAIN_MODELS)
-    outputs = checkpoint(bundle.outputs(vectors))
+    # Parquet rather than a checkpoint, so that finding the ranges reads only the columns it needs.
+    staging = new_work_folder(vectors.sparkSession, "outputs")
+    outputs = write_and_read(bundle.outputs(vectors), staging)
     return with_prediction(normalise_within(outputs, bundle.detectors, [batch], row_key), threshold)
 
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators import thresholds
 from tillwatch.operators.curves import Steps, estimate_areas, tune_on_validation
-from tillwatch.operators.score_logs import finite_once, labelled_scores
-from tillwatch.plans.reports import evaluate_logs
+from tillwatch.operators.score_logs import finite_once, known_labels, labelled_scores
+from tillwatch.operators.significance import compare_roc_areas
+from tillwatch.plans.reports import calibrate_log, evaluate_logs
 from tillwatch.queries.blending import both_logs, held_out_labels
 from tillwatch.runtime import new_work_folder
 from tillwatch.sources.tables import read_table
@@ -84,6 +85,13 @@ def cost_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return thresholds.cost_by_threshold(_scores(spark, data_dir))
 
 
+def amount_cost_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cost curve in which a missed fraud costs its own amount instead of a flat rate."""
+    logged = finite_once(read_table(spark, data_dir, "classifier_log"), "score")
+    labels = known_labels(read_table(spark, data_dir, "card_txns"), "amount")
+    return thresholds.amount_cost_by_threshold(logged.join(labels, "txn_id"))
+
+
 def min_cost_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's cheapest threshold."""
     return thresholds.cheapest_thresholds(cost_curve(spark, data_dir))
@@ -99,6 +107,17 @@ def risk_band_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return thresholds.frauds_by_risk_band(_scores(spark, data_dir))
 
 
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test split's scores as fraud probabilities, by a mapping learned on validation."""
+    log, history = (read_table(spark, data_dir, name) for name in ("classifier_log", "card_txns"))
+    return calibrate_log(log, history, new_work_folder(spark, "calibration"))
+
+
+def model_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every two models' difference in ROC area, with its standard error and 95% interval."""
+    return compare_roc_areas(_scores(spark, data_dir))
+
+
 def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write curve, confusion and cost tables for eight scores; compare them on five metrics."""
     history = read_table(spark, data_dir, "card_txns")

@@ -19,7 +19,7 @@ from tillwatch.queries.common_sql import (
 
 _LABELLED = f"""{LOGS},
     labelled AS (
-        SELECT probabilities.*, is_fraud FROM probabilities JOIN card_txns USING (txn_id)
+        SELECT probabilities.*, is_fraud, amount FROM probabilities JOIN card_txns USING (txn_id)
         WHERE is_fraud IN (0, 1))"""
 
 _STEPS = f"{_LABELLED}, {steps('labelled', 'model')}"
@@ -89,6 +89,39 @@ THRESHOLD_SWEEP = f"WITH {_grid_counts(200)} SELECT *, {QUALITY} FROM grid_count
 
 COST_CURVE = f"WITH {_grid_counts(100)} SELECT *, {COST} AS cost FROM grid_counts"
 
+AMOUNT_COST_CURVE = f"""
+    WITH {_grid_counts(100)},
+    losses AS (
+        SELECT model, grid_no,
+               sum(if(score < threshold AND is_fraud = 1,
+                      if(isfinite(amount), greatest(amount, 0), 500), 0)) AS missed_loss
+        FROM labelled, grid GROUP BY ALL)
+    SELECT *, missed_loss + 5 * (tp + fp) + 50 * fp AS cost
+    FROM grid_counts JOIN losses USING (model, grid_no)"""
+
+MODEL_SIGNIFICANCE = f"""
+    WITH {_LABELLED},
+    shared AS (
+        SELECT a.model AS model_a, b.model AS model_b, txn_id, a.is_fraud,
+               a.score AS score_a, b.score AS score_b
+        FROM labelled AS a JOIN labelled AS b USING (txn_id) WHERE a.model < b.model),
+    placed AS (
+        SELECT own.model_a, own.model_b, own.txn_id, own.is_fraud,
+               avg(sign(own.score_a - other.score_a) * (own.is_fraud - 0.5e0) + 0.5e0) AS place_a,
+               avg(sign(own.score_b - other.score_b) * (own.is_fraud - 0.5e0) + 0.5e0) AS place_b
+        FROM shared AS own LEFT JOIN shared AS other
+            ON (own.model_a, own.model_b, own.is_fraud)
+                = (other.model_a, other.model_b, 1 - other.is_fraud)
+        GROUP BY ALL)
+    SELECT model_a, model_b, count(*) FILTER (is_fraud = 1) AS n_frauds,
+           count(*) FILTER (is_fraud = 0) AS n_legitimate,
+           avg(place_a) FILTER (is_fraud = 1) AS auc_a, avg(place_b) FILTER (is_fraud = 1) AS auc_b,
+           auc_a - auc_b AS difference,
+           sqrt(var_samp(place_a - place_b) FILTER (is_fraud = 1) / n_frauds
+                + var_samp(place_a - place_b) FILTER (is_fraud = 0) / n_legitimate) AS std_error,
+           difference - 1.96e0 * std_error AS ci_low, difference + 1.96e0 * std_error AS ci_high
+    FROM placed GROUP BY model_a, model_b"""
+
 MIN_COST_THRESHOLD = f"""
     SELECT model, grid_no, threshold, cost, cost / 1000 AS cost_thousands FROM ({COST_CURVE})
     QUALIFY row_number() OVER (PARTITION BY model ORDER BY cost, grid_no) = 1"""

@@ -14,10 +14,13 @@ from tillwatch.models.typical_ranges import TypicalRanges
 from tillwatch.operators.curves import METRICS, Steps
 from tillwatch.operators.score_logs import row_per_model
 from tillwatch.plans.backtest import backtest
+from tillwatch.plans.promotion import retrain_and_compare
 from tillwatch.plans.scoring import write_upload_predictions
 from tillwatch.plans.training import fit_and_score, train_and_report, train_and_save
+from tillwatch.plans.tuning import tune_classifier
 from tillwatch.queries.history import prepared_history
 from tillwatch.runtime import new_work_folder, small_table
+from tillwatch.sources.bundle_tables import read_bundle_tables
 from tillwatch.sources.bundles import read_bundle
 from tillwatch.sources.tables import read_table
 
@@ -126,3 +129,19 @@ def train_save_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
         rounded=False,
     )
     return predictions.select("txn_id", "upload_id", *SCORES, "prediction")
+
+
+def tune_main_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validation scores of nine sizes of the main classifier, and which one is chosen."""
+    history = read_table(spark, data_dir, "card_txns")
+    return tune_classifier(history, new_work_folder(spark, "tuning"))
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored and a retrained bundle on the labelled uploads, and which goes into service."""
+    return retrain_and_compare(
+        read_table(spark, data_dir, "card_txns"),
+        read_table(spark, data_dir, "upload_txns").drop("memo", "received_at"),
+        read_bundle_tables(spark, data_dir),
+        new_work_folder(spark, "promotion"),
+    )

@@ -22,7 +22,9 @@ from tillwatch.models.lof import OutlierFactorModel
 from tillwatch.models.logistic import LogisticModel
 from tillwatch.models.svm import KernelModel
 from tillwatch.operators.scaling import Scaler
-from tillwatch.runtime import concurrently
+from tillwatch.runtime import concurrently, side_by_side
+
+_ABOUT_ALL_MODELS = {"bundle_features", "bundle_models"}
 
 # The type of each standard model and the table that holds its parameters.
 _PLACES = {
@@ -46,22 +48,28 @@ def read_bundle_tables(
 ) -> Bundle:
     """Load the named models with the scaler, reading only the tables that they need."""
     require_models(_PLACES, names)
-    needed = {"bundle_features", "bundle_models", *(_PLACES[name][1] for name in names)}
+    needed = _ABOUT_ALL_MODELS | {_PLACES[name][1] for name in names}
     tables = dict(zip(needed, concurrently(spark, partial(_read, spark, data_dir), needed)))
-    listed = tables["bundle_models"].where(F.col("model").isin(*names)).collect()
+    shared = [tables[table].select("model") for table in needed - _ABOUT_ALL_MODELS]
+    listed, scaler, *stored = side_by_side(
+        spark,
+        tables["bundle_models"].where(F.col("model").isin(*names)).collect,
+        lambda: Scaler.from_table(tables["bundle_features"]),
+        *(models.where(F.col("model").isin(*names)).distinct().collect for models in shared),
+    )
     require_models((entry.model for entry in listed), names)
+    with_rows = {row.model for rows in stored for row in rows}
 
     def load(entry: Row) -> Member:
         model_type, table = _PLACES[entry.model]
         parameters = tables[table]
         if "model" in parameters.columns:
             parameters = parameters.where(F.col("model") == entry.model)
-        if parameters.isEmpty():
+        if not (entry.model in with_rows if "model" in parameters.columns else scaler.features):
             raise BundleError(f"The bundle is incomplete: {table} has no model {entry.model}.")
         constants = {"intercept": entry.intercept, "gamma": entry.gamma}
         return Member.listed_as(entry, model_type.from_table(parameters, constants))
 
-    scaler = Scaler.from_table(tables["bundle_features"])
     return Bundle.of(scaler, concurrently(spark, load, listed))
 
 

@@ -1,6 +1,9 @@
 """Watch classifiers through the log of their scores. A repeated log row counts once."""
 
-from pyspark.sql import DataFrame
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +16,8 @@ from tillwatch.streaming.keyed_table import KeyedTable
 from tillwatch.streaming.running import start
 
 _OUTCOMES = ("tn", "fp", "fn", "tp", "n_unlabelled")
+_ID_BUCKETS = 4096
+_MAX_ID_RANGES = 32
 
 
 def _new_scores(log: DataFrame, *kept: str) -> DataFrame:
@@ -58,6 +63,23 @@ def outcome_table(out: str) -> KeyedTable:
     return KeyedTable(f"{out}/outcomes", f"model string, {counts}, cost bigint", ("model",))
 
 
+def id_ranges(rows: DataFrame) -> list[tuple[int, int]]:
+    """A few ranges that hold every ``txn_id`` of the rows, and leave out the widest gaps."""
+    extremes = F.min("txn_id"), F.max("txn_id")
+    first, last = rows.agg(*extremes).first()
+    if first is None:
+        return []
+    bucket = F.expr(f"txn_id div {(last - first) // _ID_BUCKETS + 1}")
+    _, lows, highs = zip(*sorted(rows.groupBy(bucket).agg(*extremes).collect()))
+    by_gap = sorted(range(1, len(lows)), key=lambda at: highs[at - 1] - lows[at])
+    cuts = sorted(at for at in by_gap[: _MAX_ID_RANGES - 1] if lows[at] > highs[at - 1] + 1)
+    return [(lows[start], highs[end - 1]) for start, end in zip([0, *cuts], [*cuts, len(lows)])]
+
+
+def _within(ranges: list[tuple[int, int]]) -> Column:
+    return reduce(operator.or_, (F.col("txn_id").between(*ends) for ends in ranges), F.lit(False))
+
+
 def start_outcomes(
     log: DataFrame,
     history: DataFrame,
@@ -69,7 +91,7 @@ def start_outcomes(
     """Keep :func:`outcome_table` current, taking the labels from the fixed table ``history``.
 
     Ids are given in order of arrival, so each micro-batch reads only the labels within its own
-    range of ids instead of joining the whole history.
+    ranges of ids instead of joining the whole history.
     """
     table = outcome_table(out)
     flagged, fraud = F.col("score") >= threshold, F.col("is_fraud") == 1
@@ -78,8 +100,7 @@ def start_outcomes(
     def add_batch(scores: DataFrame, batch_id: int) -> None:
         scores.persist()
         try:
-            first_id, last_id = scores.agg(F.min("txn_id"), F.max("txn_id")).first()
-            labels = known_labels(history).where(F.col("txn_id").between(first_id, last_id))
+            labels = known_labels(history).where(_within(id_ranges(scores)))
             labelled = scores.join(labels, "txn_id", "left")
             added = labelled.groupBy("model").agg(
                 *(F.count_if(case).alias(name) for name, case in zip(_OUTCOMES, cases))
