@@ -55,7 +55,8 @@ def test_isolation_scores_follow_from_path_lengths(training, prepared):
 def test_isolation_trees_draw_independently_from_all_rows(spark):
     def list_rows(forest, offered):
         tree_no, drawn = offered["tree_no"][0].as_py(), offered.sort_by("draw")[: forest.tree_rows]
-        return node_table([(tree_no, no, 0, -1, 0, -1, -1, 0, 1) for no in drawn["txn_id"].to_pylist()])
+        ids = drawn["txn_id"].to_pylist()
+        return node_table([(tree_no, txn_id, 0, -1, 0, -1, -1, 0, 1) for txn_id in ids])
 
     listing = type("Listing", (IsolationForest,), {"_grow": list_rows})
     model = listing(n_trees=20, tree_rows=50).fit(TrainingSet.of(vector_rows(spark, range(20_000))))
@@ -204,7 +205,8 @@ def test_the_approximate_join_keeps_its_recall_as_cells_multiply(spark, n_points
 
 def test_approximate_factors_hold_their_bound_with_many_small_cells(spark):
     points = np.random.default_rng(0).standard_t(5, size=(4300, 30))
-    training, queries = TrainingSet.of(vector_rows(spark, points[300:])), vector_rows(spark, points[:300])
+    training = TrainingSet.of(vector_rows(spark, points[300:]))
+    queries = vector_rows(spark, points[:300])
     exact, approximate = (
         as_arrays(LocalOutlierFactor(search=search).fit(training).score(queries, "raw"), "raw")[0]
         for search in (NeighbourSearch(), NeighbourSearch(approximate=True, cell_rows=48))

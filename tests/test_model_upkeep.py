@@ -51,10 +51,11 @@ def test_pooling_by_chunks_gives_the_isotonic_fit(spark, monkeypatch):
 
     step = np.unique(scores, return_inverse=True)[1]
     frauds, sizes = (np.r_[0, np.bincount(step, weights).cumsum()] for weights in (labels, None))
-    min_max = [
-        max(((frauds[at + 1 :] - frauds[a]) / (sizes[at + 1 :] - sizes[a])).min() for a in range(at + 1))
-        for at in range(step.max() + 1)
-    ]
+
+    def lowest_rate(start: int, through: int) -> float:
+        return min((frauds - frauds[start])[through + 1 :] / (sizes - sizes[start])[through + 1 :])
+
+    min_max = [max(lowest_rate(a, at) for a in range(at + 1)) for at in range(step.max() + 1)]
     (fitted,) = as_arrays(calibration.calibrate(labelled, mapping), "calibrated")
     np.testing.assert_allclose(fitted, np.take(min_max, step), atol=1e-12)
 

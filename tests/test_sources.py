@@ -97,13 +97,15 @@ def test_every_file_of_a_folder_is_read_or_reported(spark, tmp_path, out):
     text = builders.csv_text(builders.payments(3))
     names = ("a.csv", "_b.csv", "day2/c.csv", "day2/.d.csv", "_staging/e.csv")
     # The damaged file is made up for the test.
-    files = {**dict.fromkeys(names, text), "broken.csv": text + '"' + "1\n" * 40_000, "_SUCCESS": ""}
+    damaged = text + '"' + "1\n" * 40_000
+    files = {**dict.fromkeys(names, text), "broken.csv": damaged, "_SUCCESS": ""}
     for name, content in files.items():
         (tmp_path / "inbox" / name).parent.mkdir(exist_ok=True)
         (tmp_path / "inbox" / name).write_text(content)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "30000"}):
         assert load_training_files(spark, str(tmp_path / "inbox"), out).count() == 6
-    assert dict(spark.read.parquet(f"{out}/refused_files").select("file_name", "reason").collect()) == {
+    refused = spark.read.parquet(f"{out}/refused_files")
+    assert dict(refused.select("file_name", "reason").collect()) == {
         "_b.csv": HIDDEN_NAME,
         ".d.csv": HIDDEN_NAME,
         "_staging": HIDDEN_NAME,

@@ -60,8 +60,8 @@ def test_summaries(run):
 def test_fraud_by_hour(run):
     amounts = [min(row["amount"], 500) for row in builders.payments(10)]
     of_frauds = amounts[1] + amounts[7] + amounts[8]
-    (first_hour,) = run(profile.fraud_by_hour)
-    assert first_hour == pytest.approx((0, 10, 3, 30, (sum(amounts) - of_frauds) / 7, of_frauds / 3))
+    (hour,) = run(profile.fraud_by_hour)
+    assert hour == pytest.approx((0, 10, 3, 30, (sum(amounts) - of_frauds) / 7, of_frauds / 3))
 
 
 def test_blend_mean(run):
@@ -121,8 +121,8 @@ def test_capacity_thresholds(spark, small_dir, tmp_path):
         for no in range(1, 101)
     ]
     tables = {name: builders.table_of(name, rows) for name in ("card_txns", "classifier_log")}
-    found = evaluation.capacity_thresholds(spark, builders.write_folder(tmp_path, tables, small_dir))
-    assert sorted(row[1:6] for row in found.collect()) == [
+    folder = builders.write_folder(tmp_path, tables, small_dir)
+    assert sorted(row[1:6] for row in evaluation.capacity_thresholds(spark, folder).collect()) == [
         (1, None, 0, 0, 3),
         (5, None, 0, 0, 3),
         (10, 1.0, 1, 0, 2),

@@ -86,8 +86,8 @@ class ReducedOneClassSvm:
 
     The support vectors of a uniform sample serve as the points, since they lie in the outer shell
     where the boundary runs. Their weights are then fitted to all rows by Newton's method in the
-    primal (Chapelle 2007), with the hinge loss rounded off over ``smoothing`` of the offset. A small
-    history takes the same steps, so scores have one scale at every size.
+    primal (Chapelle 2007), with the hinge loss rounded off over ``smoothing`` of the offset.
+    A small history takes the same steps, so scores have one scale at every size.
     """
 
     sample_rows: int = EXACT_FIT_ROWS

@@ -51,7 +51,7 @@ def calibrate(scores: DataFrame, mapping: DataFrame) -> DataFrame:
     by_chunk = ends.select(*mapping.columns, F.expr("explode(sequence(first, last)) AS chunk"))
 
     # Halving keeps the differences of huge scores finite.
-    share = ratio_or_zero(F.expr("score / 2 - from_score / 2"), F.expr("to_score / 2 - from_score / 2"))
+    share = ratio_or_zero(*(F.expr(f"{end} / 2 - from_score / 2") for end in ("score", "to_score")))
     rise = F.col("to_value") - F.col("from_value")
     value = F.least(F.col("from_value") + F.when(rise > 0, share * rise), F.col("to_value"))
     return (

@@ -1,4 +1,4 @@
-"""Whether one model's ROC area is really above another's (DeLong, DeLong and Clarke-Pearson 1988)."""
+"""Whether one model's ROC area is really above another's (DeLong et al. 1988)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ _SIDE = (*_PAIR, "side")
 
 
 def compare_roc_areas(scores: DataFrame) -> DataFrame:
-    """For every two models, their areas on the transactions they share, with the difference's error.
+    """Every two models' areas on the transactions they share, and the error of the difference.
 
     ``scores`` has one row per ``txn_id`` and ``model``, with a ``score`` and ``is_fraud``. A row's
     *placement* is the share of the other class that a model ranks it correctly against. The error
@@ -61,5 +61,6 @@ def compare_roc_areas(scores: DataFrame) -> DataFrame:
             F.expr("max(auc_a - auc_b) AS difference"),
             F.expr("if(count(variance) = 2, sqrt(sum(variance)), NULL) AS std_error"),
         )
-        .withColumns({"ci_low": F.col("difference") - margin, "ci_high": F.col("difference") + margin})
+        .withColumn("ci_low", F.col("difference") - margin)
+        .withColumn("ci_high", F.col("difference") + margin)
     )

@@ -114,10 +114,10 @@ def pieces_from_folder(
 def _files_and_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """The files, and their lines in the order given by ``block`` and then ``line``."""
     text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    hidden = dict.fromkeys(hidden_entries(spark, folder), HIDDEN_NAME)
     problems = {
         re.sub(_SCHEME_AND_HOST, "", uri): problem
-        for uris, problem in ((hidden_entries(spark, folder), HIDDEN_NAME), (text.inputFiles(), None))
-        for uri in uris
+        for uri, problem in (hidden | dict.fromkeys(text.inputFiles())).items()
     }
     files = small_table(
         spark,
