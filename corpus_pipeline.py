@@ -24,7 +24,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated runs of lines and recount ``n_chars``. A text that loses all its words goes."""
+    """Remove repeated runs of lines and recount ``n_chars``. A text left without words goes."""
     return (
         remove_repeated_chunks(docs.select(*DOCUMENT_COLUMNS))
         .where((F.col("n_removed_chunks") == 0) | F.col("clean_text").rlike(WORD))
