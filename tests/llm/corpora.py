@@ -25,8 +25,8 @@ def words_of(text: str | None) -> list[str]:
 
 
 def prose(seed: int, n_words: int, lang: str = "en") -> str:
-    random = Random(seed)
-    words = ("".join(random.choices(SYLLABLES[lang], k=random.randint(2, 5))) for _ in range(n_words))
+    random, syllables = Random(seed), SYLLABLES[lang]
+    words = ("".join(random.choices(syllables, k=random.randint(2, 5))) for _ in range(n_words))
     return " ".join(words) + "."
 
 
@@ -37,7 +37,9 @@ def edited(text: str, seed: int, n_edits: int) -> str:
     return " ".join(words)
 
 
-def documents(spark: SparkSession, texts: list, ids: list | None = None, **columns: list) -> DataFrame:
+def documents(
+    spark: SparkSession, texts: list, ids: list | None = None, **columns: list
+) -> DataFrame:
     """A documents table; ``lang`` and ``source`` are null unless given."""
     nulls = [None] * len(texts)
     rows = zip(
@@ -48,7 +50,9 @@ def documents(spark: SparkSession, texts: list, ids: list | None = None, **colum
         [None if text is None else len(text) for text in texts],
         strict=True,
     )
-    return small_table(spark, rows, "doc_id long, text string, lang string, source string, n_chars long")
+    return small_table(
+        spark, rows, "doc_id long, text string, lang string, source string, n_chars long"
+    )
 
 
 def with_clashes(docs: DataFrame, *names: str) -> DataFrame:

@@ -2,7 +2,15 @@
 
 import pytest
 
-from tests.llm.corpora import ODD_TEXTS, assert_native, by_id, documents, edited, prose, with_clashes
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    assert_native,
+    by_id,
+    documents,
+    edited,
+    prose,
+    with_clashes,
+)
 from tillwatch.llm.licenses import STANDARD_NOTICES, Retrieval, scan_licenses
 
 

@@ -38,7 +38,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     shortened = [row.doc_id for row in seen["line_dedup"] if row.text != texts[row.doc_id]]
     assert shortened == [6] and all(row.n_chars == len(row.text) for row in seen["line_dedup"])
     assert set(kept["line_dedup"]) - set(kept["near_dedup"]) == {12}
-    assert [kept[name].count(20) for name in ("line_dedup", "near_dedup", "source_mixing")] == [2, 1, 3]
+    assert (kept["line_dedup"].count(20), kept["near_dedup"].count(20)) == (2, 1)
+    assert {kept["source_mixing"].count(doc_id) for doc_id in range(20, 60)} == {2, 3}
     first_pieces = [row.doc_id for row in seen["packing"] if row.start == 0]
     assert sorted(first_pieces, key=str) == sorted(kept["source_mixing"], key=str)
 

@@ -33,8 +33,8 @@ def counts_by_definition(text: str | None) -> tuple:
 
 
 def test_counts_match_their_definitions(spark):
-    random = Random(1)
-    scrambled = ["".join(random.choices("aab#é   \n\r", k=random.randrange(900))) for _ in range(60)]
+    random, signs = Random(1), "aab#é   \n\r"
+    scrambled = ["".join(random.choices(signs, k=random.randrange(900))) for _ in range(60)]
     long_text = f"{prose(0, 60_000)}\n{prose(0, 50)}"
     texts = [*ODD_TEXTS, *scrambled, long_text, "x " * 30, "!" * 100_000]
     rows = by_id(clean_lines(documents(spark, texts)))

@@ -82,7 +82,7 @@ def test_removals_match_brute_force(spark, window, hot_count):
 def test_odd_tables(spark):
     texts = [prose(1, 20)] * 4 + [prose(2, 30)]
     docs = with_clashes(documents(spark, texts, ids=[1, 1, None, 2, 2]), "block", "n_words")
-    found = remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed").fillna(99)
-    assert sorted(found.collect()) == [(1, 20, 0), (1, 20, 0), (2, 20, 20), (2, 30, 0), (99, 20, 20)]
+    found = remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed").fillna(9)
+    assert sorted(found.collect()) == [(1, 20, 0), (1, 20, 0), (2, 20, 20), (2, 30, 0), (9, 20, 20)]
     assert remove_repeated_passages(documents(spark, [None])).collect() == [(0, 0, 0, [], "")]
     assert remove_repeated_passages(documents(spark, [])).collect() == []

@@ -29,7 +29,7 @@ def test_results_match_all_pairs(spark, spread, n_lists, block_values):
 
 def test_odd_tables(spark):
     usable = [(0, [1.0, -0.001]), (0, [1.0, -0.001]), (1, [-1.0, 1.0]), (2, [0.5]), (3, [])]
-    unusable = [(4, None), (5, [None]), (6, [math.nan]), (7, [-math.inf]), (8, [1e30]), (None, [1.0])]
+    unusable = [*enumerate([None, [None], [math.nan], [-math.inf], [1e30]], 4), (None, [1.0])]
     stored = small_table(spark, usable + unusable, "vec_id long, embedding array<float>")
     rows = with_clashes(stored.withColumn("vector", quantize("embedding")), "score", "cutoff")
     assert sorted(top_inner_products(rows.where("vec_id IN (0, 6)"), rows, 5).collect()) == [

@@ -62,7 +62,7 @@ def scan_licenses(
     templates = _templates(docs.sparkSession, notices, retrieval)
     fewest, total = templates.agg(F.min(F.size("shingles")), F.sum(F.size("hashes"))).first()
     if not fewest:
-        raise ValueError(f"Give at least one notice, each of {retrieval.shingle_words} words or more.")
+        raise ValueError(f"Give some notices, each of {retrieval.shingle_words} words or more.")
     n_bands = retrieval.n_bands(fewest)
     if total * n_bands > MAX_INDEX_ROWS:
         raise TillwatchError("The notices are too long for one scan; look for them in several.")

@@ -27,7 +27,7 @@ def chunks_of(text: Column, rolling_lines: int) -> Column:
 
     def bounds(rolling: Column) -> Column:
         inner = F.transform(indexes(F.size(rolling) - 3), lambda at: at + 2)
-        ends = F.filter(inner, lambda end: rolling[end - 1] < F.least(rolling[end - 2], rolling[end]))
+        ends = F.filter(inner, lambda at: rolling[at - 1] < F.least(rolling[at - 2], rolling[at]))
         return F.concat(F.array(F.lit(0)), ends, F.array(F.size(rolling)))
 
     def cut(lines: Column) -> Column:
@@ -99,7 +99,8 @@ def _suspects(rows: DataFrame, rolling_lines: int) -> DataFrame:
     )
     repeated = checkpoint(printed.groupBy("fingerprint").count().where("count > 1"))
     place = F.struct("document", "number")
-    n_salts = F.least(F.ceil(F.col("count") / _COPIES_PER_SALT), F.lit(task_count(rows.sparkSession)))
+    n_tasks = F.lit(task_count(rows.sparkSession))
+    n_salts = F.least(F.ceil(F.col("count") / _COPIES_PER_SALT), n_tasks)
     suspect = F.struct("number", F.pmod(F.xxhash64(place), n_salts).alias("salt"))
     return (
         spread_join(printed, repeated, ["fingerprint"], place, counts=repeated)

@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.errors import TillwatchError
+from tillwatch.errors import ConvergenceError
 from tillwatch.llm.mixing.targets import PerSource
 from tillwatch.runtime import checkpoint
 
@@ -68,7 +68,7 @@ def solve_tilts(
         state = measured.withColumns(
             {"tilt": next_tilt.otherwise((low + high) / 2), "low": low, "high": high}
         ).select(state.columns)
-    raise TillwatchError(f"The mix was not balanced after {_MAX_ITERATIONS} iterations.")
+    raise ConvergenceError(f"The mix was not balanced after {_MAX_ITERATIONS} iterations.")
 
 
 def _exact_sum(values: Column) -> Column:

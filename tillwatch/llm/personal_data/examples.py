@@ -33,16 +33,16 @@ class Recipe(NamedTuple):
 
 # Alternatives are separated by a vertical bar.
 _RECIPES = (
-    Recipe("email", "????? [at] ?????? [dot] ???|???.????(at)????.??|???? @ ?????.???", "{}|mail {}"),
+    Recipe("email", "??? [at] ????? [dot] ???|???.????(at)????.??|???? @ ?????.???", "{}|mail {}"),
     Recipe(None, "# @ ##.##|## @ #.##|????? @ ##.##", "{}|total {}|bought {} EUR"),
-    Recipe("ip", "1##[.]##[.]#[.]1##|##.1##.##.#|2001:db8::~~~~:~~~|fe80::~~~~:~~:~~~~", "{}|host {}"),
+    Recipe("ip", "1##[.]##[.]#[.]1##|##.1##.##.#|2001:db8::~~~~:~~|fe80::~~:~~:~~", "{}|host {}"),
     Recipe("ip", ":".join(["~~~~"] * 8), "{}|login from {}"),
     Recipe(None, "1#:3#:4#|#:2#:0#|#.#.7##.#|##.4##.9##.###|#:#:#", "{}|at {}|version {}"),
     Recipe("card", "4###############|52##############|37#############", "{}|{}|card {}"),
     Recipe("card", "4### #### #### ####|51##-####-####-####|4###.####.####.####", "{}|Karte {}"),
     Recipe("card", "#### #### #### ####|34## ###### #####|################", "card {}|visa: {}"),
-    Recipe(None, "978##########|1############|9#################|19## 19## 20## 20##", "{}|{} bytes"),
-    Recipe(None, "################|####-####-####|##########|#########", "order {}|tracking no. {}"),
+    Recipe(None, "978##########|1############|9#################|19## 19## 20## 20##", "{}|{} ms"),
+    Recipe(None, "################|####-####-####|##########|#########", "order {}|tracking {}"),
     Recipe("phone", "(###) ###-####|###-###-####|###.###.####|+1 (###) ###-####", "{}|call {}"),
     Recipe("phone", "0## #### ####|0# ## ## ## ##|0###/#######|+## ### ### ###", "{}|Tel. {}"),
     Recipe("phone", "+1 (###) ###-####|(###) ###-####", "{} 1024|2020 {}"),
@@ -70,7 +70,7 @@ _RECIPES = (
     Recipe(None, "????????|??????|^????|<????????>", "password: {}|token = {}|the key: {}"),
     Recipe(
         None,
-        "|".join(["~" * 40, "~" * 32, "~~~~~~~~-~~~~-4~~~-~~~~-~~~~~~~~~~~~", "?????-????-20##-???"]),
+        "|".join(["~" * 40, "~" * 32, "~~~~~~~~-~~~~-4~~~-~~~~-~~~~~~~~~~~~", "?????-???-20##-??"]),
         "{}|commit {}|checksum: {}|see /docs/{}",
     ),
 )

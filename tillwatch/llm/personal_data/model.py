@@ -118,7 +118,7 @@ def _evaluate(node: Split | float, features: np.ndarray) -> np.ndarray | float:
 
 
 def _calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and shift by Newton steps, drawn towards 1 and 0 so that few rows cannot derail them."""
+    """Slope and shift by Newton steps, drawn towards 1 and 0 so that few rows do no harm."""
     n_right, n_wrong = labels.sum(), (~labels).sum()
     targets = np.where(labels, (n_right + 1) / (n_right + 2), 1 / (n_wrong + 2))
     inputs, unchanged = np.stack([margins, np.ones_like(margins)]), np.array([1.0, 0.0])

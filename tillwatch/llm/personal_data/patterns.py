@@ -31,7 +31,7 @@ def digits_of(value: Column) -> Column:
 
 
 def passes_luhn(value: Column) -> Column:
-    """Whether the value has the 13 to 19 digits of a card number, and their check digit is right."""
+    """Whether the value has the 13 to 19 digits of a card number, with the right check digit."""
 
     def term(digit: Column, place: Column) -> Column:
         weighted = digit.cast("int") * (place % 2 + 1)

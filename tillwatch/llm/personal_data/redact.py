@@ -80,7 +80,8 @@ def _masked(text: Column, spans: Column) -> Column:
 
         def gap_and_mask(span: Column, at: Column) -> Column:
             mask = F.concat(F.lit("<"), F.upper(span.kind), F.lit(">"))
-            return F.when(span.start >= reached[at], F.concat(between(reached[at], span.start), mask))
+            gap = between(reached[at], span.start)
+            return F.when(span.start >= reached[at], F.concat(gap, mask))
 
         rest = between(F.array_max(spans.end), F.size(characters))
         return F.concat_ws("", F.transform(spans, gap_and_mask), rest)

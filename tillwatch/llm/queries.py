@@ -53,14 +53,14 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses of 13-word passages that earlier ones have, and a digest of the rest."""
+    """What each document loses of 13-word passages seen earlier, and a digest of the rest."""
     return remove_repeated_passages(_texts(spark, data_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
     )
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of texts that are at least 85% alike, and whether it is the one kept."""
+    """Each document's group of texts that are at least 85% alike, and whether it is kept."""
     return find_near_duplicates(_texts(spark, data_dir), Similarity(percent=85))
 
 

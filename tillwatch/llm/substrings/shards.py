@@ -14,7 +14,7 @@ _QUERIES_AT_ONCE = 1 << 14
 
 
 def repeated_anchors(reports: pa.Table, layout: Layout) -> pa.Table:
-    """Tell each block which of its anchors occur more than once in the corpus, and which are hot."""
+    """Tell each block which of its anchors are repeated in the corpus, and which are hot."""
     anchors = flat(reports["anchors"])
     lengths = reports["anchors"].combine_chunks().value_lengths().to_numpy()
     blocks = np.repeat(reports["block"].to_numpy(), lengths)

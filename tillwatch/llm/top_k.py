@@ -80,7 +80,7 @@ def top_inner_products(
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x.cast("double"))
+    squared_length = F.expr("aggregate(vector, 0D, (total, x) -> total + double(x) * x)")
     return vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")).where(
         F.col("vec_id").isNotNull() & (squared_length < _MAX_SQUARED_LENGTH)
     )
@@ -132,7 +132,9 @@ def _best_pairs(
     # Doubles multiply far faster than integers, and are exact while sums stay below 2**53.
     largest = int(np.abs(left).max(initial=0)) * int(np.abs(right).max(initial=0)) * width
     kind = np.float64 if largest < 2**53 else np.int64
-    left, right = (np.array_split(m[:, :width].astype(kind), n_lists, axis=1) for m in (left, right))
+    left, right = (
+        np.array_split(side[:, :width].astype(kind), n_lists, axis=1) for side in (left, right)
+    )
 
     step = max(_SCORES_AT_ONCE // (n_lists * rows.num_rows), 1)
     for at in range(0, queries.num_rows, step):
