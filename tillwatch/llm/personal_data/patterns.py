@@ -4,13 +4,14 @@ Quantifiers are possessive or bounded, and a match may begin only where a run of
 does. Each pattern therefore takes linear time and constant stack on any text.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillwatch.llm.expressions import let, matches, running, total
+from tillwatch.llm.expressions import matches, running, total
 
 RULE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*RULE_KINDS, "national_id", "bank_account", "birth_date", "secret")
@@ -88,46 +89,46 @@ GENERATORS = (
 ANY_SIGN = r"[0-9@:=(\[]|A[KS]IA"
 
 
-def occurrences(text: Column, kind: str, pattern: str) -> Column:
-    """Each match with its ``kind``, ``start``, ``end``, ``value`` and context on either side.
+def occurrences(text: Column, patterns: Iterable[tuple[str, str]]) -> Column:
+    """The matches of each kind's pattern in turn: ``kind``, ``start``, ``end`` and ``value``.
 
     Positions are code points, from the running lengths of the matches and the gaps between them.
-    The context ``before`` and ``after`` a match ends at the neighbouring one.
+    The context ``before`` and ``after`` a match ends at the pattern's neighbouring match.
     """
 
-    def located(values: Column, gaps: Column) -> Column:
+    def cut(kind: str, pattern: str) -> Column:
+        parts = F.lit(kind).alias("kind"), matches(text, pattern).alias("found")
+        return F.when(text.rlike(pattern), F.struct(*parts, F.split(text, pattern).alias("gaps")))
+
+    def located(parts: Column) -> Column:
+        found, gaps = parts.found, parts.gaps
+
         def occurrence(passed: Column, at: Column) -> Column:
             start = passed + F.length(gaps[at])
             return F.struct(
-                F.lit(kind).alias("kind"),
+                parts.kind.alias("kind"),
                 start.alias("start"),
-                (start + F.length(values[at])).alias("end"),
-                values[at].alias("value"),
+                (start + F.length(found[at])).alias("end"),
+                found[at].alias("value"),
                 F.right(gaps[at], F.lit(CONTEXT_CHARS)).alias("before"),
                 F.left(gaps[at + 1], F.lit(CONTEXT_CHARS)).alias("after"),
             )
 
-        lengths = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
+        lengths = F.transform(found, lambda value, at: F.length(gaps[at]) + F.length(value))
         return F.transform(running(lengths, lambda so_far, more: so_far + more), occurrence)
 
-    return let(
-        matches(text, pattern),
-        lambda values: F.when(
-            F.size(values) > 0, let(F.split(text, pattern), lambda gaps: located(values, gaps))
-        ).otherwise(F.array()),
-    )
+    return F.flatten(F.transform(F.array_compact(F.array(*starmap(cut, patterns))), located))
 
 
 def rule_matches(text: Column) -> Column:
     """The occurrences that pass their rule, by kind and then by position."""
 
-    def accepted(rule: Rule) -> Column:
-        found = occurrences(text, rule.kind, rule.pattern)
-        return F.filter(found, lambda occurrence: rule.accepts(occurrence.value))
+    def passes(one: Column) -> Column:
+        return F.coalesce(*(F.when(one.kind == r.kind, r.accepts(one.value)) for r in RULES))
 
-    return F.concat(*map(accepted, RULES))
+    return F.filter(occurrences(text, ((rule.kind, rule.pattern) for rule in RULES)), passes)
 
 
 def candidates(text: Column) -> Column:
     """The occurrences of all generators. They may overlap each other and the rules' matches."""
-    return F.concat(*(occurrences(text, kind, pattern) for kind, pattern in GENERATORS))
+    return occurrences(text, GENERATORS)
