@@ -2,7 +2,7 @@
 
 Every value is drawn at random from a format, so none belongs to anyone. In a format, ``#`` stands
 for a digit, ``?`` for a small letter, ``^`` for a capital, ``~`` for a hexadecimal digit and ``*``
-for any letter or digit.
+for any letter or digit. A final ``%`` is the check digit of a card number.
 """
 
 import string
@@ -38,8 +38,9 @@ _RECIPES = (
     Recipe("ip", "1##[.]##[.]#[.]1##|##.1##.##.#|2001:db8::~~~~:~~|fe80::~~:~~:~~", "{}|host {}"),
     Recipe("ip", ":".join(["~~~~"] * 8), "{}|login from {}"),
     Recipe(None, "1#:3#:4#|#:2#:0#|#.#.7##.#|##.4##.9##.###|#:#:#", "{}|at {}|version {}"),
-    Recipe("card", "4###############|52##############|37#############", "{}|{}|card {}"),
-    Recipe("card", "4### #### #### ####|51##-####-####-####|4###.####.####.####", "{}|Karte {}"),
+    Recipe("card", "4##############%|52#############%|37############%", "{}|{} 12|card {}"),
+    Recipe("card", "4### #### #### ###%|51##-####-####-###%|4###.####.####.###%", "{}|Karte {}"),
+    Recipe(None, "################|4###############|5###############", "{}"),
     Recipe("card", "#### #### #### ####|34## ###### #####|################", "card {}|visa: {}"),
     Recipe(None, "978##########|1############|9#################|19## 19## 20## 20##", "{}|{} ms"),
     Recipe(None, "################|####-####-####|##########|#########", "order {}|tracking {}"),
@@ -76,6 +77,11 @@ _RECIPES = (
 )
 
 
+def _check_digit(number: str) -> str:
+    digits = [int(sign) for sign in reversed(number) if sign.isdigit()]
+    return str(-(sum(sum(divmod(2 * digit, 10)) for digit in digits[::2]) + sum(digits[1::2])) % 10)
+
+
 def made_up_examples(spark: SparkSession, per_recipe: int = 150, seed: int = 0) -> DataFrame:
     """Sentences as ``text``, each with one personal or harmless value, and their true ``spans``."""
     random = Random(seed)
@@ -86,6 +92,7 @@ def made_up_examples(spark: SparkSession, per_recipe: int = 150, seed: int = 0)
     def example(recipe: Recipe) -> tuple[str, list[tuple]]:
         form = random.choice(recipe.formats.split("|"))
         value = "".join(random.choice(_WILDCARDS.get(sign, sign)) for sign in form)
+        value = value.replace("%", _check_digit(value))
         lead, _, trail = random.choice(recipe.sentences.split("|")).partition("{}")
         before = f"{filler()}{random.choice([' ', ', ', '. '])}{lead}"
         spans = [(recipe.kind, len(before), len(before) + len(value))] if recipe.kind else []
