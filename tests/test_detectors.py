@@ -190,11 +190,11 @@ def test_approximate_outlier_factors_are_mostly_within_five_percent(spark, mediu
     assert np.mean(np.abs(approximate / exact - 1) <= 0.05) >= 0.9
 
 
-@pytest.mark.parametrize("n_points", [1000, 16_000])
-def test_the_approximate_join_keeps_its_recall_as_cells_multiply(spark, n_points):
+@pytest.mark.parametrize(("n_points", "recall"), [(1000, 0.8), (16_000, 0.8), (16_000, 0.9)])
+def test_the_approximate_join_keeps_its_recall_as_cells_multiply(spark, n_points, recall):
     points = np.random.default_rng(0).normal(size=(n_points + 100, 30))
     queries, points = points[:100], points[100:]
-    search = NeighbourSearch(approximate=True, cell_rows=64)
+    search = NeighbourSearch(approximate=True, cell_rows=64, recall=recall)
     index = search.index(vector_rows(spark, points), n_points, k=20)
     (found,) = as_arrays(index.nearest(vector_rows(spark, queries)), "neighbour_ids")
     _, true, distances = (a.reshape(100, 20) for a in closest_points(queries, points, 20))

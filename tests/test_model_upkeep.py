@@ -104,11 +104,12 @@ def test_only_a_strictly_cheaper_bundle_goes_into_service(spark, history, stored
     assert winners(again) == {"stored"}
 
 
-def test_the_models_for_large_histories_train_save_load_and_score(history, out, monkeypatch):
+def test_the_models_for_large_histories_train_save_load_and_score(spark, out, monkeypatch):
     monkeypatch.setattr(cli, "LARGE_HISTORY_MODELS", with_few_trees(LARGE_HISTORY_MODELS))
-    spark, fresh = history.sparkSession, [{**r, "upload_id": 1} for r in builders.payments(360, 9)]
-    history.write.parquet(f"{out}/history")
-    spark.createDataFrame(builders.table_of("upload_txns", fresh)).write.parquet(f"{out}/uploads")
+    # Without a pile of equal rows, whose huge outlier factors would round all others to 0.
+    for name, table, count in (("history", "card_txns", 1200), ("uploads", "upload_txns", 360)):
+        rows = [{**row, "upload_id": 1} for row in builders.payments(count, seed=count)]
+        spark.createDataFrame(builders.table_of(table, rows)).write.parquet(f"{out}/{name}")
     for command in (
         ["train", "--history", f"{out}/history", "--large", "--no-reports"],
         ["score-uploads", "--uploads", f"{out}/uploads", "--bundle", f"{out}/bundle"],

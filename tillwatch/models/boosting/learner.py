@@ -17,8 +17,6 @@ from tillwatch.models.trees import fetch_nodes, node_table, with_leaf_sum
 
 logger = logging.getLogger(__name__)
 
-_MIN_PILOT_ROWS = 32_768
-
 
 @dataclass(frozen=True)
 class BoostedModel(Model):
@@ -65,7 +63,7 @@ class Boosting:
     max_bins: int
     weigh_up_frauds: bool = False
     n_trees: int = 100
-    max_pilot_rows: int = 500_000
+    max_pilot_rows: int = 250_000
     seed: int = SEED
 
     def fit(self, training: TrainingSet) -> BoostedModel:
@@ -75,10 +73,9 @@ class Boosting:
         weights = (1.0, counts.fraud_weight) if self.weigh_up_frauds else counts.balanced_weights
         loss = WeightedLogLoss.of(training, weights)
         binning = Binning.fit(training, self.max_bins)
-        pilot_rows = min(max(counts.n_rows // 4, _MIN_PILOT_ROWS), self.max_pilot_rows)
 
         nodes = []
-        with BinnedRows(training, binning, loss, pilot_rows, self.seed) as rows:
+        with BinnedRows(training, binning, loss, self.max_pilot_rows, self.seed) as rows:
             for tree_no in range(self.n_trees):
                 splits = grow_tree(self.rules, loss.unit, rows.histograms, rows.pilot.histogram)
                 if not splits:

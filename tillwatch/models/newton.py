@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from tillwatch.errors import ConvergenceError
-from tillwatch.operators.vectors import sum_kernel
+from tillwatch.operators.vectors import CachedVectors
 
 # An objective's value, gradient and Hessian at some point.
 Expansion = tuple[float, np.ndarray, np.ndarray]
@@ -45,16 +45,17 @@ def minimise(
         return np.r_[value, gradient, hessian[np.tri(size, dtype=bool)]]
 
     solution, lowest, step = start, np.inf, np.zeros(size)
-    for _ in range(max_passes):
-        trial = solution + step
-        sums = packed(penalty(trial)) + sum_kernel(rows, lambda z, at=trial: packed(loss(z, at)))
-        if sums[0] >= lowest:
-            step /= 4
-            continue
-        solution, lowest, gradient = trial, sums[0], sums[1 : size + 1]
-        hessian, lower = np.empty((size, size)), np.tri(size, dtype=bool)
-        hessian[lower] = hessian.T[lower] = sums[size + 1 :]
-        step = -np.linalg.solve(hessian + 1e-9 * np.eye(size), gradient)
-        if -gradient @ step < tolerance * abs(lowest):
-            return solution + step
+    with CachedVectors(rows) as vectors:
+        for _ in range(max_passes):
+            trial = solution + step
+            sums = packed(penalty(trial)) + vectors.sum(lambda z, at=trial: packed(loss(z, at)))
+            if sums[0] >= lowest:
+                step /= 4
+                continue
+            solution, lowest, gradient = trial, sums[0], sums[1 : size + 1]
+            hessian, lower = np.empty((size, size)), np.tri(size, dtype=bool)
+            hessian[lower] = hessian.T[lower] = sums[size + 1 :]
+            step = -np.linalg.solve(hessian + 1e-9 * np.eye(size), gradient)
+            if -gradient @ step < tolerance * abs(lowest):
+                return solution + step
     raise ConvergenceError(f"Newton's method had not converged after {max_passes} passes.")

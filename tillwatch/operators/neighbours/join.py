@@ -42,7 +42,7 @@ class NeighbourSearch:
 
     approximate: bool = False
     cell_rows: int = 1024
-    recall: float = 0.8
+    recall: float = 0.9
     tile_rows: int = 50_000
     seed: int = 42
 

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from tillwatch.runtime import ship_package, task_count
 
 MAX_BLOCK_ROWS = 1_000_000
 _ROWS_WORTH_A_TASK = 1200
+_REDUCE_FAN_IN = 32
 
 
 def block_count(n_rows: int) -> int:
@@ -81,20 +83,34 @@ def with_kernel(
     return rows.withColumn(name, apply_kernel(VECTOR))
 
 
-def sum_kernel(rows: DataFrame, kernel: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Add up, over all batches of feature vectors, the fixed-length array that ``kernel`` gives."""
-    ship_package(rows.sparkSession)
+class CachedVectors:
+    """The vectors as NumPy matrices that stay on the executors for many passes.
 
-    def partial_sums(batches):
-        total = sum(kernel(to_matrix(batch[VECTOR])) for batch in batches if batch.num_rows)
-        if np.ndim(total):
-            yield pa.record_batch({"position": np.arange(len(total)), "value": total})
-
-    totals = (
-        rows.select(VECTOR)
-        .coalesce(task_count(rows.sparkSession))
-        .mapInArrow(partial_sums, "position bigint, value double")
-        .groupBy("position")
-        .agg(F.sum("value").alias("value"))
-    )
-    return totals.toArrow().sort_by("position")["value"].to_numpy()
+    Use it as a context manager. A lost matrix is packed again from ``rows``.
+    """
+
+    def __init__(self, rows: DataFrame):
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                values = to_matrix(batch[VECTOR]).tobytes()
+                yield pa.record_batch({"n_rows": [batch.num_rows], "packed": [values]})
+
+        ship_package(rows.sparkSession)
+        self._matrices = (
+            rows.select(VECTOR)
+            .coalesce(task_count(rows.sparkSession))
+            .mapInArrow(pack, "n_rows long, packed binary")
+            .rdd.map(lambda row: np.frombuffer(row.packed).reshape(row.n_rows, -1))
+        )
+
+    def __enter__(self) -> "CachedVectors":
+        self._matrices.persist(StorageLevel.MEMORY_AND_DISK)
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._matrices.unpersist()
+
+    def sum(self, kernel: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """Add up, as a tree, the fixed-length array that ``kernel`` gives for each matrix."""
+        levels = math.ceil(math.log(self._matrices.getNumPartitions() + 1, _REDUCE_FAN_IN))
+        return self._matrices.map(kernel).treeReduce(np.add, levels)
