@@ -8,10 +8,10 @@ import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, with_clashes, words_of
 from tillwatch.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
-from tillwatch.llm.near_duplicates.components import connected_components
+from tillwatch.llm.near_duplicates.components import connected_components, merge_components
 from tillwatch.llm.near_duplicates.confirm import Member, spanning_links
 from tillwatch.llm.near_duplicates.signatures import OnePermutation
-from tillwatch.llm.near_duplicates.stars import hopeful_leaves, seats_for_strays
+from tillwatch.llm.near_duplicates.stars import hopeful_leaves, seats_for_strays, unsettled_leaves
 from tillwatch.runtime import ship_package, small_table
 
 
@@ -59,6 +59,7 @@ def test_only_leaves_that_can_have_a_link_meet_again(spark):
     ship_package(spark)
     texts = [f"{prose(0, 60)} {prose(seed, 40)}" for seed in (1, 2, 3, 4, 5, 5)]
     leaves = spark.range(1, 6).selectExpr("0L hub", "id doc_id", "id component_id", "3L n_tiles")
+    leaves = unsettled_leaves(leaves.selectExpr("*", "96 n_shingles"))
     hopeful = hopeful_leaves(leaves, documents(spark, texts).select("doc_id", "text"), Similarity())
     seats = seats_for_strays(hopeful, tile_shingles=50).collect()
     assert {seat.doc_id for seat in seats} == {4, 5}
@@ -80,6 +81,8 @@ def test_components_of_a_shuffled_path(spark):
     links = [*(sorted(pair, reverse=True) for pair in zip(path, path[1:])), (101, 100)]
     found = connected_components(small_table(spark, links, "doc_id long, parent long"))
     assert dict(found.collect()) == {**dict.fromkeys(range(1, 24), 0), 101: 100}
+    merged = merge_components(found, small_table(spark, [(100, 0)], "doc_id long, parent long"))
+    assert sorted(merged.collect()) == [(doc_id, 0) for doc_id in (*range(1, 24), 100, 101)]
 
 
 def test_odd_tables(spark):

@@ -1,9 +1,10 @@
-"""Connected components by alternating large and small stars (Kiveris et al. 2014)."""
+"""Connected components by hooking to smaller neighbours and shortcutting (Liu and Tarjan 2019)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.tables import spread_join, staged
+from tillwatch.runtime import checkpoint
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -11,37 +12,42 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     That is the smallest id it can reach. The document with that id gets no row.
     """
-    links = staged(links.distinct(), "links")
-    while not _are_disjoint_stars(links):
-        links = staged(_large_star(staged(_small_star(links), "links")), "links")
-    return links.select("doc_id", F.col("parent").alias("component_id"))
+    while True:
+        links = staged(links.distinct(), "links")
+        restless = checkpoint(_restless_nodes(links))
+        if not restless.count():
+            return links.select("doc_id", F.col("parent").alias("component_id"))
+        links = _moved_up(links, restless)
 
 
-def _smallest_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("doc_id").agg(F.min("parent").alias("least"), F.count("*").alias("count"))
+def merge_components(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The result of :func:`connected_components` after further links between component ids."""
+    merged = connected_components(links)
+    new_ids = merged.toDF("component_id", "new")
+    renamed = spread_join(groups, new_ids, ["component_id"], "doc_id", "left")
+    return merged.union(renamed.select("doc_id", F.coalesce("new", "component_id")))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
-    """Tie each document, and its other parents, to its smallest parent."""
-    smallest = _smallest_parents(links)
-    several = smallest.where("count > 1")
-    others = spread_join(links, several, ["doc_id"], "parent", counts=several)
+def _restless_nodes(links: DataFrame) -> DataFrame:
+    """The nodes that have a parent and a further link, with their ``least`` parent."""
+    both_ends = links.selectExpr("stack(2, doc_id, parent, parent, NULL) AS (node, above)")
     return (
-        smallest.select("doc_id", F.col("least").alias("parent"))
-        .union(others.where("parent > least").select("parent", "least"))
-        .distinct()
+        both_ends.groupBy("node")
+        .agg(F.min("above").alias("least"), F.count("*").alias("count"))
+        .where("least IS NOT NULL AND count > 1")
     )
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Hand each document's children on to its own smallest parent, if it has one."""
-    above = _smallest_parents(links).select(F.col("doc_id").alias("parent"), "least")
-    return spread_join(links, above, ["parent"], "doc_id", "left").select(
-        "doc_id", F.coalesce("least", "parent").alias("parent")
-    )
-
+def _moved_up(links: DataFrame, restless: DataFrame) -> DataFrame:
+    """Move both ends of each link to their least parents, but let a node keep its link to that one.
 
-def _are_disjoint_stars(links: DataFrame) -> bool:
-    ends = links.select(F.posexplode(F.array("parent", "doc_id")).alias("is_child", "end"))
-    degrees = ends.groupBy("end").agg(F.max("is_child").alias("is_child"), F.count("*").alias("n"))
-    return degrees.where("is_child = 1 AND n > 1").count() == 0
+    Links never multiply, and every path gets about half as long.
+    """
+    for end, other in (("doc_id", "parent"), ("parent", "doc_id")):
+        known = restless.toDF(end, f"above_{end}", "count")
+        links = spread_join(links, known.drop("count"), [end], other, "left", counts=known)
+    lower = F.expr("if(above_doc_id < parent, above_doc_id, doc_id)")
+    upper = F.coalesce("above_parent", "parent")
+    return links.where(lower != upper).select(
+        F.greatest(lower, upper).alias("doc_id"), F.least(lower, upper).alias("parent")
+    )

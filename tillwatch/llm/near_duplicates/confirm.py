@@ -30,7 +30,7 @@ class Member(NamedTuple):
 
 
 def confirmed_links(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Enough links to connect all that is linked within each tile; fewer than it has members.
+    """For each tile, links from its components to the smallest one that each is connected with.
 
     ``seats`` has a ``hub``, a ``tile`` of that hub's star, a ``doc_id`` and its ``component_id``.
     """
@@ -51,17 +51,13 @@ def differences_from_hub(seats: DataFrame, texts: DataFrame, similarity: Similar
             if doc_id != hub:
                 own = similarity.shingles(text)
                 extras = [xxhash.xxh3_64_intdigest(b" ".join(s)) >> 1 for s in own - of_hub]
-                yield hub, doc_id, component_id, len(own), len(own) - len(extras), extras
+                yield hub, doc_id, component_id, len(own) - len(extras), extras
 
-    return _per_tile(
-        seats,
-        texts,
-        differences,
-        "hub long, doc_id long, component_id long, n_shingles long, in_hub long, extras array<long>",
-    )
+    ddl = "hub long, doc_id long, component_id long, in_hub long, extras array<long>"
+    return _per_tile(seats, texts, differences, ddl)
 
 
-def spanning_links(members: list[Member], similarity: Similarity) -> Iterator[tuple[int, int]]:
+def spanning_links(members: list[Member], similarity: Similarity) -> list[tuple[int, int]]:
     """Compare the hub with all members; each that stays apart is then the hub of a further star.
 
     Where components are already known, the largest takes the hub's part.
@@ -72,7 +68,8 @@ def spanning_links(members: list[Member], similarity: Similarity) -> Iterator[tu
         for member in members
     ]
     sizes, shingles = np.array([len(own) for own in sets]), np.concatenate(sets)
-    component = np.array([member.component_id for member in members])
+    known = [member.component_id for member in members]
+    component = np.array(known)
     _, firsts, counts = np.unique(component, return_index=True, return_counts=True)
     hub = firsts[counts.argmax()]
 
@@ -82,11 +79,9 @@ def spanning_links(members: list[Member], similarity: Similarity) -> Iterator[tu
         in_centre = np.zeros(len(shingles), bool)
         in_centre[sets[centre]] = True
         n_shared = np.add.reduceat(in_centre.take(shingles), bounds_of(sizes)[:-1], dtype=np.int64)
-        for other in np.flatnonzero(similarity.links(n_shared, sizes[centre], sizes)):
-            if component[other] != component[centre]:
-                component[component == component[other]] = component[centre]
-                ids = members[centre].doc_id, members[other].doc_id
-                yield max(ids), min(ids)
+        linked = component[similarity.links(n_shared, sizes[centre], sizes)]
+        component[np.isin(component, linked)] = linked.min()
+    return sorted({(old, new) for old, new in zip(known, component.tolist()) if new < old})
 
 
 def _per_tile(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm.near_duplicates import stars
-from tillwatch.llm.near_duplicates.components import connected_components
+from tillwatch.llm.near_duplicates.components import connected_components, merge_components
 from tillwatch.llm.near_duplicates.confirm import confirmed_links
 from tillwatch.llm.near_duplicates.signatures import Similarity, sign
 from tillwatch.llm.tables import carrying, spread_join, staged
@@ -24,33 +24,24 @@ def find_near_duplicates(
     one and are similar enough end in one component, whether or not they resemble its hub.
 
     A null or wordless text has an empty set and no links; a text of any length is read whole. Rows
-    that share an id are one document, linked through any of its texts. A row without an id takes no
+    that share an id may be linked through any of that id's texts. A row without an id takes no
     part: it is kept, with a null component. Other columns are ignored, and an empty table gives an
     empty table.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     signed = staged(sign(texts, similarity), "signatures")
-    sets, copies = _distinct_sets(signed.where("doc_id IS NOT NULL AND n_shingles > 0"))
+    takes_part = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
+    sets = _distinct_sets(signed.where(takes_part))
+    groups = _linked_groups(sets, texts, similarity, tile_shingles)
 
-    leaves = stars.star_leaves(sets, tile_shingles)
-    seats = checkpoint(stars.seats_with_hub(leaves.withColumn("component_id", F.col("doc_id"))))
-    seated_texts = texts.join(seats.select("doc_id").distinct(), "doc_id", "semi").distinct()
-    seated_texts = staged(seated_texts, "candidates")
-    groups = connected_components(copies.union(confirmed_links(seats, seated_texts, similarity)))
-
-    # Only the leaves of a star of several tiles have not all met yet.
-    apart = _with_component(leaves.where("n_tiles > 1"), groups)
-    if not apart.isEmpty():
-        unsettled = checkpoint(stars.unsettled_leaves(apart))
-        hopeful = stars.hopeful_leaves(unsettled, seated_texts, similarity)
-        seats = checkpoint(stars.seats_for_strays(hopeful, tile_shingles))
-        if not seats.isEmpty():
-            more = confirmed_links(seats, seated_texts, similarity)
-            groups = connected_components(more.union(groups))
-
-    return _with_component(signed.select("doc_id", "n_shingles"), groups).withColumn(
-        "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))
+    of_sets = _with_component(sets.select("fingerprint", "doc_id"), groups).drop("doc_id")
+    rows = signed.drop("buckets")
+    return (
+        spread_join(rows.where(takes_part), of_sets, ["fingerprint"], "doc_id", counts=sets)
+        .select("doc_id", "n_shingles", "component_id")
+        .union(rows.where(~takes_part).select("doc_id", "n_shingles", "doc_id"))
+        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )
 
 
@@ -72,19 +63,39 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     )
 
 
-def _distinct_sets(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The first document of each distinct set, and links from the others to it."""
+def _distinct_sets(signed: DataFrame) -> DataFrame:
+    """Each distinct set under the id of its first document, with the ``count`` of its copies."""
     sets = signed.groupBy("fingerprint").agg(
         F.min("doc_id").alias("doc_id"),
         F.first("n_shingles").alias("n_shingles"),
         F.first("buckets").alias("buckets"),
         F.count("*").alias("count"),
     )
-    sets = staged(sets, "sets")
-    copied = sets.where("count > 1").select("fingerprint", F.col("doc_id").alias("parent"), "count")
-    members = signed.select("fingerprint", "doc_id")
-    copies = spread_join(members, copied, ["fingerprint"], "doc_id", counts=copied)
-    return sets, copies.where("doc_id > parent").select("doc_id", "parent")
+    return staged(sets, "sets")
+
+
+def _linked_groups(
+    sets: DataFrame, texts: DataFrame, similarity: Similarity, tile_shingles: int
+) -> DataFrame:
+    leaves = stars.star_leaves(sets, tile_shingles)
+    in_stars = leaves.select(F.explode(F.array("hub", "doc_id")).alias("doc_id"))
+    texts = staged(texts.join(in_stars.distinct(), "doc_id", "semi").distinct(), "candidates")
+    seats = stars.seats_with_hub(leaves.withColumn("component_id", F.col("doc_id")))
+    groups = connected_components(confirmed_links(seats, texts, similarity))
+
+    # Only the leaves of a star of several tiles have not all met yet.
+    apart = leaves.where("n_tiles > 1")
+    if not apart.count():
+        return groups
+    unsettled = staged(stars.unsettled_leaves(_with_component(apart, groups)), "unsettled")
+    if not unsettled.count():
+        return groups
+    hopeful = checkpoint(stars.hopeful_leaves(unsettled, texts, similarity))
+    if not hopeful.where("is_stray").count():
+        return groups
+    seats = checkpoint(stars.seats_for_strays(hopeful, tile_shingles))
+    more = checkpoint(confirmed_links(seats, texts, similarity))
+    return merge_components(groups, more) if more.count() else groups
 
 
 def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:

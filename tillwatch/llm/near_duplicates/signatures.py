@@ -41,7 +41,7 @@ class Similarity:
         return 100 * n_shared >= self.percent * (size + other_size - n_shared)
 
     def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
-        """A text's set, with A to Z in lower case. Fewer words than a shingle's make one shingle."""
+        """A text's set, with A to Z in lower case. A text shorter than a shingle is one."""
         words = text.lower().split()
         return set(zip(*(words[at:] for at in range(min(self.shingle_words, len(words))))))
 

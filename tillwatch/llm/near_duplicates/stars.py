@@ -27,7 +27,8 @@ def star_leaves(sets: DataFrame, tile_shingles: int) -> DataFrame:
         .select("hub", "doc_id", "n_shingles")
         .distinct()
     )
-    return staged(_with_star_values(leaves, n_tiles=_parts("n_shingles", tile_shingles)), "leaves")
+    n_tiles = _parts("n_shingles", tile_shingles)
+    return staged(_with_star_values(checkpoint(leaves), n_tiles=n_tiles), "leaves")
 
 
 def seats_with_hub(leaves: DataFrame) -> DataFrame:
@@ -37,9 +38,25 @@ def seats_with_hub(leaves: DataFrame) -> DataFrame:
 
 
 def unsettled_leaves(leaves: DataFrame) -> DataFrame:
-    """The leaves of those stars whose leaves are in more than one component."""
-    is_mixed = F.min("component_id") < F.max("component_id")
-    return _with_star_values(leaves, is_mixed=is_mixed).where("is_mixed").drop("is_mixed")
+    """The leaves of the stars that span several components.
+
+    Each gets its star's ``smallest`` set, and whether it ``is_stray`` from the largest component.
+    """
+    stars = checkpoint(
+        leaves.groupBy("hub", "component_id")
+        .agg(_count(), F.min("n_shingles").alias("smallest"))
+        .groupBy("hub")
+        .agg(
+            F.max(F.struct("count", "component_id")).alias("largest"),
+            F.min("smallest").alias("smallest"),
+            F.sum("count").alias("count"),
+        )
+        .where("largest.count < count")
+    )
+    is_stray = F.col("component_id") != F.col("largest.component_id")
+    return spread_join(leaves, stars, ["hub"], "doc_id", counts=stars).select(
+        *leaves.columns, "smallest", is_stray.alias("is_stray")
+    )
 
 
 def hopeful_leaves(leaves: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -56,33 +73,24 @@ def hopeful_leaves(leaves: DataFrame, texts: DataFrame, similarity: Similarity)
         .agg((F.min("component_id") < F.max("component_id")).alias("crosses"), _count())
         .where("crosses")
     )
-    n_crossing = (
-        spread_join(extras, crossing, ["hub", "shingle"], "doc_id", counts=crossing)
+    one_each = spread_join(extras, crossing, ["hub", "shingle"], "doc_id", counts=crossing)
+    shared = (
+        compared.select("hub", "doc_id", "in_hub")
+        .union(one_each.select("hub", "doc_id", F.lit(1)))
         .groupBy("hub", "doc_id")
-        .agg(F.count("*").alias("n_crossing"))
+        .agg(F.sum("in_hub").alias("at_most"))
     )
-    at_most = F.col("in_hub") + F.zeroifnull("n_crossing")
-    return (
-        _with_star_values(compared.drop("extras"), smallest=F.min("n_shingles"))
-        .join(n_crossing, ["hub", "doc_id"], "left")
-        .where(similarity.links(at_most, F.col("n_shingles"), F.greatest(at_most, "smallest")))
-        .select("hub", "doc_id", "component_id", "n_shingles")
+    at_most = F.least("at_most", "n_shingles")
+    return leaves.join(shared, ["hub", "doc_id"]).where(
+        similarity.links(at_most, F.col("n_shingles"), F.greatest(at_most, "smallest"))
     )
 
 
 def seats_for_strays(leaves: DataFrame, tile_shingles: int) -> DataFrame:
-    """Tiles in which each leaf outside its star's largest component meets every other leaf."""
-    leaves = checkpoint(leaves)
-    largest = (
-        leaves.groupBy("hub", "component_id")
-        .count()
-        .groupBy("hub")
-        .agg(F.max(F.struct("count", "component_id")).component_id.alias("largest"))
-    )
-    is_stray = F.col("component_id") != F.col("largest")
+    """Tiles in which each stray meets every other leaf of its star."""
     gridded = _with_star_values(
-        spread_join(leaves, largest, ["hub"], "doc_id"),
-        n_rows=_parts(F.when(is_stray, F.col("n_shingles")), tile_shingles),
+        leaves,
+        n_rows=_parts(F.when(F.col("is_stray"), F.col("n_shingles")), tile_shingles),
         n_columns=_parts("n_shingles", tile_shingles),
     ).where("n_rows > 0")
 
@@ -90,7 +98,7 @@ def seats_for_strays(leaves: DataFrame, tile_shingles: int) -> DataFrame:
     row_start = _own_part("n_rows") * width
     whole_column = F.sequence(_own_part("n_columns"), F.col("n_rows") * width - 1, width)
     and_row = F.array_union(whole_column, F.sequence(row_start, row_start + width - 1))
-    tiles = F.when(is_stray, and_row).otherwise(whole_column)
+    tiles = F.when(F.col("is_stray"), and_row).otherwise(whole_column)
     return gridded.select("hub", F.explode(tiles).alias("tile"), "doc_id", "component_id")
 
 
@@ -103,12 +111,11 @@ def _parts(n_shingles: Column | str, tile_shingles: int) -> Column:
 
 
 def _own_part(n_parts: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.col(n_parts))
+    return F.pmod(F.xxhash64("hub", "doc_id"), F.col(n_parts))
 
 
 def _with_star_values(leaves: DataFrame, **aggregates: Column) -> DataFrame:
     """Like a window over each star, but without gathering a star in one task."""
-    leaves = checkpoint(leaves)
     values = (aggregate.alias(name) for name, aggregate in aggregates.items())
     stars = checkpoint(leaves.groupBy("hub").agg(_count(), *values))
     return spread_join(leaves, stars.drop("count"), ["hub"], "doc_id", counts=stars)
