@@ -7,7 +7,7 @@ from tillwatch.llm.near_duplicates import stars
 from tillwatch.llm.near_duplicates.components import connected_components, merge_components
 from tillwatch.llm.near_duplicates.confirm import confirmed_links
 from tillwatch.llm.near_duplicates.signatures import Similarity, sign
-from tillwatch.llm.tables import carrying, spread_join, staged
+from tillwatch.llm.tables import carrying, spread_join, staged, with_id_among
 from tillwatch.runtime import checkpoint, ship_package
 
 TILE_SHINGLES = 250_000
@@ -79,7 +79,7 @@ def _linked_groups(
 ) -> DataFrame:
     leaves = stars.star_leaves(sets, tile_shingles)
     in_stars = leaves.select(F.explode(F.array("hub", "doc_id")).alias("doc_id"))
-    texts = staged(texts.join(in_stars.distinct(), "doc_id", "semi").distinct(), "candidates")
+    texts = staged(with_id_among(texts, in_stars).distinct(), "candidates")
     seats = stars.seats_with_hub(leaves.withColumn("component_id", F.col("doc_id")))
     groups = connected_components(confirmed_links(seats, texts, similarity))
 

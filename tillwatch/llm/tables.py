@@ -11,6 +11,8 @@ from tillwatch.runtime import new_work_folder, use_all_cores
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+_BITMAP_WORDS = 1 << 20
+
 # A row of a corpus can stand for a long text, so keys are split far sooner than those of payments.
 spread_join = partial(salted_join, rows_per_salt=128)
 
@@ -30,6 +32,20 @@ def carrying(docs: DataFrame, results: Iterable[str]) -> DataFrame:
     return docs.drop(*results).select(F.struct("*").alias("row"))
 
 
+def with_id_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """A semi-join on ``doc_id`` that shuffles few more texts than it keeps.
+
+    The ids are hashed into a bitmap of fixed size, which is broadcast to turn most other documents
+    away at the scan. Many ids fill the bitmap and let more texts through to the exact join.
+    """
+    word = F.expr(f"pmod(shiftright(xxhash64(doc_id), 6), {_BITMAP_WORDS})")
+    bit = F.expr("shiftleft(1L, int(xxhash64(doc_id) & 63))")
+    bitmap = ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    likely = docs.join(F.broadcast(bitmap), is_set, "semi")
+    return likely.join(ids.distinct().hint("merge"), "doc_id", "semi")
+
+
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, and read that.
 
