@@ -16,7 +16,7 @@ _SALTS_PER_TASK = 4
 
 
 class Lookup:
-    """A table with one row per key, to be inner-joined to other rows.
+    """A table with one row per key, to be joined to other rows.
 
     It is counted, and broadcast only if it is small. Otherwise both sides are shuffled, and the
     rows of each large key are dealt over several tasks.
@@ -26,18 +26,23 @@ class Lookup:
         self, values: DataFrame, keys: Sequence[str], broadcast_rows: int = BROADCAST_ROWS
     ):
         self._values, self._keys = checkpoint(values), list(keys)
-        self._is_small = self._values.count() <= broadcast_rows
+        n_rows = self._values.count()
+        self._is_small = n_rows <= broadcast_rows
 
     def attach(
-        self, rows: DataFrame, spread_by: str, rows_per_salt: int = ROWS_PER_SALT
+        self,
+        rows: DataFrame,
+        spread_by: str,
+        rows_per_salt: int = ROWS_PER_SALT,
+        how: str = "inner",
     ) -> DataFrame:
         """Join the values to ``rows``, in which ``spread_by`` tells the rows of a key apart.
 
         Finding the large keys reads ``rows`` a second time, so checkpoint them if they are costly.
         """
         if self._is_small:
-            return rows.join(F.broadcast(self._values), self._keys)
-        return salted_join(rows, self._values, self._keys, spread_by, rows_per_salt=rows_per_salt)
+            return rows.join(F.broadcast(self._values), self._keys, how)
+        return salted_join(rows, self._values, self._keys, spread_by, how, rows_per_salt)
 
 
 def salted_join(
