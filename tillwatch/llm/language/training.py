@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.errors import TrainingDataError
 from tillwatch.llm.batches import Words, bounds_of, ranges, slices
 from tillwatch.llm.language.features import N_BUCKETS, has_letter, profiles
 from tillwatch.llm.language.model import LanguageModel, Tournament
@@ -29,6 +30,9 @@ FAMILIES = {
 OTHER_FAMILY = "other"
 MAX_LANGUAGES = 1000
 
+# The model goes to every executor; this many machines are about 160 MB.
+MAX_MACHINES = 5000
+
 _COST = 4.0
 _TOLERANCE = 0.05
 _MAX_EPOCHS = 30
@@ -60,6 +64,10 @@ def fit_language_model(
     within = {name: {one: (one,) for one in languages} for name, languages in members.items()}
     levels = [members, *within.values()]
     contests = [pair for sides in levels for pair in combinations(sides.values(), 2)]
+    if len(contests) > MAX_MACHINES:
+        raise TrainingDataError(
+            f"These labels need {len(contests):,} machines; group them into more even families."
+        )
     machines = _fit_machines(sample, contests, texts_per_side)
 
     def tournament(sides: Mapping[str, tuple[str, ...]]) -> Tournament:

@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillwatch.runtime import checkpoint, ship_package
@@ -90,7 +90,7 @@ def _n_values(vectors: DataFrame) -> int:
     return vectors.agg(F.sum(F.size("vector") + 1)).first()[0] or 0
 
 
-def _tiled(vectors: DataFrame, own: tuple[str, int], other: tuple[str, int]):
+def _tiled(vectors: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> GroupedData:
     """Hash the vectors into their own side's blocks, and pair these with the other side's."""
     return (
         vectors.withColumn(own[0], F.pmod(F.xxhash64("vec_id"), F.lit(own[1])).cast("int"))
