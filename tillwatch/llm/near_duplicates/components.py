@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.tables import spread_join, staged
-from tillwatch.runtime import checkpoint
+from tillwatch.llm.tables import staged
+from tillwatch.operators.lookup import Lookup
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,28 +13,29 @@ def connected_components(links: DataFrame) -> DataFrame:
     That is the smallest id it can reach. The document with that id gets no row.
     """
     while True:
-        links = staged(links.distinct(), "links")
-        restless = checkpoint(_restless_nodes(links))
+        links = staged(links, "links")
+        restless = staged(_restless_nodes(links), "restless")
         if not restless.count():
-            return links.select("doc_id", F.col("parent").alias("component_id"))
+            return links.groupBy("doc_id").agg(F.min("parent").alias("component_id"))
         links = _moved_up(links, restless)
 
 
 def merge_components(groups: DataFrame, links: DataFrame) -> DataFrame:
     """The result of :func:`connected_components` after further links between component ids."""
     merged = connected_components(links)
-    new_ids = merged.toDF("component_id", "new")
-    renamed = spread_join(groups, new_ids, ["component_id"], "doc_id", "left")
+    new_ids = Lookup(merged.toDF("component_id", "new"), ["component_id"])
+    renamed = new_ids.attach(groups, spread_by="doc_id", how="left")
     return merged.union(renamed.select("doc_id", F.coalesce("new", "component_id")))
 
 
 def _restless_nodes(links: DataFrame) -> DataFrame:
-    """The nodes that have a parent and a further link, with their ``least`` parent."""
+    """The nodes with a parent and also a child or another parent, and their ``least`` parent."""
     both_ends = links.selectExpr("stack(2, doc_id, parent, parent, NULL) AS (node, above)")
     return (
         both_ends.groupBy("node")
-        .agg(F.min("above").alias("least"), F.count("*").alias("count"))
-        .where("least IS NOT NULL AND count > 1")
+        .agg(F.min("above").alias("least"), F.max(F.coalesce("above", "node")).alias("greatest"))
+        .where("least < greatest")
+        .drop("greatest")
     )
 
 
@@ -44,8 +45,8 @@ def _moved_up(links: DataFrame, restless: DataFrame) -> DataFrame:
     Links never multiply, and every path gets about half as long.
     """
     for end, other in (("doc_id", "parent"), ("parent", "doc_id")):
-        known = restless.toDF(end, f"above_{end}", "count")
-        links = spread_join(links, known.drop("count"), [end], other, "left", counts=known)
+        known = Lookup(restless.toDF(end, f"above_{end}"), [end])
+        links = known.attach(links, spread_by=other, how="left")
     lower = F.expr("if(above_doc_id < parent, above_doc_id, doc_id)")
     upper = F.coalesce("above_parent", "parent")
     return links.where(lower != upper).select(

@@ -87,15 +87,15 @@ def _linked_groups(
     apart = leaves.where("n_tiles > 1")
     if not apart.count():
         return groups
-    unsettled = staged(stars.unsettled_leaves(_with_component(apart, groups)), "unsettled")
+    apart = staged(_with_component(apart, groups), "apart")
+    unsettled = staged(stars.unsettled_leaves(apart), "unsettled")
     if not unsettled.count():
         return groups
-    hopeful = checkpoint(stars.hopeful_leaves(unsettled, texts, similarity))
+    hopeful = staged(stars.hopeful_leaves(unsettled, texts, similarity), "hopeful")
     if not hopeful.where("is_stray").count():
         return groups
     seats = checkpoint(stars.seats_for_strays(hopeful, tile_shingles))
-    more = checkpoint(confirmed_links(seats, texts, similarity))
-    return merge_components(groups, more) if more.count() else groups
+    return merge_components(groups, confirmed_links(seats, texts, similarity))
 
 
 def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:

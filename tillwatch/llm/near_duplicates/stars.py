@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.llm.near_duplicates.confirm import differences_from_hub
 from tillwatch.llm.near_duplicates.signatures import Similarity
 from tillwatch.llm.tables import spread_join, staged
+from tillwatch.operators.lookup import Lookup
 from tillwatch.runtime import checkpoint
 
 
@@ -28,7 +29,7 @@ def star_leaves(sets: DataFrame, tile_shingles: int) -> DataFrame:
         .distinct()
     )
     n_tiles = _parts("n_shingles", tile_shingles)
-    return staged(_with_star_values(checkpoint(leaves), n_tiles=n_tiles), "leaves")
+    return staged(_with_star_values(staged(leaves, "spokes"), n_tiles=n_tiles), "leaves")
 
 
 def seats_with_hub(leaves: DataFrame) -> DataFrame:
@@ -42,9 +43,9 @@ def unsettled_leaves(leaves: DataFrame) -> DataFrame:
 
     Each gets its star's ``smallest`` set, and whether it ``is_stray`` from the largest component.
     """
-    stars = checkpoint(
+    stars = (
         leaves.groupBy("hub", "component_id")
-        .agg(_count(), F.min("n_shingles").alias("smallest"))
+        .agg(F.count("*").alias("count"), F.min("n_shingles").alias("smallest"))
         .groupBy("hub")
         .agg(
             F.max(F.struct("count", "component_id")).alias("largest"),
@@ -54,9 +55,8 @@ def unsettled_leaves(leaves: DataFrame) -> DataFrame:
         .where("largest.count < count")
     )
     is_stray = F.col("component_id") != F.col("largest.component_id")
-    return spread_join(leaves, stars, ["hub"], "doc_id", counts=stars).select(
-        *leaves.columns, "smallest", is_stray.alias("is_stray")
-    )
+    told = Lookup(stars, ["hub"]).attach(leaves, spread_by="doc_id")
+    return told.select(*leaves.columns, "smallest", is_stray.alias("is_stray"))
 
 
 def hopeful_leaves(leaves: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -66,14 +66,14 @@ def hopeful_leaves(leaves: DataFrame, texts: DataFrame, similarity: Similarity)
     shingles that a second component has too. That rules out, in linear time, the many documents
     that only share a passage or differ from a template each in its own way.
     """
-    compared = checkpoint(differences_from_hub(seats_with_hub(leaves), texts, similarity))
+    compared = staged(differences_from_hub(seats_with_hub(leaves), texts, similarity), "extras")
     extras = compared.select("hub", "doc_id", "component_id", F.explode("extras").alias("shingle"))
-    crossing = checkpoint(
+    crossing = (
         extras.groupBy("hub", "shingle")
-        .agg((F.min("component_id") < F.max("component_id")).alias("crosses"), _count())
+        .agg((F.min("component_id") < F.max("component_id")).alias("crosses"))
         .where("crosses")
     )
-    one_each = spread_join(extras, crossing, ["hub", "shingle"], "doc_id", counts=crossing)
+    one_each = Lookup(crossing, ["hub", "shingle"]).attach(extras, spread_by="doc_id")
     shared = (
         compared.select("hub", "doc_id", "in_hub")
         .union(one_each.select("hub", "doc_id", F.lit(1)))
@@ -102,10 +102,6 @@ def seats_for_strays(leaves: DataFrame, tile_shingles: int) -> DataFrame:
     return gridded.select("hub", F.explode(tiles).alias("tile"), "doc_id", "component_id")
 
 
-def _count() -> Column:
-    return F.count("*").alias("count")
-
-
 def _parts(n_shingles: Column | str, tile_shingles: int) -> Column:
     return F.ceil(F.sum(n_shingles) / tile_shingles)
 
@@ -117,5 +113,4 @@ def _own_part(n_parts: str) -> Column:
 def _with_star_values(leaves: DataFrame, **aggregates: Column) -> DataFrame:
     """Like a window over each star, but without gathering a star in one task."""
     values = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    stars = checkpoint(leaves.groupBy("hub").agg(_count(), *values))
-    return spread_join(leaves, stars.drop("count"), ["hub"], "doc_id", counts=stars)
+    return Lookup(leaves.groupBy("hub").agg(*values), ["hub"]).attach(leaves, spread_by="doc_id")
