@@ -53,6 +53,13 @@ def test_a_rerun_on_other_partitions_takes_the_same_copies(docs, plan):
     assert [row.doc_id for row in by_id(mixed)] == plan.doc_id.repeat(plan.copies).tolist()
 
 
+def test_short_documents_make_up_for_a_long_one_that_does_not_fit(spark):
+    sizes, sources = [100, 10, 10, 30], ["s", "s", "s", "t"]
+    docs = documents(spark, ["w " * size for size in sizes], source=sources)
+    weights = small_table(spark, [("s", 2.0), ("t", 3.0)], "source string, weight double")
+    assert [row.taken for row in by_id(plan_mix(docs, weights))] == [0, 30, 30, 90]
+
+
 def test_odd_tables(spark):
     ids, sources = [1, 1, None, 2, 3], ["s", "s", "s", "s", "unweighted"]
     docs = documents(spark, ["a b", "a b", "c d", "", "e f g h i j"], ids=ids, source=sources)

@@ -1,13 +1,15 @@
 """Round rates up or down to whole copies, so that each source's words land on its target."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.llm.expressions import let
 from tillwatch.llm.mixing.targets import PerSource
 from tillwatch.operators.ordering import uniform_draw, with_running_sums
 from tillwatch.runtime import checkpoint, task_count
 
-_LANDING_CANDIDATES = 256
+_LANDING_TURNS = 512
+_TOLERATED_SHORTFALL = 0.005
 
 
 def with_copies(rated: DataFrame, per_source: PerSource, max_copies: int, seed: int) -> DataFrame:
@@ -15,7 +17,8 @@ def with_copies(rated: DataFrame, per_source: PerSource, max_copies: int, seed:
 
     As in Pareto order sampling (Rosén 1997), documents queue by a hash weighted with the odds of
     their rate's fraction, and are rounded up in that order while the target has room. The room that
-    is left, less than one document, is offered to the next in the queue that are small enough.
+    is left, less than one document, is offered to the next in the queue that are small enough. Only
+    a source so small that this leaves it well short takes documents beyond their rounded rates.
     """
     words, whole, position = F.col("words"), F.col("whole"), F.col("position")
     may_grow = (words > 0) & (whole < max_copies)
@@ -30,6 +33,7 @@ def with_copies(rated: DataFrame, per_source: PerSource, max_copies: int, seed:
             "chunk": F.floor(position * task_count(rated.sparkSession)),
             "sure": whole * words,
             "offered": F.when(may_grow, words).otherwise(0),
+            "queues": may_grow.cast("int"),
         }
     )
     summed = with_running_sums(
@@ -37,53 +41,57 @@ def with_copies(rated: DataFrame, per_source: PerSource, max_copies: int, seed:
         ["source_key"],
         "chunk",
         F.struct("position", "document"),
-        {"sure_so_far": "sure", "offered_so_far": "offered"},
+        {"sure_so_far": "sure", "offered_so_far": "offered", "turn": "queues"},
     )
     fits = may_grow & (F.col("total_sure") + F.col("offered_so_far") <= F.round("target"))
     rounded = checkpoint(
         summed.select(
             *rated.columns,
-            "position",
             (whole + fits.cast("long")).alias("copies"),
+            F.when(may_grow, F.col("turn")).alias("turn"),
             (may_grow & ~fits).alias("is_waiting"),
         )
     )
-    landed = _landing(rounded, per_source).withColumn("more", F.lit(1))
+    landed = _landing(rounded, per_source, max_copies).groupBy("document").count()
     return rounded.join(landed, "document", "left").select(
-        *rated.columns, (F.col("copies") + F.zeroifnull("more")).alias("copies")
+        *rated.columns, (F.col("copies") + F.zeroifnull("count")).alias("copies")
     )
 
 
-def _landing(rounded: DataFrame, per_source: PerSource) -> DataFrame:
-    """The waiting documents that fit the room that is left, and one that overshoots by less."""
+def _landing(rounded: DataFrame, per_source: PerSource, max_copies: int) -> DataFrame:
+    """A row for each further copy: those that fit the room, and one that overshoots by less."""
     rooms = rounded.groupBy("source_key").agg(
-        (F.first("target") - F.sum(F.col("copies") * F.col("words"))).alias("room")
+        (F.first("target") - F.sum(F.col("copies") * F.col("words"))).alias("room"),
+        F.min(F.when(F.col("is_waiting"), F.col("turn"))).alias("cut"),
     )
-    turn = F.row_number().over(Window.partitionBy("source_key").orderBy("position", "document"))
+    beyond_rate = F.expr("copy - copies - int(is_waiting) AS beyond")
+    offer = F.struct(F.struct(beyond_rate, "turn").alias("place"), "words", "document")
     queues = (
-        per_source.attach(rounded.where("is_waiting"), rooms, "document")
-        .where("words < 2 * room")
-        .withColumn("turn", turn)
-        .where(F.col("turn") <= _LANDING_CANDIDATES)
-        .groupBy("source_key", "room")
-        .agg(F.sort_array(F.collect_list(F.struct("turn", "words", "document"))).alias("queue"))
+        per_source.attach(rounded, rooms, "document")
+        .where(f"abs(turn - cut) < {_LANDING_TURNS} AND words < 2 * room AND copies < {max_copies}")
+        .withColumn("copy", F.explode(F.sequence(F.col("copies") + 1, F.lit(max_copies))))
+        .groupBy("source_key", "target", "room")
+        .agg(F.sort_array(F.collect_list(offer)).alias("queue"))
     )
 
-    def offer(start: Column, reach: int) -> Column:
+    def fill(start: Column, reach: int) -> Column:
         def take(state: Column, one: Column) -> Column:
-            is_wanted = (one.words <= reach * state.room) & ~F.array_contains(state.turns, one.turn)
-            taken = _state(state.room - one.words, F.array_append(state.turns, one.turn))
-            return F.when(is_wanted, taken).otherwise(state)
+            is_due = (one.place.beyond == 0) | (state.room > _TOLERATED_SHORTFALL * F.col("target"))
+            fits = (one.words <= reach * state.room) & ~F.array_contains(state.taken, one.place)
+            after = _state(state.room - one.words, F.array_append(state.taken, one.place))
+            return F.when(is_due & fits, after).otherwise(state)
 
         return F.aggregate("queue", start, take)
 
-    turns = offer(offer(_state(F.col("room"), F.array().cast("array<int>")), 1), 2).turns
-    chosen = F.transform(turns, lambda taken: F.element_at("queue", taken).document)
-    return queues.select(F.explode(chosen).alias("document"))
+    def takers(taken: Column) -> Column:
+        return F.filter("queue", lambda one: F.array_contains(taken, one.place)).document
 
+    final = fill(fill(_state(F.col("room"), F.slice("queue.place", 1, 0)), 1), 2)
+    return queues.select(F.explode(let(final.taken, takers)).alias("document"))
 
-def _state(room: Column, turns: Column) -> Column:
-    return F.struct(room.alias("room"), turns.alias("turns"))
+
+def _state(room: Column, taken: Column) -> Column:
+    return F.struct(room.alias("room"), taken.alias("taken"))
 
 
 def _log_odds(share: Column) -> Column:
