@@ -4,6 +4,7 @@ from random import Random
 
 from pyspark.sql import functions as F
 
+from tests.comparing import plan_of, settings
 from tests.llm.corpora import (
     ODD_TEXTS,
     assert_native,
@@ -55,6 +56,14 @@ def test_all_but_the_first_copy_of_a_chunk_are_removed(spark):
         assert row.n_lines - row.n_removed_lines == (0 if row.text is None else len(kept_lines))
 
 
+def test_the_texts_are_shuffled_once(spark, out):
+    documents(spark, ["a\nb"] * 2).write.parquet(out)
+    static = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, static):
+        cleaned = remove_repeated_chunks(spark.read.parquet(out)).select("lang", "clean_text")
+        assert plan_of(cleaned).count(") Scan parquet") == 1
+
+
 def test_odd_tables(spark):
     docs = documents(spark, ["a\nb"] * 4 + ["c\nd"], ids=[1, 1, None, 2, 2])
     cleaned = remove_repeated_chunks(with_clashes(docs, "document", "removed", "clean_text"))

@@ -75,8 +75,8 @@ def remove_repeated_chunks(docs: DataFrame, rolling_lines: int = 2) -> DataFrame
     rows = carrying(docs, results).withColumn("document", document)
 
     suspects = _suspects(rows, rolling_lines)
-    repeats = _confirmed_repeats(rows.join(suspects, "document"), rolling_lines)
-    marked = rows.join(repeats, "document", "left").select(
+    repeats = _confirmed_repeats(_joined(rows, suspects, "inner"), rolling_lines)
+    marked = _joined(rows, repeats, "left").select(
         "row", F.coalesce(removed, F.array()).alias("removed")
     )
     return evaluate_once(marked, "chunks", chunks_of(text, rolling_lines)).select(
@@ -84,6 +84,15 @@ def remove_repeated_chunks(docs: DataFrame, rolling_lines: int = 2) -> DataFrame
     )
 
 
+def _joined(rows: DataFrame, lists: DataFrame, how: str) -> DataFrame:
+    """Join by document, in a way that lets all such joins share one shuffle of the texts.
+
+    Spark would prune other fields of the row for each join, and then shuffle for each. It cannot
+    see through a lambda.
+    """
+    return rows.join(lists, "document", how).withColumn("row", let(F.col("row"), lambda row: row))
+
+
 def _suspects(rows: DataFrame, rolling_lines: int) -> DataFrame:
     """For each document, its chunks whose fingerprint occurs again, with a salt if it is common."""
 
