@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose, with_clashes, words_of
+from tillwatch.llm import tables
 from tillwatch.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from tillwatch.llm.near_duplicates.components import connected_components, merge_components
 from tillwatch.llm.near_duplicates.confirm import Member, spanning_links
@@ -85,6 +86,16 @@ def test_components_of_a_shuffled_path(spark):
     assert sorted(merged.collect()) == [(doc_id, 0) for doc_id in (*range(1, 24), 100, 101)]
 
 
+@pytest.mark.parametrize("bitmap_words", [1, 1 << 20])
+def test_the_same_rows_stay_however_full_the_bitmap_is(spark, monkeypatch, bitmap_words):
+    monkeypatch.setattr(tables, "_BITMAP_WORDS", bitmap_words)
+    texts = [*(prose(number % 150, 30) for number in range(200)), "a b", "c d", "c d"]
+    docs = documents(spark, texts, ids=[*range(200), 200, 200, None])
+    docs = with_clashes(docs.withColumn("doc_id", docs.doc_id.cast("int")), "_word", "_bits")
+    kept = [(row.doc_id, row.text) for row in by_id(drop_near_duplicates(docs))]
+    assert kept == [*enumerate(texts[:150]), (200, "a b"), (None, "c d")]
+
+
 def test_odd_tables(spark):
     texts = [prose(1, 30)] * 5 + [None, None]
     docs = documents(spark, texts, ids=[1, 1, 2, None, None, 3, 4])

@@ -7,7 +7,7 @@ from tillwatch.llm.near_duplicates import stars
 from tillwatch.llm.near_duplicates.components import connected_components, merge_components
 from tillwatch.llm.near_duplicates.confirm import confirmed_links
 from tillwatch.llm.near_duplicates.signatures import Similarity, sign
-from tillwatch.llm.tables import carrying, spread_join, staged, with_id_among
+from tillwatch.llm.tables import carrying, split_by_ids, spread_join, staged, with_id_among
 from tillwatch.runtime import checkpoint, ship_package
 
 TILE_SHINGLES = 250_000
@@ -49,18 +49,26 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """One row of each component of :func:`find_near_duplicates`, in the columns of ``docs``.
 
     Of several rows with the kept id, the one with the first text stays. Rows without an id all do.
+    Texts whose id is known to lose no row go from the scan to the result without a shuffle.
     """
-    kept = find_near_duplicates(docs, similarity).where("kept").select("doc_id").distinct()
+    has_id = F.col("doc_id").isNotNull()
+    losing = staged(
+        find_near_duplicates(docs, similarity)
+        .where(has_id)
+        .groupBy("doc_id")
+        .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
+        .where("NOT kept OR n_rows > 1"),
+        "losing",
+    )
+    rows = carrying(docs.where(has_id), ()).withColumn("doc_id", F.col("row.doc_id").cast("long"))
+    doubtful, untouched = split_by_ids(rows, losing)
     number = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("row.text")))
-    return (
-        carrying(docs, ())
-        .withColumn("doc_id", F.col("row.doc_id").cast("long"))
-        .join(kept, "doc_id", "semi")
+    firsts = (
+        doubtful.join(losing.where("NOT kept"), "doc_id", "anti")
         .withColumn("number", number)
         .where("number = 1")
-        .select("row.*")
-        .union(docs.where("doc_id IS NULL"))
     )
+    return untouched.select("row.*").union(firsts.select("row.*")).union(docs.where(~has_id))
 
 
 def _distinct_sets(signed: DataFrame) -> DataFrame:

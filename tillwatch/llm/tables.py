@@ -32,17 +32,22 @@ def carrying(docs: DataFrame, results: Iterable[str]) -> DataFrame:
     return docs.drop(*results).select(F.struct("*").alias("row"))
 
 
-def with_id_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """A semi-join on ``doc_id`` that shuffles few more texts than it keeps.
+def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose ``doc_id`` may be among the ids, and the rest, without shuffling either.
 
-    The ids are hashed into a bitmap of fixed size, which is broadcast to turn most other documents
-    away at the scan. Many ids fill the bitmap and let more texts through to the exact join.
+    The ids are hashed into a bitmap of fixed size, which is broadcast and tested at the scan. Many
+    ids fill the bitmap, and more documents then count as likely.
     """
     word = F.expr(f"pmod(shiftright(xxhash64(doc_id), 6), {_BITMAP_WORDS})")
     bit = F.expr("shiftleft(1L, int(xxhash64(doc_id) & 63))")
-    bitmap = ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    bitmap = F.broadcast(ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
     is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    likely = docs.join(F.broadcast(bitmap), is_set, "semi")
+    return docs.join(bitmap, is_set, "semi"), docs.join(bitmap, is_set, "anti")
+
+
+def with_id_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """A semi-join on ``doc_id`` that shuffles few more texts than it keeps."""
+    likely, _ = split_by_ids(docs, ids)
     return likely.join(ids.distinct().hint("merge"), "doc_id", "semi")
 
 
