@@ -3,12 +3,13 @@
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashes, words_of
-from tillwatch.llm.substrings import remove_repeated_passages
+from tillwatch.llm.substrings import blocks, relays, remove_repeated_passages
 from tillwatch.llm.substrings.fm_index import FMIndex
 from tillwatch.llm.substrings.wavelet import WaveletTree
 
@@ -56,8 +57,11 @@ def removed_by_definition(texts: dict[int, str | None], window: int) -> dict[int
     return removed
 
 
-@pytest.mark.parametrize(("window", "hot_count"), [(13, 5000), (13, 3), (4, 20)])
-def test_removals_match_brute_force(spark, window, hot_count):
+@pytest.mark.parametrize(
+    ("window", "hot_count", "fan_in"),
+    [(13, 5000, 10_000), (13, 3, 10_000), (4, 20, 10_000), (13, 3, 2), (4, 20, 3)],
+)
+def test_removals_match_brute_force(spark, window, hot_count, fan_in):
     random, passage = Random(window), prose(0, 60)
     texts = [
         *ODD_TEXTS,
@@ -68,7 +72,7 @@ def test_removals_match_brute_force(spark, window, hot_count):
     ]
     corpus = dict(zip(random.sample(range(-500, 500), len(texts)), texts, strict=True))
     docs = documents(spark, texts, ids=list(corpus))
-    rows = remove_repeated_passages(docs, window, hot_count=hot_count).collect()
+    rows = remove_repeated_passages(docs, window, hot_count=hot_count, fan_in=fan_in).collect()
 
     expected = removed_by_definition(corpus, window)
     assert len(rows) == len(corpus)
@@ -79,6 +83,28 @@ def test_removals_match_brute_force(spark, window, hot_count):
         assert row.kept_text == " ".join(w for at, w in enumerate(words) if at not in removed)
 
 
+def by_shard(tables: list[pa.Table]) -> list[pa.Table]:
+    rows = pa.concat_tables(tables)
+    shards = rows["shard"].to_numpy()
+    return [rows.filter(shards == shard) for shard in np.unique(shards)]
+
+
+def test_no_shard_hears_of_a_passage_from_every_block():
+    layout = blocks.Layout(window=13, n_parts=200, hot_count=3, fan_in=4)
+    docs = [pa.table({"block": [n], "doc_id": [-n], "text": [prose(0, 13)]}) for n in range(200)]
+    reports = by_shard([blocks.count_anchors(block, layout) for block in docs])
+    told = pa.table({"anchors": reports[0]["anchors"][:1], "hot": [[True]]})
+    passages = by_shard([blocks.cut_passages(block, told, layout) for block in docs])
+
+    for level in range(1, layout.n_levels):
+        assert max(map(len, reports)) <= 4 and max(map(len, passages)) <= 4 + 1
+        reports = by_shard([relays.merge_reports(shard, layout) for shard in reports])
+        passages = by_shard([relays.pass_on(shard, layout, level) for shard in passages])
+    assert list(map(len, reports)) == [4]
+    still_open = by_shard([pa.concat_tables(passages).drop_null()])
+    assert [sorted(rows["doc_id"].to_pylist()) for rows in still_open] == [[-199, -191, -127, -63]]
+
+
 def test_odd_tables(spark):
     texts = [prose(1, 20)] * 4 + [prose(2, 30)]
     docs = with_clashes(documents(spark, texts, ids=[1, 1, None, 2, 2]), "block", "n_words")
@@ -86,3 +112,4 @@ def test_odd_tables(spark):
     assert sorted(found.collect()) == [(1, 20, 0), (1, 20, 0), (2, 20, 20), (2, 30, 0), (9, 20, 20)]
     assert remove_repeated_passages(documents(spark, [None])).collect() == [(0, 0, 0, [], "")]
     assert remove_repeated_passages(documents(spark, [])).collect() == []
+    assert remove_repeated_passages(documents(spark, []), fan_in=3).collect() == []

@@ -4,6 +4,7 @@ A window's *anchor* is the smallest hash among its runs of half a window's words
 have equal anchors, and neighbouring windows mostly share theirs.
 """
 
+import itertools
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,8 +13,8 @@ import pyarrow.compute as pc
 
 from tillwatch.llm.batches import Words, bounds_of, gram_hashes, ranges
 
-ANCHORS = "shard long, block long, anchors array<long>, counts array<int>"
-PASSAGES = "shard long, block long, start int, length int, doc_id long, passage string"
+ANCHORS = "shard long, sender long, anchors array<long>, counts array<int>"
+PASSAGES = "shard long, block long, start int, length int, doc_id long, hot boolean, passage string"
 DOCUMENTS = (
     "doc_id long, n_words long, n_removed long, "
     "removed array<struct<start: long, end: long>>, kept_text string"
@@ -22,11 +23,15 @@ DOCUMENTS = (
 
 @dataclass(frozen=True)
 class Layout:
-    """The window length, the number of blocks and of shards, and when an anchor is hot."""
+    """The window length, the number of blocks and of shards, and when an anchor is hot.
+
+    ``fan_in`` consecutive blocks form a *lane*, and as many lanes form a lane of the next level.
+    """
 
     window: int
     n_parts: int
     hot_count: int
+    fan_in: int
 
     @property
     def anchor_words(self) -> int:
@@ -36,8 +41,17 @@ class Layout:
     def anchors_per_window(self) -> int:
         return self.window - self.anchor_words + 1
 
-    def shard_of(self, hashes: np.ndarray) -> np.ndarray:
-        return hashes % self.n_parts
+    @property
+    def n_levels(self) -> int:
+        """The first level at which all blocks are in lane 0."""
+        return next(n for n in itertools.count(1) if self.fan_in**n >= self.n_parts)
+
+    def lane_of(self, block: np.ndarray | int, level: int = 1) -> np.ndarray | int:
+        return block // self.fan_in**level
+
+    def shard_of(self, hashes: np.ndarray, lane: np.ndarray | int) -> np.ndarray:
+        """Where the blocks of a lane meet over each hash. No two lanes meet in the same shard."""
+        return (hashes % self.n_parts + lane) % self.n_parts
 
 
 class Block:
@@ -85,17 +99,47 @@ def count_anchors(docs: pa.Table, layout: Layout) -> pa.Table:
     block = Block(docs)
     starts, anchors = block.windows(block.words.hashes(), layout)
     anchors, counts = np.unique(anchors[_opens_run(starts, anchors)], return_counts=True)
-    shard, anchors, counts = lists_by(layout.shard_of(anchors), anchors, counts.astype(np.int32))
-    number = np.full(len(shard), block.number)
-    return pa.table({"shard": shard, "block": number, "anchors": anchors, "counts": counts})
+    shards = layout.shard_of(anchors, layout.lane_of(block.number))
+    return anchor_reports(block.number, shards, anchors, counts)
+
+
+def anchor_reports(
+    sender: int, shards: np.ndarray, anchors: np.ndarray, counts: np.ndarray
+) -> pa.Table:
+    """Counted anchors in one row for each shard that they go to."""
+    shard, anchors, counts = lists_by(shards, anchors, counts.astype(np.int32))
+    senders = np.full(len(shard), sender)
+    return pa.table({"shard": shard, "sender": senders, "anchors": anchors, "counts": counts})
+
+
+def with_columns(table: pa.Table, **columns: np.ndarray | pa.Array) -> pa.Table:
+    """The table with some of its columns replaced."""
+    return pa.table({name: columns.get(name, table[name]) for name in table.column_names})
+
+
+def settle_copies(passages: pa.Table) -> pa.Table:
+    """A passage that an earlier document sends as well needs no search, and so loses its text.
+
+    Such rows only pass through a shard, the one with their block's number.
+    """
+    texts, ids = passages["passage"].combine_chunks(), passages["doc_id"].to_numpy()
+    number = texts.dictionary_encode().indices.to_numpy()
+    first_ids = np.full(len(ids), np.iinfo(np.int64).max)
+    np.minimum.at(first_ids, number, ids)
+    is_settled = ids > first_ids[number]
+    return with_columns(
+        passages,
+        shard=pc.if_else(is_settled, passages["block"], passages["shard"]),
+        passage=pc.if_else(is_settled, None, texts),
+    )
 
 
 def cut_passages(docs: pa.Table, repeated: pa.Table, layout: Layout) -> pa.Table:
     """Runs of windows with a repeated anchor, as passages of less than two windows' length.
 
-    A window goes to the shard of its anchor, or of its own hash if the anchor is hot. A passage
-    that an earlier document of the block sends as well is settled: it goes out without its text,
-    so a shard gets a popular passage from one document per block at most.
+    A window goes to the shard of its anchor. If the anchor is hot, it goes to where its lane meets
+    over the window's own hash. Copies are settled first, so a shard gets a popular passage from one
+    document per block of one lane at most.
     """
     block = Block(docs)
     hashes = block.words.hashes()
@@ -110,22 +154,21 @@ def cut_passages(docs: pa.Table, repeated: pa.Table, layout: Layout) -> pa.Table
     in_run = ranges(np.zeros_like(run_lengths), run_lengths)
     first = np.flatnonzero(in_run % layout.anchors_per_window == 0)
     lengths = np.diff(first, append=len(starts)) + layout.window - 1
-    starts, routes = starts[first], routes[first]
-    passages = block.words.joined(ranges(starts, lengths), bounds_of(lengths))
+    starts, routes, is_hot = starts[first], routes[first], is_hot[first]
 
     ids = block.doc_ids.fill_null(np.iinfo(np.int64).max).to_numpy()[block.row_of_word[starts]]
-    text_number = passages.dictionary_encode().indices.to_numpy()
-    is_settled = ids > ids[np.unique(text_number, return_index=True)[1]][text_number]
-    return pa.table(
+    passages = pa.table(
         {
-            "shard": np.where(is_settled, block.number, layout.shard_of(routes)),
+            "shard": layout.shard_of(routes, is_hot * layout.lane_of(block.number)),
             "block": np.full(len(starts), block.number),
             "start": starts.astype(np.int32),
             "length": lengths.astype(np.int32),
             "doc_id": ids,
-            "passage": pc.if_else(is_settled, None, passages),
+            "hot": is_hot,
+            "passage": block.words.joined(ranges(starts, lengths), bounds_of(lengths)),
         }
     )
+    return settle_copies(passages)
 
 
 def apply_removals(docs: pa.Table, intervals: pa.Table) -> pa.Table:

@@ -1,14 +1,18 @@
 """The job that takes documents from their blocks to the shards and back, twice."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillwatch.llm.substrings import blocks, shards
+from tillwatch.llm.substrings import blocks, relays, shards
 from tillwatch.runtime import ship_package, task_count
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 13, block_bytes: int = 4 << 20, hot_count: int = 5000
+    docs: DataFrame,
+    window: int = 13,
+    block_bytes: int = 4 << 20,
+    hot_count: int = 5000,
+    fan_in: int = 10_000,
 ) -> DataFrame:
     """Remove every word that lies in ``window`` words which a document with a smaller id has too.
 
@@ -22,35 +26,58 @@ def remove_repeated_passages(
     3. Each shard builds an FM-index, computes matching statistics against earlier documents, and
        sends back the intervals of at least a window. Hashes only route; words decide.
 
+    A shard hears about an anchor or a hot window from ``fan_in`` senders at most. With more blocks
+    than that, both are combined in a tree on their way; the result is the same for any ``fan_in``.
+
     Returns per row ``doc_id``, ``n_words``, ``n_removed``, the ``removed`` word intervals and
     ``kept_text``, the other words joined by single spaces. Windows are judged on the input, and
     repeats within a document stay. A null text has no words, and a text of any length is searched
     whole. Rows with equal ids are not earlier than each other; null ids come last. Other columns
     are ignored, and an empty table gives an empty table.
     """
+    if fan_in < 2:
+        raise ValueError("fan_in must be at least 2.")
     spark = docs.sparkSession
     ship_package(spark)
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    layout = blocks.Layout(window, max(n_bytes // block_bytes + 1, task_count(spark)), hot_count)
+    n_parts = max(n_bytes // block_bytes + 1, task_count(spark))
+    layout = blocks.Layout(window, n_parts, hot_count, fan_in)
 
     # All three passes over the blocks read the files of one shuffle.
-    by_block = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(layout.n_parts)).alias("block"),
-        F.col("doc_id").cast("long"),
-        "text",
-    ).groupBy("block")
-
-    repeated = (
-        by_block.applyInArrow(lambda block: blocks.count_anchors(block, layout), blocks.ANCHORS)
-        .groupBy("shard")
-        .applyInArrow(lambda shard: shards.repeated_anchors(shard, layout), shards.REPEATED_ANCHORS)
-    )
-    intervals = (
-        by_block.cogroup(repeated.groupBy("block"))
-        .applyInArrow(lambda block, told: blocks.cut_passages(block, told, layout), blocks.PASSAGES)
-        .groupBy("shard")
-        .applyInArrow(lambda shard: shards.repeated_intervals(shard, layout), shards.INTERVALS)
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_parts)).alias("block")
+    by_block = docs.select(block, F.col("doc_id").cast("long"), "text").groupBy("block")
+
+    reports = by_block.applyInArrow(lambda own: blocks.count_anchors(own, layout), blocks.ANCHORS)
+    passages = by_block.cogroup(_repeated_anchors(reports, layout)).applyInArrow(
+        lambda own, told: blocks.cut_passages(own, told, layout), blocks.PASSAGES
     )
-    return by_block.cogroup(intervals.groupBy("block")).applyInArrow(
+    return by_block.cogroup(_repeated_intervals(passages, layout)).applyInArrow(
         blocks.apply_removals, blocks.DOCUMENTS
     )
+
+
+def _repeated_anchors(reports: DataFrame, layout: blocks.Layout, level: int = 1) -> GroupedData:
+    """The replies to reports of anchors, by sender. Counts go up the levels, replies come down."""
+    by_shard = reports.groupBy("shard")
+    if level == layout.n_levels:
+        replies = by_shard.applyInArrow(
+            lambda own: shards.repeated_anchors(own, layout), shards.REPEATED_ANCHORS
+        )
+    else:
+        sums = by_shard.applyInArrow(lambda own: relays.merge_reports(own, layout), blocks.ANCHORS)
+        replies = by_shard.cogroup(_repeated_anchors(sums, layout, level + 1)).applyInArrow(
+            relays.hand_down, shards.REPEATED_ANCHORS
+        )
+    return replies.groupBy("sender")
+
+
+def _repeated_intervals(passages: DataFrame, layout: blocks.Layout, level: int = 1) -> GroupedData:
+    """The repeated words of the passages, by block."""
+    by_shard = passages.groupBy("shard")
+    if level == layout.n_levels:
+        intervals = by_shard.applyInArrow(
+            lambda own: shards.repeated_intervals(own, layout), shards.INTERVALS
+        )
+        return intervals.groupBy("block")
+    fewer = by_shard.applyInArrow(lambda own: relays.pass_on(own, layout, level), blocks.PASSAGES)
+    return _repeated_intervals(fewer, layout, level + 1)

@@ -4,37 +4,52 @@ import numpy as np
 import pyarrow as pa
 
 from tillwatch.llm.batches import Words
-from tillwatch.llm.substrings.blocks import Layout, flat, lists_by
+from tillwatch.llm.substrings.blocks import Layout, flat, lists_by, with_columns
 from tillwatch.llm.substrings.fm_index import SEPARATOR, FMIndex
 
-REPEATED_ANCHORS = "block long, anchors array<long>, hot array<boolean>"
+REPEATED_ANCHORS = "sender long, anchors array<long>, hot array<boolean>"
 INTERVALS = "block long, starts array<int>, ends array<int>"
 
 _QUERIES_AT_ONCE = 1 << 14
 
 
 def repeated_anchors(reports: pa.Table, layout: Layout) -> pa.Table:
-    """Tell each block which of its anchors are repeated in the corpus, and which are hot."""
-    anchors = flat(reports["anchors"])
-    lengths = reports["anchors"].combine_chunks().value_lengths().to_numpy()
-    blocks = np.repeat(reports["block"].to_numpy(), lengths)
-    number = np.unique(anchors, return_inverse=True)[1]
+    """Tell each sender which of its anchors are repeated in the corpus, and which are hot."""
+    number = np.unique(flat(reports["anchors"]), return_inverse=True)[1]
     totals = np.bincount(number, flat(reports["counts"]))[number]
     again = totals > 1
-    replies = lists_by(blocks[again], anchors[again], totals[again] > layout.hot_count)
-    return pa.table(replies, names=["block", "anchors", "hot"])
+    return replies_to(reports, again, totals[again] > layout.hot_count)
+
+
+def replies_to(reports: pa.Table, again: np.ndarray, is_hot: np.ndarray) -> pa.Table:
+    """The reported anchors that ``again`` marks and whether each is hot, in a row per sender."""
+    lengths = reports["anchors"].combine_chunks().value_lengths().to_numpy()
+    senders = np.repeat(reports["sender"].to_numpy(), lengths)
+    replies = lists_by(senders[again], flat(reports["anchors"])[again], is_hot)
+    return pa.table(replies, names=["sender", "anchors", "hot"])
 
 
 def repeated_intervals(passages: pa.Table, layout: Layout) -> pa.Table:
     """For each block, the words of its passages that repeat a window of an earlier document."""
+    found = repeated_parts(passages, layout)
+    block, start, length = (found[name].to_numpy() for name in ("block", "start", "length"))
+    return pa.table(lists_by(block, start, start + length), names=["block", "starts", "ends"])
+
+
+def repeated_parts(passages: pa.Table, layout: Layout) -> pa.Table:
+    """Settle all passages: each is cut down to its repeated words, or left out if it has none."""
     starts = passages["start"].to_numpy()
     covered = np.stack([np.zeros_like(starts), passages["length"].to_numpy()])
     is_open = passages["passage"].is_valid().to_numpy()
     if is_open.any():
         covered[:, is_open] = _search(passages.filter(is_open), layout.window)
-    found = covered[0] < covered[1]
-    intervals = lists_by(passages["block"].to_numpy()[found], *(starts + covered)[:, found])
-    return pa.table(intervals, names=["block", "starts", "ends"])
+    return with_columns(
+        passages,
+        shard=passages["block"],
+        start=starts + covered[0],
+        length=covered[1] - covered[0],
+        passage=pa.nulls(len(starts), passages["passage"].type),
+    ).filter(covered[0] < covered[1])
 
 
 def _search(passages: pa.Table, window: int) -> np.ndarray:
