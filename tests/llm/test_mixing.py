@@ -5,6 +5,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from tests.comparing import plan_of, settings
 from tests.llm.corpora import by_id, documents, with_clashes
 from tillwatch.llm.mixing import cycling_weights, mix_documents, plan_mix
 from tillwatch.runtime import small_table
@@ -53,6 +54,20 @@ def test_a_rerun_on_other_partitions_takes_the_same_copies(docs, plan):
     assert [row.doc_id for row in by_id(mixed)] == plan.doc_id.repeat(plan.copies).tolist()
 
 
+def test_the_texts_are_not_shuffled(spark, docs, out):
+    docs.write.parquet(out)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        steps = plan_of(mix_documents(spark.read.parquet(out), cycling_weights(docs)))
+    assert "hashpartitioning" not in steps and steps.count("regexp_extract_all") == 1
+
+
+def test_sources_too_many_to_broadcast_get_the_same_copies(docs, plan, monkeypatch):
+    monkeypatch.setattr("tillwatch.llm.mixing.targets.BROADCAST_ROWS", 2)
+    mixed = mix_documents(with_clashes(docs, "size", "ticket", "copies"), cycling_weights(docs))
+    expected = plan.doc_id.repeat(plan.copies)
+    assert [(row.doc_id, row.copies) for row in by_id(mixed)] == [(n, "mine") for n in expected]
+
+
 def test_short_documents_make_up_for_a_long_one_that_does_not_fit(spark):
     sizes, sources = [100, 10, 10, 30], ["s", "s", "s", "t"]
     docs = documents(spark, ["w " * size for size in sizes], source=sources)

@@ -1,13 +1,14 @@
 """From documents and source weights to each document's copies."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.expressions import WORD, count_matches, or_empty
 from tillwatch.llm.mixing.balancing import solve_tilts, tilted_rate
-from tillwatch.llm.mixing.rounding import with_copies
+from tillwatch.llm.mixing.rounding import Rounding
 from tillwatch.llm.mixing.targets import PerSource, source_key, with_targets
 from tillwatch.llm.tables import carrying, staged
+from tillwatch.operators.fences import evaluate_once
 from tillwatch.runtime import checkpoint
 
 
@@ -24,8 +25,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, max_copies: int = 3, seed: int
     may be null or repeated: rows equal in id, source and text all count and get equal copies. Other
     columns are ignored, and an empty table gives an empty table.
     """
+    sizes = _size_table(_measured(docs.select("doc_id", "source", "text")))
     return (
-        _decide(docs, weights, max_copies, seed)
+        _with_copies(sizes, sizes, weights, max_copies, seed)
         .withColumn("repeat", F.explode(F.sequence(F.lit(1), "n_docs")))
         .select(
             "document.doc_id",
@@ -43,34 +45,37 @@ def plan_mix(docs: DataFrame, weights: DataFrame, max_copies: int = 3, seed: int
 def mix_documents(
     docs: DataFrame, weights: DataFrame, max_copies: int = 3, seed: int = 0
 ) -> DataFrame:
-    """The rows of ``docs``, with all their columns, each as often as :func:`plan_mix` decides."""
-    decided = _decide(docs, weights, max_copies, seed).where("copies > 0")
+    """The rows of ``docs``, with all their columns, each as often as :func:`plan_mix` decides.
+
+    A second scan tells each text's copies from a few values per source. Texts are shuffled only if
+    the sources are so many that those values cannot be broadcast.
+    """
+    rows = _measured(docs)
     return (
-        carrying(docs, ())
-        .withColumn("document", _identity(F.col("row")))
-        .join(decided.select("document", "copies"), "document")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        _with_copies(rows, _size_table(rows), weights, max_copies, seed)
+        .withColumn("copy", F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int"))))
         .select("row.*")
     )
 
 
-def _identity(row: Column | DataFrame) -> Column:
-    return F.struct(
-        row["doc_id"].alias("doc_id"),
-        row["source"].alias("source"),
-        F.xxhash64(row["text"]).alias("hash"),
-    )
+def _measured(docs: DataFrame) -> DataFrame:
+    """Each ``row`` with its ``size``, its ``source_key`` and what identifies its ``document``."""
+    rows = evaluate_once(carrying(docs, ()), "size", count_matches(or_empty("row.text"), WORD))
+    document = F.struct("row.doc_id", "row.source", F.xxhash64("row.text").alias("hash"))
+    return rows.withColumns({"document": document, "source_key": source_key("row.source")})
+
+
+def _size_table(rows: DataFrame) -> DataFrame:
+    counted = rows.groupBy("document", "source_key", "size").agg(F.count("*").alias("n_docs"))
+    return staged(counted, "sizes")
 
 
-def _decide(docs: DataFrame, weights: DataFrame, max_copies: int, seed: int) -> DataFrame:
+def _with_copies(
+    rows: DataFrame, sizes: DataFrame, weights: DataFrame, max_copies: int, seed: int
+) -> DataFrame:
+    """Balance and round over ``sizes``, then give ``rows`` of the same documents their copies."""
     words = (F.col("size") * F.col("n_docs")).alias("words")
-    sized = docs.groupBy(
-        _identity(docs).alias("document"),
-        source_key("source").alias("source_key"),
-        count_matches(or_empty("text"), WORD).alias("size"),
-    ).agg(F.count("*").alias("n_docs"))
-    sized = staged(sized, "sizes")
-    histogram = sized.groupBy("source_key", "size").agg(F.sum("n_docs").alias("n_docs"))
+    histogram = sizes.groupBy("source_key", "size").agg(F.sum("n_docs").alias("n_docs"))
     histogram = staged(histogram, "size-histogram")
 
     given = weights.groupBy(source_key("source").alias("source_key")).agg(
@@ -84,7 +89,10 @@ def _decide(docs: DataFrame, weights: DataFrame, max_copies: int, seed: int) ->
     )
     per_source = PerSource(sources.count())
     tilts = solve_tilts(histogram, with_targets(sources, max_copies), per_source, max_copies)
-    rated = per_source.attach(sized, tilts, "document").select(
-        "*", words, tilted_rate(max_copies).alias("rate")
-    )
-    return with_copies(rated, per_source, max_copies, seed)
+
+    def rated(some: DataFrame) -> DataFrame:
+        tilted = per_source.attach(some, tilts, "document")
+        return tilted.withColumn("rate", tilted_rate(max_copies))
+
+    rounding = Rounding.fit(rated(sizes).select("*", words), per_source, max_copies, seed)
+    return rounding.with_copies(rated(rows))

@@ -1,10 +1,13 @@
 """Round rates up or down to whole copies, so that each source's words land on its target."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.expressions import let
 from tillwatch.llm.mixing.targets import PerSource
+from tillwatch.operators.lookup import Lookup
 from tillwatch.operators.ordering import uniform_draw, with_running_sums
 from tillwatch.runtime import checkpoint, task_count
 
@@ -12,63 +15,95 @@ _LANDING_TURNS = 512
 _TOLERATED_SHORTFALL = 0.005
 
 
-def with_copies(rated: DataFrame, per_source: PerSource, max_copies: int, seed: int) -> DataFrame:
-    """Add ``copies`` to rows with a distinct ``document``, ``words``, ``rate`` and ``target``.
+@dataclass(frozen=True)
+class Rounding:
+    """What tells any document its copies: each source's ``cuts``, and a few ``further`` copies.
 
     As in Pareto order sampling (Rosén 1997), documents queue by a hash weighted with the odds of
     their rate's fraction, and are rounded up in that order while the target has room. The room that
     is left, less than one document, is offered to the next in the queue that are small enough. Only
     a source so small that this leaves it well short takes documents beyond their rounded rates.
     """
-    words, whole, position = F.col("words"), F.col("whole"), F.col("position")
-    may_grow = (words > 0) & (whole < max_copies)
-    queued = rated.withColumns(
-        {
-            "whole": F.when(words > 0, F.floor("rate")).otherwise(0),
-            "position": _log_odds(uniform_draw(seed, "document")) - _log_odds(F.col("rate") % 1),
-        }
-    ).withColumns(
+
+    cuts: DataFrame
+    further: Lookup
+    per_source: PerSource
+    max_copies: int
+    seed: int
+
+    @classmethod
+    def fit(cls, rated: DataFrame, per_source: PerSource, max_copies: int, seed: int) -> "Rounding":
+        """Cut the queues of rows with a distinct ``document``, its ``words`` and its ``target``."""
+        words, whole, may_grow = F.col("words"), F.col("whole"), F.col("may_grow")
+        queued = _queued(rated, max_copies, seed).withColumns(
+            {
+                # A draw's log-odds have a density of a quarter at most: no chunk is a task's share.
+                "chunk": F.floor(F.col("ticket.position") * task_count(rated.sparkSession)),
+                "sure": whole * words,
+                "offered": F.when(may_grow, words).otherwise(0),
+                "queues": may_grow.cast("int"),
+            }
+        )
+        summed = with_running_sums(
+            queued,
+            ["source_key"],
+            "chunk",
+            "ticket",
+            {"sure_so_far": "sure", "offered_so_far": "offered", "turn": "queues"},
+        )
+        fits = may_grow & (F.col("total_sure") + F.col("offered_so_far") <= F.round("target"))
+        rounded = checkpoint(
+            summed.select(
+                "source_key",
+                "target",
+                "words",
+                "ticket",
+                (whole + fits.cast("long")).alias("copies"),
+                F.when(may_grow, F.col("turn")).alias("turn"),
+                (may_grow & ~fits).alias("is_waiting"),
+            )
+        )
+        cuts = checkpoint(
+            rounded.groupBy("source_key").agg(
+                (F.first("target") - F.sum(F.col("copies") * words)).alias("room"),
+                F.min(F.when(F.col("is_waiting"), F.struct("turn", "ticket"))).alias("cut"),
+            )
+        )
+        landed = _landing(per_source.attach(rounded, cuts, "ticket"), max_copies)
+        further = landed.groupBy("document").agg(F.count("*").alias("n_further"))
+        return cls(cuts, Lookup(further, ["document"]), per_source, max_copies, seed)
+
+    def with_copies(self, rated: DataFrame) -> DataFrame:
+        """Add ``copies`` to rows with a ``source_key``, ``document``, ``size`` and ``rate``."""
+        queued = _queued(rated, self.max_copies, self.seed)
+        told = self.per_source.attach(queued, self.cuts, "document")
+        copies = "whole + int(may_grow AND (cut IS NULL OR ticket < cut.ticket))"
+        return self.further.attach(told, spread_by="document", how="left").select(
+            *rated.columns, (F.expr(copies) + F.zeroifnull("n_further")).alias("copies")
+        )
+
+
+def _queued(rated: DataFrame, max_copies: int, seed: int) -> DataFrame:
+    """Add the ``whole`` part of the rate, whether it ``may_grow``, and the queue's ``ticket``."""
+    has_words = F.col("size") > 0
+    whole = F.when(has_words, F.floor("rate")).otherwise(0)
+    position = _log_odds(uniform_draw(seed, "document")) - _log_odds(F.col("rate") % 1)
+    return rated.withColumns(
         {
-            # Log-odds of a draw have a density of a quarter at most, so no chunk is a task's share.
-            "chunk": F.floor(position * task_count(rated.sparkSession)),
-            "sure": whole * words,
-            "offered": F.when(may_grow, words).otherwise(0),
-            "queues": may_grow.cast("int"),
+            "whole": whole,
+            "may_grow": has_words & (whole < max_copies),
+            "ticket": F.struct(position.alias("position"), "document"),
         }
     )
-    summed = with_running_sums(
-        queued,
-        ["source_key"],
-        "chunk",
-        F.struct("position", "document"),
-        {"sure_so_far": "sure", "offered_so_far": "offered", "turn": "queues"},
-    )
-    fits = may_grow & (F.col("total_sure") + F.col("offered_so_far") <= F.round("target"))
-    rounded = checkpoint(
-        summed.select(
-            *rated.columns,
-            (whole + fits.cast("long")).alias("copies"),
-            F.when(may_grow, F.col("turn")).alias("turn"),
-            (may_grow & ~fits).alias("is_waiting"),
-        )
-    )
-    landed = _landing(rounded, per_source, max_copies).groupBy("document").count()
-    return rounded.join(landed, "document", "left").select(
-        *rated.columns, (F.col("copies") + F.zeroifnull("count")).alias("copies")
-    )
 
 
-def _landing(rounded: DataFrame, per_source: PerSource, max_copies: int) -> DataFrame:
+def _landing(rounded: DataFrame, max_copies: int) -> DataFrame:
     """A row for each further copy: those that fit the room, and one that overshoots by less."""
-    rooms = rounded.groupBy("source_key").agg(
-        (F.first("target") - F.sum(F.col("copies") * F.col("words"))).alias("room"),
-        F.min(F.when(F.col("is_waiting"), F.col("turn"))).alias("cut"),
-    )
     beyond_rate = F.expr("copy - copies - int(is_waiting) AS beyond")
-    offer = F.struct(F.struct(beyond_rate, "turn").alias("place"), "words", "document")
+    offer = F.struct(F.struct(beyond_rate, "turn").alias("place"), "words", "ticket.document")
     queues = (
-        per_source.attach(rounded, rooms, "document")
-        .where(f"abs(turn - cut) < {_LANDING_TURNS} AND words < 2 * room AND copies < {max_copies}")
+        rounded.where(f"abs(turn - cut.turn) < {_LANDING_TURNS}")
+        .where(f"words < 2 * room AND copies < {max_copies}")
         .withColumn("copy", F.explode(F.sequence(F.col("copies") + 1, F.lit(max_copies))))
         .groupBy("source_key", "target", "room")
         .agg(F.sort_array(F.collect_list(offer)).alias("queue"))
