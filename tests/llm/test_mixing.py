@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.comparing import plan_of, settings
-from tests.llm.corpora import by_id, documents, with_clashes
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, with_clashes, words_of
 from tillwatch.llm.mixing import cycling_weights, mix_documents, plan_mix
 from tillwatch.runtime import small_table
 
@@ -58,7 +58,7 @@ def test_the_texts_are_not_shuffled(spark, docs, out):
     docs.write.parquet(out)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         steps = plan_of(mix_documents(spark.read.parquet(out), cycling_weights(docs)))
-    assert "hashpartitioning" not in steps and steps.count("regexp_extract_all") == 1
+    assert "hashpartitioning" not in steps and steps.count(") ArrowEvalPython") == 1
 
 
 def test_sources_too_many_to_broadcast_get_the_same_copies(docs, plan, monkeypatch):
@@ -75,6 +75,12 @@ def test_short_documents_make_up_for_a_long_one_that_does_not_fit(spark):
     assert [row.taken for row in by_id(plan_mix(docs, weights))] == [0, 30, 30, 90]
 
 
+def test_sizes_count_the_words_between_ascii_white_space(spark):
+    docs = documents(spark, ODD_TEXTS)
+    sizes = [row.size for row in by_id(plan_mix(docs, cycling_weights(docs)))]
+    assert sizes == [len(words_of(text)) for text in ODD_TEXTS]
+
+
 def test_odd_tables(spark):
     ids, sources = [1, 1, None, 2, 3], ["s", "s", "s", "s", "unweighted"]
     docs = documents(spark, ["a b", "a b", "c d", "", "e f g h i j"], ids=ids, source=sources)

@@ -1,15 +1,19 @@
 """From documents and source weights to each document's copies."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.expressions import WORD, count_matches, or_empty
+from tillwatch.llm.batches import Words, slices
 from tillwatch.llm.mixing.balancing import solve_tilts, tilted_rate
 from tillwatch.llm.mixing.rounding import Rounding
 from tillwatch.llm.mixing.targets import PerSource, source_key, with_targets
 from tillwatch.llm.tables import carrying, staged
 from tillwatch.operators.fences import evaluate_once
-from tillwatch.runtime import checkpoint
+from tillwatch.runtime import checkpoint, ship_package
+
+_SLICE_BYTES = 1 << 20
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, max_copies: int = 3, seed: int = 0) -> DataFrame:
@@ -60,11 +64,18 @@ def mix_documents(
 
 def _measured(docs: DataFrame) -> DataFrame:
     """Each ``row`` with its ``size``, its ``source_key`` and what identifies its ``document``."""
-    rows = evaluate_once(carrying(docs, ()), "size", count_matches(or_empty("row.text"), WORD))
+    ship_package(docs.sparkSession)
+    rows = evaluate_once(carrying(docs, ()), "size", F.arrow_udf(_count_words, "long")("row.text"))
     document = F.struct("row.doc_id", "row.source", F.xxhash64("row.text").alias("hash"))
     return rows.withColumns({"document": document, "source_key": source_key("row.source")})
 
 
+def _count_words(texts: pa.Array) -> pa.Array:
+    """Spark's regular expressions would build a string for every word only to count it."""
+    counts = [np.diff(Words.of(texts[part]).bounds) for part in slices(texts, _SLICE_BYTES)]
+    return pa.array(np.concatenate(counts))
+
+
 def _size_table(rows: DataFrame) -> DataFrame:
     counted = rows.groupBy("document", "source_key", "size").agg(F.count("*").alias("n_docs"))
     return staged(counted, "sizes")
