@@ -1,5 +1,6 @@
 """Chunk boundaries follow the content, and later copies of a chunk go."""
 
+from itertools import accumulate, pairwise, product
 from random import Random
 
 from pyspark.sql import functions as F
@@ -42,20 +43,41 @@ def test_all_but_the_first_copy_of_a_chunk_are_removed(spark):
     cleaned = remove_repeated_chunks(docs)
     assert_native(cleaned)
 
-    seen, rows = set(), by_id(cleaned)
+    first_ends, rows = {}, by_id(cleaned)
     assert len(rows) == len(texts)
     for row in rows:
-        kept = []
-        for chunk in map(tuple, row.chunks):
-            if chunk not in seen or sum(bool(words_of(line)) for line in chunk) < 2:
-                kept.append(chunk)
-            seen.add(chunk)
-        kept_lines = [line for chunk in kept for line in chunk]
+        lines, removed = (row.text or "").split("\n"), set()
+        chunks = list(pairwise(accumulate(map(len, row.chunks), initial=0)))
+        worded = [at for at, line in enumerate(lines) if words_of(line)]
+        for start, end in sorted([*chunks, *((at, to + 1) for at, to in pairwise(worded))]):
+            run = tuple(lines[start:end])
+            is_repeat = first_ends.setdefault(run, (row.doc_id, end)) <= (row.doc_id, start)
+            if is_repeat and sum(bool(words_of(line)) for line in run) >= 2:
+                removed.update(range(start, end))
+        kept_lines = [line for at, line in enumerate(lines) if at not in removed]
         assert row.clean_text == (None if row.text is None else "\n".join(kept_lines))
-        assert row.n_removed_chunks == len(row.chunks) - len(kept)
+        assert row.n_removed_chunks == sum(not removed.isdisjoint(range(*one)) for one in chunks)
         assert row.n_lines - row.n_removed_lines == (0 if row.text is None else len(kept_lines))
 
 
+def test_planted_blocks_of_two_to_ten_lines_are_removed_to_their_edges(spark):
+    texts, expected = [], []
+    for n_lines, gap, lead in product(range(2, 11), ("\n", "\n\n"), range(10)):
+        block = gap.join(f"block {len(texts)} line {n}" for n in range(n_lines))
+        for n_before, is_copy in ((3, False), (lead, True)):
+            own = [f"text {len(texts)} line {n}" for n in range(9)]
+            texts.append("\n".join([*own[:n_before], block, *own[n_before:]]))
+            expected.append("\n".join(own) if is_copy else texts[-1])
+    rows = by_id(remove_repeated_chunks(documents(spark, texts)))
+    assert sum(row.clean_text != text for row, text in zip(rows, expected, strict=True)) == 0
+
+
+def test_single_lines_and_runs_that_overlap_their_first_copy_stay(spark):
+    texts = ["a\na\na", "b\nb\nb\nb\nb", "c\n\na\n\nd", "e\n\na\n\nf"]
+    rows = by_id(remove_repeated_chunks(documents(spark, texts)))
+    assert [row.clean_text for row in rows] == [texts[0], "b\nb", *texts[2:]]
+
+
 def test_the_texts_are_shuffled_once(spark, out):
     documents(spark, ["a\nb"] * 2).write.parquet(out)
     static = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}

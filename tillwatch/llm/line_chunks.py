@@ -1,9 +1,11 @@
 """Remove runs of lines that are repeated anywhere in the corpus, with DataFrame functions only."""
 
+import operator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.expressions import WORD, indexes, let, or_empty
+from tillwatch.llm.expressions import WORD, indexes, let, or_empty, running
 from tillwatch.llm.tables import carrying, spread_join
 from tillwatch.operators.fences import evaluate_once
 from tillwatch.runtime import checkpoint, task_count
@@ -43,26 +45,28 @@ def chunks_of(text: Column, rolling_lines: int) -> Column:
 
 
 def remove_repeated_chunks(docs: DataFrame, rolling_lines: int = 2) -> DataFrame:
-    """Remove each chunk of two or more worded lines that equals an earlier one byte for byte.
-
-    Earlier means in a smaller ``doc_id``, or sooner in the same text. Fingerprints of all chunks
-    are counted first, so only the bytes of likely repeats are shuffled and compared.
-
-    Adds ``n_lines``, ``n_chunks``, ``n_removed_chunks``, ``n_removed_lines`` and ``clean_text``,
-    replacing columns of those names. A text that loses nothing is unchanged, a null text stays null
-    with counts of 0, and a text of any length is read whole. Null ids come last. Different texts
-    with one id are ordered by their hash; rows equal in id and text count as one and get the same
-    result. An empty table gives an empty table.
+    """Remove each run of two or more worded lines that equals an earlier one byte for byte.
+
+    Earlier means in a smaller ``doc_id``, or wholly before it in the same text. Besides the chunks,
+    each two successive worded lines are compared. These pairs overlap, so a run goes from its first
+    worded line to its last wherever the chunks end. Blank lines around it go only within a repeated
+    chunk. Fingerprints are counted first, so only the bytes of likely repeats are compared.
+
+    Adds ``n_lines``, ``n_chunks``, ``n_removed_chunks`` (wholly or in part), ``n_removed_lines``
+    and ``clean_text``, replacing columns of those names. A text that loses nothing is unchanged, a
+    null text stays null with counts of 0, and a text of any length is read whole. Null ids come
+    last. Different texts with one id are ordered by their hash; rows equal in id and text count as
+    one and get the same result. An empty table gives an empty table.
     """
     text, chunks, removed = F.col("row.text"), F.col("chunks"), F.col("removed")
-    kept_lines = F.flatten(
-        F.transform(F.array_except(indexes(F.size(chunks)), removed), lambda at: chunks[at])
-    )
+    lines = F.flatten(chunks)
+    kept_lines = _picked(lines, F.array_except(indexes(F.size(lines)), removed))
+    chunk_numbers = F.flatten(F.transform(chunks, lambda one, n: F.array_repeat(n, F.size(one))))
     counts = {
-        "n_lines": F.size(F.flatten(chunks)),
+        "n_lines": F.size(lines),
         "n_chunks": F.size(chunks),
-        "n_removed_chunks": F.size(removed),
-        "n_removed_lines": F.size(F.flatten(chunks)) - F.size(kept_lines),
+        "n_removed_chunks": F.size(F.array_distinct(_picked(chunk_numbers, removed))),
+        "n_removed_lines": F.size(removed),
     }
     results = {
         **{name: F.when(text.isNull(), 0).otherwise(n).cast("long") for name, n in counts.items()},
@@ -75,15 +79,21 @@ def remove_repeated_chunks(docs: DataFrame, rolling_lines: int = 2) -> DataFrame
     rows = carrying(docs, results).withColumn("document", document)
 
     suspects = _suspects(rows, rolling_lines)
-    repeats = _confirmed_repeats(_joined(rows, suspects, "inner"), rolling_lines)
+    repeats = _confirmed_repeats(_joined(rows, suspects, "inner"))
     marked = _joined(rows, repeats, "left").select(
         "row", F.coalesce(removed, F.array()).alias("removed")
     )
-    return evaluate_once(marked, "chunks", chunks_of(text, rolling_lines)).select(
-        "row.*", *(value.alias(name) for name, value in results.items())
+    return (
+        evaluate_once(marked, "chunks", chunks_of(text, rolling_lines))
+        .withColumns(results)
+        .select("row.*", *results)
     )
 
 
+def _picked(values: Column, places: Column) -> Column:
+    return let(values, lambda computed: F.transform(places, lambda at: computed[at]))
+
+
 def _joined(rows: DataFrame, lists: DataFrame, how: str) -> DataFrame:
     """Join by document, in a way that lets all such joins share one shuffle of the texts.
 
@@ -93,24 +103,48 @@ def _joined(rows: DataFrame, lists: DataFrame, how: str) -> DataFrame:
     return rows.join(lists, "document", how).withColumn("row", let(F.col("row"), lambda row: row))
 
 
-def _suspects(rows: DataFrame, rolling_lines: int) -> DataFrame:
-    """For each document, its chunks whose fingerprint occurs again, with a salt if it is common."""
+def _spans(chunks: Column, lines: Column) -> Column:
+    """The ``start`` and ``length`` of each two successive worded lines, and of longer chunks."""
+
+    def span(start: Column, length: Column) -> Column:
+        return F.struct(start.alias("start"), length.alias("length"))
+
+    def pairs(at: Column) -> Column:
+        return F.transform(indexes(F.size(at) - 1), lambda n: span(at[n], at[n + 1] - at[n] + 1))
+
+    def chunk_span(chunk: Column, start: Column) -> Column:
+        n_worded = F.size(F.filter(chunk, lambda line: line.rlike(WORD)))
+        return F.when((F.size(chunk) > 2) & (n_worded > 1), span(start, F.size(chunk)))
 
-    def fingerprint(lines: Column) -> Column:
-        n_worded = F.size(F.filter(lines, lambda line: line.rlike(WORD)))
-        return F.when(n_worded > 1, F.xxhash64(lines))
+    worded = F.filter(indexes(F.size(lines)), lambda at: lines[at].rlike(WORD))
+    starts = running(F.transform(chunks, lambda chunk: F.size(chunk)), operator.add)
+    return F.concat(let(worded, pairs), F.array_compact(F.zip_with(chunks, starts, chunk_span)))
 
-    fingerprints = F.transform(chunks_of(F.col("row.text"), rolling_lines), fingerprint)
-    printed = checkpoint(
-        rows.select("document", F.posexplode(fingerprints).alias("number", "fingerprint")).where(
-            "fingerprint IS NOT NULL"
+
+def _lines_in(span: Column, lines: Column) -> Column:
+    """Unlike ``slice``, this reads only the lines that it returns."""
+    return F.transform(indexes(span.length), lambda n: lines[span.start + n])
+
+
+def _suspects(rows: DataFrame, rolling_lines: int) -> DataFrame:
+    """For each document, its spans whose fingerprint occurs again, with a salt if it is common."""
+
+    def fingerprinted(chunks: Column) -> Column:
+        return let(
+            F.flatten(chunks),
+            lambda lines: F.transform(
+                _spans(chunks, lines),
+                lambda span: span.withField("fingerprint", F.xxhash64(_lines_in(span, lines))),
+            ),
         )
-    )
+
+    spans = let(chunks_of(F.col("row.text"), rolling_lines), fingerprinted).alias("spans")
+    printed = checkpoint(rows.select("document", spans)).select("document", F.inline("spans"))
     repeated = checkpoint(printed.groupBy("fingerprint").count().where("count > 1"))
-    place = F.struct("document", "number")
+    place = F.struct("document", "start")
     n_tasks = F.lit(task_count(rows.sparkSession))
     n_salts = F.least(F.ceil(F.col("count") / _COPIES_PER_SALT), n_tasks)
-    suspect = F.struct("number", F.pmod(F.xxhash64(place), n_salts).alias("salt"))
+    suspect = F.struct("start", "length", F.pmod(F.xxhash64(place), n_salts).alias("salt"))
     return (
         spread_join(printed, repeated, ["fingerprint"], place, counts=repeated)
         .groupBy("document")
@@ -118,16 +152,17 @@ def _suspects(rows: DataFrame, rolling_lines: int) -> DataFrame:
     )
 
 
-def _confirmed_repeats(rows: DataFrame, rolling_lines: int) -> DataFrame:
-    """Group the suspects by their bytes, and list per document those that are not the first."""
+def _confirmed_repeats(rows: DataFrame) -> DataFrame:
+    """Group the suspects by their bytes, and list per document the lines of the later copies."""
     with_bytes = let(
-        chunks_of(F.col("row.text"), rolling_lines),
-        lambda chunks: F.transform(
-            "suspects", lambda one: one.withField("chunk", F.array_join(chunks[one.number], "\n"))
+        F.split("row.text", "\n"),
+        lambda lines: F.transform(
+            "suspects",
+            lambda one: one.withField("chunk", F.array_join(_lines_in(one, lines), "\n")),
         ),
     )
     copies = rows.select("document", F.inline(with_bytes)).select(
-        "chunk", "salt", F.struct("document", "number").alias("place")
+        "chunk", "salt", "length", F.struct("document", "start").alias("place")
     )
     firsts = (
         copies.groupBy("chunk")
@@ -136,7 +171,8 @@ def _confirmed_repeats(rows: DataFrame, rolling_lines: int) -> DataFrame:
     )
     return (
         copies.join(firsts, ["chunk", "salt"])
-        .where("place > first")
-        .groupBy("place.document")
-        .agg(F.collect_set("place.number").alias("removed"))
+        .where("place.document != first.document OR place.start >= first.start + length")
+        .select("place.*", F.explode(indexes(F.col("length"))).alias("offset"))
+        .groupBy("document")
+        .agg(F.collect_set(F.col("start") + F.col("offset")).alias("removed"))
     )
