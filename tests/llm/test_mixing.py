@@ -75,6 +75,24 @@ def test_short_documents_make_up_for_a_long_one_that_does_not_fit(spark):
     assert [row.taken for row in by_id(plan_mix(docs, weights))] == [0, 30, 30, 90]
 
 
+def test_a_source_with_one_huge_document_lands_on_its_target(spark):
+    n_short = {"filled": 10_000, "exchanged": 3_000}
+    targets = {"filled": 1_450_000.0, "exchanged": 1_100_000.0, "rest": 1_250_000.0}
+    sized = [(name, size) for name, n in n_short.items() for size in [1_000_000] + [100] * n]
+    sources, sizes = zip(*sized, *[("rest", 1_000)] * 500, strict=True)
+    docs = documents(spark, ["w " * size for size in sizes], source=sources)
+    weights = small_table(spark, targets.items(), "source string, weight double")
+    plan = plan_mix(docs, weights).toPandas()
+    assert plan.groupby("source").taken.sum().to_dict() == pytest.approx(targets, abs=100)
+    assert plan.groupby(["source", "size"]).copies.agg(set).to_dict() == {
+        ("filled", 1_000_000): {0},
+        ("filled", 100): {1, 2},
+        ("exchanged", 1_000_000): {1},
+        ("exchanged", 100): {0, 1},
+        ("rest", 1_000): {2, 3},
+    }
+
+
 def test_sizes_count_the_words_between_ascii_white_space(spark):
     docs = documents(spark, ODD_TEXTS)
     sizes = [row.size for row in by_id(plan_mix(docs, cycling_weights(docs)))]

@@ -52,7 +52,7 @@ def mix_documents(
     """The rows of ``docs``, with all their columns, each as often as :func:`plan_mix` decides.
 
     A second scan tells each text's copies from a few values per source. Texts are shuffled only if
-    the sources are so many that those values cannot be broadcast.
+    the sources, or the documents corrected to land on a target, are too many to broadcast.
     """
     rows = _measured(docs)
     return (

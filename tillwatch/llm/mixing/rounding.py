@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.expressions import let
 from tillwatch.llm.mixing.targets import PerSource
+from tillwatch.llm.tables import staged
 from tillwatch.operators.lookup import Lookup
 from tillwatch.operators.ordering import uniform_draw, with_running_sums
 from tillwatch.runtime import checkpoint, task_count
@@ -17,12 +18,12 @@ _TOLERATED_SHORTFALL = 0.005
 
 @dataclass(frozen=True)
 class Rounding:
-    """What tells any document its copies: each source's ``cuts``, and a few ``further`` copies.
+    """What tells any document its copies: each source's ``cuts``, and some ``further`` changes.
 
     As in Pareto order sampling (Rosén 1997), documents queue by a hash weighted with the odds of
-    their rate's fraction, and are rounded up in that order while the target has room. The room that
-    is left, less than one document, is offered to the next in the queue that are small enough. Only
-    a source so small that this leaves it well short takes documents beyond their rounded rates.
+    their rate's fraction, and are rounded up in that order while the target has room. A source that
+    this leaves well short is settled over all its documents, beyond their rounded rates if need be.
+    The last remainder is offered to the next in the queue that are small enough.
     """
 
     cuts: DataFrame
@@ -57,6 +58,8 @@ class Rounding:
                 "source_key",
                 "target",
                 "words",
+                "whole",
+                "chunk",
                 "ticket",
                 (whole + fits.cast("long")).alias("copies"),
                 F.when(may_grow, F.col("turn")).alias("turn"),
@@ -65,12 +68,22 @@ class Rounding:
         )
         cuts = checkpoint(
             rounded.groupBy("source_key").agg(
-                (F.first("target") - F.sum(F.col("copies") * words)).alias("room"),
+                _room(),
                 F.min(F.when(F.col("is_waiting"), F.struct("turn", "ticket"))).alias("cut"),
             )
         )
-        landed = _landing(per_source.attach(rounded, cuts, "ticket"), max_copies)
-        further = landed.groupBy("document").agg(F.count("*").alias("n_further"))
+        placed = per_source.attach(rounded, cuts, "ticket").withColumn("at_cut", F.col("copies"))
+        short = placed.where(_is_off(F.col("room")))
+        if not short.isEmpty():
+            settled = _settled(short, per_source, max_copies)
+            placed = placed.where(~_is_off(F.col("room"))).unionByName(settled)
+        further = (
+            placed.where("copies != at_cut")
+            .selectExpr("ticket.document", "copies - at_cut AS change")
+            .unionByName(_landing(placed).withColumn("change", F.lit(1)))
+            .groupBy("document")
+            .agg(F.sum("change").alias("n_further"))
+        )
         return cls(cuts, Lookup(further, ["document"]), per_source, max_copies, seed)
 
     def with_copies(self, rated: DataFrame) -> DataFrame:
@@ -97,24 +110,96 @@ def _queued(rated: DataFrame, max_copies: int, seed: int) -> DataFrame:
     )
 
 
-def _landing(rounded: DataFrame, max_copies: int) -> DataFrame:
-    """A row for each further copy: those that fit the room, and one that overshoots by less."""
-    beyond_rate = F.expr("copy - copies - int(is_waiting) AS beyond")
-    offer = F.struct(F.struct(beyond_rate, "turn").alias("place"), "words", "ticket.document")
+def _is_off(missed: Column) -> Column:
+    return missed > _TOLERATED_SHORTFALL * F.col("target")
+
+
+def _settled(short: DataFrame, per_source: PerSource, max_copies: int) -> DataFrame:
+    """The rows of sources that are well short, with new ``copies`` and the ``room`` these leave.
+
+    A source that runs out of documents that fit tries its shortest other one, and gives back copies
+    to make way for it. It keeps that exchange if it ends nearer to its target.
+    """
+    room, copies = F.col("room"), F.col("copies")
+    filled = _cut_repeatedly(short, 1, per_source, max_copies)
+    stuck = filled.where(_is_off(room))
+    if stuck.isEmpty():
+        return filled
+
+    may_take = (F.col("words") > 0) & (copies < max_copies)
+    shortest = stuck.groupBy("source_key").agg(
+        F.min(F.when(may_take, F.struct("words", "ticket"))).alias("shortest")
+    )
+    overfilled = per_source.attach(stuck, checkpoint(shortest), "ticket").withColumns(
+        {
+            "before": F.struct(copies, room),
+            "copies": F.expr("copies + int(ticket <=> shortest.ticket)"),
+            "room": room - F.zeroifnull("shortest.words"),
+        }
+    )
+    is_nearer = F.abs(room) <= F.col("before.room")
+    best = F.when(is_nearer, F.struct(copies, room)).otherwise(F.col("before"))
+    exchanged = _cut_repeatedly(overfilled, -1, per_source, max_copies).withColumns(
+        {"copies": best.copies, "room": best.room}
+    )
+    return filled.where(~_is_off(room)).unionByName(exchanged.select(filled.columns))
+
+
+def _cut_repeatedly(
+    rows: DataFrame, step: int, per_source: PerSource, max_copies: int
+) -> DataFrame:
+    """Add copies (``step`` 1) or give them back (-1) until each source is close or nothing fits.
+
+    Each pass queues all documents that fit, those nearest to their rates first, and moves at least
+    the first of every queue. Rounded rates are left only if keeping them cannot come close enough.
+    """
+    words, copies, whole = F.col("words"), F.col("copies"), F.col("whole")
+    missed = step * F.col("room")
+    fits = words.between(1, F.round(missed)) & (copies + step).between(0, max_copies)
+    is_offered = _is_off(missed) & fits
+    beyond = copies - whole if step > 0 else whole + 1 - copies
+    queueing = {
+        "stretch": F.struct(beyond.alias("beyond"), (step * F.col("chunk")).alias("chunk")),
+        "place": F.struct((step * F.col("ticket.position")).alias("position"), "ticket.document"),
+        "within": F.when(beyond <= 0, words).otherwise(0),
+    }
+    is_due = (beyond <= 0) | _is_off(missed - F.col("total_within"))
+    moves = is_due & (F.col("words_so_far") <= F.round(missed))
+
+    while not rows.where(is_offered).isEmpty():
+        summed = with_running_sums(
+            rows.where(is_offered).withColumns(queueing),
+            ["source_key"],
+            "stretch",
+            "place",
+            {"words_so_far": "words", "within_so_far": "within"},
+        )
+        moved = summed.withColumn("copies", copies + step * moves.cast("int")).select(rows.columns)
+        stored = staged(moved.unionByName(rows.where(~is_offered)).drop("room"), "copies")
+        rooms = checkpoint(stored.groupBy("source_key").agg(_room()))
+        rows = per_source.attach(stored, rooms, "ticket")
+    return rows
+
+
+def _room() -> Column:
+    return (F.first("target") - F.sum(F.col("copies") * F.col("words"))).alias("room")
+
+
+def _landing(placed: DataFrame) -> DataFrame:
+    """The documents for the last remainder: those that fit, and one that overshoots by less."""
+    offer = F.struct(F.col("turn").alias("place"), "words", "ticket.document")
     queues = (
-        rounded.where(f"abs(turn - cut.turn) < {_LANDING_TURNS}")
-        .where(f"words < 2 * room AND copies < {max_copies}")
-        .withColumn("copy", F.explode(F.sequence(F.col("copies") + 1, F.lit(max_copies))))
-        .groupBy("source_key", "target", "room")
+        placed.where(f"is_waiting AND copies = whole AND turn - cut.turn < {_LANDING_TURNS}")
+        .where("words < 2 * room")
+        .groupBy("source_key", "room")
         .agg(F.sort_array(F.collect_list(offer)).alias("queue"))
     )
 
     def fill(start: Column, reach: int) -> Column:
         def take(state: Column, one: Column) -> Column:
-            is_due = (one.place.beyond == 0) | (state.room > _TOLERATED_SHORTFALL * F.col("target"))
             fits = (one.words <= reach * state.room) & ~F.array_contains(state.taken, one.place)
             after = _state(state.room - one.words, F.array_append(state.taken, one.place))
-            return F.when(is_due & fits, after).otherwise(state)
+            return F.when(fits, after).otherwise(state)
 
         return F.aggregate("queue", start, take)
 
