@@ -1,13 +1,15 @@
 """A k-nearest-neighbour join between two tables of feature vectors, exact or approximate.
 
-Space is cut into cells along the principal axes of the points. A query first searches its own
-cell, which bounds how far its k-th neighbour can be, and then only the cells that reach within
-that radius. Each search is an equi-join on the cell, cut into tiles of bounded size.
+Space is cut into cells along the principal axes of the points, and the cells are dealt into slabs
+of bounded size. Queries stay in blocks on the executors and meet one slab after another. Each keeps
+only its best k so far, and searches only the cells that reach within the k-th distance. No query is
+stored once per cell, so the space needed grows in step with the two tables.
 
 How much the exact join can skip depends on the data. Where vectors fill all dimensions evenly,
 little can be ruled out and its cost nears queries times points. The approximate join uses small
-cells and visits only those within a share of the radius. That share is measured when the index is
-built, as what it takes to find the wanted part of the true neighbours at this size of the data.
+cells and visits only those within a share of the k-th distance in the query's own cell. That share
+is measured when the index is built, as what it takes to find the wanted part of the true neighbours
+at this size of the data.
 """
 
 from tillwatch.operators.neighbours.join import NeighbourIndex, NeighbourSearch, row_per_neighbour
