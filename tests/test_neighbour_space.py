@@ -13,3 +13,10 @@ def test_the_exact_join_does_not_copy_rows_for_every_tile(spark):
     points = vector_rows(spark, POINTS)
     index = NeighbourSearch(tile_rows=200).index(points, len(POINTS), k=20)
     assert peak_shuffle_bytes(spark, lambda: index.nearest(points).toArrow()) < 4 * POINTS.nbytes
+
+
+def test_the_approximate_join_does_not_copy_queries_for_every_cell(spark):
+    points = vector_rows(spark, POINTS)
+    search = NeighbourSearch(approximate=True, cell_rows=48, tile_rows=300)
+    index = search.index(points, len(POINTS), k=20)
+    assert peak_shuffle_bytes(spark, lambda: index.nearest(points).toArrow()) < 7 * POINTS.nbytes
