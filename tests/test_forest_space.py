@@ -20,3 +20,10 @@ def test_the_draws_of_all_trees_are_never_on_disk_together(spark, monkeypatch):
     learner = forest.RandomForest(n_trees=n_trees, task_rows=len(VECTORS))
     all_draws = n_trees * (1 - np.exp(-1)) * VECTORS.size
     assert peak_shuffle_bytes(spark, lambda: learner.fit(training)) < 0.4 * all_draws
+
+
+def test_scoring_does_not_copy_the_rows_for_every_group_of_trees(spark, training):
+    nodes = forest.RandomForest(n_trees=12, max_depth=2).fit(training).nodes
+    model, rows = forest.ForestModel(nodes, broadcast_nodes=7), vector_rows(spark, VECTORS)
+    peak = peak_shuffle_bytes(spark, lambda: model.score(rows, "score").select("score").toArrow())
+    assert peak < 3 * VECTORS.nbytes
