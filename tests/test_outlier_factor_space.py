@@ -1,5 +1,7 @@
 """Outlier factors over many slabs of points are exact, and take bounded space."""
 
+from dataclasses import replace
+
 import numpy as np
 
 from tests import brute_force
@@ -9,6 +11,8 @@ from tillwatch.models.base import TrainingSet
 from tillwatch.models.lof import LocalOutlierFactor
 from tillwatch.operators.neighbours import NeighbourSearch
 
+QUERIES, POINTS = np.random.default_rng(1).normal(size=(2, 1200, 30))
+
 
 def test_fitting_outlier_factors_takes_space_in_step_with_the_rows(spark, monkeypatch):
     monkeypatch.setattr("tillwatch.operators.neighbours.join._SLABS_PER_CHECKPOINT", 2)
@@ -19,3 +23,24 @@ def test_fitting_outlier_factors_takes_space_in_step_with_the_rows(spark, monkey
     assert peak < 10 * points.nbytes
     (raw,) = as_arrays(fitted[0].score(vector_rows(spark, queries), "raw"), "raw")
     np.testing.assert_allclose(-raw, brute_force.outlier_factors(queries, points, 20))
+
+
+def test_scoring_shuffles_neither_vectors_nor_pairs(spark):
+    model = LocalOutlierFactor().fit(TrainingSet.of(vector_rows(spark, POINTS)))
+    joining, queries, raw = replace(model, broadcast_points=0), vector_rows(spark, QUERIES), []
+
+    def score():
+        raw.extend(as_arrays(joining.score(queries, "raw").select("txn_id", "raw"), "raw"))
+
+    assert peak_shuffle_bytes(spark, score) < POINTS.nbytes
+    np.testing.assert_allclose(-raw[0], brute_force.outlier_factors(QUERIES, POINTS, 20))
+
+
+def test_densities_are_found_across_several_slabs_of_values(spark, monkeypatch):
+    monkeypatch.setattr("tillwatch.operators.neighbours.resident._TILES_PER_VALUE_SLAB", 2)
+    queries, points = QUERIES[:50], POINTS[:300]
+    learner = LocalOutlierFactor(search=NeighbourSearch(tile_rows=60))
+    model = replace(learner.fit(TrainingSet.of(vector_rows(spark, points))), broadcast_points=0)
+    (raw,) = as_arrays(model.score(vector_rows(spark, queries), "raw"), "raw")
+    np.testing.assert_allclose(-raw, brute_force.outlier_factors(queries, points, 20))
+    assert model.score(vector_rows(spark, queries).limit(0), "raw").count() == 0
