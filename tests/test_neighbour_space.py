@@ -1,5 +1,7 @@
 """The neighbour join needs space in step with its input, however many cells and tiles it has."""
 
+from dataclasses import replace
+
 import numpy as np
 
 from tests.builders import vector_rows
@@ -20,3 +22,12 @@ def test_the_approximate_join_does_not_copy_queries_for_every_cell(spark):
     search = NeighbourSearch(approximate=True, cell_rows=48, tile_rows=300)
     index = search.index(points, len(POINTS), k=20)
     assert peak_shuffle_bytes(spark, lambda: index.nearest(points).toArrow()) < 7 * POINTS.nbytes
+
+
+def test_the_approximate_join_shuffles_no_vector_and_finds_the_same_over_any_slabs(spark):
+    points, found = vector_rows(spark, POINTS), []
+    whole = NeighbourSearch(approximate=True, cell_rows=48).index(points, len(POINTS), k=20)
+    in_slabs = replace(whole, search=replace(whole.search, tile_rows=300))
+    peak = peak_shuffle_bytes(spark, lambda: found.extend(in_slabs.nearest(points).collect()))
+    assert peak < 0.2 * POINTS.nbytes
+    assert sorted(found) == sorted(whole.nearest(points).collect())
