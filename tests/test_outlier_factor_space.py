@@ -3,13 +3,17 @@
 from dataclasses import replace
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.builders import as_arrays, vector_rows
 from tests.scratch_space import peak_shuffle_bytes
 from tillwatch.models.base import TrainingSet
 from tillwatch.models.lof import LocalOutlierFactor
+from tillwatch.operators.imbalance import ClassCounts
 from tillwatch.operators.neighbours import NeighbourSearch
+from tillwatch.runtime import checkpoint
 
 QUERIES, POINTS = np.random.default_rng(1).normal(size=(2, 1200, 30))
 
@@ -44,3 +48,20 @@ def test_densities_are_found_across_several_slabs_of_values(spark, monkeypatch):
     (raw,) = as_arrays(model.score(vector_rows(spark, queries), "raw"), "raw")
     np.testing.assert_allclose(-raw, brute_force.outlier_factors(queries, points, 20))
     assert model.score(vector_rows(spark, queries).limit(0), "raw").count() == 0
+
+
+def test_fitting_shuffles_no_pairs_and_only_a_sample_of_vectors(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = vector_rows(spark, POINTS).repartitionById(cores, F.col("txn_id").cast("int"))
+    training = TrainingSet(checkpoint(rows), ClassCounts(len(POINTS), 0))
+    peak = peak_shuffle_bytes(spark, lambda: LocalOutlierFactor().fit(training))
+    # The bounded sample that sets the cells is shuffled once, and here it holds every row.
+    assert peak < 1.5 * POINTS.nbytes
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100], ids=["shuffled", "broadcast"])
+def test_an_index_holds_only_the_first_of_many_copies(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("tillwatch.operators.neighbours.join.BROADCAST_ROWS", broadcast_rows)
+    points = vector_rows(spark, [5, 1, 5, 5, 2, 5, 1, 5, 1])
+    placed = NeighbourSearch().index(points, 9, k=2).points.collect()
+    assert sorted(point.neighbour_id for point in placed) == [0, 1, 2, 3, 4, 6, 8]
