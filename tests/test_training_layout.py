@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.builders import vector_rows
 from tillwatch.models.base import TrainingSet
 from tillwatch.operators import vectors
+from tillwatch.plans.preparation import PreparedHistory
 from tillwatch.runtime import task_count
 
 
@@ -26,3 +27,11 @@ def test_more_rows_make_more_tasks_of_a_pass_and_not_larger_ones(spark, monkeypa
     with vectors.CachedVectors(blocks, 100 * n_blocks) as cached:
         assert cached.sum(np.sum) == 100 * n_blocks
         assert cached._matrices.map(len).glom().map(sum).max() == 100
+
+
+def test_held_out_rows_from_the_last_of_many_files_are_dealt_evenly(spark, history, out):
+    cores = spark.sparkContext.defaultParallelism
+    history.repartitionByRange(cores, "time_sec", "txn_id").write.parquet(out)
+    held_out = PreparedHistory.of(spark.read.parquet(out)).held_out("validation", "test")
+    sizes = [row["count"] for row in held_out.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 2 * sum(sizes) / cores
