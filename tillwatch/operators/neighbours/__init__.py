@@ -3,7 +3,8 @@
 Space is cut into cells along the principal axes of the points, and the cells are dealt into slabs
 of bounded size. Queries stay in blocks on the executors and meet one slab after another. Each keeps
 only its best k so far, and searches only the cells that reach within the k-th distance. No query is
-stored once per cell, so the space needed grows in step with the two tables.
+stored once per cell, so the space needed grows in step with the two tables. The exact join makes no
+copy of either: it reads the points where they lie, and takes the queries a bounded wave at a time.
 
 How much the exact join can skip depends on the data. Where vectors fill all dimensions evenly,
 little can be ruled out and its cost nears queries times points. The approximate join uses small
