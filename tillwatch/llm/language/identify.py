@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillwatch.llm.language.features import has_letter, profiles
 from tillwatch.llm.language.model import LanguageModel
 from tillwatch.llm.tables import carrying
+from tillwatch.llm.workers import prepare_workers
 from tillwatch.operators.fences import evaluate_once
-from tillwatch.runtime import ship_package
 
 UNDETERMINED = "und"
 
@@ -31,7 +31,7 @@ def _guess(text: Column, model: LanguageModel) -> Column:
 
 
 def _with_guess(rows: DataFrame, model: LanguageModel) -> DataFrame:
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return evaluate_once(rows, "guess", _guess(F.col("row.text"), model))
 
 

@@ -13,8 +13,9 @@ from tillwatch.errors import TrainingDataError
 from tillwatch.llm.batches import Words, bounds_of, ranges, slices
 from tillwatch.llm.language.features import N_BUCKETS, has_letter, profiles
 from tillwatch.llm.language.model import LanguageModel, Tournament
+from tillwatch.llm.workers import prepare_workers
 from tillwatch.operators.ordering import draw_ceiling, uniform_draw
-from tillwatch.runtime import checkpoint, collect_bounded, ship_package, small_table
+from tillwatch.runtime import checkpoint, collect_bounded, small_table
 
 # ISO 639-1 codes by language family. Labels that are not listed form one more family.
 FAMILIES = {
@@ -99,7 +100,7 @@ def _sample(labelled: DataFrame, size: int, seed: int) -> DataFrame:
 def _fit_machines(
     sample: DataFrame, contests: Sequence[Contest], texts_per_side: int
 ) -> dict[Contest, np.ndarray]:
-    ship_package(sample.sparkSession)
+    prepare_workers(sample.sparkSession)
     roles = small_table(
         sample.sparkSession,
         (

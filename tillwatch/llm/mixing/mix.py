@@ -10,8 +10,9 @@ from tillwatch.llm.mixing.balancing import solve_tilts, tilted_rate
 from tillwatch.llm.mixing.rounding import Rounding
 from tillwatch.llm.mixing.targets import PerSource, source_key, with_targets
 from tillwatch.llm.tables import carrying, staged
+from tillwatch.llm.workers import prepare_workers
 from tillwatch.operators.fences import evaluate_once
-from tillwatch.runtime import checkpoint, ship_package
+from tillwatch.runtime import checkpoint
 
 _SLICE_BYTES = 1 << 20
 
@@ -64,7 +65,7 @@ def mix_documents(
 
 def _measured(docs: DataFrame) -> DataFrame:
     """Each ``row`` with its ``size``, its ``source_key`` and what identifies its ``document``."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     rows = evaluate_once(carrying(docs, ()), "size", F.arrow_udf(_count_words, "long")("row.text"))
     document = F.struct("row.doc_id", "row.source", F.xxhash64("row.text").alias("hash"))
     return rows.withColumns({"document": document, "source_key": source_key("row.source")})

@@ -8,7 +8,8 @@ from tillwatch.llm.near_duplicates.components import connected_components, merge
 from tillwatch.llm.near_duplicates.confirm import confirmed_links
 from tillwatch.llm.near_duplicates.signatures import Similarity, sign
 from tillwatch.llm.tables import carrying, split_by_ids, spread_join, staged, with_id_among
-from tillwatch.runtime import checkpoint, ship_package
+from tillwatch.llm.workers import prepare_workers
+from tillwatch.runtime import checkpoint
 
 TILE_SHINGLES = 250_000
 
@@ -28,7 +29,7 @@ def find_near_duplicates(
     part: it is kept, with a null component. Other columns are ignored, and an empty table gives an
     empty table.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     signed = staged(sign(texts, similarity), "signatures")
     takes_part = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)

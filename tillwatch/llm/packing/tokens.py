@@ -7,19 +7,21 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tillwatch.llm.batches import bounds_of, cut_bytes, ranges, slices, text_bytes
-from tillwatch.runtime import ship_package
+from tillwatch.llm.workers import prepare_workers, release_freed_memory
 
 SEQUENCE_LENGTH = 1024
 TOKENIZER_FILE = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20
+_MAX_KNOWN_BYTES = 8 << 20
 _MAX_KNOWN_WORDS = 500_000
 _WORDS_PER_CALL = 2000
 
@@ -38,6 +40,7 @@ class Encoder:
         self._begins_word = _bytes_that_begin_a_word(self._tokenizer)
         self._words = pa.array([], pa.large_binary())
         self._ids = pa.array([], pa.large_list(pa.uint32()))
+        self._free_bytes = _MAX_KNOWN_BYTES
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the bounds of each text in it."""
@@ -51,17 +54,28 @@ class Encoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
 
     def _look_up(self, words: pa.Array) -> pa.LargeListArray:
-        n_known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        numbered = words.dictionary_encode()
         distinct = numbered.dictionary
-        calls = range(n_known, len(distinct), _WORDS_PER_CALL)
-        ids = pa.concat_arrays(
-            [self._ids, *(self._ask(distinct[at : at + _WORDS_PER_CALL]) for at in calls)]
-        )
+        # This way round, only the few words at hand go into a hash table, and not all known ones.
+        places = pc.index_in(self._words, distinct)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), known)
+        known_ids = self._ids.filter(places.is_valid())
+        ids = pa.concat_arrays([known_ids, self._learn(distinct.take(new))])
+        return ids.take(np.argsort(np.concatenate([known, new]))[numbered.indices.to_numpy()])
+
+    def _learn(self, words: pa.Array) -> pa.LargeListArray:
+        calls = range(0, len(words), _WORDS_PER_CALL)
+        answers = [self._ask(words[at : at + _WORDS_PER_CALL]) for at in calls]
+        ids = pa.chunked_array(answers, self._ids.type).combine_chunks()
         # Common words come early, so it is the latest ones that are forgotten.
-        remembered = next(slices(distinct, 2 * _SLICE_BYTES, _MAX_KNOWN_WORDS), slice(0))
-        self._words, self._ids = distinct[remembered], ids[remembered]
-        return ids.take(numbered.indices[n_known:])
+        ends = np.cumsum(pc.binary_length(words).to_numpy())
+        fitting = int(np.searchsorted(ends, self._free_bytes, "right"))
+        if room := min(fitting, _MAX_KNOWN_WORDS - len(self._words)):
+            self._words = pa.concat_arrays([self._words, words[:room]])
+            self._ids = pa.concat_arrays([self._ids, ids[:room]])
+            self._free_bytes -= ends[room - 1]
+        return ids
 
     def _ask(self, words: pa.Array) -> pa.LargeListArray:
         strings = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
@@ -132,12 +146,14 @@ def cut_pieces(
     """
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     definition = path.read_text(encoding="utf-8")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_freed_memory()
         for batch in batches:
             for part in slices(batch["text"], _SLICE_BYTES):
                 yield _pieces(batch[part], _encoder(definition), capacity, end_id)
+        release_freed_memory()
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     return texts.mapInArrow(tokenize, _PIECES)
